@@ -1,0 +1,41 @@
+"""Small helpers for composing Spark SQL expressions."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for methods such as ``agg`` that do not take SQL text."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def quoted(text: str) -> str:
+    """A string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether ``value`` equals one of the texts."""
+    return f"({value} IN ({', '.join(map(quoted, texts))}))"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` bound to ``value``, which is evaluated once.
+
+    A list that is sorted in one projection and indexed inside a lambda in the next may be inlined
+    into the lambda, and so be sorted again for each element. A bound value never is.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def once(value: str) -> str:
+    """A select item that later filters read, rather than each getting its own copy of ``value``."""
+    return f"explode(array({value}))"
+
+
+def is_finite(number: str) -> str:
+    """False for NaN and the infinities, null for null."""
+    return f"(abs({number}) < double('inf'))"

@@ -1,0 +1,94 @@
+"""Nested rows for histories of any length.
+
+A case is normally one row. One row cannot grow without limit, so the merge stores a hot case as
+*pages*: rows with the same attributes whose lists continue one another. ``page_start`` is the number
+of elements of each list on earlier pages. It is null on ordinary rows, and tables that never held a
+hot case do not have the column. Everything here accepts tables with and without it.
+"""
+
+from pyspark.sql import DataFrame
+
+from docketline import settings
+from docketline.functions.sql import exprs
+from docketline.functions.timelines import AMOUNT, HISTORIES, N_AMOUNTS, N_STATES, STATE, History
+from docketline.operators.elements import elements
+from docketline.operators.skew import ALL_CASES, lookup, with_position
+
+PAGE_START = "page_start"
+
+
+def page_start(rows: DataFrame) -> str:
+    """The expression for ``page_start``, whether or not the table has the column."""
+    return PAGE_START if PAGE_START in rows.columns else "CAST(NULL AS BIGINT)"
+
+
+def is_first_page(rows: DataFrame) -> str:
+    """The condition that holds for exactly one row of each case."""
+    return f"(coalesce({page_start(rows)}, 0) = 0)"
+
+
+def paginate(rows: DataFrame) -> DataFrame:
+    """Pool nested rows by case_ref into ordered, duplicate-free pages, no task holding a whole case."""
+    length = settings.PAGE_LENGTH.get(rows.sparkSession)
+    distinct = elements(rows, "case_ref", keep_empty=True).drop("pos").fillna({"kind": "none"}).distinct()
+    numbered = with_position(distinct, ["case_ref", "kind"], ["ts", "estado", "importe"], ALL_CASES)
+
+    def page_of(history: History) -> str:
+        items = f"collect_list(IF(kind = '{history.kind}', struct(pos, ts, {history.field}), NULL))"
+        return f"{history.as_stored(f'sort_array({items})')} AS {history.column}"
+
+    paged = numbered.selectExpr("*", f"(pos - 1) DIV {length} * {length} AS {PAGE_START}")
+    return paged.groupBy("case_ref", PAGE_START).agg(*exprs(*map(page_of, HISTORIES)))
+
+
+def list_elements(rows: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
+    """As ``elements``, with ``pos`` counting through all pages of a case."""
+    long = elements(rows, *keep, f"coalesce({page_start(rows)}, 0) AS skipped", keep_empty=keep_empty)
+    return long.selectExpr(*keep, "kind", "skipped + pos AS pos", "estado", "importe", "ts")
+
+
+def with_list_lengths(rows: DataFrame) -> DataFrame:
+    """Add ``n_states`` and ``n_amounts``, the lengths of the case's whole lists."""
+    lengths = (f"{N_STATES} AS n_states", f"{N_AMOUNTS} AS n_amounts")
+    if PAGE_START not in rows.columns:
+        return rows.selectExpr("*", *lengths)
+    whole, pages = _split(rows)
+    totals = pages.groupBy("case_ref").agg(*exprs(f"sum({N_STATES}) AS n_states", f"sum({N_AMOUNTS}) AS n_amounts"))
+    return whole.selectExpr("*", *lengths).unionByName(lookup(pages, totals, ["case_ref"]))
+
+
+def case_positions(master: DataFrame) -> DataFrame:
+    """Where each case stands: the lengths of its lists, its latest state and its latest amount."""
+    case = ("case_ref", "procedimiento", "juzgado")
+    parts = {
+        "n_states": ("sum", N_STATES),
+        "n_amounts": ("sum", N_AMOUNTS),
+        "state": ("max", STATE.latest),
+        "amount": ("max", AMOUNT.latest),
+    }
+    whole, pages = _split(master)
+    of_rows = whole.selectExpr(*case, *(f"{value} AS {name}" for name, (_, value) in parts.items()))
+    of_pages = pages.groupBy(*case).agg(*exprs(*(f"{how}({value}) AS {name}" for name, (how, value) in parts.items())))
+    return of_rows.unionByName(of_pages).selectExpr(
+        *case,
+        "n_states",
+        "n_amounts",
+        "state.estado AS last_estado",
+        "state.ts AS last_estado_ts",
+        "amount.importe AS last_importe",
+    )
+
+
+def whole_cases(master: DataFrame) -> DataFrame:
+    """One row per case, for readers that take the master in its declared shape. Only pages are shuffled."""
+    if PAGE_START not in master.columns:
+        return master
+    whole, pages = _split(master)
+    lists = [history.column for history in HISTORIES]
+    joined = [f"flatten(sort_array(collect_list(struct({PAGE_START}, {name}))).{name}) AS {name}" for name in lists]
+    attributes = master.drop(PAGE_START, *lists).columns
+    return whole.drop(PAGE_START).unionByName(pages.groupBy(*attributes).agg(*exprs(*joined)))
+
+
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(f"{page_start(rows)} IS NULL"), rows.where(f"{page_start(rows)} IS NOT NULL")
