@@ -3,3 +3,20 @@
 ``data_dir`` is a folder of tables (see ``tables.Tables``) and is never changed. Whatever writes does
 so to private tables in scratch space, which makes these functions trial runs of the real jobs.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from docketline.queries import jobs, models, reports, streams
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's query modules."""
+    return {
+        name: function
+        for module in (jobs, streams, reports, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
