@@ -1 +1 @@
-"""Spark SQL expressions over single rows. Each helper takes and returns SQL text."""
+"""Column expressions over single rows. All are built from Spark's own functions and need no shuffle."""

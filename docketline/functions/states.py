@@ -1,6 +1,9 @@
 """The vocabulary of a civil procedure: state names, flows and what a last state means."""
 
-from docketline.functions.sql import one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from docketline.functions.columns import ColumnOrName, as_column
 
 # The procedural states, in the order in which a case passes them.
 FILING = "Demanda"
@@ -15,22 +18,27 @@ FINAL_JUDGMENT = "Sentencia definitiva"
 
 DECIDED_STATES = (JUDGMENT, FINAL_JUDGMENT)
 OPEN_STATES = (FILING, ANSWER, PRETRIAL, HEARING, TRIAL, APPEAL, OPPOSITION)
-PROCEDURES = ("Verbal", "Ordinario")
 
-# The set of rules that a case follows: anything but an exact 'Verbal' is an ordinary procedure.
-FLOW = "IF(procedimiento = 'Verbal', 'Verbal', 'Ordinario')"
+# The two kinds of procedure.
+ORAL = "Verbal"
+ORDINARY = "Ordinario"
+
+
+def flow() -> Column:
+    """The set of rules that a case follows: anything but an exact 'Verbal' is an ordinary procedure."""
+    return F.when(F.col("procedimiento") == ORAL, ORAL).otherwise(ORDINARY).alias("flow")
 
 
-def is_decided(state: str) -> str:
-    """Whether a case in this state has its judgment. False, not null, without a state."""
-    return f"coalesce({one_of(state, DECIDED_STATES)}, false)"
+def is_pending(state: ColumnOrName) -> Column:
+    """Whether a case in this state still waits for a judgment, as one without any state does."""
+    return F.coalesce(~as_column(state).isin(*DECIDED_STATES), F.lit(True))
 
 
-def status_of(state: str) -> str:
+def status_of(state: Column) -> Column:
     """'closed', 'appealable', 'open' or 'unknown', from the name of a case's last step."""
-    return f"""CASE
-        WHEN {state} = '{FINAL_JUDGMENT}' THEN 'closed'
-        WHEN {state} = '{JUDGMENT}' THEN 'appealable'
-        WHEN {state} IS NULL OR {one_of(state, OPEN_STATES)} THEN 'open'
-        ELSE 'unknown'
-    END"""
+    return (
+        F.when(state == FINAL_JUDGMENT, "closed")
+        .when(state == JUDGMENT, "appealable")
+        .when(state.isNull() | state.isin(*OPEN_STATES), "open")
+        .otherwise("unknown")
+    )

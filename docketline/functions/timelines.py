@@ -3,41 +3,48 @@
 Lists are stored as (value, ts) and handled here as (ts, value), because Spark compares structs field
 by field with nulls lowest and NaN highest, which is exactly the order of a timeline.
 
-A case's *steps* are its distinct states with no null field. Its *amounts* are its distinct dated,
-finite amounts. No expression here needs a shuffle or costs more than a sort of the list, which is
-why ``array_distinct`` and ``array_union``, quadratic on structs, are not used.
+A case's *steps* are its distinct states that have both a name and a time. Its *amounts* are its
+distinct dated, finite amounts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from docketline.functions.sql import is_finite, let, one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from docketline.functions.arrays import sorted_distinct
+from docketline.functions.columns import ColumnOrName, is_finite
 
 
 @dataclass(frozen=True)
 class History:
-    """One of the two lists: its label in long form, column, value field and key in JSON."""
+    """One of the two lists: its label in long form, its column, its value field and its key in JSON."""
 
     kind: str
     column: str
     field: str
     json_key: str
 
-    def time_first(self, elements: str | None = None) -> str:
-        """The stored elements, by default the row's own, as (ts, value)."""
-        return f"transform({elements or self.column}, e -> named_struct('ts', e.ts, '{self.field}', e.{self.field}))"
+    def length(self) -> Column:
+        """Measured on the times alone, so that a scan can skip the values."""
+        return F.array_size(f"{self.column}.ts").cast("bigint")
+
+    def time_first(self) -> Column:
+        """The elements as (ts, value)."""
+        return F.arrays_zip(f"{self.column}.ts", f"{self.column}.{self.field}")
 
-    def as_stored(self, elements: str) -> str:
-        """The elements as (value, ts)."""
-        return f"transform({elements}, e -> named_struct('{self.field}', e.{self.field}, 'ts', e.ts))"
+    def as_stored(self, elements: Column) -> Column:
+        """The given elements as (value, ts)."""
+        return F.transform(elements, lambda e: F.struct(e[self.field].alias(self.field), e.ts.alias("ts")))
 
-    def tidied(self, elements: str) -> str:
-        """A stored list without repeats and in time order."""
-        return self.as_stored(sorted_distinct(self.time_first(elements)))
+    def tidied(self) -> Column:
+        """The list as the merge stores it: in time order and without repeats."""
+        return self.as_stored(sorted_distinct(self.time_first()))
 
-    @property
-    def latest(self) -> str:
+    def latest(self) -> Column:
         """The element with the greatest ts, then value, incomplete ones included; null for an empty list."""
-        return f"array_max({self.time_first()})"
+        return F.array_max(self.time_first())
 
 
 AMOUNT = History("amount", "cuantia", "importe", "Cuantia")
@@ -45,36 +52,52 @@ STATE = History("state", "estado", "estado", "Estado")
 HISTORIES = (AMOUNT, STATE)
 
 
-def sorted_distinct(items: str) -> str:
-    """The items in ascending order, each once. Nulls equal each other."""
-    return let("sorted", f"sort_array({items})", "filter(sorted, (e, i) -> i = 0 OR NOT (e <=> sorted[i - 1]))")
+def n_elements() -> Column:
+    return AMOUNT.length() + STATE.length()
 
 
-def with_previous(items: str) -> str:
-    """Each item as (previous, item); ``previous`` is null for the first."""
-    pair = "named_struct('previous', get(items, i - 1), 'item', item)"
-    return let("items", items, f"transform(items, (item, i) -> {pair})")
+def latest_columns(state: str, amount: str) -> list[Column]:
+    """The four flat columns in which a case's latest state and amount element are served."""
+    return [
+        F.col(f"{state}.estado").alias("last_estado"),
+        F.col(f"{state}.ts").alias("last_estado_ts"),
+        F.col(f"{amount}.importe").alias("last_importe"),
+        F.col(f"{amount}.ts").alias("last_importe_ts"),
+    ]
 
 
-def last_until(elements: str, moment: str) -> str:
-    """The last of the (ts, value) elements at or before a moment."""
-    return f"array_max(filter({elements}, e -> e.ts <= {moment}))"
+def usable_states() -> Column:
+    """The case's steps in no order and with repeats, which is enough to take their first or last."""
+    return F.filter(STATE.time_first(), lambda e: F.isnotnull(e.ts) & F.isnotnull(e.estado))
+
+
+def usable_amounts() -> Column:
+    """The case's amounts in no order and with repeats."""
+    return F.filter(AMOUNT.time_first(), lambda e: F.isnotnull(e.ts) & is_finite(e.importe))
+
 
+def ordered_steps() -> Column:
+    return sorted_distinct(usable_states())
 
-def first_reached(*names: str, where: str = "true") -> str:
-    """The earliest time at which the case reached one of the states; ``where`` may narrow element ``e``."""
-    return f"array_min(filter(estado, e -> {one_of('e.estado', names)} AND {where}).ts)"
 
+def ordered_amounts() -> Column:
+    return sorted_distinct(usable_amounts())
 
-COMPLETE_STATES = STATE.time_first("filter(estado, e -> e.estado IS NOT NULL AND e.ts IS NOT NULL)")
-USABLE_AMOUNTS = AMOUNT.time_first(f"filter(cuantia, e -> e.ts IS NOT NULL AND {is_finite('e.importe')})")
 
-STEPS = sorted_distinct(COMPLETE_STATES)
-AMOUNTS = sorted_distinct(USABLE_AMOUNTS)
-LAST_STEP = f"array_max({COMPLETE_STATES})"
-LAST_AMOUNT = f"array_max({USABLE_AMOUNTS})"
+def last_step() -> Column:
+    return F.array_max(usable_states())
+
+
+def last_amount() -> Column:
+    return F.array_max(usable_amounts())
+
+
+def last_until(elements: ColumnOrName, moment: Column) -> Column:
+    """The last of the (ts, value) elements at or before a moment."""
+    return F.array_max(F.filter(elements, lambda e: e.ts <= moment))
+
 
-# Measured on the ts field alone, so that the scan can skip the values.
-N_STATES = "CAST(size(estado.ts) AS BIGINT)"
-N_AMOUNTS = "CAST(size(cuantia.ts) AS BIGINT)"
-N_ELEMENTS = f"({N_STATES} + {N_AMOUNTS})"
+def first_reached(*names: str, when: Callable[[Column], Column] | None = None) -> Column:
+    """The earliest time at which the case reached one of the states, among the times that ``when`` accepts."""
+    times = F.filter("estado", lambda e: e.estado.isin(*names)).ts
+    return F.array_min(F.filter(times, when) if when else times)

@@ -1,18 +1,21 @@
 """Arithmetic on zoneless UTC times that does not depend on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from docketline.functions.sql import let
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
+from docketline.functions.columns import ColumnOrName, as_column, quotient
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
-PROCESSING_TIME = f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {EPOCH})"
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 # YYYY-MM-DDThh:mm:ss, then optionally a fraction, then optionally Z or an offset.
-ISO_TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+_ISO_TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+_OFFSET_LENGTH = len("+hh:mm")
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -20,44 +23,45 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def at(moment: datetime) -> str:
-    """A time literal."""
-    return f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'"
+def at(moment: datetime) -> Column:
+    """A time literal. ``lit`` would read a zoneless moment in this machine's zone."""
+    return F.to_timestamp_ntz(F.lit(as_utc(moment).isoformat()))
 
 
-def date_of(time: str) -> str:
-    return f"CAST({time} AS DATE)"
+def without_zone(instant: ColumnOrName) -> Column:
+    """One of Spark's zoned timestamps as a zoneless UTC time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), at(datetime(1970, 1, 1)))
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of the month."""
-    return f"trunc({date_of(time)}, 'month')"
+    return F.trunc(F.to_date(time), "month")
 
 
-def month_number(time: str) -> str:
-    """A number that grows by one with each calendar month."""
-    return f"(year({time}) * 12 + month({time}))"
+def calendar_months(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """How many times the month changes from ``start`` to ``end``."""
+    return ((F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)).cast("bigint")
 
 
-def micros_between(start: str, end: str) -> str:
-    """Elapsed microseconds. ``timestampdiff`` is avoided as it shifts times in a daylight-saving gap."""
-    return f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) * {MICROS_PER_SECOND} AS BIGINT)"
+def whole_periods(start: ColumnOrName, end: ColumnOrName, period: timedelta) -> Column:
+    """How many full periods elapse. ``timestamp_diff`` is avoided as it shifts times in a daylight-saving gap."""
+    return quotient(as_column(end) - as_column(start), period)
 
 
-def days_between(start: str, end: str) -> str:
-    """Elapsed time over 24 hours, with fractions."""
-    return in_days(micros_between(start, end))
+def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
+    """The time between two moments in some unit, with fractions."""
+    return micros_as(whole_periods(start, end, MICROSECOND), unit)
 
 
-def in_days(micros: str) -> str:
-    return f"({micros} / {MICROS_PER_DAY})"
+def micros_as(micros: ColumnOrName, unit: timedelta) -> Column:
+    return as_column(micros) / (unit // MICROSECOND)
 
 
-def parse_iso_time(text: str) -> str:
+def parse_iso_time(text: Column) -> Column:
     """The UTC time that an ISO-8601 text names, or null if it has another form or is not a real time."""
-    local = f"try_cast(left({text}, length({text}) - 6) AS TIMESTAMP_NTZ)"
-    offset = f"try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
-    shifted = let("utc", f"{local} - {offset}", "IF(year(utc) >= 1 AND year(utc) <= 9999, utc, NULL)")
-    return f"""CASE WHEN {text} RLIKE r'{ISO_TIME_PATTERN}' THEN
-        IF(substr({text}, -6, 1) IN ('+', '-'), {shifted}, try_cast({text} AS TIMESTAMP_NTZ))
-    END"""
+    local = F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp_ntz")
+    shifted = local - F.right(text, F.lit(_OFFSET_LENGTH)).try_cast("interval hour to minute")
+    with_offset = F.when(F.year(shifted).between(datetime.min.year, datetime.max.year), shifted)
+    has_offset = F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-")
+    utc = F.when(has_offset, with_offset).otherwise(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_ISO_TIME_PATTERN), utc)

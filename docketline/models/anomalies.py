@@ -7,13 +7,13 @@ surprise, in bits, of its least expected observation in each of the three aspect
 in several ways counts for more than being long.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs, let
-from docketline.functions.states import FLOW
-from docketline.functions.timelines import AMOUNTS, STEPS, with_previous
-from docketline.functions.times import days_between
-from docketline.operators.skew import ALL_CASES, with_position
+from docketline.functions.arrays import neighbours
+from docketline.functions.timelines import ordered_amounts
+from docketline.functions.times import DAY, micros_as
+from docketline.operators.cases import moves
 from docketline.sources.scratch import materialize
 
 ASPECTS = ("route", "pace", "amounts")
@@ -22,8 +22,9 @@ _OBSERVATION = ["aspect", "context", "outcome"]
 
 def learn_surprise(master: DataFrame) -> DataFrame:
     """The model: aspect, context, outcome, and the ``bits`` of surprise at that outcome in that context."""
-    counts = _observations(master).groupBy(*_OBSERVATION).agg(*exprs("count(*) AS n"))
-    return counts.selectExpr(*_OBSERVATION, "log2((1 + sum(n) OVER (PARTITION BY aspect, context)) / n) AS bits")
+    counts = _observations(master).groupBy(*_OBSERVATION).count()
+    in_context = F.sum("count").over(Window.partitionBy("aspect", "context"))
+    return counts.select(*_OBSERVATION, F.log2((1 + in_context) / F.col("count")).alias("bits"))
 
 
 def rank_anomalies(master: DataFrame, model: DataFrame) -> DataFrame:
@@ -32,51 +33,65 @@ def rank_anomalies(master: DataFrame, model: DataFrame) -> DataFrame:
     An outcome that the model has never seen is one bit more surprising than the rarest that it has.
     """
     model = materialize(model)
-    parts = [f"{aspect}_bits" for aspect in ASPECTS]
-    scores = (
+    parts = {f"{aspect}_bits": F.when(F.col("aspect") == aspect, F.col("bits")).otherwise(0.0) for aspect in ASPECTS}
+    oddest = F.max(F.struct("bits", "context", "outcome"))
+    scores = materialize(
         _observations(master)
         .join(model, _OBSERVATION, "left")
-        .withColumn("unseen", model.selectExpr("max(bits) + 1").scalar())
-        .selectExpr("case_ref", "aspect", "concat(context, ': ', outcome) AS finding", "coalesce(bits, unseen) AS bits")
+        .withColumn("bits", F.coalesce("bits", model.agg(F.max("bits") + 1).scalar()))
         .groupBy("case_ref")
         .agg(
-            *exprs(
-                *(f"max(IF(aspect = '{aspect}', bits, 0)) AS {aspect}_bits" for aspect in ASPECTS),
-                "max((bits, finding)).finding AS finding",
-            )
+            F.round(sum(map(F.max, parts.values())), 2).alias("anomaly_score"),
+            *(F.max(bits).alias(name) for name, bits in parts.items()),
+            F.concat_ws(": ", oddest.context, oddest.outcome).alias("finding"),
         )
-        .selectExpr("*", f"-({' + '.join(parts)}) AS normality", "'all' AS ranking")
     )
-    ranked = with_position(scores, ["ranking"], ["normality", "case_ref"], ALL_CASES)
-    return ranked.selectExpr("pos AS anomaly_rank", "case_ref", "-normality AS anomaly_score", *parts, "finding")
+    return scores.join(_ranks(scores), "anomaly_score").select("anomaly_rank", *scores.columns)
+
+
+def _ranks(scores: DataFrame) -> DataFrame:
+    """The rank of each score, ties sharing one.
+
+    Scores are hundredths of at most 200 bits, so this table stays small however many cases there are.
+    """
+    scored_higher = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
+    counts = scores.groupBy("anomaly_score").count()
+    return F.broadcast(counts.select("anomaly_score", (1 + scored_higher).alias("anomaly_rank")))
 
 
 def _observations(master: DataFrame) -> DataFrame:
-    def observation(aspect: str, context: str, outcome: str) -> str:
-        return f"named_struct('aspect', '{aspect}', 'context', {context}, 'outcome', {outcome})"
-
-    length = observation("route", "concat(flow, ' steps')", _band("size(steps)"))
-    route = observation("route", "concat(flow, coalesce(' after ' || p.previous.estado, ' start'))", "p.item.estado")
-    pace = observation(
-        "pace",
-        "concat(flow, ' days from ', p.previous.estado, ' to ', p.item.estado)",
-        _band(days_between("p.previous.ts", "p.item.ts")),
+    return _of_steps(master).unionByName(_of_amounts(master)).where(F.isnotnull("outcome"))
+
+
+def _of_steps(master: DataFrame) -> DataFrame:
+    """Each move shows where a case went and how long that took; the one past its end, how far it has come."""
+    length = _observation("route", ["flow", F.lit("steps")], _band(F.col("step_no") - 1))
+    route = _observation("route", ["flow", F.lit("after"), F.coalesce("from_state", F.lit("the start"))], F.col("to_state"))
+    pace = _observation(
+        "pace", ["flow", F.lit("days from"), "from_state", F.lit("to"), "to_state"], _band(micros_as("gap", DAY))
     )
-    claim = observation(
-        "amounts",
-        "IF(p.previous IS NULL, 'first amount', 'change of amount')",
-        _band("p.item.importe - coalesce(p.previous.importe, 0)"),
+    observed = F.array(F.when(F.isnull("to_state"), length).otherwise(route), pace)
+    return moves(master, with_ends=True).select("case_ref", F.inline(observed))
+
+
+def _of_amounts(master: DataFrame) -> DataFrame:
+    before, after = F.col("pair.before"), F.col("pair.after")
+    observed = (
+        F.when(after.isNull(), _observation("amounts", [F.lit("number of amounts")], _band(F.col("index"))))
+        .when(before.isNull(), _observation("amounts", [F.lit("first amount")], _band(after)))
+        .otherwise(_observation("amounts", [F.lit("change of amount")], _band(after - before)))
     )
-    observations = f"""concat(
-        array({length}),
-        transform(steps, p -> {route}),
-        transform(filter(steps, p -> p.previous IS NOT NULL), p -> {pace}),
-        transform({with_previous(AMOUNTS)}, p -> {claim}))"""
-    cases = master.selectExpr("*", f"{FLOW} AS flow")
-    return cases.selectExpr("case_ref", f"inline({let('steps', with_previous(STEPS), observations)})")
+    cases = master.select("case_ref", ordered_amounts().importe.alias("amounts"))
+    pairs = cases.select("case_ref", F.posexplode(neighbours("amounts")).alias("index", "pair"))
+    return pairs.select("case_ref", F.inline(F.array(observed)))
+
+
+def _observation(aspect: str, context: list[Column | str], outcome: Column) -> Column:
+    return F.struct(F.lit(aspect).alias("aspect"), F.concat_ws(" ", *context).alias("context"), outcome.alias("outcome"))
 
 
-def _band(number: str) -> str:
+def _band(number: Column) -> Column:
     """A number's sign and nearest power of two, such as 'about -256'; 'about 0' for fractions."""
-    size = "format_string('%.0f', IF(abs(x) < 1, 0, signum(x) * power(2, round(log2(abs(x))))))"
-    return let("x", f"double({number})", f"concat('about ', {size})")
+    exponent = F.least(F.rint(F.log2(F.abs(number))), F.lit(62.0))
+    size = F.when(F.abs(number) < 1, 0).otherwise(F.signum(number) * F.pow(2.0, exponent))
+    return F.concat(F.lit("about "), size.cast("bigint").cast("string"))

@@ -1,37 +1,40 @@
 """Predicting, when the first judgment is given, the chance that it will be appealed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import once
+from docketline.functions.columns import once
 from docketline.functions.states import APPEAL, JUDGMENT
 from docketline.functions.timelines import first_reached
-from docketline.functions.times import at
+from docketline.functions.times import DAY, at
 from docketline.models import supervised
-from docketline.operators.cases import alone_with_ref
-from docketline.sources.scratch import materialize
 
 
-def train(master: DataFrame, model_location: str, judged_until: datetime, appeal_days: int = 90) -> supervised.Training:
+def train(
+    master: DataFrame, model_location: str, judged_until: datetime, time_limit: timedelta = 90 * DAY
+) -> supervised.Training:
     """Fit a logistic regression, save it, and score each judged case that has its ref to itself.
 
-    A case is appealed if an appeal follows within ``appeal_days``. For judgments after ``judged_until``
+    A case is appealed if an appeal follows within ``time_limit``. For judgments after ``judged_until``
     that is too early to tell; they are scored, but neither learnt from nor tested on.
     """
-    in_time = f"e.ts > judged_ts AND e.ts <= judged_ts + INTERVAL {appeal_days} DAYS"
-    appealed = f"IF(judged_ts <= {at(judged_until)}, {first_reached(APPEAL, where=in_time)} IS NOT NULL, NULL)"
-    described = _with_judgment(master).selectExpr(
-        "case_ref", "judged_ts", supervised.DATA_SPLIT, f"{appealed} AS appealed", *supervised.known_at("judged_ts")
+    judged = F.col("judged_ts")
+    appeal = first_reached(APPEAL, when=lambda ts: (ts > judged) & (ts <= judged + time_limit))
+    appealed = F.when(judged <= at(judged_until), F.isnotnull(appeal)).alias("appealed")
+    cases = supervised.labelled_cases(_with_judgment(master), "judged_ts", appealed)
+    examples = (
+        cases.where("data_split = 'train' AND appealed IS NOT NULL")
+        .groupBy(*supervised.FEATURES, F.col("appealed").cast("double").alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
-    cases = materialize(alone_with_ref(described).where("judged_ts IS NOT NULL"))
-    regression = LogisticRegression(regParam=3e-4, standardization=False, maxIter=30, tol=1e-4)
-    model = supervised.fit(cases, "appealed", (0.0, 1.0), regression)
-    predictions = _with_probability(model, cases).selectExpr("case_ref", "data_split", "appealed", "appeal_prob")
+    regression = LogisticRegression(weightCol="weight", regParam=3e-4, standardization=False, maxIter=30, tol=1e-4)
+    model = supervised.fit(regression, examples, prior_labels=[0.0, 1.0])
+    predictions = _with_probability(model, cases).select("case_ref", "data_split", "appealed", "appeal_prob")
 
     quality = _quality(predictions.where("data_split = 'test' AND appealed IS NOT NULL"))
     supervised.save(master.sparkSession, model, quality, model_location)
@@ -40,22 +43,22 @@ def train(master: DataFrame, model_location: str, judged_until: datetime, appeal
 
 def score(master: DataFrame, model_location: str) -> DataFrame:
     """case_ref and appeal_prob of every judged case, from a saved model."""
-    judged = _with_judgment(master).where("judged_ts IS NOT NULL")
-    cases = judged.selectExpr("case_ref", *supervised.known_at("judged_ts"))
-    return _with_probability(supervised.load(model_location), cases).selectExpr("case_ref", "appeal_prob")
+    cases = supervised.with_features(_with_judgment(master).where(F.isnotnull("judged_ts")), "judged_ts")
+    return _with_probability(LogisticRegressionModel.load(model_location), cases).select("case_ref", "appeal_prob")
 
 
 def _with_judgment(master: DataFrame) -> DataFrame:
-    return master.selectExpr("*", f"{once(first_reached(JUDGMENT))} AS judged_ts")
+    return master.withColumn("judged_ts", once(first_reached(JUDGMENT)))
 
 
-def _with_probability(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    return supervised.apply(model, cases).withColumn("appeal_prob", vector_to_array("probability")[1])
+def _with_probability(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
+    return model.transform(supervised.vectorised(cases)).withColumn("appeal_prob", vector_to_array("probability")[1])
 
 
 def _quality(test: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve, which exists only if both outcomes occur."""
-    cases, appeals = test.selectExpr("count(*)", "count_if(appealed)").first()
-    scored = test.selectExpr("appeal_prob AS rawPrediction", "double(appealed) AS label")
-    area = BinaryClassificationEvaluator().evaluate(scored) if 0 < appeals < cases else None
+    cases, appeals = test.agg(F.count("*"), F.count_if("appealed")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="appeal_prob")
+    labelled = test.withColumn("label", F.col("appealed").cast("double"))
+    area = evaluator.evaluate(labelled) if 0 < appeals < cases else None
     return {"test_cases": cases, "test_appeals": appeals, "area_under_roc": area}

@@ -7,16 +7,15 @@ absolute error low.
 
 import math
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.times import days_between
+from docketline.functions.times import DAY, elapsed
 from docketline.models import supervised
-from docketline.operators.cases import alone_with_ref, filed_cases, with_filing
-from docketline.sources.scratch import materialize
+from docketline.operators.cases import filed_cases, with_filing
 
 _PRIOR_DAYS = 30
-_PREDICTED_DAYS = "greatest(expm1(prediction), 0) AS predicted_days"
 
 
 def train(master: DataFrame, model_location: str) -> supervised.Training:
@@ -24,27 +23,38 @@ def train(master: DataFrame, model_location: str) -> supervised.Training:
 
     The quality is the mean absolute error on decided test cases, beside that of the train median.
     """
-    actual_days = f"{days_between('filed_ts', 'judged_ts')} AS actual_days"
-    described = with_filing(master).selectExpr(
-        "case_ref", "filed_ts", supervised.DATA_SPLIT, actual_days, *supervised.known_at("filed_ts")
+    actual_days = elapsed("filed_ts", "judged_ts", DAY).alias("actual_days")
+    cases = supervised.labelled_cases(with_filing(master), "filed_ts", actual_days)
+    decided = cases.where("data_split = 'train' AND actual_days IS NOT NULL")
+    examples = decided.groupBy(*supervised.FEATURES).agg(
+        F.avg(F.log1p("actual_days")).alias("label"), F.count("*").alias("weight")
     )
-    cases = materialize(alone_with_ref(described).where("filed_ts IS NOT NULL"))
-    regression = LinearRegression(solver="l-bfgs", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
-    model = supervised.fit(cases, "log1p(actual_days)", (math.log1p(_PRIOR_DAYS),), regression)
-    predictions = supervised.apply(model, cases).selectExpr("case_ref", "data_split", "actual_days", _PREDICTED_DAYS)
-
-    median = cases.where("data_split = 'train'").selectExpr("percentile_approx(actual_days, 0.5)").scalar()
-    errors = predictions.where("data_split = 'test'").withColumn("train_median", median)
-    quality = errors.selectExpr(
-        "count(actual_days) AS test_cases",
-        "avg(abs(predicted_days - actual_days)) AS mean_absolute_error",
-        "avg(abs(train_median - actual_days)) AS baseline_mean_absolute_error",
-    ).first()
-    supervised.save(master.sparkSession, model, quality.asDict(), model_location)
-    return supervised.Training(quality.asDict(), predictions)
+    regression = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
+    model = supervised.fit(regression, examples, prior_labels=[math.log1p(_PRIOR_DAYS)])
+    predictions = _with_prediction(model, cases).select("case_ref", "data_split", "actual_days", "predicted_days")
+
+    median = decided.agg(F.percentile_approx("actual_days", 0.5)).scalar()
+    quality = _quality(predictions.where("data_split = 'test'").withColumn("baseline_days", median))
+    supervised.save(master.sparkSession, model, quality, model_location)
+    return supervised.Training(quality, predictions)
 
 
 def score(master: DataFrame, model_location: str) -> DataFrame:
     """case_ref and predicted_days of every filed case, from a saved model."""
-    cases = filed_cases(master).selectExpr("case_ref", *supervised.known_at("filed_ts"))
-    return supervised.apply(supervised.load(model_location), cases).selectExpr("case_ref", _PREDICTED_DAYS)
+    cases = supervised.with_features(filed_cases(master), "filed_ts")
+    return _with_prediction(LinearRegressionModel.load(model_location), cases).select("case_ref", "predicted_days")
+
+
+def _with_prediction(model: LinearRegressionModel, cases: DataFrame) -> DataFrame:
+    predicted = model.transform(supervised.vectorised(cases))
+    return predicted.withColumn("predicted_days", F.greatest(F.expm1("prediction"), F.lit(0.0)))
+
+
+def _quality(test: DataFrame) -> dict[str, float | None]:
+    actual = F.col("actual_days")
+    errors = test.agg(
+        F.count(actual).alias("test_cases"),
+        F.avg(F.abs(F.col("predicted_days") - actual)).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col("baseline_days") - actual)).alias("baseline_mean_absolute_error"),
+    )
+    return errors.first().asDict()

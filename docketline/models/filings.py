@@ -7,56 +7,46 @@ of the oldest and newest third of the history, so a court holiday does not bend
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
 from docketline.functions.states import FILING
 from docketline.functions.timelines import first_reached
-from docketline.functions.times import date_of
 from docketline.sources.scratch import materialize
 
 
 def forecast_court_filings(master: DataFrame, first_week: date, weeks: int, history_weeks: int = 52) -> DataFrame:
     """Predicted beside actual filings, per court and week from ``first_week`` on. Only earlier filings are used."""
-    week = f"floor(datediff({date_of(first_reached(FILING))}, DATE '{first_week}') / 7)"
-    weekly = materialize(
-        master.selectExpr("juzgado", f"{week} AS week").groupBy("juzgado", "week").agg(*exprs("count(*) AS filings"))
+    filing_week = F.floor(F.date_diff(F.to_date(first_reached(FILING)), F.lit(first_week)) / 7).cast("int")
+    weekly = materialize(master.groupBy("juzgado", filing_week.alias("week")).agg(F.count("*").alias("filings")))
+
+    week = F.col("week")
+    is_history = week.between(-history_weeks, -1)
+    courts = weekly.groupBy("juzgado").agg(
+        F.sum(F.when(is_history, F.col("filings"))).alias("past_filings"),
+        F.map_from_entries(F.collect_list(F.when(week.between(0, weeks), F.struct("week", "filings")))).alias("actual"),
     )
-    is_history = f"week >= {-history_weeks} AND week < 0"
-    all_courts = "greatest(trend.level + trend.slope * week, 0)"
+    of_all_courts = F.greatest(F.col("trend.level") + F.col("trend.slope") * week, F.lit(0.0))
     return (
-        weekly.groupBy("juzgado")
-        .agg(
-            *exprs(
-                f"sum(IF({is_history}, filings, 0)) AS past",
-                "map_from_entries(collect_list(IF(week >= 0, (week, filings), NULL))) AS actual",
-            )
-        )
-        .withColumn("trend", _trend(weekly.where(is_history), history_weeks).scalar())
-        .selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS week")
-        .selectExpr(
+        courts.withColumn("trend", _trend(weekly.where(is_history), history_weeks))
+        .withColumn("week", F.explode(F.lit(list(range(weeks)))))
+        .select(
             "juzgado",
-            f"date_add(DATE '{first_week}', 7 * week) AS week_start",
-            "coalesce(actual[week], 0) AS actual_filings",
-            f"coalesce(try_divide(past, trend.filings) * {all_courts}, 0) AS predicted_filings",
+            F.date_add(F.lit(first_week), 7 * week).alias("week_start"),
+            F.zeroifnull(F.col("actual")[week]).alias("actual_filings"),
+            F.zeroifnull(F.try_divide("past_filings", "trend.filings") * of_all_courts).alias("predicted_filings"),
         )
     )
 
 
-def _trend(history: DataFrame, weeks: int) -> DataFrame:
-    """One value: the line's ``level`` in week 0, its ``slope`` per week, and the number of past ``filings``."""
+def _trend(history: DataFrame, weeks: int) -> Column:
+    """The line's ``level`` in week 0, its ``slope`` per week, and the number of past ``filings``."""
+    every_week = history.sparkSession.range(-weeks, 0, numPartitions=1).toDF("week").withColumn("filings", F.lit(0))
+    totals = history.drop("juzgado").unionByName(every_week).groupBy("week").agg(F.sum("filings").alias("filings"))
+
     third = weeks // 3
-    empty_weeks = history.sparkSession.range(-weeks, 0, 1, 1).selectExpr("id AS week", "0L AS filings")
-    slope = f"(newest - oldest) / {weeks - third}"
-    return (
-        history.drop("juzgado")
-        .unionByName(empty_weeks)
-        .groupBy("week")
-        .agg(*exprs("sum(filings) AS filings"))
-        .selectExpr(
-            f"median(IF(week < {third - weeks}, filings, NULL)) AS oldest",
-            f"median(IF(week >= {-third}, filings, NULL)) AS newest",
-            "sum(filings) AS filings",
-        )
-        .selectExpr(f"named_struct('level', newest + {slope} * {(third + 1) / 2}, 'slope', {slope}, 'filings', filings)")
-    )
+    oldest = F.median(F.when(F.col("week") < third - weeks, F.col("filings")))
+    newest = F.median(F.when(F.col("week") >= -third, F.col("filings")))
+    slope = (newest - oldest) / (weeks - third)
+    level = newest + slope * (third + 1) / 2
+    return totals.agg(F.struct(level.alias("level"), slope.alias("slope"), F.sum("filings").alias("filings"))).scalar()

@@ -1,24 +1,27 @@
-"""What the duration and appeal models share: the split, the features, training and saving."""
+"""What the duration and appeal models share: the split, the features, training and saving.
+
+All features take few values. The cases are therefore counted per combination in one pass, and the
+optimiser iterates over those weighted combinations instead of over the cases.
+"""
 
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketline.functions.timelines import USABLE_AMOUNTS, last_until
+from docketline.functions.timelines import last_until, usable_amounts
+from docketline.operators.cases import alone_with_ref
 from docketline.sources.files import Location
+from docketline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Decided by the ref, so that a case never changes sides when the model is trained again.
-DATA_SPLIT = "IF(right(case_ref, 1) IN ('0', '1', '2'), 'test', 'train') AS data_split"
+FEATURES = ("procedimiento", "juzgado", "amount_band")
 
-# The amount enters as a smooth trend plus one correction per band, about 28% wide.
-_LOG_AMOUNT = "log1p(IF(importe < 0, 0, importe))"
-_AMOUNT_FEATURES = {"log_amount": _LOG_AMOUNT, "amount_band": f"coalesce(string(floor(4 * {_LOG_AMOUNT})), 'none')"}
+_BANDS_PER_LOG_UNIT = 4
 _HASHED_FEATURES = 1 << 14
 
 
@@ -30,41 +33,45 @@ class Training:
     predictions: DataFrame = field(repr=False)
 
 
-def known_at(moment: str) -> tuple[str, ...]:
-    """All that a model may see of a case: its procedure, its court and the amount claimed at a moment."""
-    return "procedimiento", "juzgado", f"{last_until(USABLE_AMOUNTS, moment)}.importe AS importe"
+def with_features(cases: DataFrame, moment: str) -> DataFrame:
+    """Add ``amount_band``: the amount claimed at a moment, in bands about 28% wide. Later amounts are not seen."""
+    claimed = cases.withColumn("importe", last_until(usable_amounts(), F.col(moment)).importe)
+    size = F.when(F.col("importe") < 0, 0).otherwise(F.log1p("importe"))
+    return claimed.withColumn("amount_band", F.floor(size * _BANDS_PER_LOG_UNIT))
 
 
-def fit(cases: DataFrame, label: str, prior_labels: tuple[float, ...], estimator: Estimator) -> PipelineModel:
-    """Fit on the train cases whose ``label`` is known.
+def labelled_cases(cases: DataFrame, moment: str, outcome: Column) -> DataFrame:
+    """case_ref, the features, the outcome and ``data_split`` of the cases that reached the moment.
 
-    Features are hashed, so the model has a fixed size and takes missing or unseen courts as they come.
-    Each prior label is one featureless example; with them a model exists even before any case is decided.
+    The split goes by the ref, so a case never changes sides. Cases that share a ref are left out.
     """
-    examples = cases.where("data_split = 'train'").selectExpr("*", f"double({label}) AS label").where("label IS NOT NULL")
-    priors = cases.sparkSession.tvf.explode(F.lit(list(prior_labels))).toDF("label")
-    hasher = FeatureHasher(
-        inputCols=["procedimiento", "juzgado", *_AMOUNT_FEATURES], outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    training_set = _with_features(examples.unionByName(priors, allowMissingColumns=True))
-    return Pipeline(stages=[hasher, estimator]).fit(training_set)
+    described = alone_with_ref(with_features(cases, moment).select("case_ref", moment, *FEATURES, outcome))
+    split = F.when(F.substring("case_ref", -1, 1).isin("0", "1", "2"), "test").otherwise("train")
+    return materialize(described.where(F.isnotnull(moment)).withColumn("data_split", split))
 
 
-def apply(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """Add the model's output columns to cases that have the columns of ``known_at``."""
-    return model.transform(_with_features(cases))
+def fit(estimator: Estimator, examples: DataFrame, prior_labels: list[float]) -> Model:
+    """Fit to rows of the features with their ``label`` and ``weight``.
 
+    Each prior label is one featureless example; with them a model exists even before any case is decided.
+    """
+    priors = examples.sparkSession.tvf.explode(F.lit(prior_labels)).toDF("label").withColumn("weight", F.lit(1))
+    training_set = materialize(examples.unionByName(priors, allowMissingColumns=True).orderBy(*FEATURES, "label"))
+    return estimator.fit(vectorised(training_set))
 
-def save(spark: SparkSession, model: PipelineModel, quality: dict, location: str) -> None:
-    """Write the model and its test quality to a location that does not hold a model yet."""
-    model.save(f"{location}/model")
-    (Location(spark, location) / "quality.json").create_json(quality)
-    log.info("saved model at %s with test quality %s", location, quality)
 
+def vectorised(rows: DataFrame) -> DataFrame:
+    """Add the vector ``features``. Hashing gives it a fixed size and takes missing or unseen courts as they come.
 
-def load(location: str) -> PipelineModel:
-    return PipelineModel.load(f"{location}/model")
+    The amount enters twice: as a number for the trend, and as a category for each band's departure from it.
+    """
+    category = F.coalesce(F.col("amount_band").cast("string"), F.lit("none"))
+    hasher = FeatureHasher(inputCols=[*FEATURES, "amount_category"], outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(rows.withColumn("amount_category", category))
 
 
-def _with_features(cases: DataFrame) -> DataFrame:
-    return cases.selectExpr("*", *(f"{value} AS {name}" for name, value in _AMOUNT_FEATURES.items()))
+def save(spark: SparkSession, model: Model, quality: dict, location: str) -> None:
+    """Write the model and its test quality to a location that does not exist yet."""
+    model.save(location)
+    (Location(spark, location) / "quality.json").create_json(quality)
+    log.info("saved model at %s with test quality %s", location, quality)

@@ -3,24 +3,20 @@
 Unlike the message ingest, a load repairs nothing: a line is either taken as it is or refused.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.json_values import as_number, as_text, is_absent, members, object_items, with_json
-from docketline.functions.sql import let, once, one_of
-from docketline.functions.timelines import AMOUNT, STATE, History
+from docketline.functions.columns import once
+from docketline.functions.json_values import as_number, as_object, as_objects, as_text, with_json
+from docketline.functions.timelines import AMOUNT, HISTORIES, STATE
 from docketline.functions.times import parse_iso_time
+from docketline.schemas import MASTER_COLUMNS
 
-# The keys of a case file and the master columns they fill.
-COLUMN_OF_KEY = {
-    "Ref": "case_ref",
-    "Procedimiento": "procedimiento",
-    "Juzgado": "juzgado",
-    "Cuantia": "cuantia",
-    "Estado": "estado",
-    "FechaCreacion": "fecha_creacion",
-}
+# The keys that an object may have, each with the column it fills and how its value is read.
+Fields = dict[str, tuple[str, Callable[[Column], Column]]]
 
 
 def parse_case_files(lines: DataFrame) -> DataFrame:
@@ -29,56 +25,59 @@ def parse_case_files(lines: DataFrame) -> DataFrame:
     Each key is read into a typed value that is null if the JSON does not fit, so a field is bad exactly
     when it was sent and yet reads as null.
     """
-    typed = f"""named_struct(
-        'case_ref', {as_text("doc['Ref']")},
-        'procedimiento', {as_text("doc['Procedimiento']")},
-        'juzgado', {as_text("doc['Juzgado']")},
-        'cuantia', {_typed_list(AMOUNT, as_number)},
-        'estado', {_typed_list(STATE, as_text)},
-        'fecha_creacion', {_as_time("doc['FechaCreacion']")})"""
-    fields_fit = " AND ".join(_fits(f"doc['{key}']", f"typed.{column}") for key, column in COLUMN_OF_KEY.items())
-    elements_fit = "forall(typed.{0}, e -> e IS NOT NULL) IS NOT FALSE".format
-    error = f"""CASE
-        WHEN doc IS NULL THEN 'malformed'
-        WHEN coalesce(typed.case_ref, '') = '' THEN 'no_ref'
-        WHEN NOT ({_only_keys("doc", COLUMN_OF_KEY)} AND {fields_fit}) THEN 'bad_field'
-        WHEN NOT ({elements_fit("cuantia")} AND {elements_fit("estado")}) THEN 'bad_field'
-    END"""
-    values = {column: f"typed.{column}" for column in COLUMN_OF_KEY.values()}
-    values |= {column: f"coalesce(typed.{column}, array())" for column in ("cuantia", "estado")}
-    return (
-        with_json(lines, "line_text")
-        .selectExpr("*", f"{once(members('json'))} AS doc")
-        .selectExpr("*", f"{once(typed)} AS typed")
-        .selectExpr("*", f"{once(error)} AS error")
-        .selectExpr(*lines.columns, "error", *(f"IF(error IS NULL, {v}, NULL) AS {name}" for name, v in values.items()))
+    typed = (
+        with_json(lines, F.col("line_text"))
+        .withColumn("sent", as_object(F.col("json")))
+        .withColumn("typed", _read_object(F.col("sent"), _CASE_FIELDS))
+    )
+    fits = _fits(F.col("sent"), F.col("typed"), _CASE_FIELDS)
+    for history, fields in _ELEMENT_FIELDS.items():
+        items = as_objects(F.col("sent")[history.json_key])
+        fitting = F.zip_with(items, f"typed.{history.column}", _fits_fields(fields))
+        fits &= F.coalesce(F.array_min(fitting), F.lit(True))
+    error = (
+        F.when(F.isnull("sent"), "malformed")
+        .when(F.coalesce("typed.case_ref", F.lit("")) == "", "no_ref")
+        .when(~fits, "bad_field")
     )
+    values = {column: F.col(f"typed.{column}") for column in MASTER_COLUMNS}
+    values |= {history.column: F.coalesce(values[history.column], F.array()) for history in HISTORIES}
+    is_valid = F.isnull("error")
+    case = [F.when(is_valid, value).alias(column) for column, value in values.items()]
+    return typed.withColumn("error", once(error)).select(*lines.columns, "error", *case)
 
 
-def _typed_list(history: History, read_value: Callable[[str], str]) -> str:
-    """The list with null in place of each element that is no object, has an unknown key or a bad field."""
-    value, time = f"e['{history.field}']", "e['timestamp']"
-    conditions = [
-        _only_keys("e", [history.field, "timestamp"]),
-        _fits(value, f"element.{history.field}"),
-        _fits(time, "element.ts"),
-    ]
-    element = let(
-        "element",
-        f"named_struct('{history.field}', {read_value(value)}, 'ts', {_as_time(time)})",
-        f"IF({' AND '.join(conditions)}, element, NULL)",
-    )
-    items = object_items(f"doc['{history.json_key}']")
-    return f"transform({items}, e -> {element})"
+def _read_object(sent: Column, fields: Fields) -> Column:
+    return F.struct(*(read(sent[key]).alias(column) for key, (column, read) in fields.items()))
+
+
+def _read_list(sent: Column, fields: Fields) -> Column:
+    return F.transform(as_objects(sent), lambda item: _read_object(item, fields))
 
 
-def _as_time(value: str) -> str:
-    return let("text", f"CAST({value} AS STRING)", parse_iso_time("text"))
+def _read_time(sent: Column) -> Column:
+    return parse_iso_time(F.variant_get(sent, "$", "string"))
 
 
-def _fits(sent: str, typed: str) -> str:
-    return f"({typed} IS NOT NULL OR {is_absent(sent)})"
+def _fits(sent: Column, typed: Column, fields: Fields) -> Column:
+    """Whether ``sent`` is an object in which every key is known and every value null or readable."""
+    understood = [F.isnotnull(typed[column]) | F.is_variant_null(sent[key]) for key, (column, _) in fields.items()]
+    return F.size(sent).eqNullSafe(sum(condition.cast("int") for condition in understood))
 
 
-def _only_keys(members_: str, keys: Iterable[str]) -> str:
-    return f"forall(map_keys({members_}), key -> {one_of('key', keys)})"
+def _fits_fields(fields: Fields) -> Callable[[Column, Column], Column]:
+    return lambda sent, typed: _fits(sent, typed, fields)
+
+
+_ELEMENT_FIELDS = {
+    AMOUNT: {"importe": ("importe", as_number), "timestamp": ("ts", _read_time)},
+    STATE: {"estado": ("estado", as_text), "timestamp": ("ts", _read_time)},
+}
+_CASE_FIELDS: Fields = {
+    "Ref": ("case_ref", as_text),
+    "Procedimiento": ("procedimiento", as_text),
+    "Juzgado": ("juzgado", as_text),
+    "Cuantia": ("cuantia", partial(_read_list, fields=_ELEMENT_FIELDS[AMOUNT])),
+    "Estado": ("estado", partial(_read_list, fields=_ELEMENT_FIELDS[STATE])),
+    "FechaCreacion": ("fecha_creacion", _read_time),
+}

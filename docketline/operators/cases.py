@@ -3,53 +3,61 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs, let, once
-from docketline.functions.states import FILING, FLOW, JUDGMENT
-from docketline.functions.timelines import STEPS, first_reached
-from docketline.functions.times import at, micros_between
+from docketline.functions.arrays import neighbours
+from docketline.functions.columns import once
+from docketline.functions.states import FILING, JUDGMENT, flow
+from docketline.functions.timelines import first_reached, ordered_steps
+from docketline.functions.times import MICROSECOND, at, whole_periods
 
 MOVE = ("flow", "from_state", "to_state")
 
 
-def moves(master: DataFrame, from_start: bool = False, to_end: bool = False) -> DataFrame:
+def moves(master: DataFrame, with_ends: bool = False) -> DataFrame:
     """One row per pair of consecutive steps, paired inside the case's row and so without a shuffle.
 
     Columns: case_ref, flow, step_no (of the later step), from_state, from_ts, to_state, to_ts and gap
-    (microseconds). ``from_start`` adds a move from null to the first step, ``to_end`` one from the
-    last step to null.
+    (microseconds). ``with_ends`` adds a move from null to the first step and one from the last to null.
     """
-    move = """named_struct(
-        'step_no', i + 1L,
-        'from_state', get(steps, i - 1).estado, 'from_ts', get(steps, i - 1).ts,
-        'to_state', step.estado, 'to_ts', step.ts)"""
-    steps = f"concat({STEPS}, array(NULL))" if to_end else STEPS
-    paired = let("steps", steps, f"transform(steps, (step, i) -> {move})")
-    return (
-        master.selectExpr("case_ref", f"{FLOW} AS flow", f"inline({paired})")
-        .where("step_no > 1 OR to_state IS NOT NULL" if from_start else "step_no > 1")
-        .selectExpr("*", f"{micros_between('from_ts', 'to_ts')} AS gap")
-    )
-
-
-def with_filing(master: DataFrame, until: datetime | None = None) -> DataFrame:
-    """Add flow, ``filed_ts`` (the earliest filing) and ``judged_ts`` (the first judgment from then on).
-
-    With ``until``, whatever happened later is not seen.
-    """
-    seen = f"e.ts <= {at(until)}" if until else "true"
-    filed = master.selectExpr("*", f"{FLOW} AS flow", f"{once(first_reached(FILING, where=seen))} AS filed_ts")
-    return filed.selectExpr("*", f"{first_reached(JUDGMENT, where=f'e.ts >= filed_ts AND {seen}')} AS judged_ts")
+    cases = master.select("case_ref", flow(), ordered_steps().alias("steps"))
+    pairs = cases.select("case_ref", "flow", F.posexplode(neighbours("steps")).alias("index", "pair"))
+    return pairs.select(
+        "case_ref",
+        "flow",
+        (F.col("index").cast("bigint") + 1).alias("step_no"),
+        F.col("pair.before.estado").alias("from_state"),
+        F.col("pair.before.ts").alias("from_ts"),
+        F.col("pair.after.estado").alias("to_state"),
+        F.col("pair.after.ts").alias("to_ts"),
+        whole_periods("pair.before.ts", "pair.after.ts", MICROSECOND).alias("gap"),
+    ).dropna(how="all" if with_ends else "any", subset=["from_state", "to_state"])
+
+
+def with_filing(master: DataFrame) -> DataFrame:
+    """Add flow, ``filed_ts`` (the earliest filing) and ``judged_ts`` (the first judgment from then on)."""
+    filed = master.select("*", flow(), once(first_reached(FILING)).alias("filed_ts"))
+    return filed.withColumn("judged_ts", first_reached(JUDGMENT, when=lambda ts: ts >= F.col("filed_ts")))
+
+
+def filed_cases(master: DataFrame) -> DataFrame:
+    """As ``with_filing``, without the cases that were never filed."""
+    return with_filing(master).where(F.isnotnull("filed_ts"))
 
 
-def filed_cases(master: DataFrame, until: datetime | None = None) -> DataFrame:
-    """As ``with_filing``, without the cases that were never filed."""
-    return with_filing(master, until).where("filed_ts IS NOT NULL")
+def with_states_until(master: DataFrame, moment: datetime) -> DataFrame:
+    """The cases with only the states that they had reached by a moment, inclusive."""
+    return master.withColumn("estado", F.filter("estado", lambda state: state.ts <= at(moment)))
+
+
+def cases_per_flow(master: DataFrame) -> DataFrame:
+    """flow and ``flow_cases``. There are only ever two flows, so the result is marked for broadcast."""
+    return F.broadcast(master.groupBy(flow()).agg(F.count("*").alias("flow_cases")))
 
 
 def rows_per_ref(master: DataFrame) -> DataFrame:
     """case_ref and the number of ``master_rows`` that have it."""
-    return master.groupBy("case_ref").agg(*exprs("count(*) AS master_rows"))
+    return master.groupBy("case_ref").agg(F.count("*").alias("master_rows"))
 
 
 def shared_refs(master: DataFrame) -> DataFrame:
@@ -59,6 +67,6 @@ def shared_refs(master: DataFrame) -> DataFrame:
 
 def alone_with_ref(rows: DataFrame) -> DataFrame:
     """The rows whose case_ref no other row has. The copies of a shared ref collapse before the shuffle."""
-    others = ", ".join(column for column in rows.columns if column != "case_ref")
-    grouped = rows.groupBy("case_ref").agg(*exprs("count(*) AS copies", f"first(struct({others})) AS sole"))
-    return grouped.where("copies = 1").selectExpr("case_ref", "sole.*")
+    others = F.struct(*rows.drop("case_ref").columns)
+    grouped = rows.groupBy("case_ref").agg(F.count("*").alias("copies"), F.first(others).alias("sole"))
+    return grouped.where("copies = 1").select("case_ref", "sole.*")

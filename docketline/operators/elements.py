@@ -7,35 +7,35 @@ repeated elements collapse before the shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketline.functions.timelines import AMOUNT, STATE, History, n_elements
+
 ELEMENT = ("case_ref", "kind", "estado", "importe", "ts")
 STEP = ("case_ref", "estado", "ts")
 
-_ITEMS = """concat(
-    transform(cuantia, (e, i) -> named_struct(
-        'kind', 'amount', 'pos', i + 1L, 'estado', CAST(NULL AS STRING), 'importe', e.importe, 'ts', e.ts)),
-    transform(estado, (e, i) -> named_struct(
-        'kind', 'state', 'pos', i + 1L, 'estado', e.estado, 'importe', CAST(NULL AS DOUBLE), 'ts', e.ts)))"""
-
 
 def elements(rows: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
-    """The ``keep`` expressions with kind ('amount' or 'state'), pos in its list, estado, importe and ts.
+    """The ``keep`` columns with kind ('amount' or 'state'), pos in its list from 1, estado, importe and ts.
 
-    With ``keep_empty``, a row with two empty lists gives one row in which these five are null.
+    With ``keep_empty``, a row with two empty lists gives one row in which these five are null. Each
+    list is read by a scan of its own, so ``rows`` should be a stored table rather than a costly result.
     """
-    return rows.selectExpr(*keep, f"{'inline_outer' if keep_empty else 'inline'}({_ITEMS})")
 
+    def listed(history: History) -> DataFrame:
+        items = rows.select(*keep, F.posexplode(history.column).alias("index", "item"))
+        return items.select(*keep, F.lit(history.kind).alias("kind"), "index", "item.*")
 
-def elements_and_rows(rows: DataFrame, *keep: str) -> DataFrame:
-    """As ``elements``, plus one row with a null kind for each nested row, so one grouping counts both."""
-    return rows.selectExpr(*keep, f"inline(concat({_ITEMS}, array(NULL)))")
+    both = listed(AMOUNT).unionByName(listed(STATE), allowMissingColumns=True)
+    if keep_empty:
+        both = both.unionByName(rows.where(n_elements() == 0).select(*keep), allowMissingColumns=True)
+    return both.select(*keep, "kind", (F.col("index").cast("bigint") + 1).alias("pos"), "estado", "importe", "ts")
 
 
-def complete_states(rows: DataFrame, *keep: str) -> DataFrame:
-    """case_ref, the ``keep`` expressions, estado and ts of each state element that has no null field."""
-    return rows.selectExpr("case_ref", *keep, "inline_outer(estado)").where("estado IS NOT NULL AND ts IS NOT NULL")
+def step_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """case_ref, the ``keep`` columns, estado and ts of each state element that has no null field."""
+    return rows.select("case_ref", *keep, F.inline_outer("estado")).dropna(subset=["estado", "ts"])
 
 
 def first_staged_steps(staging: DataFrame) -> DataFrame:
     """Each distinct staged step once, with the time at which it was ``first_ingested``."""
-    states = complete_states(staging, "ingestion_timestamp")
-    return states.groupBy(*STEP).agg(F.expr("min(ingestion_timestamp) AS first_ingested"))
+    steps = step_rows(staging, "ingestion_timestamp")
+    return steps.groupBy(*STEP).agg(F.min("ingestion_timestamp").alias("first_ingested"))

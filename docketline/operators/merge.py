@@ -9,17 +9,15 @@ create a case. Being a set union, the merge can be repeated, reordered and split
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docketline import settings
-from docketline.functions.sql import exprs
-from docketline.functions.timelines import HISTORIES, N_ELEMENTS, History
-from docketline.operators.pages import is_first_page, page_start, paginate
+from docketline.functions.timelines import HISTORIES, n_elements
+from docketline.operators.pages import PAGE, is_page, paginate, stands_for_case
 from docketline.operators.skew import HotCases
-from docketline.schemas import MASTER_COLUMNS
 from docketline.sources.scratch import materialize
 
-_LISTS = ("case_ref", "cuantia", "estado")
-_ATTRIBUTES = ("case_ref", "procedimiento", "juzgado", "fecha_creacion")
+_LISTS = ("cuantia", "estado")
 
 
 @dataclass(frozen=True)
@@ -44,13 +42,14 @@ def merge_updates(master: DataFrame, updates: DataFrame) -> Merge:
     """
     unusual = materialize(_unusual_refs(master, updates))
     conflicts = unusual.where("master_rows > 1").drop("weight")
-    hot = HotCases.from_totals(unusual)
+    hot = HotCases(unusual)
     ordinary_cases, hot_cases = hot.split(master)
-    ordinary_updates, hot_updates = hot.split(updates.join(conflicts, "case_ref", "left_anti"))
+    ordinary_updates, hot_updates = hot.split(updates)
 
-    rows = _merge_in_rows(ordinary_cases, ordinary_updates)
+    rows = _merge_in_rows(ordinary_cases, _gather(ordinary_updates).join(conflicts, "case_ref", "left_anti"))
     if hot:
-        rows = rows.unionByName(_merge_in_pages(hot_cases, hot_updates), allowMissingColumns=True)
+        mergeable = unusual.where("master_rows = 1 AND staged_rows > 0")
+        rows = rows.unionByName(_merge_in_pages(hot_cases, hot_updates, mergeable), allowMissingColumns=True)
     return Merge(
         cases=rows.drop("is_merged"),
         merged=rows.where("is_merged").drop("is_merged"),
@@ -61,50 +60,56 @@ def merge_updates(master: DataFrame, updates: DataFrame) -> Merge:
 
 def build_timelines(updates: DataFrame) -> DataFrame:
     """The ordered, duplicate-free lists of every ref in the updates, without any master."""
-    hot = HotCases.among(updates)
+    hot = HotCases.among(updates, 1 + n_elements())
     ordinary, heavy = hot.split(updates)
-    tidied = [f"{history.tidied(f'staged_{history.column}')} AS {history.column}" for history in HISTORIES]
-    rows = _gather(ordinary).selectExpr("case_ref", *tidied)
+    rows = _gather(ordinary).withColumns({history.column: history.tidied() for history in HISTORIES})
     return rows.unionByName(paginate(heavy), allowMissingColumns=True) if hot else rows
 
 
 def _unusual_refs(master: DataFrame, updates: DataFrame) -> DataFrame:
     """The refs that are unknown, shared or heavy. A case stored in pages always counts as heavy."""
     limit = settings.HOT_CASE_WEIGHT.get(master.sparkSession)
-    of_master = master.selectExpr(
+    weight = 1 + n_elements()
+    stored = master.select(
         "case_ref",
-        f"int({is_first_page(master)}) AS master_rows",
-        "0 AS staged_rows",
-        f"1 + IF({page_start(master)} IS NULL, {N_ELEMENTS}, {limit}) AS weight",
+        stands_for_case(master).alias("is_case"),
+        F.when(is_page(master), limit + 1).otherwise(weight).alias("weight"),
     )
-    of_updates = updates.selectExpr("case_ref", "0 AS master_rows", "1 AS staged_rows", f"1 + {N_ELEMENTS} AS weight")
-    sums = [f"sum({column}) AS {column}" for column in ("master_rows", "staged_rows", "weight")]
-    totals = of_master.unionByName(of_updates).groupBy("case_ref").agg(*exprs(*sums))
-    return totals.where(f"master_rows != 1 OR weight > {limit}")
+    staged = updates.select("case_ref", F.lit(True).alias("is_update"), weight.alias("weight"))
+    totals = (
+        stored.unionByName(staged, allowMissingColumns=True)
+        .groupBy("case_ref")
+        .agg(
+            F.count_if("is_case").alias("master_rows"),
+            F.count("is_update").alias("staged_rows"),
+            F.sum("weight").alias("weight"),
+        )
+    )
+    return totals.where((F.col("master_rows") != 1) | (F.col("weight") > limit))
 
 
 def _gather(updates: DataFrame) -> DataFrame:
     """Each ref's staged lists, concatenated. Only for refs known to weigh no more than the hot-case limit."""
-    lists = [f"flatten(collect_list({history.column})) AS staged_{history.column}" for history in HISTORIES]
-    return updates.groupBy("case_ref").agg(*exprs(*lists))
-
+    return updates.groupBy("case_ref").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _LISTS))
 
-def _merge_in_rows(master: DataFrame, updates: DataFrame) -> DataFrame:
-    def merged(history: History) -> str:
-        own, staged = history.column, f"staged_{history.column}"
-        return f"IF({staged} IS NULL, {own}, {history.tidied(f'concat({own}, {staged})')}) AS {own}"
 
+def _merge_in_rows(master: DataFrame, gathered: DataFrame) -> DataFrame:
+    staged = gathered.select("case_ref", F.struct(*_LISTS).alias("staged"))
+    is_merged = F.isnotnull("staged")
+    pooled = {name: F.coalesce(F.concat(name, f"staged.{name}"), name) for name in _LISTS}
+    tidied = {h.column: F.when(is_merged, h.tidied()).otherwise(F.col(h.column)) for h in HISTORIES}
     return (
-        master.join(_gather(updates), "case_ref", "left")
-        .selectExpr(*_ATTRIBUTES, *map(merged, HISTORIES), "staged_estado IS NOT NULL AS is_merged")
-        .selectExpr(*MASTER_COLUMNS, "is_merged")
+        master.join(staged, "case_ref", "left")
+        .withColumns(pooled)
+        .withColumns({**tidied, "is_merged": is_merged})
+        .drop("staged", PAGE)
     )
 
 
-def _merge_in_pages(master: DataFrame, updates: DataFrame) -> DataFrame:
-    first_pages = master.where(is_first_page(master)).selectExpr(*_ATTRIBUTES)
-    cases = materialize(first_pages.join(updates.selectExpr("case_ref").distinct(), "case_ref", "left_semi"))
-    pooled = master.selectExpr(*_LISTS).union(updates.selectExpr(*_LISTS)).join(cases, "case_ref", "left_semi")
-    merged = paginate(pooled).join(cases, "case_ref").selectExpr("*", "true AS is_merged")
-    unchanged = master.join(cases, "case_ref", "left_anti").selectExpr("*", "false AS is_merged")
-    return merged.unionByName(unchanged, allowMissingColumns=True)
+def _merge_in_pages(master: DataFrame, updates: DataFrame, mergeable: DataFrame) -> DataFrame:
+    attributes = master.where(stands_for_case(master)).drop(PAGE, *_LISTS)
+    cases = materialize(attributes.join(mergeable, "case_ref", "left_semi"))
+    lists = master.select("case_ref", *_LISTS).union(updates.select("case_ref", *_LISTS))
+    merged = paginate(lists.join(cases, "case_ref", "left_semi")).join(cases, "case_ref")
+    unchanged = master.join(cases, "case_ref", "left_anti").withColumn("is_merged", F.lit(False))
+    return merged.withColumn("is_merged", F.lit(True)).unionByName(unchanged, allowMissingColumns=True)

@@ -1,94 +1,108 @@
 """Nested rows for histories of any length.
 
 A case is normally one row. One row cannot grow without limit, so the merge stores a hot case as
-*pages*: rows with the same attributes whose lists continue one another. ``page_start`` is the number
-of elements of each list on earlier pages. It is null on ordinary rows, and tables that never held a
-hot case do not have the column. Everything here accepts tables with and without it.
+*pages*: rows with the same attributes whose lists continue one another in the order of the column
+``page``. Page 0 has empty lists and stands for the case itself. ``page`` is null on ordinary rows, and
+tables that never held a hot case lack the column. Everything here takes tables with and without it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from docketline import settings
-from docketline.functions.sql import exprs
-from docketline.functions.timelines import AMOUNT, HISTORIES, N_AMOUNTS, N_STATES, STATE, History
+from docketline.functions.columns import quotient
+from docketline.functions.timelines import AMOUNT, HISTORIES, STATE, History, latest_columns, n_elements
 from docketline.operators.elements import elements
-from docketline.operators.skew import ALL_CASES, lookup, with_position
+from docketline.operators.skew import lookup
+from docketline.sources.scratch import materialize
 
-PAGE_START = "page_start"
+PAGE = "page"
 
 
-def page_start(rows: DataFrame) -> str:
-    """The expression for ``page_start``, whether or not the table has the column."""
-    return PAGE_START if PAGE_START in rows.columns else "CAST(NULL AS BIGINT)"
+def is_page(rows: DataFrame) -> Column:
+    """Whether a row holds only a part of its case."""
+    return F.isnotnull(PAGE) if PAGE in rows.columns else F.lit(False)
 
 
-def is_first_page(rows: DataFrame) -> str:
+def stands_for_case(rows: DataFrame) -> Column:
     """The condition that holds for exactly one row of each case."""
-    return f"(coalesce({page_start(rows)}, 0) = 0)"
+    return F.coalesce(PAGE, F.lit(0)) == 0 if PAGE in rows.columns else F.lit(True)
 
 
 def paginate(rows: DataFrame) -> DataFrame:
     """Pool nested rows by case_ref into ordered, duplicate-free pages, no task holding a whole case."""
-    length = settings.PAGE_LENGTH.get(rows.sparkSession)
-    distinct = elements(rows, "case_ref", keep_empty=True).drop("pos").fillna({"kind": "none"}).distinct()
-    numbered = with_position(distinct, ["case_ref", "kind"], ["ts", "estado", "importe"], ALL_CASES)
+    length = settings.HOT_CASE_WEIGHT.get(rows.sparkSession)
+    order = ("case_ref", "kind", "ts", "estado", "importe")
+    # The order is total, so a task that is run again numbers its rows just as before.
+    ordered = elements(rows, "case_ref").drop("pos").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ordered.withColumn(PAGE, quotient(F.monotonically_increasing_id(), length) + 1)
+    first_pages = rows.select("case_ref").distinct().withColumn(PAGE, F.lit(0))
 
-    def page_of(history: History) -> str:
-        items = f"collect_list(IF(kind = '{history.kind}', struct(pos, ts, {history.field}), NULL))"
-        return f"{history.as_stored(f'sort_array({items})')} AS {history.column}"
+    def page_of(history: History) -> Column:
+        items = F.collect_list(F.when(F.col("kind") == history.kind, F.struct("ts", history.field)))
+        return history.as_stored(F.sort_array(items)).alias(history.column)
 
-    paged = numbered.selectExpr("*", f"(pos - 1) DIV {length} * {length} AS {PAGE_START}")
-    return paged.groupBy("case_ref", PAGE_START).agg(*exprs(*map(page_of, HISTORIES)))
+    pooled = numbered.unionByName(first_pages, allowMissingColumns=True)
+    return pooled.groupBy("case_ref", PAGE).agg(*map(page_of, HISTORIES))
 
 
 def list_elements(rows: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
-    """As ``elements``, with ``pos`` counting through all pages of a case."""
-    long = elements(rows, *keep, f"coalesce({page_start(rows)}, 0) AS skipped", keep_empty=keep_empty)
-    return long.selectExpr(*keep, "kind", "skipped + pos AS pos", "estado", "importe", "ts")
-
-
-def with_list_lengths(rows: DataFrame) -> DataFrame:
-    """Add ``n_states`` and ``n_amounts``, the lengths of the case's whole lists."""
-    lengths = (f"{N_STATES} AS n_states", f"{N_AMOUNTS} AS n_amounts")
-    if PAGE_START not in rows.columns:
-        return rows.selectExpr("*", *lengths)
+    """As ``elements``, with ``pos`` counting through all pages, and ``is_latest`` marking each list's end."""
     whole, pages = _split(rows)
-    totals = pages.groupBy("case_ref").agg(*exprs(f"sum({N_STATES}) AS n_states", f"sum({N_AMOUNTS}) AS n_amounts"))
-    return whole.selectExpr("*", *lengths).unionByName(lookup(pages, totals, ["case_ref"]))
+    cases = whole.withColumns({f"{history.kind}s": _span(F.lit(0), history.length()) for history in HISTORIES})
+    if PAGE in rows.columns:
+        placed = lookup(pages, materialize(_page_spans(pages)), ["case_ref", PAGE])
+        is_listed = (n_elements() > 0) | (F.col("states.total") + F.col("amounts.total") == 0)
+        cases = cases.unionByName(placed.where(is_listed))
+    span = F.when(F.col("kind") == STATE.kind, F.col("states")).otherwise(F.col("amounts"))
+    pos = span.skipped + F.col("pos")
+    listed = elements(cases, *keep, "states", "amounts", keep_empty=keep_empty)
+    return listed.withColumns({"pos": pos, "is_latest": pos == span.total}).drop("states", "amounts")
 
 
 def case_positions(master: DataFrame) -> DataFrame:
     """Where each case stands: the lengths of its lists, its latest state and its latest amount."""
     case = ("case_ref", "procedimiento", "juzgado")
-    parts = {
-        "n_states": ("sum", N_STATES),
-        "n_amounts": ("sum", N_AMOUNTS),
-        "state": ("max", STATE.latest),
-        "amount": ("max", AMOUNT.latest),
-    }
-    whole, pages = _split(master)
-    of_rows = whole.selectExpr(*case, *(f"{value} AS {name}" for name, (_, value) in parts.items()))
-    of_pages = pages.groupBy(*case).agg(*exprs(*(f"{how}({value}) AS {name}" for name, (how, value) in parts.items())))
-    return of_rows.unionByName(of_pages).selectExpr(
-        *case,
-        "n_states",
-        "n_amounts",
-        "state.estado AS last_estado",
-        "state.ts AS last_estado_ts",
-        "amount.importe AS last_importe",
-    )
+    figures = {"n_states": STATE.length(), "n_amounts": AMOUNT.length(), "state": STATE.latest(), "amount": AMOUNT.latest()}
+    whole, pages = _split(master.withColumns(figures))
+    of_pages = pages.groupBy(*case).agg(F.sum("n_states"), F.sum("n_amounts"), F.max("state"), F.max("amount"))
+    positions = whole.select(*case, *figures).union(of_pages)
+    return positions.select(*case, "n_states", "n_amounts", *latest_columns("state", "amount")).drop("last_importe_ts")
 
 
 def whole_cases(master: DataFrame) -> DataFrame:
-    """One row per case, for readers that take the master in its declared shape. Only pages are shuffled."""
-    if PAGE_START not in master.columns:
+    """One row per case, for readers that take the master in its declared shape. Only pages are shuffled.
+
+    A case that is too long for one row is an error, since cutting it short would falsify every report.
+    """
+    if PAGE not in master.columns:
         return master
     whole, pages = _split(master)
+    longest = settings.MAX_ROW_ELEMENTS
+    lengths = pages.groupBy("case_ref").agg(F.sum(n_elements()).alias("length"))
+    if too_long := lengths.where(F.col("length") > longest.get(master.sparkSession)).first():
+        raise ValueError(f"case {too_long.case_ref} has {too_long.length} elements, more than {longest.key} allows")
+
     lists = [history.column for history in HISTORIES]
-    joined = [f"flatten(sort_array(collect_list(struct({PAGE_START}, {name}))).{name}) AS {name}" for name in lists]
-    attributes = master.drop(PAGE_START, *lists).columns
-    return whole.drop(PAGE_START).unionByName(pages.groupBy(*attributes).agg(*exprs(*joined)))
+    joined = [F.flatten(F.sort_array(F.collect_list(F.struct(PAGE, name)))[name]).alias(name) for name in lists]
+    return whole.drop(PAGE).unionByName(pages.groupBy(*master.drop(PAGE, *lists).columns).agg(*joined))
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.where(f"{page_start(rows)} IS NULL"), rows.where(f"{page_start(rows)} IS NOT NULL")
+    return rows.where(~is_page(rows)), rows.where(is_page(rows))
+
+
+def _span(skipped: Column, total: Column) -> Column:
+    """Where a row's list lies in the case's whole list: the elements on earlier pages, and on all pages."""
+    return F.struct(skipped.cast("bigint").alias("skipped"), total.alias("total"))
+
+
+def _page_spans(pages: DataFrame) -> DataFrame:
+    all_pages = Window.partitionBy("case_ref")
+
+    def span_of(history: History) -> Column:
+        length = history.length()
+        skipped = F.sum(length).over(all_pages.orderBy(PAGE)) - length
+        return _span(skipped, F.sum(length).over(all_pages)).alias(f"{history.kind}s")
+
+    return pages.select("case_ref", PAGE, *map(span_of, HISTORIES))

@@ -1,56 +1,66 @@
 """Exact quantiles of durations for groups of any size, without sorting a group."""
 
+import operator
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.functions.times import MICROS_PER_MINUTE
+from docketline.functions.columns import quotient
+from docketline.functions.times import MICROSECOND, MINUTE
 from docketline.operators.skew import lookup
 from docketline.sources.scratch import materialize
 
-_TOTALS = ("n_rows", "n", "mean", "max")
+_BIN_MICROS = 10 * MINUTE // MICROSECOND
 
 
 def duration_quantiles(rows: DataFrame, keys: Sequence[str], micros: str, **quantiles: Fraction) -> DataFrame:
     """Per group: ``n_rows``, and of its non-null durations ``n``, ``mean``, ``max`` and each named quantile.
 
-    Quantile q is the value at position q * n, rounded up. A first pass counts durations per minute,
-    which tells the one minute that holds each position. A second pass counts the distinct values of
-    those minutes alone. No window therefore sees more than a group's minutes or a minute's
-    microseconds, however many rows there are.
+    Quantile q is the value at position q * n, rounded up. Spark's ``percentile`` would gather all of a
+    group's values in one task. Here a first pass builds a histogram of ten-minute bins, which tells
+    the one bin that holds each position, and a second pass counts the distinct values of those bins alone.
     """
-    durations = rows.selectExpr(*keys, f"{micros} AS duration").selectExpr(
-        "*", f"floor(duration / {MICROS_PER_MINUTE}) AS minute"
+    durations = rows.select(*keys, F.col(micros).alias("duration"), quotient(micros, _BIN_MICROS).alias("bin"))
+    is_wanted = reduce(operator.or_, map(_holds, quantiles.values()), F.col("n") == 0)
+    bins = materialize(_histogram(durations, keys).where(is_wanted).drop("here"))
+
+    up_to_value = Window.partitionBy(*keys, "bin").orderBy("duration")
+    values = (
+        lookup(durations, bins, [*keys, "bin"], "inner")
+        .groupBy(*bins.columns, "duration")
+        .agg(F.count("*").alias("here"))
+        .withColumn("below", F.col("below") + F.sum("here").over(up_to_value) - F.col("here"))
     )
-    group = f"PARTITION BY {', '.join(keys)}"
-    minutes = (
-        durations.groupBy(*keys, "minute")
-        .agg(*exprs("count(*) AS n_rows", "count(duration) AS here", "sum(double(duration)) AS total", "max(duration) AS max"))
-        .selectExpr(
-            *keys,
-            "minute",
-            "here",
-            f"sum(here) OVER ({group} ORDER BY minute) - here AS below",
-            f"sum(n_rows) OVER ({group}) AS n_rows",
-            f"sum(here) OVER ({group}) AS n",
-            f"try_divide(sum(total) OVER ({group}), sum(here) OVER ({group})) AS mean",
-            f"max(max) OVER ({group}) AS max",
-        )
+    picked = [F.max(F.when(_holds(share), F.col("duration"))).alias(name) for name, share in quantiles.items()]
+    return values.groupBy(*keys, "n_rows", "n", "mean", "max").agg(*picked)
+
+
+def _histogram(durations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and bin, the number of durations ``here`` and ``below``, beside the figures of the whole group."""
+    bins = durations.groupBy(*keys, "bin").agg(
+        F.count("*").alias("bin_rows"),
+        F.count("duration").alias("here"),
+        F.sum(F.col("duration").cast("double")).alias("bin_total"),
+        F.max("duration").alias("bin_max"),
     )
-    wanted = materialize(minutes.where(" OR ".join(["n = 0", *map(_holds, quantiles.values())])).drop("here"))
-    values = (
-        lookup(durations, wanted, [*keys, "minute"], "inner")
-        .groupBy(*wanted.columns, "duration")
-        .agg(*exprs("count(*) AS here"))
-        .selectExpr("* EXCEPT (below)", f"below + sum(here) OVER ({group}, minute ORDER BY duration) - here AS below")
+    group = Window.partitionBy(*keys)
+    n = F.sum("here").over(group)
+    return bins.select(
+        *keys,
+        "bin",
+        "here",
+        (F.sum("here").over(group.orderBy("bin")) - F.col("here")).alias("below"),
+        F.sum("bin_rows").over(group).alias("n_rows"),
+        n.alias("n"),
+        F.try_divide(F.sum("bin_total").over(group), n).alias("mean"),
+        F.max("bin_max").over(group).alias("max"),
     )
-    picked = [f"max(IF({_holds(share)}, duration, NULL)) AS {name}" for name, share in quantiles.items()]
-    return values.groupBy(*keys, *_TOTALS).agg(*exprs(*picked))
 
 
-def _holds(share: Fraction) -> str:
+def _holds(share: Fraction) -> Column:
     """Whether the quantile's position is among the ``here`` values that follow the ``below`` smaller ones."""
-    position = f"(n * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-    return f"(below < {position} AND {position} <= below + here)"
+    position = quotient(F.col("n") * share.numerator + (share.denominator - 1), share.denominator)
+    return (position - F.col("below")).between(1, F.col("here"))

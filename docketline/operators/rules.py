@@ -7,7 +7,8 @@ graph are worked out once, and are then joined to the cases as small tables.
 from collections import Counter, defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 MAX_RULES = 1_000
 
@@ -17,7 +18,13 @@ State = str | None
 
 def rules_by_flow(transitions: DataFrame) -> DataFrame:
     """flow, from_state, to_state and prob of each rule."""
-    return transitions.selectExpr("procedimiento AS flow", "from_state", "to_state", "prob")
+    return transitions.select(F.col("procedimiento").alias("flow"), "from_state", "to_state", "prob")
+
+
+def known_states(transitions: DataFrame) -> Column:
+    """The list of all state names that some rule mentions."""
+    names = transitions.select(F.explode(F.array("from_state", "to_state")).alias("name"))
+    return names.agg(F.collect_set("name")).scalar()
 
 
 class Rulebook:
@@ -25,7 +32,7 @@ class Rulebook:
 
     def __init__(self, transitions: DataFrame):
         self._spark = transitions.sparkSession
-        rules = rules_by_flow(transitions).limit(MAX_RULES + 1).collect()
+        rules = rules_by_flow(transitions).take(MAX_RULES + 1)
         if len(rules) > MAX_RULES:
             raise ValueError(f"more than {MAX_RULES} procedure rules: this is not the configuration table")
         self._next: dict[tuple[str, State], list[tuple[str, float]]] = defaultdict(list)
@@ -48,7 +55,7 @@ class Rulebook:
     def chains(self) -> DataFrame:
         """``shortest_chains`` as flow, from_state, to_state and n_skipped."""
         rows = [(*chain, skipped) for chain, skipped in self.shortest_chains().items()]
-        return self._table(rows, flow="string", from_state="string", to_state="string", n_skipped="int64")
+        return self._table(rows, to_state="string", n_skipped="int64")
 
     def outlook(self, horizon: int) -> DataFrame:
         """The ``chance`` that a case of a flow is in estado exactly steps_ahead steps after from_state."""
@@ -62,9 +69,10 @@ class Rulebook:
                         moved[target] += chance * prob
                 chances = moved
                 rows += [(flow, origin, steps_ahead, state, chance) for state, chance in chances.items()]
-        return self._table(rows, flow="string", from_state="string", steps_ahead="int64", estado="string", chance="double")
+        return self._table(rows, steps_ahead="int64", estado="string", chance="double")
 
-    def _table(self, rows: list[tuple], **types: str) -> DataFrame:
+    def _table(self, rows: list[tuple], **further_types: str) -> DataFrame:
         """Through Arrow, Spark holds the rows in the plan and knows their size when it chooses a join."""
-        schema = pa.schema(types.items())
-        return self._spark.createDataFrame(pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema))
+        types = {"flow": "string", "from_state": "string", **further_types}
+        records = [dict(zip(types, row, strict=True)) for row in rows]
+        return self._spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types.items())))

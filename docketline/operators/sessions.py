@@ -1,37 +1,32 @@
 """Sessions of activity per case that can be extended, and joined up, by rows arriving in any order."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.functions.times import EPOCH, micros_between
+from docketline.functions.times import at, whole_periods
 
 
-def merge_sessions(spans: DataFrame, gap: timedelta, **measures: str) -> DataFrame:
+def merge_sessions(spans: DataFrame, gap: timedelta, **measures: Callable[[str], Column]) -> DataFrame:
     """Join each case's spans (``first_at``, ``last_at``) that lie at most ``gap`` apart.
 
-    ``measures`` maps further columns to the aggregate, 'sum' or 'max', that combines them. The result
-    has the same columns, so stored sessions and new rows can be merged again and again.
+    ``measures`` maps further columns to the aggregate, such as ``sum`` or ``max``, that combines them.
+    The result has the same columns, so stored sessions and new rows can be merged again and again.
 
     Spans that start in the same gap-long cell of the calendar always belong together. They are combined
     first, map-side, so the window sees at most one row per cell however busy a case is.
     """
-    micros = gap // timedelta(microseconds=1)
-    combined = exprs(
-        "min(first_at) AS first_at",
-        "max(last_at) AS last_at",
-        *(f"{function}({column}) AS {column}" for column, function in measures.items()),
-    )
-    in_order = "PARTITION BY case_ref ORDER BY first_at"
-    reached = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    aggregates = {"first_at": F.min, "last_at": F.max, **measures}
+    combined = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
+    in_order = Window.partitionBy("case_ref").orderBy("first_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.selectExpr("*", f"{micros_between(EPOCH, 'first_at')} AS offset")
-        .selectExpr("*", f"offset - pmod(offset, {micros}) AS cell")
-        .groupBy("case_ref", "cell")
+        spans.groupBy("case_ref", whole_periods(at(datetime.min), "first_at", gap).alias("cell"))
         .agg(*combined)
-        .selectExpr("*", f"{micros_between(reached, 'first_at')} > {micros} AS starts_anew")
-        .selectExpr("*", f"count_if(starts_anew) OVER ({in_order}) AS session")
+        .withColumn("starts_anew", F.col("first_at") > reached + gap)
+        .withColumn("session", F.count_if("starts_anew").over(in_order))
         .groupBy("case_ref", "session")
         .agg(*combined)
         .drop("session")

@@ -7,109 +7,78 @@ slices that are worked on separately and then stitched together through one summ
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docketline import settings
-from docketline.functions.timelines import N_ELEMENTS
 from docketline.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
 class HotCases:
-    """The cases too heavy for one task: those named, or all of them. False when there are none."""
+    """The cases that are too heavy for one task. False when there are none."""
 
-    refs: tuple[str, ...] = ()
-    all_cases: bool = False
+    def __init__(self, weights: DataFrame):
+        """Choose from one row per case_ref with its ``weight``.
+
+        The usual handful of hot refs is fetched and becomes a filter. Should there be more than a
+        configured number, they stay in a table and are joined instead.
+        """
+        spark = weights.sparkSession
+        most = settings.MAX_NAMED_HOT_CASES.get(spark)
+        heavy = weights.where(F.col("weight") > settings.HOT_CASE_WEIGHT.get(spark)).select("case_ref")
+        self._refs = [row.case_ref for row in heavy.orderBy("case_ref").take(most + 1)]
+        self._table = materialize(heavy) if len(self._refs) > most else None
+
+    @classmethod
+    def among(cls, rows: DataFrame, weight: Column) -> HotCases:
+        """The hot cases of a table in which each row adds ``weight`` to its case."""
+        return cls(rows.groupBy("case_ref").agg(F.sum(weight).alias("weight")))
 
     def __bool__(self) -> bool:
-        return self.all_cases or bool(self.refs)
+        return bool(self._refs)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary cases and the rows of hot cases."""
-        is_hot: Column = F.lit(True) if self.all_cases else F.col("case_ref").isin(*self.refs)
+        if self._table is not None:
+            return rows.join(self._table, "case_ref", "left_anti"), rows.join(self._table, "case_ref", "left_semi")
+        is_hot = F.col("case_ref").isin(self._refs)
         return rows.where(~is_hot), rows.where(is_hot)
 
-    @staticmethod
-    def from_totals(totals: DataFrame) -> HotCases:
-        """Choose from one row per case with its ``weight``. A bounded number of refs is fetched."""
-        spark = totals.sparkSession
-        most = settings.MAX_NAMED_HOT_CASES.get(spark)
-        heavy = totals.where(f"weight > {settings.HOT_CASE_WEIGHT.get(spark)}").selectExpr("case_ref")
-        refs = tuple(row.case_ref for row in heavy.orderBy("case_ref").limit(most + 1).collect())
-        return ALL_CASES if len(refs) > most else HotCases(refs)
-
-    @staticmethod
-    def among(rows: DataFrame, weight: str = f"1 + {N_ELEMENTS}") -> HotCases:
-        """Weigh the cases in ``rows``; by default a nested row weighs one plus its elements."""
-        return HotCases.from_totals(rows.groupBy("case_ref").agg(F.expr(f"sum({weight}) AS weight")))
-
-
-ALL_CASES = HotCases(all_cases=True)
-
-
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotCases) -> DataFrame:
-    """Add ``pos``, which counts from 1 within the keys in ascending order."""
-    counted = _with_preceding(rows, keys, order, hot, _Running("earlier", "sum", "1", _ADD))
-    return counted.selectExpr("* EXCEPT (earlier)", "coalesce(earlier, 0) + 1 AS pos")
 
+def with_preceding_max(rows: DataFrame, order: Sequence[str], value: str, name: str, hot: HotCases) -> DataFrame:
+    """Add ``name``: the greatest ``value`` on the case's earlier rows, null on its first."""
+    ordinary, heavy = hot.split(rows)
+    of_ordinary = ordinary.withColumn(name, F.max(value).over(_earlier_rows(["case_ref"], order)))
+    if not hot:
+        return of_ordinary
 
-def with_preceding_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotCases, value: str, name: str
-) -> DataFrame:
-    """Add ``name``: the greatest ``value`` on the key's earlier rows, null on its first."""
-    return _with_preceding(rows, keys, order, hot, _Running(name, "max", value, "greatest({0}, {1})"))
+    # Range bounds come from a sample, so the slices are written down once before they are used twice.
+    sliced = materialize(heavy.repartitionByRange("case_ref", *order).withColumn("slice", F.spark_partition_id()))
+    slice_keys = ["case_ref", "slice"]
+    from_earlier_slices = (
+        sliced.groupBy(*slice_keys)
+        .agg(F.max(value).alias("greatest"))
+        .select(*slice_keys, F.max("greatest").over(_earlier_rows(["case_ref"], ["slice"])).alias("carried"))
+    )
+    of_heavy = (
+        sliced.withColumn("within", F.max(value).over(_earlier_rows(slice_keys, order)))
+        .join(from_earlier_slices, slice_keys)
+        .select(*rows.columns, F.greatest("carried", "within").alias(name))
+    )
+    return of_ordinary.unionByName(of_heavy)
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has few rows per key, null keys matching each other.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
-    aggregate on the same keys does not. Null-safe keys are hashed differently, so here it always does.
+    aggregate on the same keys does not. Null-safe keys are hashed differently, so here they always do.
     """
     renamed = {key: f"_{key}" for key in keys}
-    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return rows.join(per_key.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
-
-
-@dataclass(frozen=True)
-class _Running:
-    """An aggregate over earlier rows; ``combine`` joins two of its partial results."""
-
-    name: str
-    function: str
-    value: str
-    combine: str
-
-    def over(self, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
-        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-        return f"{self.function}({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
-
-_ADD = "coalesce({0}, 0) + coalesce({1}, 0)"
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def _with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotCases, running: _Running
-) -> DataFrame:
-    in_one_task = f"{running.over(running.value, keys, order)} AS {running.name}"
-    if not hot:
-        return rows.selectExpr("*", in_one_task)
-    ordinary, heavy = hot.split(rows)
-    return ordinary.selectExpr("*", in_one_task).unionByName(_in_slices(heavy, keys, order, running))
-
-
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: _Running) -> DataFrame:
-    # Range bounds come from a sample, so the slices are written down once before they are used twice.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS slice"))
-    slice_keys = [*keys, "slice"]
-    carried = (
-        sliced.groupBy(*slice_keys)
-        .agg(F.expr(f"{running.function}({running.value}) AS total"))
-        .selectExpr(*slice_keys, f"{running.over('total', keys, ['slice'])} AS carried")
-    )
-    within = sliced.selectExpr("*", f"{running.over(running.value, slice_keys, order)} AS within")
-    result = f"{running.combine.format('carried', 'within')} AS {running.name}"
-    return within.join(carried, slice_keys).selectExpr(*rows.columns, result)
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

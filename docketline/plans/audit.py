@@ -1,10 +1,10 @@
 """The audit log of what a merge does to each case."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs, quoted
-from docketline.operators.elements import ELEMENT, elements_and_rows
-from docketline.operators.pages import is_first_page
+from docketline.operators.elements import ELEMENT, elements
+from docketline.operators.pages import stands_for_case
 from docketline.sources.tables import audit_table
 
 
@@ -13,31 +13,34 @@ def merge_effects(master: DataFrame, staging: DataFrame) -> DataFrame:
 
     Two aggregations, by element and then by ref, stand in for the merge itself; no list is rebuilt.
     """
-    stored = elements_and_rows(master, "case_ref", f"{is_first_page(master)} AS first_page", "true AS stored")
-    staged = elements_and_rows(staging, "case_ref", "true AS first_page", "false AS stored")
-    return (
-        stored.union(staged)
-        .where("kind IS NOT NULL OR first_page")
+    copies = (
+        _elements_and_rows(master)
+        .withColumn("is_stored", F.lit(True))
+        .unionByName(_elements_and_rows(staging), allowMissingColumns=True)
         .groupBy(*ELEMENT)
-        .agg(*exprs("count_if(stored) AS in_master", "count_if(NOT stored) AS in_staging"))
-        .groupBy("case_ref")
-        .agg(
-            *exprs(
-                "any(kind IS NULL AND in_master = 1 AND in_staging > 0) AS takes_part",
-                "count_if(kind = 'state' AND in_master = 0) AS states_added",
-                "count_if(kind = 'amount' AND in_master = 0) AS amounts_added",
-                "sum(IF(kind IS NOT NULL AND in_master > 1, in_master - 1, 0)) AS repeats_removed",
-                "max(IF(kind = 'state' AND in_master > 0, (ts, estado), NULL)).estado AS estado_before",
-                "max(IF(kind = 'state', (ts, estado), NULL)).estado AS estado_after",
-            )
-        )
-        .where("takes_part AND states_added + amounts_added + repeats_removed > 0")
-        .drop("takes_part")
+        .agg(F.count("is_stored").alias("stored"), F.count("*").alias("copies"))
     )
+    kind, stored = F.col("kind"), F.col("stored")
+    state = F.when(kind == "state", F.struct("ts", "estado"))
+    effects = copies.groupBy("case_ref").agg(
+        F.bool_or(kind.isNull() & (stored == 1) & (F.col("copies") > 1)).alias("is_merged"),
+        F.count_if((kind == "state") & (stored == 0)).alias("states_added"),
+        F.count_if((kind == "amount") & (stored == 0)).alias("amounts_added"),
+        F.sum(F.when(kind.isNotNull() & (stored > 1), stored - 1).otherwise(0)).alias("repeats_removed"),
+        F.max(F.when(stored > 0, state)).estado.alias("estado_before"),
+        F.max(state).estado.alias("estado_after"),
+    )
+    return effects.where("is_merged AND states_added + amounts_added + repeats_removed > 0").drop("is_merged")
 
 
 def log_merge(master: DataFrame, staging: DataFrame, audit_location: str, run_id: str) -> DataFrame:
     """Append the effects of the coming merge to the audit table, once per ``run_id``, and return the run's rows."""
     audit = audit_table(master.sparkSession, audit_location).create()
-    audit.append(merge_effects(master, staging).selectExpr(f"{quoted(run_id)} AS run_id", "*"), run_id)
+    audit.append(merge_effects(master, staging).withColumn("run_id", F.lit(run_id)), run_id)
     return audit.read_batch(run_id)
+
+
+def _elements_and_rows(rows: DataFrame) -> DataFrame:
+    """The elements, plus one row with a null kind per case or update, so that one grouping counts both."""
+    refs = rows.where(stands_for_case(rows)).select("case_ref")
+    return elements(rows, "case_ref").unionByName(refs, allowMissingColumns=True)

@@ -1,9 +1,9 @@
 """Change data capture between two snapshots of the master."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.operators.elements import ELEMENT, elements_and_rows
+from docketline.operators.elements import ELEMENT, elements
 from docketline.sources.snapshots import Snapshot
 
 CHANGES = "changes"
@@ -15,29 +15,30 @@ def master_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     A ref's rows are compared as sets of states, amounts and attributes, so order and repeats are no change.
     """
-    attributes = "(procedimiento, juzgado, fecha_creacion) AS attributes"
-    facts = elements_and_rows(_both(before, after), "case_ref", "image", attributes)
-    return (
-        facts.selectExpr(*ELEMENT, "IF(kind IS NULL, attributes, NULL) AS attributes", "image")
+    rows = _both(before, after)
+    attributes = rows.select("case_ref", "image", F.struct("procedimiento", "juzgado", "fecha_creacion").alias("attributes"))
+    facts = (
+        elements(rows, "case_ref", "image")
+        .unionByName(attributes, allowMissingColumns=True)
         .groupBy(*ELEMENT, "attributes")
-        .agg(*exprs("any(image = 'before') AS before", "any(image = 'after') AS after"))
-        .groupBy("case_ref")
-        .agg(
-            *exprs(
-                """CASE
-                    WHEN NOT any(before) THEN 'insert'
-                    WHEN NOT any(after) THEN 'delete'
-                    WHEN any(before != after) THEN 'update'
-                END AS change_type""",
-                "count_if(kind = 'state' AND NOT before) AS states_added",
-                "count_if(kind = 'state' AND NOT after) AS states_removed",
-                "count_if(kind = 'amount' AND NOT before) AS amounts_added",
-                "count_if(kind = 'amount' AND NOT after) AS amounts_removed",
-                "any(kind IS NULL AND before != after) AS attributes_changed",
-            )
-        )
-        .where("change_type IS NOT NULL")
+        .agg(*(F.bool_or(F.col("image") == image).alias(image) for image in ("before", "after")))
     )
+    was_there, is_there = F.col("before"), F.col("after")
+    is_state, is_amount = F.col("kind") == "state", F.col("kind") == "amount"
+    change_type = (
+        F.when(~F.bool_or(was_there), "insert")
+        .when(~F.bool_or(is_there), "delete")
+        .when(F.bool_or(was_there != is_there), "update")
+    )
+    refs = facts.groupBy("case_ref").agg(
+        change_type.alias("change_type"),
+        F.count_if(is_state & ~was_there).alias("states_added"),
+        F.count_if(is_state & ~is_there).alias("states_removed"),
+        F.count_if(is_amount & ~was_there).alias("amounts_added"),
+        F.count_if(is_amount & ~is_there).alias("amounts_removed"),
+        F.bool_or(F.isnotnull("attributes") & (was_there != is_there)).alias("attributes_changed"),
+    )
+    return refs.where(F.isnotnull("change_type"))
 
 
 def capture_changes(before: DataFrame, after: DataFrame, feed_location: str) -> DataFrame:
@@ -48,12 +49,12 @@ def capture_changes(before: DataFrame, after: DataFrame, feed_location: str) ->
     feed = Snapshot(before.sparkSession, feed_location)
     feed.replace(CHANGES, master_changes(before, after))
     changes = feed.read(CHANGES)
-    feed.replace(CHANGED_ROWS, _both(before, after).join(changes.selectExpr("case_ref", "change_type"), "case_ref"))
+    feed.replace(CHANGED_ROWS, _both(before, after).join(changes.select("case_ref", "change_type"), "case_ref"))
     feed.commit()
     return changes
 
 
 def _both(before: DataFrame, after: DataFrame) -> DataFrame:
-    return before.selectExpr("'before' AS image", "*").unionByName(
-        after.selectExpr("'after' AS image", "*"), allowMissingColumns=True
+    return before.withColumn("image", F.lit("before")).unionByName(
+        after.withColumn("image", F.lit("after")), allowMissingColumns=True
     )

@@ -3,39 +3,37 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.functions.timelines import STEPS
+from docketline.functions.timelines import ordered_steps
 from docketline.functions.times import month_of
-from docketline.operators.pages import is_first_page
+from docketline.operators.pages import stands_for_case
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import CASES, open_master
 
-# Each panel with the column that labels its rows, and whether it counts steps per state or cases.
-PANELS = {
-    "procedure": ("procedimiento", "cases"),
-    "court": ("juzgado", "cases"),
-    "state": ("procedimiento", "steps"),
-    "month": ("month", "steps"),
-}
-
 
 def dashboard_panels(master: DataFrame) -> dict[str, DataFrame]:
-    """label, estado and n for each panel, all summed from one scan of the master."""
-    counts = materialize(
-        master.selectExpr("*", f"{is_first_page(master)} AS first_page", f"posexplode_outer({STEPS}) AS (i, step)")
-        .selectExpr("*", "step.estado AS state", f"{month_of('step.ts')} AS month")
-        .groupBy("procedimiento", "juzgado", "state", "month")
-        .agg(*exprs("count_if(first_page AND coalesce(i, 0) = 0) AS cases", "count(step) AS steps"))
-        .selectExpr("* EXCEPT (month)", "format_string('%04d-%02d', year(month), month(month)) AS month")
+    """label, estado and n of each panel: cases by procedure and by court, steps by procedure and by month.
+
+    The histories, which are the bulk of the master, are read once for both panels of steps.
+    """
+    cases = master.where(stands_for_case(master)).withColumns({"estado": F.lit(None).cast("string"), "n": F.lit(1)})
+    steps = materialize(
+        master.select("procedimiento", F.inline(ordered_steps()))
+        .groupBy("procedimiento", "estado", month_of("ts").alias("month"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("month", F.format_string("%04d-%02d", F.year("month"), F.month("month")))
     )
+
+    def panel(rows: DataFrame, label: str) -> DataFrame:
+        return rows.groupBy(F.col(label).alias("label"), "estado").agg(F.sum("n").alias("n"))
+
     return {
-        panel: counts.where(f"{measure} > 0")
-        .selectExpr(f"{label} AS label", f"{'state' if measure == 'steps' else 'string(NULL)'} AS estado", measure)
-        .groupBy("label", "estado")
-        .agg(*exprs(f"sum({measure}) AS n"))
-        for panel, (label, measure) in PANELS.items()
+        "procedure": panel(cases, "procedimiento"),
+        "court": panel(cases, "juzgado"),
+        "state": panel(steps, "procedimiento"),
+        "month": panel(steps, "month"),
     }
 
 
@@ -43,8 +41,9 @@ def refresh_dashboard(spark: SparkSession, master_location: str, dashboard_locat
     """Replace all panels at once from one version of the master, and return their rows."""
     master = open_master(spark, master_location)
     dashboard = Snapshot(spark, dashboard_location)
-    for panel, rows in dashboard_panels(master.read(CASES)).items():
-        dashboard.replace(panel, rows)
+    panels = dashboard_panels(master.read(CASES))
+    for name, rows in panels.items():
+        dashboard.replace(name, rows)
     dashboard.marks["master_version"] = master.version
     dashboard.commit()
-    return reduce(DataFrame.union, [dashboard.read(panel).selectExpr(f"'{panel}' AS panel", "*") for panel in PANELS])
+    return reduce(DataFrame.union, [dashboard.read(name).select(F.lit(name).alias("panel"), "*") for name in panels])

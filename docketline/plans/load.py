@@ -4,10 +4,11 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketline import schemas
+from docketline.functions.timelines import AMOUNT, STATE
 from docketline.operators.case_files import parse_case_files
-from docketline.operators.cases import rows_per_ref
 from docketline.operators.skew import lookup
 from docketline.sources.scratch import materialize
 from docketline.sources.tables import CASES, open_master, refused_lines_table
@@ -27,7 +28,7 @@ class LoadReport:
 def read_lines(spark: SparkSession, location: str, as_text: bool = False) -> DataFrame:
     """The lines of a load, from a Parquet table of numbered lines or from JSON Lines files."""
     if as_text:
-        return spark.read.text(location).selectExpr("monotonically_increasing_id() AS line_id", "value AS line_text")
+        return spark.read.text(location).select(F.monotonically_increasing_id(), "value").toDF("line_id", "line_text")
     return spark.read.schema(schemas.LOAD_LINES).parquet(location)
 
 
@@ -44,28 +45,33 @@ def load_cases(
     The master remembers ``load_id``, so running a load again appends nothing.
     """
     master = open_master(spark, master_location)
-    known_before = rows_per_ref(master.read(CASES))
+    cases_before = master.read(CASES)
+    is_valid = F.isnull("error")
     parsed = parse_case_files(read_lines(spark, lines_location, as_text))
-    checked = materialize(parsed.selectExpr("* EXCEPT (line_text)", "IF(error IS NULL, NULL, line_text) AS line_text"))
+    checked = materialize(parsed.withColumn("line_text", F.when(~is_valid, F.col("line_text"))))
 
-    refused_lines_table(spark, refused_location).create().append(checked.where("error IS NOT NULL"), load_id)
+    refused_lines_table(spark, refused_location).create().append(checked.where(~is_valid), load_id)
     loads = master.marks.setdefault("loads", [])
     if load_id not in loads:
-        master.append(CASES, checked.where("error IS NULL").selectExpr(*schemas.MASTER_COLUMNS))
+        master.append(CASES, checked.where(is_valid).select(*schemas.MASTER_COLUMNS))
         loads.append(load_id)
         master.commit()
 
-    loaded, refused = checked.selectExpr("count_if(error IS NULL)", "count(error)").first()
+    loaded, refused = checked.agg(F.count_if(is_valid), F.count("error")).first()
     log.info("load %s: %d lines loaded, %d refused", load_id, loaded, refused)
-    lines = lookup(checked, known_before, ["case_ref"]).selectExpr(
+    return LoadReport(loaded, refused, _line_outcomes(checked, cases_before))
+
+
+def _line_outcomes(checked: DataFrame, cases_before: DataFrame) -> DataFrame:
+    known = cases_before.select("case_ref").distinct().withColumn("is_known", F.lit(True))
+    return lookup(checked, known, ["case_ref"]).select(
         "line_id",
         "error",
         "case_ref",
         "procedimiento",
         "juzgado",
         "fecha_creacion",
-        "bigint(array_size(cuantia)) AS n_amounts",
-        "bigint(array_size(estado)) AS n_states",
-        "IF(error IS NULL, master_rows IS NOT NULL, NULL) AS known_ref",
+        AMOUNT.length().alias("n_amounts"),
+        STATE.length().alias("n_states"),
+        F.when(F.isnull("error"), F.isnotnull("is_known")).alias("known_ref"),
     )
-    return LoadReport(loaded, refused, lines)

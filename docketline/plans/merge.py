@@ -5,17 +5,19 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketline.functions.times import as_utc
 from docketline.operators.merge import merge_updates
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
-from docketline.sources.tables import CASES, HELD, open_master, staging_table
+from docketline.sources.tables import CASES, HELD, newest_ingestion, open_master, staging_table
 
 log = logging.getLogger(__name__)
 
 CONFLICTS = "conflicts"
 _CUT_OFF = "merged_until"
+_HELD_AS_OF = "held_as_of_version"
 
 
 class SharedRefError(RuntimeError):
@@ -39,7 +41,7 @@ def merge_staging(
     """
     master = open_master(spark, master_location)
     merge = merge_updates(master.read(CASES), staging_table(spark, staging_location).read())
-    shared, blocked = merge.conflicts.selectExpr("count(*)", "coalesce(sum(staged_rows), 0)").first()
+    shared, blocked = merge.conflicts.agg(F.count("*"), F.zeroifnull(F.sum("staged_rows"))).first()
     if shared:
         log.warning("%d refs are on several master rows, which blocks %d staged rows", shared, blocked)
     if strict and blocked:
@@ -60,8 +62,8 @@ def merge_new_staging(
     """
     master = open_master(spark, master_location)
     staging = staging_table(spark, staging_location)
-    after = _parse(master.marks.get(_CUT_OFF))
-    until = until or _parse(staging.read(after).selectExpr("string(max(ingestion_timestamp))").first()[0])
+    after = master.time_mark(_CUT_OFF)
+    until = until or newest_ingestion(staging.read(after))
     cut_off = max((as_utc(moment) for moment in (after, until) if moment), default=None)
     if cut_off:
         fold_updates(master, staging.read(after, cut_off))
@@ -74,14 +76,16 @@ def fold_updates(master: Snapshot, updates: DataFrame) -> None:
     """Apply some updates, and those held earlier, to the master, leaving the commit to the caller.
 
     The master is scanned once; only the cases concerned are shuffled and written. Updates for unknown
-    or shared refs are held, since no later run will read them from staging again.
+    or shared refs are held, since no later run will read them from staging again. Only another job,
+    such as a load, can make them mergeable, so they are left alone until one has changed the master.
     """
-    waiting = updates.unionByName(master.read(HELD), allowMissingColumns=True)
-    concerned = materialize(master.read(CASES, only=waiting.selectExpr("case_ref").distinct()))
+    retry_held = master.marks.get(_HELD_AS_OF) != master.version
+    waiting = updates.unionByName(master.read(HELD), allowMissingColumns=True) if retry_held else updates
+    concerned = materialize(master.read(CASES, only=waiting.select("case_ref").distinct()))
     merge = merge_updates(concerned, waiting)
     master.upsert(CASES, merge.merged)
-    master.replace(HELD, merge.held)
-
-
-def _parse(moment: str | None) -> datetime | None:
-    return datetime.fromisoformat(moment) if moment else None
+    if retry_held:
+        master.replace(HELD, merge.held)
+    else:
+        master.append(HELD, merge.held)
+    master.marks[_HELD_AS_OF] = master.version + 1

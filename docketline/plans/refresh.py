@@ -62,6 +62,7 @@ def refresh_cases(
     warehouse.create(spark, adopt_master, adopt_staging)
     load_cases(spark, lines_location, warehouse.master, warehouse.refused_lines, load_id)
     deliveries = deliveries_from_files(spark, messages_location)
-    ingest(deliveries, warehouse.staging, warehouse.quarantine, Schedule(warehouse.ingest_checkpoint)).awaitTermination()
+    schedule = Schedule(warehouse.ingest_checkpoint)
+    ingest(deliveries, warehouse.staging, warehouse.quarantine, schedule).awaitTermination()
     merge_staging(spark, warehouse.master, warehouse.staging)
     return case_positions(open_master(spark, warehouse.master).read(CASES))

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docketline.operators.merge import build_timelines
-from docketline.operators.pages import list_elements, with_list_lengths
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import staging_table
 
@@ -19,11 +18,3 @@ def replay_timelines(spark: SparkSession, staging_location: str, output_location
     output.marks["as_of"] = as_of.isoformat()
     output.commit()
     return output.read(TIMELINES)
-
-
-def timeline_listing(timelines: DataFrame) -> DataFrame:
-    """One row per element of the nested timelines, with its position and whether it is the last of its list."""
-    listed = list_elements(with_list_lengths(timelines), "case_ref", "n_states", "n_amounts")
-    return listed.selectExpr(
-        "* EXCEPT (n_states, n_amounts)", "pos = IF(kind = 'state', n_states, n_amounts) AS is_latest"
-    )

@@ -1,8 +1,9 @@
 """Trial runs of the batch jobs. Each does the real job on private tables and returns what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docketline.functions.timelines import N_ELEMENTS
+from docketline.functions.timelines import n_elements
 from docketline.operators.pages import case_positions, list_elements
 from docketline.plans import audit, backfill, change_feed, dashboard, load, merge, publish, refresh, replay
 from docketline.queries import periods
@@ -19,7 +20,8 @@ def merge_staging_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
     master = tables.trial_master()
     merge.merge_staging(spark, master, tables.location("case_staging"))
     cases = open_master(spark, master).read(CASES)
-    return list_elements(cases, "case_ref", "procedimiento", "juzgado", "fecha_creacion", keep_empty=True)
+    listed = list_elements(cases, "case_ref", "procedimiento", "juzgado", "fecha_creacion", keep_empty=True)
+    return listed.drop("is_latest")
 
 
 def incremental_merge_with_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,26 +75,27 @@ def replay_timelines_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timelines as staging knew them at the audit time, one row per element."""
     staging = Tables(spark, data_dir).location("case_staging")
     timelines = replay.replay_timelines(spark, staging, scratch_path(spark, "replay"), periods.AUDIT_TIME)
-    return replay.timeline_listing(timelines)
+    return list_elements(timelines, "case_ref")
 
 
 def publish_case_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged update as the JSON message that was written to the outbox."""
     messages = publish.publish_updates(Tables(spark, data_dir).staging, scratch_path(spark, "outbox"), _RUN_ID)
-    return messages.selectExpr("* EXCEPT (payload)", "CAST(payload AS STRING) AS payload")
+    return messages.withColumn("payload", F.col("payload").cast("string"))
 
 
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery that the ingest refuses, with the reason."""
     rejected = backfill.quarantine_rejected(Tables(spark, data_dir).messages, scratch_path(spark, "rejects"), _RUN_ID)
-    return rejected.selectExpr("message_id", "publish_time", "reason", "bigint(length(payload)) AS payload_bytes")
+    payload_bytes = F.length("payload").cast("bigint").alias("payload_bytes")
+    return rejected.select("message_id", "publish_time", "reason", payload_bytes)
 
 
 def backfill_staging_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages that had to be staged because staging lacked some of their content."""
     tables = Tables(spark, data_dir)
     needed = backfill.backfill_staging(tables.messages, tables.trial_staging(), _RUN_ID)
-    return needed.selectExpr("message_id", "case_ref", "publish_time", f"{N_ELEMENTS} AS n_elements", "n_missing")
+    return needed.select("message_id", "case_ref", "publish_time", n_elements().alias("n_elements"), "n_missing")
 
 
 def merge_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

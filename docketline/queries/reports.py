@@ -11,6 +11,7 @@ from docketline.reports import (
     current,
     deliveries,
     durations,
+    freshness,
     histories,
     merging,
     outlook,
@@ -276,13 +277,13 @@ def reconcile_staging_with_master(spark: SparkSession, data_dir: str) -> DataFra
 def merge_freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long staged rows waited for a merge."""
     tables = Tables(spark, data_dir)
-    return merging.merge_freshness_lag(tables.staging, tables.merge_runs)
+    return freshness.merge_freshness_lag(tables.staging, tables.merge_runs)
 
 
 def merge_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches without a successful merge, and what piled up in each."""
     tables = Tables(spark, data_dir)
-    return merging.merge_outages(tables.staging, tables.merge_runs)
+    return freshness.merge_outages(tables.staging, tables.merge_runs)
 
 
 def master_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Trial runs of the streaming jobs. Each takes all that is waiting, stops, and returns its table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docketline.functions.timelines import N_AMOUNTS, N_STATES
+from docketline.functions.timelines import AMOUNT, STATE
 from docketline.operators.elements import elements
 from docketline.operators.pages import case_positions
 from docketline.queries.tables import Tables
@@ -19,8 +20,8 @@ def stream_ingest_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deduplicating ingest staged, one row per accepted message."""
-    return _staged(spark, data_dir, deduplicate=True).selectExpr(
-        "message_id", "publish_time", "case_ref", f"{N_STATES} AS n_states", f"{N_AMOUNTS} AS n_amounts"
+    return _staged(spark, data_dir, deduplicate=True).select(
+        "message_id", "publish_time", "case_ref", STATE.length().alias("n_states"), AMOUNT.length().alias("n_amounts")
     )
 
 
@@ -28,13 +29,13 @@ def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived delivery, with the length and SHA-256 of the bytes that were stored."""
     archive, schedule = _trial(spark)
     ingest.archive(Tables(spark, data_dir).message_stream, archive, schedule).awaitTermination()
-    return ingest.read_archive(spark, archive).selectExpr(
+    return ingest.read_archive(spark, archive).select(
         "publish_date",
         "message_id",
         "publish_time",
         "content_type",
-        "bigint(length(payload)) AS payload_bytes",
-        "sha2(payload, 256) AS payload_sha256",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_sha256"),
     )
 
 

@@ -1,65 +1,64 @@
 """When and how often updates reached the staging log."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.functions.timelines import N_STATES
-from docketline.functions.times import MICROS_PER_SECOND, date_of, micros_between, month_of
+from docketline.functions.timelines import STATE
+from docketline.functions.times import DAY, MINUTE, SECOND, elapsed, month_of
 from docketline.operators.elements import ELEMENT, elements, first_staged_steps
+from docketline.operators.merge_runs import MERGE_CYCLE
 from docketline.operators.skew import HotCases, with_preceding_max
 
-_FIRST_AND_LAST = ("min(ingestion_timestamp) AS first_ingested", "max(ingestion_timestamp) AS last_ingested")
-
 
-def ingest_latency_by_day(staging: DataFrame, cycle_seconds: int = 3 * 3600) -> DataFrame:
+def ingest_latency_by_day(staging: DataFrame, cycle: timedelta = MERGE_CYCLE) -> DataFrame:
     """Per day of ingestion: how long dated elements took to arrive, and how many missed a merge cycle."""
+    seconds = F.col("seconds")
     return (
-        _latencies(staging, f"{date_of('ingestion_timestamp')} AS ingestion_date")
+        _latencies(staging, F.to_date("ingestion_timestamp").alias("ingestion_date"))
         .groupBy("ingestion_date")
         .agg(
-            *exprs(
-                "count(*) AS n_elements",
-                "count_if(seconds < 0) AS n_negative",
-                "count_if(seconds > 60) AS n_over_minute",
-                f"count_if(seconds > {cycle_seconds}) AS n_over_cycle",
-                "avg(seconds) AS mean_seconds",
-                "max(seconds) AS max_seconds",
-            )
+            F.count("*").alias("n_elements"),
+            F.count_if(seconds < 0).alias("n_negative"),
+            F.count_if(seconds > MINUTE / SECOND).alias("n_over_minute"),
+            F.count_if(seconds > cycle / SECOND).alias("n_over_cycle"),
+            F.avg(seconds).alias("mean_seconds"),
+            F.max(seconds).alias("max_seconds"),
         )
     )
 
 
 def approx_latency_quantiles(staging: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median, 95th and 99th percentile of ingest latency per month, from mergeable summaries."""
-    quantiles = f"percentile_approx(seconds, array(0.5, 0.95, 0.99), {int(1 / rank_error)})"
-    return (
-        _latencies(staging, f"{month_of('ingestion_timestamp')} AS ingestion_month")
+    percents = (50, 95, 99)
+    quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], round(1 / rank_error))
+    months = (
+        _latencies(staging, month_of("ingestion_timestamp").alias("ingestion_month"))
         .groupBy("ingestion_month")
-        .agg(*exprs("count(*) AS n_elements", f"{quantiles} AS q"))
-        .selectExpr("* EXCEPT (q)", "q[0] AS p50_seconds", "q[1] AS p95_seconds", "q[2] AS p99_seconds")
+        .agg(F.count("*").alias("n_elements"), quantiles.alias("quantiles"))
     )
+    columns = {f"p{percent}_seconds": F.get("quantiles", index) for index, percent in enumerate(percents)}
+    return months.withColumns(columns).drop("quantiles")
 
 
 def approx_active_cases(staging: DataFrame, log_sketch_size: int = 14) -> DataFrame:
     """The estimated number of different refs updated per day, per month and overall.
 
-    One theta sketch per day is built in a single scan and united upwards. The estimate depends on the
-    set of refs alone; it is exact up to 2 ** ``log_sketch_size`` refs and about 1% off beyond.
+    One theta sketch per day is built in a single scan and united upwards. A sketch is exact up to
+    2 ** ``log_sketch_size`` refs and about 1% off beyond, and repeated rows do not move it.
     """
-    periods = f"stack(3, 'day', day, 'month', {month_of('day')}, 'all', NULL) AS (grain, period_start)"
-    daily = (
-        staging.selectExpr(f"{date_of('ingestion_timestamp')} AS day", "xxhash64(case_ref) AS ref")
-        .groupBy("day")
-        .agg(*exprs("count(*) AS staged_rows", f"theta_sketch_agg(ref, {log_sketch_size}) AS refs"))
-        .selectExpr(periods, "staged_rows", "refs")
+    days = staging.groupBy(F.to_date("ingestion_timestamp").alias("day")).agg(
+        F.count("*").alias("staged_rows"), F.theta_sketch_agg(F.xxhash64("case_ref"), log_sketch_size).alias("refs")
     )
+    starts = F.create_map(F.lit("day"), "day", F.lit("month"), month_of("day"), F.lit("all"), F.lit(None))
+    periods = days.select(F.explode(starts).alias("grain", "period_start"), "staged_rows", "refs")
     even_if_empty = staging.sparkSession.sql("SELECT 'all' AS grain, 0L AS staged_rows")
-    estimate = f"theta_sketch_estimate(theta_union_agg(refs, {log_sketch_size}))"
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("refs", log_sketch_size))
     return (
-        daily.unionByName(even_if_empty, allowMissingColumns=True)
+        periods.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("grain", "period_start")
-        .agg(*exprs("sum(staged_rows) AS staged_rows", f"{estimate} AS approx_refs"))
+        .agg(F.sum("staged_rows").alias("staged_rows"), estimate.alias("approx_refs"))
     )
 
 
@@ -67,23 +66,27 @@ def approx_hot_cases(staging: DataFrame, share: float = 0.0045) -> DataFrame:
     """The refs that have at least ``share`` of all staged rows.
 
     A Misra-Gries summary names at most 1 / ``share`` + 1 candidates and misses no such ref. Only the
-    candidates are then counted, so the long tail of refs is never shuffled.
+    candidates are then broadcast and counted, so the long tail of refs is never shuffled.
     """
     summary = staging.freqItems(["case_ref"], support=share / (1 + share))
-    candidates = summary.selectExpr("explode(case_ref_freqItems) AS case_ref", "true AS is_candidate")
+    candidates = summary.select(F.explode("case_ref_freqItems").alias("candidate"))
     return (
-        staging.join(F.broadcast(candidates), "case_ref", "left")
-        .groupBy(F.expr("IF(is_candidate, case_ref, NULL) AS case_ref"))
-        .agg(*exprs("count(*) AS approx_rows"))
-        .selectExpr("*", "sum(approx_rows) OVER () AS total_rows")
-        .where(f"case_ref IS NOT NULL AND approx_rows >= {share} * total_rows")
+        staging.join(F.broadcast(candidates), F.col("case_ref") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("case_ref"))
+        .agg(F.count("*").alias("approx_rows"))
+        .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy()))
+        .where(F.isnotnull("case_ref") & (F.col("approx_rows") >= share * F.col("total_rows")))
     )
 
 
 def staged_element_audit_trail(staging: DataFrame) -> DataFrame:
     """Every distinct state and amount ever staged, with its number of copies and its first and last arrival."""
     staged = elements(staging, "case_ref", "ingestion_timestamp")
-    return staged.groupBy(*ELEMENT).agg(*exprs("count(*) AS copies", *_FIRST_AND_LAST))
+    return staged.groupBy(*ELEMENT).agg(
+        F.count("*").alias("copies"),
+        F.min("ingestion_timestamp").alias("first_ingested"),
+        F.max("ingestion_timestamp").alias("last_ingested"),
+    )
 
 
 def late_arriving_states(staging: DataFrame) -> DataFrame:
@@ -91,32 +94,29 @@ def late_arriving_states(staging: DataFrame) -> DataFrame:
 
     Within one instant of arrival older states are put first, so that they cannot make each other late.
     """
-    hot = HotCases.among(staging, N_STATES)
-    steps = first_staged_steps(staging)
-    known = with_preceding_max(steps, ["case_ref"], ["first_ingested", "ts"], hot, "ts", "newest_known_ts")
-    return known.where("newest_known_ts > ts")
+    hot = HotCases.among(staging, STATE.length())
+    steps = with_preceding_max(first_staged_steps(staging), ["first_ingested", "ts"], "ts", "newest_known_ts", hot)
+    return steps.where("newest_known_ts > ts")
 
 
 def restated_monthly_steps(staging: DataFrame) -> DataFrame:
     """How many of each month's steps were known when it closed, a week later, and now."""
-    close = "CAST(add_months(step_month, 1) AS TIMESTAMP_NTZ)"
+    close = F.to_timestamp_ntz(F.add_months("step_month", 1))
+    known_since = F.col("first_ingested")
     return (
         first_staged_steps(staging)
-        .selectExpr(f"{month_of('ts')} AS step_month", "estado", "first_ingested")
+        .withColumn("step_month", month_of("ts"))
         .groupBy("step_month", "estado")
         .agg(
-            *exprs(
-                f"count_if(first_ingested < {close}) AS known_at_close",
-                f"count_if(first_ingested < {close} + INTERVAL 7 DAYS) AS known_after_week",
-                "count(*) AS known_now",
-            )
+            F.count_if(known_since < close).alias("known_at_close"),
+            F.count_if(known_since < close + 7 * DAY).alias("known_after_week"),
+            F.count("*").alias("known_now"),
         )
-        .selectExpr("*", "(known_now - known_at_close) / known_now AS late_share")
+        .withColumn("late_share", (F.col("known_now") - F.col("known_at_close")) / F.col("known_now"))
     )
 
 
-def _latencies(staging: DataFrame, period: str) -> DataFrame:
+def _latencies(staging: DataFrame, period: Column) -> DataFrame:
     """The period and the seconds from event to ingestion of every dated element; only times are read."""
-    times = staging.selectExpr("ingestion_timestamp", "explode(concat(cuantia.ts, estado.ts)) AS ts")
-    seconds = f"{micros_between('ts', 'ingestion_timestamp')} / {MICROS_PER_SECOND} AS seconds"
-    return times.where("ts IS NOT NULL").selectExpr(period, seconds)
+    times = staging.select("ingestion_timestamp", F.explode(F.concat("cuantia.ts", "estado.ts")).alias("ts"))
+    return times.where(F.isnotnull("ts")).select(period, elapsed("ts", "ingestion_timestamp", SECOND).alias("seconds"))

@@ -4,137 +4,129 @@ Each case is reduced inside its row and then aggregated map-side, so only one ro
 is shuffled. Shares and ranks are windows over those groups (procedures, courts, state names).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.functions.states import APPEAL, FLOW, JUDGMENT, is_decided
-from docketline.functions.timelines import COMPLETE_STATES, LAST_AMOUNT, LAST_STEP, STEPS, first_reached
-from docketline.functions.times import days_between
-from docketline.operators.cases import alone_with_ref
-
-_IS_PENDING = f"NOT {is_decided('try_element_at(steps, -1).estado')}"
-_DAYS_FIRST_TO_LAST = days_between("get(steps, 0).ts", "try_element_at(steps, -1).ts")
+from docketline.functions.arrays import last_item
+from docketline.functions.columns import once, share_of
+from docketline.functions.states import APPEAL, JUDGMENT, flow, is_pending
+from docketline.functions.timelines import first_reached, last_amount, last_step, ordered_steps, usable_states
+from docketline.functions.times import DAY, elapsed
+from docketline.operators.cases import alone_with_ref, cases_per_flow
+from docketline.operators.rules import rules_by_flow
 
 
 def cases_by_procedure(master: DataFrame) -> DataFrame:
     """The number and share of cases per procedure, spelt as stored."""
-    counts = master.groupBy("procedimiento").agg(*exprs("count(*) AS n_cases"))
-    return counts.selectExpr("*", "n_cases / sum(n_cases) OVER () AS share")
+    procedures = master.groupBy("procedimiento").agg(F.count("*").alias("n_cases"))
+    return procedures.withColumn("share", share_of("n_cases"))
 
 
 def court_workload(master: DataFrame) -> DataFrame:
     """Cases, undecided cases and steps per court; courts are ranked by undecided cases."""
-    return (
-        master.selectExpr("juzgado", f"{STEPS} AS steps")
-        .groupBy("juzgado")
-        .agg(*exprs("count(*) AS n_cases", f"count_if({_IS_PENDING}) AS n_pending", "sum(size(steps)) AS n_steps"))
-        .selectExpr(
-            "*",
-            "n_cases / sum(n_cases) OVER () AS share",
-            "bigint(rank() OVER (ORDER BY n_pending DESC)) AS workload_rank",
-        )
+    cases = master.select("juzgado", ordered_steps().alias("steps"))
+    courts = cases.groupBy("juzgado").agg(
+        F.count("*").alias("n_cases"),
+        F.count_if(is_pending(last_item("steps").estado)).alias("n_pending"),
+        F.sum(F.size("steps")).alias("n_steps"),
     )
+    rank = F.rank().over(Window.orderBy(F.desc("n_pending")))
+    return courts.withColumns({"share": share_of("n_cases"), "workload_rank": rank.cast("bigint")})
 
 
 def top_states(master: DataFrame, top: int = 5) -> DataFrame:
     """The most frequent step names, over all cases and within each procedure."""
-    levels = "stack(2, 'all', NULL, 'procedure', procedimiento) AS (grouping_level, procedimiento)"
-    group = "PARTITION BY grouping_level, procedimiento"
-    return (
-        master.selectExpr("procedimiento", f"explode({STEPS}.estado) AS estado")
-        .selectExpr(levels, "estado")
-        .groupBy("grouping_level", "procedimiento", "estado")
-        .agg(*exprs("count(*) AS n_steps"))
-        .selectExpr(
-            "grouping_level",
-            "procedimiento",
-            f"bigint(row_number() OVER ({group} ORDER BY n_steps DESC, estado)) AS state_rank",
-            "estado",
-            "n_steps",
-            f"n_steps / sum(n_steps) OVER ({group}) AS share",
-        )
-        .where(f"state_rank <= {top}")
+    level = F.when(F.grouping("procedimiento") == 1, "all").otherwise("procedure")
+    names = (
+        master.select("procedimiento", F.inline(ordered_steps()))
+        .groupingSets([["estado"], ["procedimiento", "estado"]], "procedimiento", "estado")
+        .agg(level.alias("grouping_level"), F.count("*").alias("n_steps"))
     )
+    group = ("grouping_level", "procedimiento")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n_steps"), "estado")).cast("bigint")
+    share = share_of("n_steps", *group)
+    ranked = names.select(*group, rank.alias("state_rank"), "estado", "n_steps", share.alias("share"))
+    return ranked.where(F.col("state_rank") <= top)
 
 
 def state_funnel(master: DataFrame, transitions: DataFrame) -> DataFrame:
     """For each configured state of a flow, how many cases ever reached it and how many stand there now."""
-    # Every case also "reaches" a null state, whose count is then the size of the flow.
     reached = (
-        master.selectExpr(f"{FLOW} AS flow", f"{COMPLETE_STATES} AS states")
-        .selectExpr("flow", "array_max(states).estado AS last_estado", "array_distinct(states.estado) AS names")
-        .selectExpr("flow", "last_estado", "explode(concat(names, array(NULL))) AS estado")
-        .selectExpr("flow", "estado", "estado = last_estado AS is_current", "false AS is_rule")
-    )
-    configured = transitions.where("to_state IS NOT NULL").selectExpr(
-        "procedimiento AS flow", "to_state AS estado", "false AS is_current", "true AS is_rule"
+        master.select(flow(), usable_states().alias("states"))
+        .select("flow", "states", F.array_max("states").estado.alias("current"))
+        .select("flow", "current", F.explode(F.array_distinct("states.estado")).alias("estado"))
+        .groupBy("flow", "estado")
+        .agg(F.count("*").alias("n_reached"), F.count_if(F.col("estado") == F.col("current")).alias("n_current"))
     )
-    flow_size = "max(IF(estado IS NULL, n_reached, NULL)) OVER (PARTITION BY flow)"
+    configured = rules_by_flow(transitions).select("flow", F.col("to_state").alias("estado")).dropna().distinct()
     return (
-        reached.unionByName(configured)
-        .groupBy("flow", "estado")
-        .agg(*exprs("count_if(NOT is_rule) AS n_reached", "count_if(is_current) AS n_current", "any(is_rule) AS known"))
-        .where("known OR estado IS NULL")
-        .selectExpr("flow", "estado", "n_reached", "n_current", f"n_reached / {flow_size} AS share_reached")
-        .where("estado IS NOT NULL")
+        configured.join(reached, ["flow", "estado"], "left")
+        .fillna(0)
+        .join(cases_per_flow(master), "flow", "left")
+        .withColumn("share_reached", F.col("n_reached") / F.col("flow_cases"))
+        .drop("flow_cases")
     )
 
 
 def dashboard_kpis(master: DataFrame) -> DataFrame:
     """One row of headline figures. A case's gaps add up to the time from its first step to its last."""
-    return master.selectExpr(f"{STEPS} AS steps", f"{LAST_AMOUNT}.importe AS importe").selectExpr(
-        "count(*) AS n_cases",
-        f"count_if({_IS_PENDING}) AS n_pending",
-        "coalesce(sum(size(steps)), 0) AS n_steps",
-        "avg(size(steps)) AS steps_per_case",
-        "coalesce(sum(importe), 0) AS total_current_amount",
-        f"try_divide(sum({_DAYS_FIRST_TO_LAST}), sum(greatest(size(steps) - 1, 0))) AS mean_gap_days",
+    cases = master.select(ordered_steps().alias("steps"), last_amount().importe.alias("importe"))
+    n_steps = F.size("steps")
+    n_gaps = F.greatest(n_steps - 1, F.lit(0))
+    return cases.agg(
+        F.count("*").alias("n_cases"),
+        F.count_if(is_pending(last_item("steps").estado)).alias("n_pending"),
+        F.zeroifnull(F.sum(n_steps)).alias("n_steps"),
+        F.avg(n_steps).alias("steps_per_case"),
+        F.zeroifnull(F.sum("importe")).alias("total_current_amount"),
+        F.try_divide(F.sum(_days_spanned("steps")), F.sum(n_gaps)).alias("mean_gap_days"),
     )
 
 
 def caseload_cube(master: DataFrame) -> DataFrame:
     """Cases and money at stake for every subset of procedure, court and current state.
 
-    ``rolled_up`` adds 4, 2 and 1 for whichever of these three a row sums over.
+    ``rolled_up`` adds 4, 2 and 1 for whichever of these three a row sums over. The cube is built from
+    its finest groups, so that these are multiplied by eight rather than the cases.
     """
     filters = ("procedimiento", "juzgado", "last_estado")
-    cases = master.selectExpr("*", f"{LAST_STEP}.estado AS last_estado", f"{LAST_AMOUNT}.importe AS importe")
-    finest = cases.groupBy(*filters).agg(*exprs("count(*) AS cases", "count(importe) AS priced", "sum(importe) AS amount"))
-    totals = ("sum(cases) AS n_cases", "sum(priced) AS n_priced", "sum(amount) AS total_amount")
-    cube = finest.cube(*filters).agg(*exprs("bigint(grouping_id()) AS rolled_up", *totals))
-    return cube.selectExpr("rolled_up", *filters, "n_cases", "n_priced", "total_amount")
+    cases = master.withColumns({"last_estado": last_step().estado, "importe": last_amount().importe})
+    finest = cases.groupBy(*filters).agg(
+        F.count("*").alias("n_cases"), F.count("importe").alias("n_priced"), F.sum("importe").alias("total_amount")
+    )
+    measures = ("n_cases", "n_priced", "total_amount")
+    cube = finest.cube(*filters).agg(F.grouping_id().alias("rolled_up"), *(F.sum(name).alias(name) for name in measures))
+    return cube.select("rolled_up", *filters, *measures)
 
 
 def appeal_rate_by_court(master: DataFrame) -> DataFrame:
     """The share of each court's judged cases with an appeal after the first judgment, and the overall share."""
-    appealed = f"exists(estado, e -> e.estado = '{APPEAL}' AND e.ts > judged_ts)"
-    return (
-        master.selectExpr("juzgado", "estado", f"{first_reached(JUDGMENT)} AS judged_ts")
+    courts = (
+        master.withColumn("judged_ts", once(first_reached(JUDGMENT)))
+        .where(F.isnotnull("judged_ts"))
+        .withColumn("appealed_ts", first_reached(APPEAL, when=lambda ts: ts > F.col("judged_ts")))
         .groupBy("juzgado")
-        .agg(*exprs("count(judged_ts) AS n_judged", f"count_if({appealed}) AS n_appealed"))
-        .where("n_judged > 0")
-        .selectExpr(
-            "*",
-            "n_appealed / n_judged AS appeal_rate",
-            "sum(n_appealed) OVER () / sum(n_judged) OVER () AS overall_rate",
-        )
+        .agg(F.count("*").alias("n_judged"), F.count("appealed_ts").alias("n_appealed"))
+    )
+    all_courts = Window.partitionBy()
+    return courts.withColumns(
+        {
+            "appeal_rate": F.col("n_appealed") / F.col("n_judged"),
+            "overall_rate": F.sum("n_appealed").over(all_courts) / F.sum("n_judged").over(all_courts),
+        }
     )
 
 
 def procedure_variants(master: DataFrame) -> DataFrame:
     """Each route that cases take through a flow, with how many take it and how long it lasts."""
     routes = (
-        master.selectExpr(f"{FLOW} AS flow", f"{STEPS} AS steps")
-        .selectExpr("flow", "array_join(steps.estado, ' > ') AS route", f"{_DAYS_FIRST_TO_LAST} AS days")
-        .groupBy("flow", "route")
-        .agg(*exprs("count(*) AS n_cases", "avg(days) AS mean_days"))
-    )
-    # Routes are too many for a window per flow, but there are only ever two flows to broadcast.
-    flow_sizes = master.selectExpr(f"{FLOW} AS flow").groupBy("flow").agg(*exprs("count(*) AS flow_cases"))
-    return routes.join(F.broadcast(flow_sizes), "flow").selectExpr(
-        "flow", "route", "n_cases", "n_cases / flow_cases AS share", "mean_days"
+        master.select(flow(), ordered_steps().alias("steps"))
+        .groupBy("flow", F.array_join("steps.estado", " > ").alias("route"))
+        .agg(F.count("*").alias("n_cases"), F.avg(_days_spanned("steps")).alias("mean_days"))
     )
+    # Routes grow with the cases, so they are too many for a window per flow.
+    share = (F.col("n_cases") / F.col("flow_cases")).alias("share")
+    return routes.join(cases_per_flow(master), "flow").select("flow", "route", "n_cases", share, "mean_days")
 
 
 def court_transfers(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -142,12 +134,16 @@ def court_transfers(before: DataFrame, after: DataFrame) -> DataFrame:
 
     A ref that is shared in either snapshot names no single case and is left out.
     """
-    pending = f"NOT {is_decided(f'{LAST_STEP}.estado')} AS is_pending"
-    was = alone_with_ref(before.selectExpr("case_ref", "juzgado AS from_juzgado"))
-    now = alone_with_ref(after.selectExpr("case_ref", "juzgado AS to_juzgado", pending))
+    court = F.col("juzgado")
+    was = alone_with_ref(before.select("case_ref", court.alias("from_juzgado")))
+    now = alone_with_ref(after.select("case_ref", court.alias("to_juzgado"), last_step().estado.alias("state")))
     return (
         was.join(now, "case_ref")
         .where("from_juzgado IS DISTINCT FROM to_juzgado")
         .groupBy("from_juzgado", "to_juzgado")
-        .agg(*exprs("count(*) AS n_cases", "count_if(is_pending) AS n_pending"))
+        .agg(F.count("*").alias("n_cases"), F.count_if(is_pending("state")).alias("n_pending"))
     )
+
+
+def _days_spanned(steps: str) -> Column:
+    return elapsed(F.get(steps, 0).ts, last_item(steps).ts, DAY)

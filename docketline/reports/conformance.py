@@ -1,20 +1,14 @@
 """Real histories held against the rules of their procedure."""
 
 import json
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
-
-from docketline.functions.sql import exprs, once, quoted
-from docketline.functions.states import FILING, FLOW
-from docketline.functions.timelines import (
-    COMPLETE_STATES,
-    STEPS,
-    USABLE_AMOUNTS,
-    first_reached,
-    sorted_distinct,
-    with_previous,
-)
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from docketline.functions.arrays import neighbours, sorted_distinct
+from docketline.functions.columns import once, share_of
+from docketline.functions.states import FILING, flow
+from docketline.functions.timelines import first_reached, ordered_steps, usable_amounts, usable_states
 from docketline.operators.cases import MOVE, moves
 from docketline.operators.rules import Rulebook, rules_by_flow
 from docketline.operators.skew import lookup
@@ -23,56 +17,49 @@ from docketline.operators.skew import lookup
 def transition_violations(master: DataFrame, transitions: DataFrame) -> DataFrame:
     """Each pair of consecutive steps that no rule of the case's flow allows."""
     forbidden = moves(master).join(rules_by_flow(transitions), list(MOVE), "left_anti")
-    return forbidden.selectExpr("case_ref", "flow", "step_no", "from_state", "from_ts", "to_state", "to_ts")
+    return forbidden.select("case_ref", "flow", "step_no", "from_state", "from_ts", "to_state", "to_ts")
 
 
 def first_state_violations(master: DataFrame) -> DataFrame:
     """Cases whose first step is not the filing; ``demanda_ts`` tells a misdated filing from a missing one."""
-    return (
-        master.selectExpr("*", f"{once(f'array_min({COMPLETE_STATES})')} AS step")
-        .where(f"step.estado != '{FILING}'")
-        .selectExpr(
-            "case_ref",
-            "juzgado",
-            "step.estado AS first_estado",
-            "step.ts AS first_ts",
-            f"{first_reached(FILING)} AS demanda_ts",
-        )
+    begun = master.withColumn("step", once(F.array_min(usable_states())))
+    return begun.where(F.col("step.estado") != FILING).select(
+        "case_ref",
+        "juzgado",
+        F.col("step.estado").alias("first_estado"),
+        F.col("step.ts").alias("first_ts"),
+        first_reached(FILING).alias("demanda_ts"),
     )
 
 
 def amount_violations(master: DataFrame) -> DataFrame:
     """Amounts that are negative or above the one before. Amounts of one instant are taken as falling."""
-    falling = f"transform({USABLE_AMOUNTS}, e -> named_struct('ts', e.ts, 'rank', -e.importe, 'importe', e.importe))"
+    falling = F.transform(usable_amounts(), lambda e: F.struct(e.ts, (-e.importe).alias("rank"), e.importe))
+    amount, previous = F.col("after.importe"), F.col("before.importe")
     return (
-        master.selectExpr("case_ref", f"inline({with_previous(sorted_distinct(falling))})")
-        .selectExpr(
+        master.select("case_ref", sorted_distinct(falling).alias("amounts"))
+        .select("case_ref", F.inline(neighbours("amounts")))
+        .select(
             "case_ref",
-            "item.ts",
-            "item.importe",
-            "previous.importe AS previous_importe",
-            "coalesce(item.importe > previous.importe, false) AS rises",
-            "item.importe < 0 AS is_negative",
+            "after.ts",
+            "after.importe",
+            previous.alias("previous_importe"),
+            F.coalesce(amount > previous, F.lit(False)).alias("rises"),
+            (amount < 0).alias("is_negative"),
         )
         .where("rises OR is_negative")
     )
 
 
 def transition_matrix(master: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Observed moves beside configured probabilities. Null is the start as a source and "no more yet" as a target."""
-    observed = moves(master, from_start=True, to_end=True).selectExpr(*MOVE, "1 AS seen")
-    configured = rules_by_flow(transitions).selectExpr(*MOVE, "prob")
-    return (
-        observed.unionByName(configured, allowMissingColumns=True)
-        .groupBy(*MOVE)
-        .agg(*exprs("count(seen) AS moves", "max(prob) AS configured_prob"))
-        .selectExpr(
-            *MOVE,
-            "moves",
-            "try_divide(moves, sum(moves) OVER (PARTITION BY flow, from_state)) AS observed_share",
-            "configured_prob",
-        )
-    )
+    """Observed moves beside configured probabilities.
+
+    Null is the start of a case as a source, and "nothing further yet" as a target.
+    """
+    both = moves(master, with_ends=True).unionByName(rules_by_flow(transitions), allowMissingColumns=True)
+    matrix = both.groupBy(*MOVE).agg(F.count("step_no").alias("moves"), F.max("prob").alias("configured_prob"))
+    observed_share = share_of("moves", "flow", "from_state").alias("observed_share")
+    return matrix.select(*MOVE, "moves", observed_share, "configured_prob")
 
 
 def skipped_states(master: DataFrame, transitions: DataFrame) -> DataFrame:
@@ -80,7 +67,8 @@ def skipped_states(master: DataFrame, transitions: DataFrame) -> DataFrame:
 
     A move that only skips states points to lost updates rather than to a wrong one.
     """
-    observed = moves(master, from_start=True).groupBy(*MOVE).agg(*exprs("count(*) AS moves"))
+    arrivals = moves(master, with_ends=True).where(F.isnotnull("to_state"))
+    observed = arrivals.groupBy(*MOVE).agg(F.count("*").alias("moves"))
     return lookup(observed, Rulebook(transitions).chains(), MOVE).where("n_skipped IS DISTINCT FROM 0")
 
 
@@ -91,27 +79,31 @@ def conformance_distance(master: DataFrame, transitions: DataFrame) -> DataFrame
     saves one, less the states to be inserted since the step kept before it. One pass over the steps
     tracks the best saving per last kept state, so the cost is linear even for a mass claim.
     """
-    best_way_in = """array_max(transform(ways_in[name], way ->
-        IF(way.from_state IS NULL, 0, saved[way.from_state]) - way.n_skipped))"""
-    saving = f"""aggregate(
-        names,
-        transform_values(ways_in, (state, ways) -> CAST(NULL AS BIGINT)),
-        (saved, name) -> transform_values(saved, (state, best) ->
-            IF(state = name, greatest(best, 1 + {best_way_in}), best)),
-        saved -> array_max(map_values(saved)))"""
-    return (
-        master.selectExpr("case_ref", f"{FLOW} AS flow", f"{STEPS}.estado AS names")
-        .selectExpr("*", f"{_ways_into_states(Rulebook(transitions))}[flow] AS ways_in")
-        .selectExpr(
-            "case_ref", "flow", "bigint(size(names)) AS n_steps", f"size(names) - greatest({saving}, 0) AS deviations"
-        )
-    )
+    ways_in, n_states = _ways_into_states(Rulebook(transitions))
+    at_start = F.concat(F.array(F.lit(0)), F.array_repeat(F.lit(None), n_states))
 
+    def consider(savings: Column, way_in: Column) -> Column:
+        if_kept = 1 + F.array_max(F.zip_with(savings, way_in.inserted, lambda saved, inserted: saved - inserted))
+        return F.transform(savings, lambda saved, slot: F.greatest(saved, F.when(slot == way_in.slot, if_kept)))
 
-def _ways_into_states(rulebook: Rulebook) -> str:
-    """A constant map from flow and state to the states it can be reached from, and the states in between."""
-    ways = defaultdict(lambda: defaultdict(list))
-    for (flow, from_state, to_state), n_skipped in rulebook.shortest_chains().items():
-        ways[flow][to_state].append({"from_state": from_state, "n_skipped": n_skipped})
-    shape = "MAP<STRING, MAP<STRING, ARRAY<STRUCT<from_state: STRING, n_skipped: BIGINT>>>>"
-    return f"from_json({quoted(json.dumps(ways))}, '{shape}')"
+    ways = F.transform("steps.estado", lambda name: ways_in[F.col("flow")][name])
+    n_steps = F.size("steps").cast("bigint")
+    deviations = n_steps - F.array_max(F.aggregate(ways, at_start, consider))
+    cases = master.select("case_ref", flow(), ordered_steps().alias("steps"))
+    return cases.select("case_ref", "flow", n_steps.alias("n_steps"), deviations.alias("deviations"))
+
+
+def _ways_into_states(rulebook: Rulebook) -> tuple[Column, int]:
+    """A constant map by flow and state, and the number of states in it.
+
+    Slot 0 is the start and each state has a further ``slot``. ``inserted`` lists, per slot, how many
+    states lie between that one and this; null if the rules do not lead from there to here.
+    """
+    between = rulebook.shortest_chains()
+    slots = [None, *sorted({state for _, _, state in between})]
+    ways = {flow_name: {} for flow_name, _, _ in between}
+    for flow_name, _, state in between:
+        inserted = [between.get((flow_name, origin, state)) for origin in slots]
+        ways[flow_name][state] = {"slot": slots.index(state), "inserted": inserted}
+    shape = "map<string, map<string, struct<slot: int, inserted: array<int>>>>"
+    return F.from_json(F.lit(json.dumps(ways)), shape), len(slots) - 1

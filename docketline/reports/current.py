@@ -1,63 +1,55 @@
 """Where each case stands now. Every report here is one scan of the master."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import once
-from docketline.functions.states import is_decided, status_of
-from docketline.functions.timelines import AMOUNT, COMPLETE_STATES, LAST_AMOUNT, LAST_STEP, STATE, last_until
-from docketline.functions.times import at, days_between
+from docketline.functions.columns import once
+from docketline.functions.states import is_pending, status_of
+from docketline.functions.timelines import AMOUNT, STATE, last_amount, last_step, latest_columns
+from docketline.functions.times import DAY, at, elapsed
+from docketline.operators.cases import with_states_until
 
 
 def latest_state_and_amount(master: DataFrame) -> DataFrame:
-    """Each case's latest state and amount element. Ties go to the greatest value; undated ones come last."""
-    latest = master.selectExpr("case_ref", "procedimiento", f"{STATE.latest} AS state", f"{AMOUNT.latest} AS amount")
-    return latest.selectExpr(
-        "case_ref",
-        "procedimiento",
-        "state.estado AS last_estado",
-        "state.ts AS last_estado_ts",
-        "amount.importe AS last_importe",
-        "amount.ts AS last_importe_ts",
-    )
+    """Each case's latest state and amount element.
+
+    Ties go to the greatest value, and an undated element is chosen only if no other is dated.
+    """
+    latest = master.withColumns({"state": STATE.latest(), "amount": AMOUNT.latest()})
+    return latest.select("case_ref", "procedimiento", *latest_columns("state", "amount"))
 
 
 def case_status(master: DataFrame) -> DataFrame:
     """Each case's last step, and whether that leaves it open, appealable, closed or in an unknown state."""
-    return master.selectExpr("*", f"{LAST_STEP} AS step").selectExpr(
-        "case_ref",
-        "procedimiento",
-        "juzgado",
-        "step.estado AS last_estado",
-        "step.ts AS last_ts",
-        f"{status_of('step.estado')} AS status",
-    )
+    cases = _with_last_step(master).select("case_ref", "procedimiento", "juzgado", "last_estado", "last_ts")
+    return cases.withColumn("status", status_of(F.col("last_estado")))
 
 
-def stalled_cases(master: DataFrame, now: datetime, patience_days: int = 30) -> DataFrame:
-    """Undecided cases whose last step up to ``now`` lies more than ``patience_days`` back."""
+def stalled_cases(master: DataFrame, now: datetime, patience: timedelta = 30 * DAY) -> DataFrame:
+    """Undecided cases whose last step up to ``now`` lies further back than ``patience``."""
     return (
-        master.selectExpr("case_ref", "juzgado", f"{once(last_until(COMPLETE_STATES, at(now)))} AS step")
-        .where(f"NOT {is_decided('step.estado')} AND step.ts < {at(now)} - INTERVAL {patience_days} DAYS")
-        .selectExpr(
-            "case_ref",
-            "juzgado",
-            "step.estado AS last_estado",
-            "step.ts AS last_ts",
-            f"{days_between('step.ts', at(now))} AS idle_days",
-        )
+        _with_last_step(with_states_until(master, now))
+        .where(is_pending("last_estado") & (F.col("last_ts") < at(now - patience)))
+        .select("case_ref", "juzgado", "last_estado", "last_ts", elapsed("last_ts", at(now), DAY).alias("idle_days"))
     )
 
 
 def top_pending_claims(master: DataFrame, per_court: int = 10) -> DataFrame:
     """Each court's largest undecided claims. Spark keeps only each task's leaders before the shuffle."""
-    rank = "row_number() OVER (PARTITION BY juzgado ORDER BY importe DESC, case_ref, last_estado)"
-    position = f"named_struct('last_estado', {LAST_STEP}.estado, 'importe', {LAST_AMOUNT}.importe)"
+    by_size = Window.partitionBy("juzgado").orderBy(F.desc("importe"), "case_ref", "last_estado")
     return (
-        master.selectExpr("juzgado", "case_ref", f"inline(array({position}))")
-        .where(f"importe IS NOT NULL AND NOT {is_decided('last_estado')}")
-        .selectExpr("*", f"{rank} AS claim_rank")
-        .where(f"claim_rank <= {per_court}")
-        .selectExpr("juzgado", "bigint(claim_rank) AS claim_rank", "case_ref", "last_estado", "importe")
+        _with_last_step(master)
+        .where(is_pending("last_estado"))
+        .withColumn("importe", once(last_amount().importe))
+        .where(F.isnotnull("importe"))
+        .withColumn("claim_rank", F.row_number().over(by_size))
+        .where(F.col("claim_rank") <= per_court)
+        .select("juzgado", F.col("claim_rank").cast("bigint"), "case_ref", "last_estado", "importe")
     )
+
+
+def _with_last_step(master: DataFrame) -> DataFrame:
+    cases = master.withColumn("step", once(last_step()))
+    return cases.withColumns({"last_estado": F.col("step.estado"), "last_ts": F.col("step.ts")})

@@ -1,12 +1,12 @@
 """What publishers really send, as seen in the raw deliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from docketline.functions.json_values import json_type, members, object_items, with_json
-from docketline.functions.sql import exprs, let
-from docketline.functions.timelines import HISTORIES, sorted_distinct
-from docketline.functions.times import date_of
-from docketline.operators.messages import parse_messages
+from docketline.functions.arrays import sorted_distinct
+from docketline.functions.json_values import as_object, as_objects, json_type
+from docketline.functions.timelines import HISTORIES
+from docketline.operators.messages import dropped_content, with_payload_json
 
 # The declared message schema: where a key stands, its name and its JSON type.
 DECLARED_FIELDS = (
@@ -19,47 +19,41 @@ DECLARED_FIELDS = (
     ("Estado", "timestamp", "string"),
 )
 
-_PUBLISH_DATE = f"{date_of('publish_time')} AS publish_date"
-
 
 def normalisation_losses(deliveries: DataFrame) -> DataFrame:
     """What the ingest drops from the messages that it accepts, per day, field and kind of loss."""
-    tally = """transform(array_distinct(losses), kind -> named_struct(
-        'field', kind.field, 'loss', kind.loss, 'times', size(filter(losses, other -> other = kind))))"""
-    return (
-        parse_messages(deliveries)
-        .where("reason IS NULL")
-        .selectExpr(_PUBLISH_DATE, f"inline({tally})")
-        .groupBy("publish_date", "field", "loss")
-        .agg(*exprs("sum(times) AS occurrences", "count(*) AS deliveries"))
-    )
+    groups = dropped_content(deliveries).groupBy(_publish_date(), "field", "loss")
+    return groups.agg(F.sum("times").alias("occurrences"), F.count("*").alias("deliveries"))
 
 
 def payload_schema_drift(deliveries: DataFrame) -> DataFrame:
     """Each key and JSON type seen in a message or its list elements, whether it is declared, and since when."""
 
-    def fields(place: str, members_: str) -> str:
-        seen = f"named_struct('place', '{place}', 'field', member.key, 'json_type', {json_type('member.value')})"
-        return f"transform(map_entries({members_}), member -> {seen})"
+    def keys_of(place: str, members: Column) -> Column:
+        return F.transform(
+            members,
+            lambda m: F.struct(F.lit(place).alias("place"), m.key.alias("field"), json_type(m.value).alias("json_type")),
+        )
 
-    def element_fields(key: str) -> str:
-        objects = f"array_compact({object_items(f'doc[{key!r}]')})"
-        return f"coalesce(flatten(transform({objects}, item -> {fields(key, 'item')})), array())"
+    message = F.col("message")
+    shown = [keys_of("message", F.map_entries(message))]
+    for history in HISTORIES:
+        objects = F.array_compact(as_objects(message[history.json_key]))
+        members = F.flatten(F.transform(objects, F.map_entries))
+        shown.append(F.coalesce(keys_of(history.json_key, members), F.array()))
 
-    places = [fields("message", "doc"), *(element_fields(history.json_key) for history in HISTORIES)]
-    shown = let("doc", members("json"), sorted_distinct(f"concat({', '.join(places)})"))
-    declared = f"(place, field, json_type) IN ({', '.join(map(repr, DECLARED_FIELDS))})"
+    combination = ("place", "field", "json_type")
+    is_declared = F.array(*combination).isin(*(F.lit(list(declared)) for declared in DECLARED_FIELDS))
     return (
-        with_json(deliveries, "try_validate_utf8(CAST(payload AS STRING))")
-        .selectExpr("publish_time", f"inline({shown})")
-        .groupBy("place", "field", "json_type")
+        with_payload_json(deliveries)
+        .withColumn("message", as_object(F.col("json")))
+        .select("publish_time", F.inline(sorted_distinct(F.concat(*shown))))
+        .groupBy(*combination)
         .agg(
-            *exprs(
-                f"{declared} AS declared",
-                "count(*) AS deliveries",
-                "min(publish_time) AS first_seen",
-                "max(publish_time) AS last_seen",
-            )
+            is_declared.alias("declared"),
+            F.count("*").alias("deliveries"),
+            F.min("publish_time").alias("first_seen"),
+            F.max("publish_time").alias("last_seen"),
         )
     )
 
@@ -70,22 +64,23 @@ def redelivery_report(deliveries: DataFrame) -> DataFrame:
     Payloads travel as SHA-256 digests. All messages with one digest but the first are republished, so
     it is enough to know each digest's first day; the copies are counted, never compared or ranked.
     """
-    is_first_day = "publish_date = min(publish_date) OVER (PARTITION BY digest)"
+    messages = deliveries.groupBy("message_id", _publish_date(), F.unhex(F.sha2("payload", 256)).alias("digest")).count()
+    payloads = messages.groupBy("publish_date", "digest").agg(
+        F.count("*").alias("ids"), F.sum("count").alias("copies"), F.max("count").alias("most_copies")
+    )
+    first_day = F.min("publish_date").over(Window.partitionBy("digest"))
     return (
-        deliveries.selectExpr("message_id", _PUBLISH_DATE, "unhex(sha2(payload, 256)) AS digest")
-        .groupBy("message_id", "publish_date", "digest")
-        .agg(*exprs("count(*) AS copies"))
-        .groupBy("publish_date", "digest")
-        .agg(*exprs("count(*) AS ids", "sum(copies) AS copies", "max(copies) AS most_copies"))
-        .selectExpr("*", f"{is_first_day} AS has_original")
+        payloads.withColumn("has_original", F.col("publish_date") == first_day)
         .groupBy("publish_date")
         .agg(
-            *exprs(
-                "sum(copies) AS deliveries",
-                "sum(ids) AS messages",
-                "sum(copies - ids) AS redeliveries",
-                "max(most_copies) AS max_deliveries",
-                "sum(ids) - count_if(has_original) AS republished",
-            )
+            F.sum("copies").alias("deliveries"),
+            F.sum("ids").alias("messages"),
+            (F.sum("copies") - F.sum("ids")).alias("redeliveries"),
+            F.max("most_copies").alias("max_deliveries"),
+            (F.sum("ids") - F.count_if("has_original")).alias("republished"),
         )
     )
+
+
+def _publish_date() -> Column:
+    return F.to_date("publish_time").alias("publish_date")

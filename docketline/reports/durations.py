@@ -3,12 +3,12 @@
 from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.functions.states import is_decided
-from docketline.functions.times import MICROS_PER_DAY, at, in_days, micros_between
-from docketline.operators.cases import MOVE, filed_cases, moves
+from docketline.functions.states import is_pending
+from docketline.functions.times import DAY, MICROSECOND, at, micros_as, whole_periods
+from docketline.operators.cases import MOVE, filed_cases, moves, with_states_until
 from docketline.operators.quantiles import duration_quantiles
 from docketline.operators.rules import rules_by_flow
 from docketline.sources.scratch import materialize
@@ -19,23 +19,28 @@ _MEDIAN_AND_P90 = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
 def step_durations(master: DataFrame) -> DataFrame:
     """The exact mean, median, 90th percentile and maximum of the gap between each pair of states."""
     gaps = duration_quantiles(moves(master), MOVE, "gap", **_MEDIAN_AND_P90)
-    return gaps.selectExpr(*MOVE, "n AS n_gaps", *_as_days("mean", "median", "p90", "max"))
+    return gaps.select(*MOVE, F.col("n").alias("n_gaps"), *_as_days("mean", "median", "p90", "max"))
 
 
 def timeline_gap_anomalies(master: DataFrame, min_gaps: int = 20, spreads: int = 3) -> DataFrame:
-    """Gaps more than ``spreads`` interquartile ranges above the third quartile of the same step and flow."""
+    """Gaps more than ``spreads`` interquartile ranges above the third quartile of the same step and flow.
+
+    A step that was taken fewer than ``min_gaps`` times has no reliable quartiles and flags nothing.
+    """
     gaps = moves(master)
     quartiles = duration_quantiles(gaps, MOVE, "gap", q1=Fraction(1, 4), q3=Fraction(3, 4))
-    limits = quartiles.where(f"n >= {min_gaps}").selectExpr(*MOVE, f"q3 + {spreads} * (q3 - q1) AS limit")
-    unusual = gaps.join(materialize(limits), list(MOVE)).where("gap > limit")
-    return unusual.selectExpr("case_ref", *MOVE, "to_ts", *_as_days("gap", "limit"))
+    limit = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
+    limits = materialize(quartiles.where(F.col("n") >= min_gaps).select(*MOVE, limit.alias("limit")))
+    unusual = gaps.join(limits, list(MOVE)).where(F.col("gap") > F.col("limit"))
+    return unusual.select("case_ref", *MOVE, "to_ts", *_as_days("gap", "limit"))
 
 
 def time_to_judgment_by_court(master: DataFrame) -> DataFrame:
     """Per court and flow: cases filed and judged, and the exact mean, median and 90th percentile of the wait."""
-    wait = micros_between("filed_ts", "judged_ts")
-    waits = duration_quantiles(filed_cases(master), ["juzgado", "flow"], wait, **_MEDIAN_AND_P90)
-    return waits.selectExpr("juzgado", "flow", "n_rows AS n_filed", "n AS n_judged", *_as_days("mean", "median", "p90"))
+    cases = filed_cases(master).withColumn("wait", whole_periods("filed_ts", "judged_ts", MICROSECOND))
+    waits = duration_quantiles(cases, ["juzgado", "flow"], "wait", **_MEDIAN_AND_P90)
+    counted = waits.withColumnsRenamed({"n_rows": "n_filed", "n": "n_judged"})
+    return counted.select("juzgado", "flow", "n_filed", "n_judged", *_as_days("mean", "median", "p90"))
 
 
 def judgment_survival_curve(master: DataFrame, observed_until: datetime) -> DataFrame:
@@ -43,22 +48,21 @@ def judgment_survival_curve(master: DataFrame, observed_until: datetime) -> Data
 
     Cases undecided at ``observed_until`` count for as long as they were seen, rather than being left out.
     """
-    waited = micros_between("filed_ts", f"coalesce(judged_ts, {at(observed_until)})")
-    hazards = "OVER (PARTITION BY flow ORDER BY n_days)"
-    return (
-        filed_cases(master, observed_until)
-        .selectExpr("flow", f"{waited} DIV {MICROS_PER_DAY} AS n_days", "judged_ts")
-        .groupBy("flow", "n_days")
-        .agg(*exprs("count(judged_ts) AS n_judged", "count_if(judged_ts IS NULL) AS n_censored"))
-        .selectExpr("*", "sum(n_judged + n_censored) OVER (PARTITION BY flow ORDER BY n_days DESC) AS at_risk")
-        .selectExpr(
-            "flow",
-            "n_days",
-            "at_risk",
-            "n_judged",
-            "n_censored",
-            f"IF(n_judged = at_risk, 0, exp(sum(log1p(-n_judged / at_risk)) {hazards})) AS still_waiting",
-        )
+    n_days = whole_periods("filed_ts", F.coalesce("judged_ts", at(observed_until)), DAY)
+    days = (
+        filed_cases(with_states_until(master, observed_until))
+        .groupBy("flow", n_days.alias("n_days"))
+        .agg(F.count("*").alias("n_cases"), F.count("judged_ts").alias("n_judged"))
+    )
+    of_flow = Window.partitionBy("flow")
+    stays_undecided = 1 - F.col("n_judged") / F.col("at_risk")
+    return days.withColumn("at_risk", F.sum("n_cases").over(of_flow.orderBy(F.desc("n_days")))).select(
+        "flow",
+        "n_days",
+        "at_risk",
+        "n_judged",
+        (F.col("n_cases") - F.col("n_judged")).alias("n_censored"),
+        F.product(stays_undecided).over(of_flow.orderBy("n_days")).alias("still_waiting"),
     )
 
 
@@ -68,26 +72,29 @@ def expected_days_to_decision(master: DataFrame, transitions: DataFrame, iterati
     The cases are read once, into a count and a total time per rule. The iteration then runs on those
     few numbers within one row per flow.
     """
-    from_state = "filter(rules, rule -> rule.from_state = state)"
-    n_moves = f"aggregate({from_state}, 0L, (total, rule) -> total + rule.moves)"
-    days_ahead = "rule.days + rule.moves * coalesce(expected[rule.to_state], 0)"
-    iterated = f"""aggregate(
-        sequence(1, {iterations}),
-        map_from_entries(transform(array_distinct(rules.from_state), state -> (state, 0D))),
-        (expected, iteration) -> transform_values(expected, (state, days) ->
-            aggregate({from_state}, 0D, (total, rule) -> total + {days_ahead}) / {n_moves}))"""
-    return (
+    per_rule = (
         moves(master)
-        .where(f"NOT {is_decided('from_state')}")
+        .where(is_pending("from_state"))
         .groupBy(*MOVE)
-        .agg(*exprs("count(*) AS moves", f"sum({in_days('gap')}) AS days"))
+        .agg(F.count("*").alias("moves"), F.sum(micros_as("gap", DAY)).alias("days"))
         .join(rules_by_flow(transitions), list(MOVE), "left_semi")
-        .groupBy("flow")
-        .agg(*exprs("collect_list((from_state, to_state, moves, days)) AS rules"))
-        .selectExpr("*", f"explode({iterated}) AS (state, expected_days)")
-        .selectExpr("flow", "state AS estado", f"{n_moves} AS moves", "expected_days")
     )
+    exits = F.collect_list(F.struct("to_state", "moves", "days")).alias("exits")
+    per_state = per_rule.repartition("flow").groupBy("flow", "from_state").agg(F.sum("moves").alias("moves"), exits)
+    states = F.map_from_entries(F.collect_list(F.struct("from_state", F.struct("moves", "exits"))))
+    per_flow = per_state.groupBy("flow").agg(states.alias("states"))
+
+    def improve(expected: Column, iteration: Column) -> Column:
+        def add(total: Column, way_out: Column) -> Column:
+            return total + way_out.days + way_out.moves * F.coalesce(expected[way_out.to_state], F.lit(0.0))
+
+        return F.transform_values("states", lambda _, state: F.aggregate(state.exits, F.lit(0.0), add) / state.moves)
+
+    nothing_known = F.create_map().cast("map<string, double>")
+    expected = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), nothing_known, improve)
+    values = per_flow.select("*", F.explode(expected).alias("estado", "expected_days"))
+    return values.select("flow", "estado", F.col("states")[F.col("estado")].moves.alias("moves"), "expected_days")
 
 
-def _as_days(*columns: str) -> list[str]:
-    return [f"{in_days(column)} AS {column}_days" for column in columns]
+def _as_days(*micros: str) -> list[Column]:
+    return [micros_as(column, DAY).alias(f"{column}_days") for column in micros]

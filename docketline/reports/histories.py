@@ -2,20 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from docketline.functions import states
-from docketline.functions.sql import let, once
+from docketline.functions.arrays import last_item, neighbours
+from docketline.functions.columns import once
 from docketline.functions.timelines import (
-    AMOUNTS,
-    COMPLETE_STATES,
-    STEPS,
-    USABLE_AMOUNTS,
     first_reached,
     last_until,
-    with_previous,
+    ordered_amounts,
+    ordered_steps,
+    usable_amounts,
+    usable_states,
 )
-from docketline.functions.times import days_between
+from docketline.functions.times import DAY, elapsed
 
 # The milestone columns and the states that mark them.
 MILESTONES = {
@@ -32,21 +33,30 @@ MILESTONES = {
 
 def state_timeline(master: DataFrame) -> DataFrame:
     """One row per step, with when it ended and the days since the previous and the first step."""
-    step = f"""named_struct(
-        'step_no', i + 1L,
-        'estado', step.estado,
-        'ts', step.ts,
-        'valid_to', get(steps, i + 1).ts,
-        'days_since_previous', {days_between("get(steps, i - 1).ts", "step.ts")},
-        'days_since_first', {days_between("steps[0].ts", "step.ts")})"""
-    timeline = let("steps", STEPS, f"transform(steps, (step, i) -> {step})")
-    return master.selectExpr("case_ref", "procedimiento", f"inline({timeline})")
+
+    def in_context(step: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).cast("bigint").alias("step_no"),
+            step.estado,
+            step.ts,
+            F.get("steps", index + 1).ts.alias("valid_to"),
+            F.get("steps", index - 1).ts.alias("previous_ts"),
+            F.get("steps", 0).ts.alias("first_ts"),
+        )
+
+    return (
+        master.withColumn("steps", ordered_steps())
+        .select("case_ref", "procedimiento", F.inline(F.transform("steps", in_context)))
+        .withColumn("days_since_previous", elapsed("previous_ts", "ts", DAY))
+        .withColumn("days_since_first", elapsed("first_ts", "ts", DAY))
+        .drop("previous_ts", "first_ts")
+    )
 
 
 def case_milestones(master: DataFrame) -> DataFrame:
     """One row per case with the time at which it first reached each milestone."""
-    milestones = [f"{first_reached(*names)} AS {column}" for column, names in MILESTONES.items()]
-    return master.selectExpr("case_ref", "procedimiento", "juzgado", *milestones)
+    milestones = [first_reached(*names).alias(column) for column, names in MILESTONES.items()]
+    return master.select("case_ref", "procedimiento", "juzgado", *milestones)
 
 
 def amount_at_each_step(master: DataFrame) -> DataFrame:
@@ -55,43 +65,59 @@ def amount_at_each_step(master: DataFrame) -> DataFrame:
     Both timelines are sorted together, amounts first within an instant. The k-th step at place p then
     has p - k amounts before it, so no step has to search a mass claim's long list of amounts.
     """
-    marks = """sort_array(concat(
-        transform(amounts, e -> named_struct('ts', e.ts, 'is_step', false)),
-        transform(steps, e -> named_struct('ts', e.ts, 'is_step', true))))"""
-    places = f"array_compact(transform({marks}, (mark, place) -> IF(mark.is_step, place, NULL)))"
-    aligned = f"""transform({places}, (place, k) -> named_struct(
-        'step_no', k + 1L,
-        'estado', steps[k].estado,
-        'ts', steps[k].ts,
-        'importe', get(amounts, place - k - 1).importe,
-        'importe_ts', get(amounts, place - k - 1).ts))"""
-    return master.selectExpr("case_ref", f"inline({let('steps', STEPS, let('amounts', AMOUNTS, aligned))})")
+
+    def marks(timeline: str, is_step: bool) -> Column:
+        return F.transform(f"{timeline}.ts", lambda ts: F.struct(ts.alias("ts"), F.lit(is_step).alias("is_step")))
+
+    def aligned(place: Column, k: Column) -> Column:
+        step, amount = F.get("steps", k), F.get("amounts", place - k - 1)
+        step_no = (k + 1).cast("bigint").alias("step_no")
+        return F.struct(step_no, step.estado, step.ts, amount.importe, amount.ts.alias("importe_ts"))
+
+    together = F.sort_array(F.concat(marks("amounts", is_step=False), marks("steps", is_step=True)))
+    places = F.array_compact(F.transform(together, lambda mark, place: F.when(mark.is_step, place)))
+    cases = master.withColumns({"steps": ordered_steps(), "amounts": ordered_amounts()})
+    return cases.select("case_ref", F.inline(F.transform(places, aligned)))
 
 
 def amount_reductions(master: DataFrame) -> DataFrame:
     """For cases whose claim changed: the first and last amount, the number of changes and what was given up."""
-    summary = f"""named_struct(
-        'first_importe', get(amounts, 0),
-        'last_importe', try_element_at(amounts, -1),
-        'n_changes', bigint(size(filter({with_previous("amounts")}, pair -> pair.item != pair.previous))))"""
+    n_changes = F.size(F.filter(neighbours("amounts"), lambda pair: pair.before != pair.after))
+    first, last = F.get("amounts", 0), last_item("amounts")
     return (
-        master.selectExpr("case_ref", "juzgado", f"{once(let('amounts', f'{AMOUNTS}.importe', summary))} AS claim")
-        .selectExpr("case_ref", "juzgado", "claim.*", "claim.first_importe - claim.last_importe AS reduction")
+        master.withColumn("amounts", ordered_amounts().importe)
+        .withColumn("n_changes", once(n_changes.cast("bigint")))
         .where("n_changes > 0")
-        .selectExpr("*", "IF(first_importe > 0, reduction / first_importe, NULL) AS reduction_share")
+        .select(
+            "case_ref",
+            "juzgado",
+            first.alias("first_importe"),
+            last.alias("last_importe"),
+            "n_changes",
+            (first - last).alias("reduction"),
+            F.when(first > 0, (first - last) / first).alias("reduction_share"),
+        )
     )
 
 
 def monthly_case_snapshots(master: DataFrame, first: date, last: date) -> DataFrame:
     """The state and amount of every begun case at 00:00 on ``first`` and each month after, up to ``last``."""
-    snapshot = f"""named_struct(
-        'snapshot_date', day,
-        'step', {last_until("states", "CAST(day AS TIMESTAMP_NTZ)")},
-        'amount', {last_until("amounts", "CAST(day AS TIMESTAMP_NTZ)")})"""
-    snapshots = f"transform(sequence(DATE '{first}', DATE '{last}', INTERVAL 1 MONTH), day -> {snapshot})"
-    per_case = let("states", COMPLETE_STATES, let("amounts", USABLE_AMOUNTS, snapshots))
+
+    def snapshot(moment: Column) -> Column:
+        step, amount = last_until("states", moment), last_until("amounts", moment)
+        return F.struct(moment.alias("moment"), step.alias("step"), amount.importe)
+
+    moments = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH")).cast("array<timestamp_ntz>")
     return (
-        master.selectExpr("case_ref", "juzgado", f"inline({per_case})")
-        .where("step IS NOT NULL OR amount IS NOT NULL")
-        .selectExpr("snapshot_date", "case_ref", "juzgado", "step.estado", "step.ts AS estado_since", "amount.importe")
+        master.withColumns({"states": usable_states(), "amounts": usable_amounts()})
+        .select("case_ref", "juzgado", F.inline(F.transform(moments, snapshot)))
+        .where(F.isnotnull("step") | F.isnotnull("importe"))
+        .select(
+            F.to_date("moment").alias("snapshot_date"),
+            "case_ref",
+            "juzgado",
+            "step.estado",
+            F.col("step.ts").alias("estado_since"),
+            "importe",
+        )
     )

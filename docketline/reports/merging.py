@@ -4,12 +4,13 @@ Staging is reduced per ref or per element before it meets the master, so no join
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.functions.timelines import AMOUNT, N_AMOUNTS, N_STATES, STATE
-from docketline.functions.times import MICROS_PER_MINUTE, date_of, micros_between, month_of
+from docketline.functions.timelines import AMOUNT, STATE
+from docketline.functions.times import month_of
 from docketline.operators.cases import rows_per_ref, shared_refs
 from docketline.operators.elements import ELEMENT, elements
+from docketline.operators.merge_runs import last_successful_run
 from docketline.operators.skew import lookup
 from docketline.schemas import MASTER_COLUMNS
 from docketline.sources.scratch import materialize
@@ -18,28 +19,33 @@ from docketline.sources.scratch import materialize
 def orphan_staged_events(staging: DataFrame, master: DataFrame) -> DataFrame:
     """The staged refs that the master lacks, with how much is waiting for each and since when."""
     staged = staging.groupBy("case_ref").agg(
-        *exprs(
-            "count(*) AS staged_rows",
-            f"sum({N_STATES}) AS n_states",
-            f"sum({N_AMOUNTS}) AS n_amounts",
-            "min(ingestion_timestamp) AS first_ingested",
-            "max(ingestion_timestamp) AS last_ingested",
-        )
+        F.count("*").alias("staged_rows"),
+        F.sum(STATE.length()).alias("n_states"),
+        F.sum(AMOUNT.length()).alias("n_amounts"),
+        F.min("ingestion_timestamp").alias("first_ingested"),
+        F.max("ingestion_timestamp").alias("last_ingested"),
     )
-    return staged.join(master.selectExpr("case_ref").distinct(), "case_ref", "left_anti")
+    return staged.join(master.select("case_ref").distinct(), "case_ref", "left_anti")
 
 
 def duplicate_master_refs(master: DataFrame, staging: DataFrame) -> DataFrame:
-    """Refs on several master rows. One version is a repeated insert; more are different cases that collide."""
+    """Refs on several master rows. One version is a repeated insert; more are different cases that collide.
+
+    Refs are counted first, so whole rows are compared only where there is something to compare.
+    """
     shared = materialize(shared_refs(master))
-    versions = master.join(shared, "case_ref", "left_semi").groupBy(*MASTER_COLUMNS).agg(*exprs("count(*) AS copies"))
-    staged = staging.join(shared, "case_ref", "left_semi").selectExpr("case_ref")
+    versions = master.join(shared, "case_ref", "left_semi").groupBy(*MASTER_COLUMNS).agg(F.count("*").alias("copies"))
+    staged = staging.join(shared, "case_ref", "left_semi").select("case_ref", F.lit(True).alias("is_staged"))
     return (
-        versions.selectExpr("case_ref", "copies")
+        versions.select("case_ref", "copies")
         .unionByName(staged, allowMissingColumns=True)
         .groupBy("case_ref")
-        .agg(*exprs("sum(copies) AS master_rows", "count(copies) AS versions", "count_if(copies IS NULL) AS staged_rows"))
-        .selectExpr("*", "staged_rows > 0 AS blocks_merge")
+        .agg(
+            F.sum("copies").alias("master_rows"),
+            F.count("copies").alias("versions"),
+            F.count("is_staged").alias("staged_rows"),
+        )
+        .withColumn("blocks_merge", F.col("staged_rows") > 0)
     )
 
 
@@ -47,22 +53,19 @@ def live_case_view(master: DataFrame, staging: DataFrame) -> DataFrame:
     """Each case's latest state and amount as the next merge will leave them, and whether the master is behind."""
     staged = (
         staging.groupBy("case_ref")
-        .agg(*exprs(f"max({STATE.latest}) AS staged_state", f"max({AMOUNT.latest}) AS staged_amount"))
+        .agg(F.max(STATE.latest()).alias("staged_state"), F.max(AMOUNT.latest()).alias("staged_amount"))
         .join(shared_refs(master), "case_ref", "left_anti")
     )
-    stored = master.selectExpr("case_ref", "juzgado", f"{STATE.latest} AS state", f"{AMOUNT.latest} AS amount")
-    return (
-        lookup(stored, staged, ["case_ref"])
-        .selectExpr("*", "greatest(state, staged_state) AS live_state", "greatest(amount, staged_amount) AS live_amount")
-        .selectExpr(
-            "case_ref",
-            "juzgado",
-            "state.estado AS master_estado",
-            "live_state.estado AS live_estado",
-            "live_state.ts AS live_estado_ts",
-            "live_amount.importe AS live_importe",
-            "NOT (live_state <=> state AND live_amount <=> amount) AS is_stale",
-        )
+    stored = master.select("case_ref", "juzgado", STATE.latest().alias("state"), AMOUNT.latest().alias("amount"))
+    live_state, live_amount = F.greatest("state", "staged_state"), F.greatest("amount", "staged_amount")
+    return lookup(stored, staged, ["case_ref"]).select(
+        "case_ref",
+        "juzgado",
+        F.col("state.estado").alias("master_estado"),
+        live_state.estado.alias("live_estado"),
+        live_state.ts.alias("live_estado_ts"),
+        live_amount.importe.alias("live_importe"),
+        (~F.equal_null(live_state, "state") | ~F.equal_null(live_amount, "amount")).alias("is_stale"),
     )
 
 
@@ -71,107 +74,28 @@ def reconcile_staging_with_master(staging: DataFrame, master: DataFrame, runs: D
 
     'missing' is the alarm: staged before the last successful merge, mergeable, and yet not in the master.
     """
-    staged = elements(staging, "case_ref", "ingestion_timestamp")
-    stored = elements(master, "case_ref", "true AS stored")
-    last_merge = _successful(runs).selectExpr("max(started_at)").scalar()
-    per_ref = (
-        staged.unionByName(stored, allowMissingColumns=True)
+    stored = elements(master, "case_ref").withColumn("is_stored", F.lit(True))
+    staged = (
+        elements(staging, "case_ref", "ingestion_timestamp")
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*ELEMENT)
-        .agg(*exprs("min(ingestion_timestamp) AS first_ingested", "max(stored) AS stored"))
-        .where("first_ingested IS NOT NULL")
-        .withColumn("last_merge", last_merge)
-        .selectExpr("*", f"{month_of('first_ingested')} AS ingestion_month", "first_ingested <= last_merge AS was_due")
-        .groupBy("case_ref", "ingestion_month", "kind", "stored", "was_due")
-        .agg(*exprs("count(*) AS n"))
-    )
-    status = """CASE
-        WHEN master_rows IS NULL THEN 'orphan'
-        WHEN stored THEN 'merged'
-        WHEN master_rows > 1 THEN 'conflict'
-        WHEN was_due THEN 'missing'
-        ELSE 'pending'
-    END"""
-    return (
-        per_ref.join(rows_per_ref(master), "case_ref", "left")
-        .selectExpr("*", f"{status} AS status")
-        .groupBy("ingestion_month", "kind", "status")
-        .agg(*exprs("sum(n) AS n_elements", "count(DISTINCT case_ref) AS n_refs"))
-    )
-
-
-def merge_freshness_lag(staging: DataFrame, runs: DataFrame, cycle_minutes: int = 180) -> DataFrame:
-    """Per day of ingestion, how long rows waited for the next successful merge."""
-    wait = f"{micros_between('ingestion_timestamp', 'picked_up_at')} / {MICROS_PER_MINUTE}"
-    return (
-        _with_pickup(staging, runs)
-        .selectExpr("ingestion_date", f"{wait} AS minutes")
-        .groupBy("ingestion_date")
-        .agg(
-            *exprs(
-                "count(*) AS staged_rows",
-                "count_if(minutes IS NULL) AS still_waiting",
-                f"count_if(minutes > {cycle_minutes}) AS over_cycle",
-                "avg(minutes) AS mean_wait_minutes",
-                "max(minutes) AS max_wait_minutes",
-            )
-        )
+        .agg(F.min("ingestion_timestamp").alias("first_ingested"), F.bool_or("is_stored").alias("is_stored"))
+        .where(F.isnotnull("first_ingested"))
     )
-
-
-def merge_outages(staging: DataFrame, runs: DataFrame, tolerated_hours: int = 6) -> DataFrame:
-    """Each stretch of more than ``tolerated_hours`` after a successful merge without another, and its toll.
-
-    An outage that still lasts has a null ``recovered_at`` and is measured up to the newest run or
-    staged row. Many ``failed_runs`` point to the job, none to the scheduler.
-    """
-    events = (
-        staging.selectExpr("ingestion_timestamp", "case_ref")
-        .unionByName(runs.selectExpr("started_at AS ingestion_timestamp", "outcome"), allowMissingColumns=True)
-    )
-    toll = (
-        "count_if(outcome != 'succeeded') AS failed_runs",
-        "count(case_ref) AS delayed_rows",
-        "count(DISTINCT case_ref) AS delayed_cases",
-    )
-    return (
-        _with_pickup(events, runs)
-        .groupBy("picked_up_at")
-        .agg(*exprs("max(ingestion_timestamp) AS until", *toll))
-        .selectExpr("*", "lag(picked_up_at) OVER (ORDER BY picked_up_at NULLS LAST) AS last_success")
-        .selectExpr(
-            "last_success",
-            "picked_up_at AS recovered_at",
-            f"{micros_between('last_success', 'until')} / {60 * MICROS_PER_MINUTE} AS hours",
-            "failed_runs",
-            "delayed_rows",
-            "delayed_cases",
-        )
-        .where(f"hours > {tolerated_hours}")
+    per_ref = (
+        staged.withColumn("was_due", F.col("first_ingested") <= last_successful_run(runs))
+        .groupBy("case_ref", month_of("first_ingested").alias("ingestion_month"), "kind", "is_stored", "was_due")
+        .count()
     )
-
-
-def _successful(runs: DataFrame) -> DataFrame:
-    return runs.where("outcome = 'succeeded'").selectExpr("started_at")
-
-
-def _with_pickup(staging: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ingestion_date and ``picked_up_at``, the start of the first successful run that saw the row.
-
-    The scheduler's short history becomes one row per day, listing the runs that may pick up that day's
-    updates. That turns an as-of join into a one-to-one join on the date.
-    """
-    previous_day = date_of("coalesce(lag(started_at) OVER (ORDER BY started_at), started_at)")
-    timetable = (
-        _successful(runs)
-        .selectExpr("started_at", f"{previous_day} AS since")
-        .selectExpr("started_at", f"explode(sequence(since, {date_of('started_at')})) AS ingestion_date")
-        .groupBy("ingestion_date")
-        .agg(*exprs("collect_set(started_at) AS starts"))
+    status = (
+        F.when(F.isnull("master_rows"), "orphan")
+        .when(F.col("is_stored"), "merged")
+        .when(F.col("master_rows") > 1, "conflict")
+        .when(F.col("was_due"), "missing")
+        .otherwise("pending")
     )
-    next_start = "array_min(filter(starts, start -> start >= ingestion_timestamp))"
     return (
-        staging.selectExpr("*", f"{date_of('ingestion_timestamp')} AS ingestion_date")
-        .join(timetable, "ingestion_date", "left")
-        .withColumn("first_run", _successful(runs).selectExpr("min(started_at)").scalar())
-        .selectExpr("*", f"IF(ingestion_timestamp <= first_run, first_run, {next_start}) AS picked_up_at")
+        per_ref.join(rows_per_ref(master), "case_ref", "left")
+        .groupBy("ingestion_month", "kind", status.alias("status"))
+        .agg(F.sum("count").alias("n_elements"), F.count_distinct("case_ref").alias("n_refs"))
     )

@@ -1,21 +1,27 @@
 """Where cases go next according to the configured probabilities. Nothing here is random."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs
-from docketline.functions.states import FLOW
-from docketline.functions.timelines import LAST_STEP
+from docketline.functions.states import flow
+from docketline.functions.timelines import last_step
 from docketline.operators.rules import Rulebook, rules_by_flow
 from docketline.operators.skew import lookup
 
-_POSITION = (f"{FLOW} AS flow", f"{LAST_STEP}.estado AS from_state")
+_POSITION = ("flow", "from_state")
 
 
 def next_state_candidates(master: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Each case with each state that may follow its last step. Null ends the case, surely so if no rule applies."""
-    candidates = lookup(master.selectExpr("case_ref", *_POSITION), rules_by_flow(transitions), ["flow", "from_state"])
-    return candidates.selectExpr(
-        "case_ref", "flow", "from_state AS last_estado", "to_state AS next_state", "coalesce(prob, 1) AS prob"
+    """Each case with each state that may follow its last step.
+
+    A null ``next_state`` ends the case, which is certain where no rule applies.
+    """
+    return lookup(_with_position(master), rules_by_flow(transitions), _POSITION).select(
+        "case_ref",
+        "flow",
+        F.col("from_state").alias("last_estado"),
+        F.col("to_state").alias("next_state"),
+        F.coalesce("prob", F.lit(1.0)).alias("prob"),
     )
 
 
@@ -24,10 +30,14 @@ def caseload_projection(master: DataFrame, transitions: DataFrame, horizon: int
 
     Cases are counted once per court and position, then multiplied with the chances of each position.
     """
-    today = master.selectExpr("juzgado", *_POSITION).groupBy("juzgado", "flow", "from_state").count()
+    today = _with_position(master).groupBy("juzgado", *_POSITION).count()
     return (
-        lookup(today, Rulebook(transitions).outlook(horizon), ["flow", "from_state"], "inner")
+        lookup(today, Rulebook(transitions).outlook(horizon), _POSITION, "inner")
         .groupBy("juzgado", "steps_ahead", "estado")
-        .agg(*exprs("sum(count * chance) AS expected_cases"))
+        .agg(F.sum(F.col("count") * F.col("chance")).alias("expected_cases"))
         .where("expected_cases > 0")
     )
+
+
+def _with_position(master: DataFrame) -> DataFrame:
+    return master.select("case_ref", "juzgado", flow(), last_step().estado.alias("from_state"))

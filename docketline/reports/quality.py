@@ -1,66 +1,58 @@
 """Defects in the stored data itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs, is_finite, let, one_of
-from docketline.functions.states import PROCEDURES
-from docketline.functions.timelines import HISTORIES, STEPS, sorted_distinct
+from docketline.functions.arrays import sorted_distinct
+from docketline.functions.columns import is_finite
+from docketline.functions.states import ORAL, ORDINARY
+from docketline.functions.timelines import AMOUNT, STATE, History, ordered_steps
 from docketline.operators.cases import shared_refs
 from docketline.operators.elements import ELEMENT, elements
-
-
-def _in_either_list(condition: str) -> str:
-    return " OR ".join(condition.format(list=history.column, field=history.field) for history in HISTORIES)
-
-
-# The rules that a single master row can break, and when it does.
-ROW_CHECKS = {
-    "unknown_procedure": f"{one_of('procedimiento', PROCEDURES)} IS NOT TRUE",
-    "no_court": "coalesce(juzgado, '') = ''",
-    "no_states": "size(estado) = 0",
-    "no_amounts": "size(cuantia) = 0",
-    "null_field": _in_either_list("exists({list}, e -> e.{field} IS NULL OR e.ts IS NULL)"),
-    "repeated_element": _in_either_list(f"size({sorted_distinct('{list}')}) < size({{list}})"),
-    "out_of_order": _in_either_list(let("times", "array_compact({list}.ts)", "times != sort_array(times)")),
-    "unknown_state": "size(array_except(array_compact(estado.estado), known_states)) > 0",
-}
+from docketline.operators.rules import known_states
 
 
 def master_quality_profile(master: DataFrame, transitions: DataFrame) -> DataFrame:
     """One row per documented rule of the master, with the number of rows that break it."""
-    names = transitions.selectExpr("explode(array(from_state, to_state)) AS name")
-    checks = ", ".join(f"'{name}', {name}" for name in ["shared_ref", *ROW_CHECKS])
+    unknown_names = F.array_except(F.array_compact("estado.estado"), "known_states")
+    row_checks = {
+        "unknown_procedure": F.isnull("procedimiento") | ~F.col("procedimiento").isin(ORAL, ORDINARY),
+        "no_court": F.isnull("juzgado") | (F.col("juzgado") == ""),
+        "no_states": F.size("estado") == 0,
+        "no_amounts": F.size("cuantia") == 0,
+        "null_field": _has_null_field(STATE) | _has_null_field(AMOUNT),
+        "repeated_element": _has_repeats(STATE) | _has_repeats(AMOUNT),
+        "out_of_order": _is_out_of_order(STATE) | _is_out_of_order(AMOUNT),
+        "unknown_state": F.size(unknown_names) > 0,
+    }
     return (
-        master.withColumn("known_states", names.selectExpr("collect_set(name)").scalar())
-        .selectExpr(*(f"{fails} AS {name}" for name, fails in ROW_CHECKS.items()))
-        .selectExpr("count(*) AS total_rows", *(f"count_if({name}) AS {name}" for name in ROW_CHECKS))
-        .withColumn("shared_ref", shared_refs(master).selectExpr("coalesce(sum(master_rows), 0)").scalar())
-        .selectExpr(f"explode(map({checks})) AS (check_name, failing_rows)", "total_rows")
+        master.withColumn("known_states", known_states(transitions))
+        .withColumns(row_checks)
+        .agg(F.count("*").alias("total_rows"), *(F.count_if(check).alias(check) for check in row_checks))
+        .withColumn("shared_ref", shared_refs(master).agg(F.zeroifnull(F.sum("master_rows"))).scalar())
+        .unpivot("total_rows", None, "check_name", "failing_rows")
+        .select("check_name", "failing_rows", "total_rows")
     )
 
 
 def conflicting_updates(master: DataFrame, staging: DataFrame) -> DataFrame:
     """Instants at which a ref has several states, or several amounts, in master and staging together."""
-    stored = elements(master, "case_ref", "true AS stored")
-    staged = elements(staging, "case_ref", "false AS stored")
-    return (
-        stored.union(staged)
-        .where(f"ts IS NOT NULL AND (estado IS NOT NULL OR {is_finite('importe')})")
+    stored = elements(master, "case_ref").withColumn("is_stored", F.lit(True))
+    values = (
+        stored.unionByName(elements(staging, "case_ref"), allowMissingColumns=True)
+        .where(F.isnotnull("ts") & (F.isnotnull("estado") | is_finite("importe")))
         .groupBy(*ELEMENT)
-        .agg(*exprs("any(stored) AS stored"))
-        .groupBy("case_ref", "kind", "ts")
-        .agg(
-            *exprs(
-                "count(*) AS n_values",
-                "min(estado) AS min_estado",
-                "max(estado) AS max_estado",
-                "min(importe) AS min_importe",
-                "max(importe) AS max_importe",
-                "count_if(stored) > 1 AS in_master",
-            )
-        )
-        .where("n_values > 1")
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+    )
+    instants = values.groupBy("case_ref", "kind", "ts").agg(
+        F.count("*").alias("n_values"),
+        F.min("estado").alias("min_estado"),
+        F.max("estado").alias("max_estado"),
+        F.min("importe").alias("min_importe"),
+        F.max("importe").alias("max_importe"),
+        (F.count("is_stored") > 1).alias("in_master"),
     )
+    return instants.where("n_values > 1")
 
 
 def misspelt_states(master: DataFrame, transitions: DataFrame) -> DataFrame:
@@ -68,17 +60,15 @@ def misspelt_states(master: DataFrame, transitions: DataFrame) -> DataFrame:
 
     ``likely_state`` is null for a name that is really new.
     """
-    known = transitions.selectExpr("explode(array(from_state, to_state)) AS name").selectExpr("collect_set(name)")
-    tidy = r"trim(regexp_replace(estado, r'[\s\p{Z}]+', ' ')) COLLATE UNICODE_CI_AI"
+    spelling = F.collate(F.trim(F.regexp_replace("estado", r"[\s\p{Z}]+", " ")), "UNICODE_CI_AI")
+    likely_state = F.array_min(F.filter("known_states", lambda known: known == spelling))
     return (
-        master.selectExpr(f"inline({STEPS})")
+        master.select(F.inline(ordered_steps()))
         .groupBy("estado")
-        .agg(*exprs("count(*) AS n_steps", "min(ts) AS first_ts", "max(ts) AS last_ts"))
-        .withColumn("known", known.scalar())
-        .where("NOT array_contains(known, estado)")
-        .selectExpr(
-            "estado", f"array_min(filter(known, name -> name = {tidy})) AS likely_state", "n_steps", "first_ts", "last_ts"
-        )
+        .agg(F.count("*").alias("n_steps"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .withColumn("known_states", known_states(transitions))
+        .where(~F.array_contains("known_states", F.col("estado")))
+        .select("estado", likely_state.alias("likely_state"), "n_steps", "first_ts", "last_ts")
     )
 
 
@@ -87,14 +77,29 @@ def mistyped_refs(staging: DataFrame, master: DataFrame) -> DataFrame:
 
     Their updates wait for a case that will never come. ``likely_ref`` is null if several refs fit.
     """
-    registered = master.selectExpr("case_ref").distinct()
-    spelling = "lower(trim(case_ref)) AS spelling"
-    candidates = registered.groupBy(*exprs(spelling)).agg(*exprs("count(*) AS n_candidates", "min(case_ref) AS ref"))
+    registered = master.select("case_ref").distinct()
+    spelling = F.lower(F.trim("case_ref")).alias("spelling")
+    candidates = registered.groupBy(spelling).agg(
+        F.when(F.count("*") == 1, F.min("case_ref")).alias("likely_ref"), F.count("*").alias("n_candidates")
+    )
     return (
         staging.groupBy("case_ref")
-        .agg(*exprs("count(*) AS staged_rows"))
+        .agg(F.count("*").alias("staged_rows"))
         .join(registered, "case_ref", "left_anti")
-        .selectExpr("*", spelling)
+        .select("*", spelling)
         .join(candidates, "spelling")
-        .selectExpr("case_ref", "IF(n_candidates = 1, ref, NULL) AS likely_ref", "n_candidates", "staged_rows")
+        .select("case_ref", "likely_ref", "n_candidates", "staged_rows")
     )
+
+
+def _has_null_field(history: History) -> Column:
+    return F.exists(history.column, lambda element: F.isnull(element[history.field]) | F.isnull(element.ts))
+
+
+def _has_repeats(history: History) -> Column:
+    return F.size(sorted_distinct(history.column)) < F.size(history.column)
+
+
+def _is_out_of_order(history: History) -> Column:
+    times = F.array_compact(f"{history.column}.ts")
+    return times != F.sort_array(times)

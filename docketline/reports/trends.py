@@ -1,13 +1,14 @@
 """The caseload over calendar time. Cases are counted first, so windows and lists span only days or months."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from docketline.functions.sql import exprs, let
-from docketline.functions.states import FLOW, is_decided
-from docketline.functions.timelines import COMPLETE_STATES, STATE, STEPS, sorted_distinct, with_previous
-from docketline.functions.times import date_of, month_number, month_of
+from docketline.functions.arrays import neighbours, sorted_distinct
+from docketline.functions.states import flow, is_pending
+from docketline.functions.timelines import STATE, ordered_steps, usable_states
+from docketline.functions.times import DAY, calendar_months, month_of
 from docketline.operators.cases import filed_cases
 
 
@@ -17,73 +18,79 @@ def steps_by_month(master: DataFrame) -> DataFrame:
     Sorted by name and then time, a case's first step of a state and month stands out from its
     neighbour, so cases are counted without a distinct aggregate.
     """
-    by_name = with_previous(sorted_distinct(STATE.as_stored(COMPLETE_STATES)))
-    same_group = f"previous.estado = item.estado AND {month_of('previous.ts')} = {month_of('item.ts')}"
-    months = "OVER (PARTITION BY flow, estado ORDER BY step_month)"
-    month_before = f"IF(lag(step_month) {months} = add_months(step_month, -1), lag(n_steps) {months}, 0)"
-    return (
-        master.selectExpr(f"{FLOW} AS flow", f"inline({by_name})")
-        .selectExpr("flow", "item.estado", f"{month_of('item.ts')} AS step_month", f"{same_group} AS again")
-        .groupBy("flow", "estado", "step_month")
-        .agg(*exprs("count(*) AS n_steps", "count_if(again IS NOT TRUE) AS n_cases"))
-        .selectExpr(
-            "*", f"sum(n_steps) {months} AS cumulative_steps", f"n_steps - {month_before} AS change_from_previous"
-        )
+    is_again = (F.col("before.estado") == F.col("after.estado")) & (month_of("before.ts") == month_of("after.ts"))
+    months = (
+        master.select(flow(), sorted_distinct(STATE.as_stored(usable_states())).alias("steps_by_name"))
+        .select("flow", F.inline(neighbours("steps_by_name")))
+        .where(F.isnotnull("after"))
+        .groupBy("flow", "after.estado", month_of("after.ts").alias("step_month"))
+        .agg(F.count("*").alias("n_steps"), (F.count("*") - F.count_if(is_again)).alias("n_cases"))
+    )
+    in_order = Window.partitionBy("flow", "estado").orderBy("step_month")
+    follows_directly = F.lag("step_month").over(in_order) == F.add_months("step_month", -1)
+    month_before = F.when(follows_directly, F.lag("n_steps").over(in_order)).otherwise(0)
+    return months.withColumns(
+        {"cumulative_steps": F.sum("n_steps").over(in_order), "change_from_previous": F.col("n_steps") - month_before}
     )
 
 
 def court_backlog_by_day(master: DataFrame, first: date, last: date) -> DataFrame:
     """Each court's undecided cases at the end of every day from ``first`` to ``last``, with inflow and outflow.
 
-    A case gives a row only on the days on which it has steps; the backlog is the running sum of their
-    effects. Everything before the period is booked on its eve, as the opening backlog.
+    A case gives a row only on the days on which it enters or leaves; the backlog is the running sum of
+    those. Everything before the period is booked on its eve, as the opening backlog.
     """
-    eve, morrow = first - timedelta(days=1), last + timedelta(days=1)
-    is_last_of_day = f"NOT ({date_of('step.ts')} <=> {date_of('get(steps, i + 1).ts')})"
-    day_ends = let("steps", STEPS, f"filter(steps, (step, i) -> {is_last_of_day})")
-    in_backlog = f"int({{0}} IS NOT NULL AND NOT {is_decided('{0}.estado')})".format
-    change = "coalesce(moved[backlog_date].{0}, 0) AS {0}".format
-    return (
-        master.selectExpr("juzgado", f"inline_outer({with_previous(day_ends)})")
-        .selectExpr(
-            "juzgado",
-            f"least(greatest({date_of('item.ts')}, DATE '{eve}'), DATE '{morrow}') AS day",
-            f"{in_backlog('item')} - {in_backlog('previous')} AS effect",
-        )
-        .groupBy("juzgado", "day")
-        .agg(*exprs("count_if(effect > 0) AS n_entered", "count_if(effect < 0) AS n_left"))
-        .groupBy("juzgado")
-        .agg(*exprs("map_from_entries(collect_list((day, (n_entered, n_left)))) AS moved"))
-        .selectExpr("*", f"explode(sequence(DATE '{eve}', DATE '{last}')) AS backlog_date")
-        .selectExpr("juzgado", "backlog_date", change("n_entered"), change("n_left"))
-        .selectExpr(
-            "juzgado",
-            "backlog_date",
-            "sum(n_entered - n_left) OVER (PARTITION BY juzgado ORDER BY backlog_date) AS backlog",
-            "n_entered",
-            "n_left",
-        )
-        .where(f"backlog_date >= DATE '{first}'")
+    eve = F.lit(first - DAY)
+    changes = _backlog_changes(master).where(F.col("day") <= last).withColumn("day", F.greatest("day", eve))
+    every_day = master.select("juzgado").distinct().withColumn("day", F.explode(F.sequence(eve, F.lit(last))))
+    change = F.col("change")
+    days = (
+        changes.unionByName(every_day, allowMissingColumns=True)
+        .groupBy("juzgado", F.col("day").alias("backlog_date"))
+        .agg(F.count_if(change > 0).alias("n_entered"), F.count_if(change < 0).alias("n_left"))
     )
+    backlog = F.sum(F.col("n_entered") - F.col("n_left")).over(Window.partitionBy("juzgado").orderBy("backlog_date"))
+    running = days.select("juzgado", "backlog_date", backlog.alias("backlog"), "n_entered", "n_left")
+    return running.where(F.col("backlog_date") >= first)
 
 
 def filing_cohort_outcomes(master: DataFrame, last_month: date) -> DataFrame:
     """For each flow and month of filing, the share judged after 0, 1, 2, … months, up to ``last_month``."""
-    months_followed = f"{month_number(f'''DATE '{last_month}' ''')} - {month_number('cohort_month')}"
-    judged = "aggregate(filter(outcomes, o -> o.months <= months_after), 0L, (total, o) -> total + o.cases)"
-    return (
+    cohort = ("flow", "cohort_month")
+    months_followed = calendar_months("cohort_month", F.lit(last_month))
+    cohorts = (
         filed_cases(master)
-        .selectExpr(
-            "flow",
-            f"{month_of('filed_ts')} AS cohort_month",
-            f"{month_number('judged_ts')} - {month_number('filed_ts')} AS months",
-        )
-        .where(f"{months_followed} >= 0")
-        .groupBy("flow", "cohort_month", "months")
-        .agg(*exprs("count(*) AS cases"))
-        .groupBy("flow", "cohort_month")
-        .agg(*exprs("sum(cases) AS cohort_cases", "collect_list((months, cases)) AS outcomes"))
-        .selectExpr("*", f"explode(sequence(0L, {months_followed})) AS months_after")
-        .selectExpr("flow", "cohort_month", "months_after", "cohort_cases", f"{judged} AS n_judged")
-        .selectExpr("*", "n_judged / cohort_cases AS share_judged")
+        .withColumn("cohort_month", month_of("filed_ts"))
+        .where(months_followed >= 0)
+        .groupBy(*cohort, calendar_months("filed_ts", "judged_ts").alias("months"))
+        .agg(F.count("*").alias("cases"))
+        .groupBy(*cohort)
+        .agg(F.sum("cases").alias("cohort_cases"), F.collect_list(F.struct("months", "cases")).alias("outcomes"))
+    )
+    zero = F.lit(0).cast("bigint")
+    judged_by_then = F.filter("outcomes", lambda outcome: outcome.months <= F.col("months_after"))
+    n_judged = F.aggregate(judged_by_then, zero, lambda total, outcome: total + outcome.cases)
+    return (
+        cohorts.withColumn("months_after", F.explode(F.sequence(zero, months_followed)))
+        .select(*cohort, "months_after", "cohort_cases", n_judged.alias("n_judged"))
+        .withColumn("share_judged", F.col("n_judged") / F.col("cohort_cases"))
+    )
+
+
+def _backlog_changes(master: DataFrame) -> DataFrame:
+    """juzgado, day and ``change``: 1 when a day ends with a case newly undecided, -1 when newly decided."""
+
+    def ends_a_day(pair: Column) -> Column:
+        return F.isnotnull(pair.before) & ~F.equal_null(F.to_date(pair.before.ts), F.to_date(pair.after.ts))
+
+    def in_backlog(step: str) -> Column:
+        return (F.isnotnull(step) & is_pending(f"{step}.estado")).cast("int")
+
+    change = in_backlog("after") - in_backlog("before")
+    return (
+        master.select("juzgado", ordered_steps().alias("steps"))
+        .select("juzgado", F.filter(neighbours("steps"), ends_a_day).before.alias("day_ends"))
+        .select("juzgado", F.inline(neighbours("day_ends")))
+        .select("juzgado", F.to_date("after.ts").alias("day"), change.alias("change"))
+        .where("day IS NOT NULL AND change != 0")
     )

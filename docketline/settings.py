@@ -19,14 +19,14 @@ class Setting:
         return value
 
 
-# A case with more rows and list elements than this is spread over many tasks.
-HOT_CASE_WEIGHT = Setting("spark.docketline.hotCaseWeight", 50_000)
+# A case with more rows and list elements than this is spread over many tasks, and stored in pages of this length.
+HOT_CASE_WEIGHT = Setting("spark.docketline.hotCaseWeight", 100_000)
 
-# With more hot cases than this, every case is spread instead of naming them in the plan.
-MAX_NAMED_HOT_CASES = Setting("spark.docketline.maxNamedHotCases", 2_000)
+# Up to this many hot cases are named in a filter; more are kept in a table and joined.
+MAX_NAMED_HOT_CASES = Setting("spark.docketline.maxNamedHotCases", 1_000)
 
-# The most elements per list in one stored row of a hot case; the rest continue on further rows.
-PAGE_LENGTH = Setting("spark.docketline.pageLength", 250_000)
+# The most list elements that are put together in one row when a report reads a case that is stored in pages.
+MAX_ROW_ELEMENTS = Setting("spark.docketline.maxRowElements", 10_000_000)
 
 # A versioned table is rewritten as one folder once it consists of more parts than this.
 MAX_TABLE_PARTS = Setting("spark.docketline.maxTableParts", 16)

@@ -7,8 +7,9 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docketline.functions.times import at, date_of
+from docketline.functions.times import at
 from docketline.sources.files import (
     Location,
     TableError,
@@ -59,11 +60,8 @@ class LogTable:
         if folder.exists():
             return False
         require_columns(rows.schema, self.schema, f"batch {batch}")
-        columns = list(column_types(self.schema))
-        if self.dated_by:
-            writer = rows.selectExpr(*columns, f"{date_of(self.dated_by)} AS day").write.partitionBy("day")
-        else:
-            writer = rows.selectExpr(*columns).write
+        rows = rows.select(*column_types(self.schema))
+        writer = self._with_day(rows).write.partitionBy("day") if self.dated_by else rows.write
         pending = folder.pending()
         writer.parquet(pending.path)
         pending.move_to(folder)
@@ -71,14 +69,12 @@ class LogTable:
 
     def read(self, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """All rows, or those whose ``dated_by`` time is after one moment and up to another, inclusive."""
-        conditions = ["true"]
+        rows = reduce(DataFrame.union, [self._scan(location, own) for location, own in self._sources()])
         if after:
-            conditions.append(f"day >= {date_of(at(after))} AND {self.dated_by} > {at(after)}")
+            rows = rows.where((F.col("day") >= F.to_date(at(after))) & (F.col(self.dated_by) > at(after)))
         if until:
-            conditions.append(f"day <= {date_of(at(until))} AND {self.dated_by} <= {at(until)}")
-        columns = list(column_types(self.schema))
-        parts = [self._scan(location, own).where(" AND ".join(conditions)) for location, own in self._sources()]
-        return reduce(DataFrame.union, [part.selectExpr(*columns) for part in parts])
+            rows = rows.where((F.col("day") <= F.to_date(at(until))) & (F.col(self.dated_by) <= at(until)))
+        return rows.drop("day")
 
     def read_batch(self, batch: str) -> DataFrame:
         return self._scan(self._batch_folder(batch), own=True).drop("day")
@@ -102,6 +98,9 @@ class LogTable:
 
     def _scan(self, location: Location, own: bool) -> DataFrame:
         if self.dated_by and own:
-            return self.spark.read.schema(f"{self.schema}, day DATE").parquet(location.path)
-        rows = self.spark.read.schema(self.schema).parquet(location.path)
-        return rows.selectExpr("*", f"{date_of(self.dated_by)} AS day") if self.dated_by else rows
+            return self.spark.read.schema(f"{self.schema}, day DATE").parquet(location.path).drop("batch")
+        rows = self.spark.read.schema(self.schema).parquet(location.path).select(*column_types(self.schema))
+        return self._with_day(rows) if self.dated_by else rows
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.to_date(self.dated_by))

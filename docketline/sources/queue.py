@@ -1,9 +1,10 @@
 """The message queue as a stream of deliveries: a landing folder, or a Kafka topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketline import schemas
-from docketline.functions.times import EPOCH
+from docketline.functions.times import without_zone
 from docketline.sources.files import Location, stream_parquet
 
 _OFFSET_BITS = 48
@@ -27,17 +28,16 @@ def deliveries_from_kafka(spark: SparkSession, servers: str, topic: str) -> Data
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records in the declared message schema; partition and offset together identify a message."""
-    return records.selectExpr(
-        f"shiftleft(CAST(partition AS BIGINT), {_OFFSET_BITS}) + offset AS message_id",
-        f"timestampadd(MICROSECOND, unix_micros(timestamp), {EPOCH}) AS publish_time",
-        "CAST(get(filter(headers, h -> h.key = 'content_type'), 0).value AS STRING) AS content_type",
-        "coalesce(value, X'') AS payload",
+    content_type = F.get(F.filter("headers", lambda header: header.key == "content_type"), 0).value
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
+        without_zone("timestamp").alias("publish_time"),
+        content_type.cast("string").alias("content_type"),
+        F.coalesce("value", F.lit(b"")).alias("payload"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Outbox rows as Spark's Kafka sink takes them. They have no key, so a busy case fills no one partition."""
-    return messages.selectExpr(
-        "payload AS value",
-        "array(named_struct('key', 'content_type', 'value', CAST(content_type AS BINARY))) AS headers",
-    )
+    header = F.struct(F.lit("content_type").alias("key"), F.col("content_type").cast("binary").alias("value"))
+    return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,16 @@ from docketline.sources.files import Location, TableError, checked_parquet_path,
 
 
 class Snapshot:
-    """The newest version of the tables at a location, and the changes that will form the next one.
+    """A version of the tables at a location, by default the newest, and the changes that will form the next.
 
     Writes are seen at once by this object, and by everyone else after ``commit``. ``marks`` records
     how far jobs have come; it is committed with the rows, so progress and data never disagree.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         self.spark = spark
         self.location = Location(spark, location)
-        self.version = self._newest_version()
+        self.version = version or self._newest_version()
         manifest = self._manifest(self.version).read_json() if self.version else {"tables": {}, "marks": {}}
         self._tables: dict[str, dict] = manifest["tables"]
         self.marks: dict = manifest["marks"]
@@ -38,6 +39,10 @@ class Snapshot:
     def tables(self) -> list[str]:
         return list(self._tables)
 
+    def time_mark(self, name: str) -> datetime | None:
+        """A mark that was stored as an ISO-8601 time, if it is there."""
+        return datetime.fromisoformat(self.marks[name]) if name in self.marks else None
+
     def schema(self, table: str) -> str:
         return ", ".join(f"{name} {type_}" for name, type_ in self._table(table)["columns"].items())
 
@@ -60,16 +65,16 @@ class Snapshot:
 
         if not patches:
             rows = self.spark.read.schema(self.schema(table)).parquet(*self.folders(table))
-            return narrowed(rows.selectExpr(*self._table(table)["columns"]) if parts else rows.limit(0))
+            return narrowed(rows.select(*self._table(table)["columns"]) if parts else rows.limit(0))
 
         scans = [self._scan(table, folder, number) for number, folder in enumerate(self.folders(table))]
         older = narrowed(reduce(DataFrame.union, scans[: patches[-1]]))
         newest = narrowed(reduce(DataFrame.union, scans[patches[-1] :]))
         patched = narrowed(reduce(DataFrame.union, [scans[number] for number in patches]))
-        last_patch = patched.groupBy(*key).agg(F.expr("max(_part) AS _part"))
-        superseded = " AND ".join([f"old.{column} <=> new.{column}" for column in key] + ["old._part < new._part"])
-        kept = older.alias("old").join(last_patch.alias("new"), F.expr(superseded), "left_anti")
-        return kept.unionByName(newest).where("_removed IS NULL").drop("_part", "_removed")
+        last_patch = patched.groupBy(F.struct(*key).alias("_key")).agg(F.max("_part").alias("_last_patch"))
+        is_superseded = (F.struct(*key) == F.col("_key")) & (F.col("_part") < F.col("_last_patch"))
+        kept = older.join(last_patch, is_superseded, "left_anti")
+        return kept.unionByName(newest).where(F.isnull("_removed")).drop("_part", "_removed")
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table, which need not be declared."""
@@ -88,7 +93,8 @@ class Snapshot:
         if not definition["key"]:
             raise TableError(f"table {table} was declared without a key")
         if definition["parts"] and remove is not None:
-            rows = rows.unionByName(remove.selectExpr(*definition["key"], "true AS _removed"), allowMissingColumns=True)
+            removed = remove.select(*definition["key"], F.lit(True).alias("_removed"))
+            rows = rows.unionByName(removed, allowMissingColumns=True)
         self._add_part(table, rows, patch=bool(definition["parts"]))
 
     def commit(self) -> None:
@@ -103,7 +109,7 @@ class Snapshot:
 
     def _scan(self, table: str, folder: str, number: int) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema(table)}, _removed BOOLEAN").parquet(folder)
-        return rows.selectExpr(*self._table(table)["columns"], "_removed", f"{number} AS _part")
+        return rows.select(*self._table(table)["columns"], "_removed", F.lit(number).alias("_part"))
 
     def _add_part(self, table: str, rows: DataFrame, patch: bool) -> None:
         definition = self._table(table)

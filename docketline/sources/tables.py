@@ -1,6 +1,9 @@
 """The system's own tables: staging, quarantine, outbox, refused lines, audit log and the master."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketline import schemas
 from docketline.sources.files import Location, TableError, require_columns
@@ -37,6 +40,11 @@ def create_staging(spark: SparkSession, location: str, adopt: str | None = None)
     return staging_table(spark, location).create(adopt, schemas.UPDATES)
 
 
+def newest_ingestion(updates: DataFrame) -> datetime | None:
+    """When the last of these staging rows was ingested; None if there are none."""
+    return updates.agg(F.max("ingestion_timestamp")).first()[0]
+
+
 def create_master(spark: SparkSession, location: str, adopt: str | None = None) -> Snapshot:
     """Create the master unless it exists, empty or on top of the cases at ``adopt``."""
     master = Snapshot(spark, location)

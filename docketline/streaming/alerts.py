@@ -6,21 +6,22 @@ jobs keep what they know in tables instead, and recompute only the cases that a
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketline.functions.sql import exprs
-from docketline.functions.states import FLOW, is_decided
-from docketline.functions.timelines import LAST_STEP, N_ELEMENTS
-from docketline.functions.times import at
+from docketline.functions.states import flow, is_pending
+from docketline.functions.timelines import last_step, n_elements
+from docketline.functions.times import DAY, MINUTE, at
 from docketline.operators.cases import MOVE, alone_with_ref
-from docketline.operators.elements import complete_states
-from docketline.operators.pages import is_first_page
+from docketline.operators.elements import step_rows
+from docketline.operators.pages import stands_for_case
 from docketline.operators.rules import rules_by_flow
 from docketline.operators.sessions import merge_sessions
 from docketline.operators.skew import HotCases, lookup, with_preceding_max
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
+from docketline.sources.tables import newest_ingestion
 from docketline.streaming.runner import LiveTable, Schedule, maintain
 
 _SPAN = "case_ref STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
@@ -40,58 +41,48 @@ TRANSITION_ALERTS = LiveTable(
 )
 
 
-def watch_bursts(
-    updates: DataFrame, location: str, schedule: Schedule, gap: timedelta = timedelta(minutes=10)
-) -> StreamingQuery:
+def watch_bursts(updates: DataFrame, location: str, schedule: Schedule, gap: timedelta = 10 * MINUTE) -> StreamingQuery:
     """Keep each ref's runs of rows ingested at most ``gap`` apart, short ones too, as late rows may join them."""
 
     def extend(snapshot: Snapshot, rows: DataFrame) -> None:
-        spans = _spans(rows, "1L AS n_rows", f"{N_ELEMENTS} AS n_elements")
+        spans = _spans(rows, n_rows=F.lit(1), n_elements=n_elements())
         stored = snapshot.read(BURSTS.name, only=_refs(rows))
-        snapshot.upsert(BURSTS.name, merge_sessions(spans.union(stored), gap, n_rows="sum", n_elements="sum"))
+        snapshot.upsert(BURSTS.name, merge_sessions(spans.unionByName(stored), gap, n_rows=F.sum, n_elements=F.sum))
 
     return maintain(updates, location, [BURSTS], extend, schedule)
 
 
 def read_bursts(spark: SparkSession, location: str, min_rows: int = 10) -> DataFrame:
     """The bursts long enough to suggest a runaway publisher, finished or not."""
-    bursts = BURSTS.read(spark, location).where(f"n_rows >= {min_rows}")
-    return bursts.selectExpr("case_ref", "first_at AS burst_start", "last_at AS burst_end", "n_rows", "n_elements")
+    bursts = BURSTS.read(spark, location).where(F.col("n_rows") >= min_rows)
+    return bursts.withColumnsRenamed({"first_at": "burst_start", "last_at": "burst_end"})
 
 
 def watch_silences(
-    updates: DataFrame, location: str, schedule: Schedule, patience: timedelta = timedelta(days=30)
+    updates: DataFrame, location: str, schedule: Schedule, patience: timedelta = 30 * DAY
 ) -> StreamingQuery:
     """Keep an alert for each time that an undecided case got no update for longer than ``patience``.
 
     The clock is the newest ingestion time of any case, so one that never wakes raises its alert too.
     A case is remembered as its few spells of activity; its silences are the gaps after them.
     """
-    too_long = f"INTERVAL {patience.total_seconds()} SECONDS"
 
     def revise(snapshot: Snapshot, rows: DataFrame) -> None:
-        newest = rows.selectExpr("string(max(ingestion_timestamp))").first()[0]
+        newest = newest_ingestion(rows)
         if newest is None:
             return
-        before = datetime.fromisoformat(snapshot.marks.get("clock", newest))
-        clock = max(before, datetime.fromisoformat(newest))
+        clock_before = snapshot.time_mark("clock") or newest
+        clock = max(clock_before, newest)
         snapshot.marks["clock"] = clock.isoformat()
 
-        spans = _spans(rows, f"{LAST_STEP} AS step").union(snapshot.read(ACTIVE_SPELLS.name, only=_refs(rows)))
-        snapshot.upsert(ACTIVE_SPELLS.name, merge_sessions(spans, patience, step="max"))
+        spans = _spans(rows, step=last_step()).unionByName(snapshot.read(ACTIVE_SPELLS.name, only=_refs(rows)))
+        snapshot.upsert(ACTIVE_SPELLS.name, merge_sessions(spans, patience, step=F.max))
 
-        deadline = f"last_at + {too_long}"
-        timed_out = snapshot.read(ACTIVE_SPELLS.name).where(f"{deadline} >= {at(before)} AND {deadline} < {at(clock)}")
+        just_timed_out = F.col("last_at").between(at(clock_before - patience), at(clock - patience))
+        timed_out = snapshot.read(ACTIVE_SPELLS.name).where(just_timed_out)
         concerned = _refs(rows.unionByName(timed_out, allowMissingColumns=True))
-        in_order = "OVER (PARTITION BY case_ref ORDER BY first_at)"
-        silences = snapshot.read(ACTIVE_SPELLS.name, only=concerned).selectExpr(
-            "case_ref",
-            "last_at AS silent_since",
-            f"lead(first_at) {in_order} AS woke_at",
-            f"(max(step) {in_order}).estado AS last_estado",
-        )
-        alarming = f"coalesce(woke_at, {at(clock)}) > silent_since + {too_long} AND NOT {is_decided('last_estado')}"
-        snapshot.upsert(SILENCE_ALERTS.name, silences.where(alarming), remove=concerned)
+        alerts = _long_silences(snapshot.read(ACTIVE_SPELLS.name, only=concerned), clock, patience)
+        snapshot.upsert(SILENCE_ALERTS.name, alerts, remove=concerned)
 
     return maintain(updates, location, [ACTIVE_SPELLS, SILENCE_ALERTS], revise, schedule)
 
@@ -101,42 +92,65 @@ def watch_transitions(
 ) -> StreamingQuery:
     """Keep an alert for each staged step that ``master`` lacks and that may not follow the step before it.
 
-    Only refs on exactly one master row are watched. A batch can only change the verdicts from a case's
-    oldest arriving step onwards, so all before that is reduced to a single step before the shuffle.
+    Only refs on exactly one master row are watched. A batch can only change a case's verdicts from its
+    oldest arriving step onwards, so those are withdrawn and made anew, and earlier ones stand.
     """
+    flows = master.where(stands_for_case(master)).select("case_ref", flow())
+    stored_steps = step_rows(master).withColumn("is_new", F.lit(False))
 
     def revise(snapshot: Snapshot, rows: DataFrame) -> None:
-        arrived = complete_states(rows)
-        snapshot.append(STAGED_STEPS.name, arrived.distinct())
-        oldest = arrived.groupBy("case_ref").agg(*exprs("min(ts) AS since"))
-        flows = master.where(is_first_page(master)).selectExpr("case_ref", f"{FLOW} AS flow")
+        arrived = step_rows(rows)
+        snapshot.append(STAGED_STEPS.name, arrived)
+        oldest = arrived.groupBy("case_ref").agg(F.min("ts").alias("since"))
         cases = materialize(alone_with_ref(lookup(flows, oldest, ["case_ref"], "inner")))
 
-        staged = snapshot.read(STAGED_STEPS.name).selectExpr("*", "true AS is_new")
-        steps = materialize(
-            staged.unionByName(complete_states(master, "false AS is_new"))
-            .join(cases, "case_ref")
-            .groupBy("case_ref", "flow", *exprs("IF(ts >= since, (ts, estado), NULL) AS open_step"))
-            .agg(*exprs("max((ts, estado)) AS step", "every(is_new AND ts >= since) AS to_judge"))
-            .drop("open_step")
-        )
-        moves = with_preceding_max(steps, ["case_ref"], ["step"], HotCases.among(steps, "1"), "step", "previous")
-        judged = moves.where("to_judge").selectExpr(
-            "case_ref", "step.ts AS to_ts", "step.estado AS to_state", "previous.estado AS from_state", "flow"
-        )
-        standing = snapshot.read(TRANSITION_ALERTS.name, only=cases.selectExpr("case_ref"))
-        snapshot.upsert(
-            TRANSITION_ALERTS.name,
-            lookup(judged, rules_by_flow(transitions), MOVE, "left_anti"),
-            remove=standing.join(cases, "case_ref").where("to_ts >= since"),
-        )
+        steps = snapshot.read(STAGED_STEPS.name).withColumn("is_new", F.lit(True)).unionByName(stored_steps)
+        forbidden = lookup(_new_moves(steps.join(cases, "case_ref")), rules_by_flow(transitions), MOVE, "left_anti")
+        standing = snapshot.read(TRANSITION_ALERTS.name, only=cases.select("case_ref"))
+        outdated = standing.join(cases, "case_ref").where("to_ts >= since")
+        snapshot.upsert(TRANSITION_ALERTS.name, forbidden, remove=outdated)
 
     return maintain(updates, location, [STAGED_STEPS, TRANSITION_ALERTS], revise, schedule)
 
 
+def _long_silences(spells: DataFrame, clock: datetime, patience: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("case_ref").orderBy("first_at")
+    silences = spells.select(
+        "case_ref",
+        F.col("last_at").alias("silent_since"),
+        F.lead("first_at").over(in_order).alias("woke_at"),
+        F.max("step").over(in_order).estado.alias("last_estado"),
+    )
+    is_too_long = F.coalesce("woke_at", at(clock)) > F.col("silent_since") + patience
+    return silences.where(is_too_long & is_pending("last_estado"))
+
+
+def _new_moves(steps: DataFrame) -> DataFrame:
+    """The move into each new step from its case's ``since`` on.
+
+    Of the steps before that only the last matters, so they are reduced to one before the shuffle.
+    """
+    step, is_recent = F.struct("ts", "estado"), F.col("ts") >= F.col("since")
+    distinct = materialize(
+        steps.groupBy("case_ref", "flow", F.when(is_recent, step).alias("recent_step"))
+        .agg(F.max(step).alias("step"), F.bool_and(F.col("is_new") & is_recent).alias("to_judge"))
+        .drop("recent_step")
+    )
+    moves = with_preceding_max(distinct, ["step"], "step", "previous", HotCases.among(distinct, F.lit(1)))
+    return moves.where("to_judge").select(
+        "case_ref",
+        F.col("step.ts").alias("to_ts"),
+        F.col("step.estado").alias("to_state"),
+        F.col("previous.estado").alias("from_state"),
+        "flow",
+    )
+
+
 def _refs(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("case_ref").distinct()
+    return rows.select("case_ref").distinct()
 
 
-def _spans(updates: DataFrame, *measures: str) -> DataFrame:
-    return updates.selectExpr("case_ref", "ingestion_timestamp AS first_at", "ingestion_timestamp AS last_at", *measures)
+def _spans(updates: DataFrame, **measures: Column) -> DataFrame:
+    """Each update as a span that begins and ends when it was ingested."""
+    columns = {"first_at": F.col("ingestion_timestamp"), "last_at": F.col("ingestion_timestamp"), **measures}
+    return updates.withColumns(columns).select("case_ref", *columns)

@@ -1,10 +1,10 @@
 """From the message queue into staging, the quarantine and the raw archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketline import schemas
-from docketline.functions.times import date_of
 from docketline.operators.messages import accepted, parse_messages, rejected
 from docketline.sources.tables import quarantine_table, staging_table
 from docketline.streaming.runner import Batch, Schedule, for_each_batch
@@ -27,11 +27,7 @@ def ingest(
     quarantine = quarantine_table(spark, quarantine_location).create()
 
     def stage(batch: Batch) -> None:
-        parsed = (
-            parse_messages(batch.rows)
-            .selectExpr("* EXCEPT (payload, losses)", "IF(reason IS NULL, NULL, payload) AS payload")
-            .persist()
-        )
+        parsed = batch.rows.persist()
         try:
             quarantine.append(rejected(parsed), batch.name)
             if not staging.append(accepted(parsed), batch.name):
@@ -39,7 +35,9 @@ def ingest(
         finally:
             parsed.unpersist()
 
-    return for_each_batch(first_deliveries(deliveries) if deduplicate else deliveries, stage, schedule)
+    judged = parse_messages(first_deliveries(deliveries) if deduplicate else deliveries).drop("json", "sent")
+    payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
+    return for_each_batch(judged.withColumn("payload", payload_if_rejected), stage, schedule)
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -48,13 +46,13 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     Streaming deduplication has no map-side step, so a storm of copies would land in one task. They
     are therefore first thinned to one per input partition.
     """
-    salted = deliveries.selectExpr("*", "spark_partition_id() AS salt")
+    salted = deliveries.withColumn("salt", F.spark_partition_id())
     return salted.dropDuplicates(["message_id", "salt"]).drop("salt").dropDuplicates(["message_id"])
 
 
 def archive(deliveries: DataFrame, archive_location: str, schedule: Schedule) -> StreamingQuery:
     """Keep every delivery exactly once, byte for byte, in folders by publish date."""
-    dated = deliveries.selectExpr("*", f"{date_of('publish_time')} AS publish_date")
+    dated = deliveries.withColumn("publish_date", F.to_date("publish_time"))
     writer = dated.writeStream.format("parquet").partitionBy("publish_date").option("path", archive_location)
     return schedule.start(deliveries.sparkSession, writer)
 

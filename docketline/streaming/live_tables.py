@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketline.functions.sql import exprs
-from docketline.functions.states import is_decided
-from docketline.functions.timelines import AMOUNT, STATE
-from docketline.operators.elements import STEP, complete_states
+from docketline.functions.states import is_pending
+from docketline.functions.timelines import AMOUNT, STATE, latest_columns
+from docketline.operators.elements import STEP, step_rows
 from docketline.operators.messages import parse_messages
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
@@ -33,63 +32,48 @@ COURT_ACTIVITY = LiveTable(
 
 def track_latest_state(updates: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
     """Keep one row per ref with its newest state and amount by event time; an older update never wins."""
-    latest = (
-        updates.groupBy("case_ref")
-        .agg(
-            *exprs(
-                f"max({STATE.latest}) AS state",
-                f"max({AMOUNT.latest}) AS amount",
-                "max(ingestion_timestamp) AS last_ingested",
-            )
-        )
-        .selectExpr(
-            "case_ref",
-            "state.estado AS last_estado",
-            "state.ts AS last_estado_ts",
-            "amount.importe AS last_importe",
-            "amount.ts AS last_importe_ts",
-            "last_ingested",
-        )
+    newest = updates.groupBy("case_ref").agg(
+        F.max(STATE.latest()).alias("state"),
+        F.max(AMOUNT.latest()).alias("amount"),
+        F.max("ingestion_timestamp").alias("last_ingested"),
     )
-    return _mirror(latest, LATEST_STATE, location, schedule)
+    rows = newest.select("case_ref", *latest_columns("state", "amount"), "last_ingested")
+    return _mirror(rows, LATEST_STATE, location, schedule)
 
 
 def track_ingest_health(deliveries: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
     """Keep volume and rejections per three hours of publish time, sliding by the hour."""
-    health = (
+    windows = (
         parse_messages(deliveries)
-        .selectExpr("publish_time", "reason", "length(payload) AS bytes")
-        .groupBy(F.window("publish_time", "3 hours", "1 hour"))
-        .agg(*exprs("count(*) AS deliveries", "count(reason) AS n_rejected", "sum(bytes) AS payload_bytes"))
-        .selectExpr(
-            "window.start AS window_start",
-            "deliveries",
-            "n_rejected",
-            "n_rejected / deliveries AS rejected_share",
-            "payload_bytes",
+        .select("publish_time", "reason", F.length("payload").alias("bytes"))
+        .groupBy(F.window("publish_time", "3 hours", "1 hour").start.alias("window_start"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count("reason").alias("n_rejected"),
+            (F.count("reason") / F.count("*")).alias("rejected_share"),
+            F.sum("bytes").alias("payload_bytes"),
         )
     )
-    return _mirror(health, INGEST_HEALTH, location, schedule)
+    return _mirror(windows, INGEST_HEALTH, location, schedule)
 
 
 def track_court_activity(updates: DataFrame, master: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
     """Keep the distinct steps and judgments per court and three hours of event time.
 
-    A step counts for the court that the master names when it first arrives, null if there is none.
+    A step counts for the court that ``master`` names, the least if its rows disagree, null if it names none.
     """
 
     def add_steps(snapshot: Snapshot, steps: DataFrame) -> None:
         per_case = materialize(
-            steps.groupBy("case_ref", F.window("ts", "3 hours"))
-            .agg(*exprs("count(*) AS n_steps", f"count_if({is_decided('estado')}) AS n_judgments"))
-            .selectExpr("case_ref", "window.start AS window_start", "n_steps", "n_judgments")
+            steps.groupBy("case_ref", F.window("ts", "3 hours").start.alias("window_start")).agg(
+                F.count("*").alias("n_steps"), F.count_if(~is_pending("estado")).alias("n_judgments")
+            )
         )
-        concerned = master.join(per_case, "case_ref", "left_semi")
-        courts = concerned.groupBy("case_ref").agg(*exprs("min(juzgado) AS juzgado"))
-        added = per_case.join(courts, "case_ref", "left").drop("case_ref")
-        stored = snapshot.read(COURT_ACTIVITY.name, only=per_case.selectExpr("window_start").distinct())
-        totals = added.unionByName(stored).groupBy(*COURT_ACTIVITY.key)
-        snapshot.upsert(COURT_ACTIVITY.name, totals.agg(*exprs("sum(n_steps) AS n_steps", "sum(n_judgments) AS n_judgments")))
+        courts = master.groupBy("case_ref").agg(F.min("juzgado").alias("juzgado"))
+        added = per_case.join(courts.join(per_case, "case_ref", "left_semi"), "case_ref", "left").drop("case_ref")
+        stored = snapshot.read(COURT_ACTIVITY.name, only=per_case.select("window_start").distinct())
+        sums = [F.sum(count).alias(count) for count in ("n_steps", "n_judgments")]
+        snapshot.upsert(COURT_ACTIVITY.name, added.unionByName(stored).groupBy(*COURT_ACTIVITY.key).agg(*sums))
 
     return maintain(_new_steps(updates), location, [COURT_ACTIVITY], add_steps, schedule, "update")
 
@@ -98,14 +82,19 @@ def _new_steps(updates: DataFrame) -> DataFrame:
     """Each distinct step, in the batch that first brings it.
 
     This is an aggregate rather than ``dropDuplicates`` so that copies collapse before the shuffle.
+    The current time is the same for all rows of a batch, also when that batch is replayed.
     """
     return (
-        complete_states(updates, "current_timestamp() AS batch_time")
+        step_rows(updates)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(*STEP)
-        .agg(*exprs("min(batch_time) = max(batch_time) AS is_new"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
 
 
 def _mirror(aggregate: DataFrame, table: LiveTable, location: str, schedule: Schedule) -> StreamingQuery:
-    return maintain(aggregate, location, [table], lambda snapshot, rows: snapshot.upsert(table.name, rows), schedule, "update")
+    def store(snapshot: Snapshot, changed_rows: DataFrame) -> None:
+        snapshot.upsert(table.name, changed_rows)
+
+    return maintain(aggregate, location, [table], store, schedule, "update")

@@ -37,7 +37,7 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.usefixtures("small_limits")
 @pytest.mark.parametrize("name", SPREAD_HOT_CASES)
-@pytest.mark.parametrize("most_named", [1, 1000], ids=["all cases spread", "hot cases spread"])
+@pytest.mark.parametrize("most_named", [1, 1000], ids=["hot refs joined", "hot refs named"])
 def test_spreading_cases_changes_no_result(spark, awkward_dir, name, most_named):
     with configured(spark, {settings.MAX_NAMED_HOT_CASES.key: most_named}):
         assert_same_rows(QUERIES[name](spark, awkward_dir), expected_rows(awkward_dir, name))
