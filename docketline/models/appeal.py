@@ -1,6 +1,6 @@
 """Predicting, when the first judgment is given, the chance that it will be appealed."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -14,17 +14,18 @@ from docketline.functions.timelines import first_reached
 from docketline.functions.times import DAY, at
 from docketline.models import supervised
 
+# An appeal counts if it follows the judgment within this time.
+TIME_LIMIT = 90 * DAY
 
-def train(
-    master: DataFrame, model_location: str, judged_until: datetime, time_limit: timedelta = 90 * DAY
-) -> supervised.Training:
+
+def train(master: DataFrame, model_location: str, judged_until: datetime) -> supervised.Training:
     """Fit a logistic regression, save it, and score each judged case that has its ref to itself.
 
-    A case is appealed if an appeal follows within ``time_limit``. For judgments after ``judged_until``
-    that is too early to tell; they are scored, but neither learnt from nor tested on.
+    For judgments after ``judged_until`` it is too early to tell whether they are appealed; they are
+    scored, but neither learnt from nor tested on.
     """
     judged = F.col("judged_ts")
-    appeal = first_reached(APPEAL, when=lambda ts: (ts > judged) & (ts <= judged + time_limit))
+    appeal = first_reached(APPEAL, when=lambda ts: (ts > judged) & (ts <= judged + TIME_LIMIT))
     appealed = F.when(judged <= at(judged_until), F.isnotnull(appeal)).alias("appealed")
     cases = supervised.labelled_cases(_with_judgment(master), "judged_ts", appealed)
     examples = (

@@ -63,7 +63,10 @@ def build_timelines(updates: DataFrame) -> DataFrame:
     hot = HotCases.among(updates, 1 + n_elements())
     ordinary, heavy = hot.split(updates)
     rows = _gather(ordinary).withColumns({history.column: history.tidied() for history in HISTORIES})
-    return rows.unionByName(paginate(heavy), allowMissingColumns=True) if hot else rows
+    if not hot:
+        return rows
+    pages = paginate(materialize(heavy.select("case_ref").distinct()), heavy)
+    return rows.unionByName(pages, allowMissingColumns=True)
 
 
 def _unusual_refs(master: DataFrame, updates: DataFrame) -> DataFrame:
@@ -94,7 +97,8 @@ def _gather(updates: DataFrame) -> DataFrame:
 
 
 def _merge_in_rows(master: DataFrame, gathered: DataFrame) -> DataFrame:
-    staged = gathered.select("case_ref", F.struct(*_LISTS).alias("staged"))
+    # The lists take far more memory than their Parquet size suggests, so they are never broadcast.
+    staged = gathered.select("case_ref", F.struct(*_LISTS).alias("staged")).hint("merge")
     is_merged = F.isnotnull("staged")
     pooled = {name: F.coalesce(F.concat(name, f"staged.{name}"), name) for name in _LISTS}
     tidied = {h.column: F.when(is_merged, h.tidied()).otherwise(F.col(h.column)) for h in HISTORIES}
@@ -110,6 +114,6 @@ def _merge_in_pages(master: DataFrame, updates: DataFrame, mergeable: DataFrame)
     attributes = master.where(stands_for_case(master)).drop(PAGE, *_LISTS)
     cases = materialize(attributes.join(mergeable, "case_ref", "left_semi"))
     lists = master.select("case_ref", *_LISTS).union(updates.select("case_ref", *_LISTS))
-    merged = paginate(lists.join(cases, "case_ref", "left_semi")).join(cases, "case_ref")
+    merged = paginate(cases, lists).withColumn("is_merged", F.lit(True))
     unchanged = master.join(cases, "case_ref", "left_anti").withColumn("is_merged", F.lit(False))
-    return merged.withColumn("is_merged", F.lit(True)).unionByName(unchanged, allowMissingColumns=True)
+    return merged.unionByName(unchanged, allowMissingColumns=True)

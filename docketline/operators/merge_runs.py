@@ -7,6 +7,7 @@ from docketline.functions.times import HOUR
 
 MERGE_CYCLE = 3 * HOUR
 SUCCEEDED = "succeeded"
+FAILED = "failed"
 
 
 def last_successful_run(runs: DataFrame) -> Column:

@@ -13,7 +13,6 @@ from docketline import settings
 from docketline.functions.columns import quotient
 from docketline.functions.timelines import AMOUNT, HISTORIES, STATE, History, latest_columns, n_elements
 from docketline.operators.elements import elements
-from docketline.operators.skew import lookup
 from docketline.sources.scratch import materialize
 
 PAGE = "page"
@@ -29,35 +28,42 @@ def stands_for_case(rows: DataFrame) -> Column:
     return F.coalesce(PAGE, F.lit(0)) == 0 if PAGE in rows.columns else F.lit(True)
 
 
-def paginate(rows: DataFrame) -> DataFrame:
-    """Pool nested rows by case_ref into ordered, duplicate-free pages, no task holding a whole case."""
+def paginate(cases: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each case the elements of its nested ``rows`` as ordered, duplicate-free pages.
+
+    ``cases`` has one row per ref with the attributes that its pages repeat. No task holds a whole case.
+    """
     length = settings.HOT_CASE_WEIGHT.get(rows.sparkSession)
     order = ("case_ref", "kind", "ts", "estado", "importe")
+    distinct = elements(rows.join(cases, "case_ref", "left_semi"), "case_ref").drop("pos").distinct()
     # The order is total, so a task that is run again numbers its rows just as before.
-    ordered = elements(rows, "case_ref").drop("pos").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ordered.withColumn(PAGE, quotient(F.monotonically_increasing_id(), length) + 1)
-    first_pages = rows.select("case_ref").distinct().withColumn(PAGE, F.lit(0))
 
     def page_of(history: History) -> Column:
         items = F.collect_list(F.when(F.col("kind") == history.kind, F.struct("ts", history.field)))
         return history.as_stored(F.sort_array(items)).alias(history.column)
 
-    pooled = numbered.unionByName(first_pages, allowMissingColumns=True)
-    return pooled.groupBy("case_ref", PAGE).agg(*map(page_of, HISTORIES))
+    pages = numbered.groupBy("case_ref", PAGE).agg(*map(page_of, HISTORIES))
+    first_pages = cases.withColumns({PAGE: F.lit(0), AMOUNT.column: F.array(), STATE.column: F.array()})
+    return pages.join(cases, "case_ref").unionByName(first_pages)
 
 
 def list_elements(rows: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """As ``elements``, with ``pos`` counting through all pages, and ``is_latest`` marking each list's end."""
     whole, pages = _split(rows)
-    cases = whole.withColumns({f"{history.kind}s": _span(F.lit(0), history.length()) for history in HISTORIES})
+    spans = {"skipped_amounts": F.lit(0), "skipped_states": F.lit(0), "n_amounts": AMOUNT.length(), "n_states": STATE.length()}
+    cases = whole.withColumns(spans)
     if PAGE in rows.columns:
-        placed = lookup(pages, materialize(_page_spans(pages)), ["case_ref", PAGE])
-        is_listed = (n_elements() > 0) | (F.col("states.total") + F.col("amounts.total") == 0)
-        cases = cases.unionByName(placed.where(is_listed))
-    span = F.when(F.col("kind") == STATE.kind, F.col("states")).otherwise(F.col("amounts"))
-    pos = span.skipped + F.col("pos")
-    listed = elements(cases, *keep, "states", "amounts", keep_empty=keep_empty)
-    return listed.withColumns({"pos": pos, "is_latest": pos == span.total}).drop("states", "amounts")
+        placed = pages.join(materialize(_page_spans(pages)), ["case_ref", PAGE])
+        cases = cases.unionByName(placed.where((F.col(PAGE) > 0) | (F.col("n_amounts") + F.col("n_states") == 0)))
+
+    def of_own_list(figure: str) -> Column:
+        return F.when(F.col("kind") == STATE.kind, F.col(f"{figure}_states")).otherwise(F.col(f"{figure}_amounts"))
+
+    pos = of_own_list("skipped") + F.col("pos")
+    listed = elements(cases, *keep, *spans, keep_empty=keep_empty)
+    return listed.withColumns({"pos": pos, "is_latest": pos == of_own_list("n")}).drop(*spans)
 
 
 def case_positions(master: DataFrame) -> DataFrame:
@@ -92,17 +98,12 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_page(rows)), rows.where(is_page(rows))
 
 
-def _span(skipped: Column, total: Column) -> Column:
-    """Where a row's list lies in the case's whole list: the elements on earlier pages, and on all pages."""
-    return F.struct(skipped.cast("bigint").alias("skipped"), total.alias("total"))
-
-
 def _page_spans(pages: DataFrame) -> DataFrame:
+    """For each page and list, the number of elements on the case's earlier pages and on all of them."""
     all_pages = Window.partitionBy("case_ref")
-
-    def span_of(history: History) -> Column:
-        length = history.length()
-        skipped = F.sum(length).over(all_pages.orderBy(PAGE)) - length
-        return _span(skipped, F.sum(length).over(all_pages)).alias(f"{history.kind}s")
-
-    return pages.select("case_ref", PAGE, *map(span_of, HISTORIES))
+    spans = {}
+    for history in HISTORIES:
+        spans[f"skipped_{history.kind}s"] = F.sum(history.kind).over(all_pages.orderBy(PAGE)) - F.col(history.kind)
+        spans[f"n_{history.kind}s"] = F.sum(history.kind).over(all_pages)
+    lengths = pages.select("case_ref", PAGE, *(history.length().alias(history.kind) for history in HISTORIES))
+    return lengths.withColumns(spans).select("case_ref", PAGE, *spans)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from docketline import schemas
 from docketline.functions.timelines import AMOUNT, STATE
 from docketline.operators.case_files import parse_case_files
-from docketline.operators.skew import lookup
+from docketline.operators.skew import lookup, on_all_cores
 from docketline.sources.scratch import materialize
+from docketline.sources.snapshots import Snapshot, commit_change
 from docketline.sources.tables import CASES, open_master, refused_lines_table
 
 log = logging.getLogger(__name__)
@@ -44,18 +45,19 @@ def load_cases(
 
     The master remembers ``load_id``, so running a load again appends nothing.
     """
-    master = open_master(spark, master_location)
-    cases_before = master.read(CASES)
+    cases_before = open_master(spark, master_location).read(CASES)
     is_valid = F.isnull("error")
-    parsed = parse_case_files(read_lines(spark, lines_location, as_text))
+    parsed = parse_case_files(on_all_cores(read_lines(spark, lines_location, as_text)))
     checked = materialize(parsed.withColumn("line_text", F.when(~is_valid, F.col("line_text"))))
 
+    def register(master: Snapshot) -> None:
+        loads = master.marks.setdefault("loads", [])
+        if load_id not in loads:
+            master.append(CASES, checked.where(is_valid).select(*schemas.MASTER_COLUMNS))
+            loads.append(load_id)
+
     refused_lines_table(spark, refused_location).create().append(checked.where(~is_valid), load_id)
-    loads = master.marks.setdefault("loads", [])
-    if load_id not in loads:
-        master.append(CASES, checked.where(is_valid).select(*schemas.MASTER_COLUMNS))
-        loads.append(load_id)
-        master.commit()
+    commit_change(spark, master_location, register)
 
     loaded, refused = checked.agg(F.count_if(is_valid), F.count("error")).first()
     log.info("load %s: %d lines loaded, %d refused", load_id, loaded, refused)

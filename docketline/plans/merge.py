@@ -1,17 +1,20 @@
 """The scheduled merge of staging into the master, in full or incrementally."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketline.functions.times import as_utc
+from docketline.functions.times import as_utc, at
 from docketline.operators.merge import merge_updates
+from docketline.operators.merge_runs import FAILED, SUCCEEDED
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
-from docketline.sources.tables import CASES, HELD, newest_ingestion, open_master, staging_table
+from docketline.sources.tables import CASES, HELD, merge_runs_table, newest_ingestion, open_master, staging_table
 
 log = logging.getLogger(__name__)
 
@@ -89,3 +92,18 @@ def fold_updates(master: Snapshot, updates: DataFrame) -> None:
     else:
         master.append(HELD, merge.held)
     master.marks[_HELD_AS_OF] = master.version + 1
+
+
+@contextmanager
+def recorded_run(spark: SparkSession, runs_location: str) -> Iterator[None]:
+    """Add the block's start and outcome to the history of merge runs, from which freshness is measured."""
+    runs = merge_runs_table(spark, runs_location).require()
+    started = datetime.now(UTC)
+    run_id = round(started.timestamp() * 1000)
+    outcome = FAILED
+    try:
+        yield
+        outcome = SUCCEEDED
+    finally:
+        run = {"run_id": F.lit(run_id), "started_at": at(started), "outcome": F.lit(outcome)}
+        runs.append(spark.range(1, numPartitions=1).withColumns(run), str(run_id))

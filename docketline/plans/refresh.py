@@ -1,68 +1,37 @@
 """The whole system in one run: load, ingest, merge and serve."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from docketline.operators.pages import case_positions
 from docketline.plans.load import load_cases
-from docketline.plans.merge import merge_staging
+from docketline.plans.merge import merge_staging, recorded_run
 from docketline.sources.queue import deliveries_from_files
-from docketline.sources.tables import CASES, create_master, create_staging, open_master
-from docketline.streaming.ingest import ingest
+from docketline.sources.tables import CASES, open_master
+from docketline.sources.warehouse import Warehouse
+from docketline.streaming.ingest import stage_deliveries
 from docketline.streaming.runner import Schedule
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """The standard places of the system's tables below one folder."""
-
-    root: str
-
-    @property
-    def master(self) -> str:
-        return f"{self.root}/case_master"
-
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/case_staging"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def refused_lines(self) -> str:
-        return f"{self.root}/refused_lines"
-
-    @property
-    def ingest_checkpoint(self) -> str:
-        return f"{self.root}/checkpoints/ingest"
-
-    def create(self, spark: SparkSession, adopt_master: str | None = None, adopt_staging: str | None = None) -> None:
-        """Create master and staging unless they exist, empty or on top of existing Parquet data."""
-        create_master(spark, self.master, adopt_master)
-        create_staging(spark, self.staging, adopt_staging)
-
-
 def refresh_cases(
     spark: SparkSession,
-    warehouse_location: str,
+    warehouse: Warehouse,
     lines_location: str,
     messages_location: str,
     load_id: str,
-    adopt_master: str | None = None,
-    adopt_staging: str | None = None,
+    as_text: bool = False,
 ) -> DataFrame:
     """Register new cases, stage the waiting messages, merge, and return where each case stands.
 
-    Every stage remembers what it has done, so after a stop the same call finishes the work.
+    Missing tables are created first. Every stage remembers what it has done, so after a stop the same
+    call finishes the work without loading or staging anything twice.
     """
-    warehouse = Warehouse(warehouse_location)
-    warehouse.create(spark, adopt_master, adopt_staging)
-    load_cases(spark, lines_location, warehouse.master, warehouse.refused_lines, load_id)
+    warehouse.create(spark)
+    load_cases(spark, lines_location, warehouse.master, warehouse.refused_lines, load_id, as_text)
+
     deliveries = deliveries_from_files(spark, messages_location)
-    schedule = Schedule(warehouse.ingest_checkpoint)
-    ingest(deliveries, warehouse.staging, warehouse.quarantine, schedule).awaitTermination()
-    merge_staging(spark, warehouse.master, warehouse.staging)
+    schedule = Schedule(warehouse.checkpoint("ingest"))
+    stage_deliveries(deliveries, warehouse.staging, warehouse.quarantine, schedule).awaitTermination()
+
+    with recorded_run(spark, warehouse.merge_runs):
+        merge_staging(spark, warehouse.master, warehouse.staging)
     return case_positions(open_master(spark, warehouse.master).read(CASES))

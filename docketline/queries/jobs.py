@@ -10,6 +10,7 @@ from docketline.queries import periods
 from docketline.queries.tables import Tables
 from docketline.sources.scratch import scratch_path
 from docketline.sources.tables import CASES, open_master
+from docketline.sources.warehouse import Warehouse
 
 _RUN_ID = "trial"
 
@@ -52,15 +53,10 @@ def load_cases_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_case_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's position after loading the new cases, ingesting the messages and merging."""
     tables = Tables(spark, data_dir)
-    return refresh.refresh_cases(
-        spark,
-        scratch_path(spark, "warehouse"),
-        tables.location("case_load_lines"),
-        tables.location("case_messages"),
-        _RUN_ID,
-        adopt_master=tables.adoptable("case_master"),
-        adopt_staging=tables.adoptable("case_staging"),
-    )
+    warehouse = Warehouse(scratch_path(spark, "warehouse"))
+    warehouse.create(spark, tables.adoptable("case_master"), tables.adoptable("case_staging"))
+    lines, messages = tables.location("case_load_lines"), tables.location("case_messages")
+    return refresh.refresh_cases(spark, warehouse, lines, messages, _RUN_ID)
 
 
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:

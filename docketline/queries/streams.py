@@ -28,7 +28,7 @@ def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived delivery, with the length and SHA-256 of the bytes that were stored."""
     archive, schedule = _trial(spark)
-    ingest.archive(Tables(spark, data_dir).message_stream, archive, schedule).awaitTermination()
+    ingest.archive_deliveries(Tables(spark, data_dir).message_stream, archive, schedule).awaitTermination()
     return ingest.read_archive(spark, archive).select(
         "publish_date",
         "message_id",
@@ -101,5 +101,5 @@ def _staged(spark: SparkSession, data_dir: str, deduplicate: bool) -> DataFrame:
     tables = Tables(spark, data_dir)
     staging = tables.trial_staging(empty=True)
     quarantine, schedule = _trial(spark)
-    ingest.ingest(tables.message_stream, staging, quarantine, schedule, deduplicate).awaitTermination()
+    ingest.stage_deliveries(tables.message_stream, staging, quarantine, schedule, deduplicate).awaitTermination()
     return staging_table(spark, staging).read()

@@ -4,18 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketline import schemas
 from docketline.operators.pages import whole_cases
-from docketline.sources.files import Location
+from docketline.sources.files import Location, column_types
 from docketline.sources.queue import deliveries_from_files
 from docketline.sources.scratch import scratch_path
 from docketline.sources.tables import CASES, create_master, create_staging, open_master, staging_table
 
 
 class Tables:
-    """A folder with plain Parquet data at ``<table>.parquet``.
-
-    Master and staging may instead be the live tables that the jobs keep at ``<table>``, so a
-    warehouse folder can be queried as it is.
-    """
+    """A warehouse, or a folder with plain Parquet data at ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -84,4 +80,4 @@ class Tables:
         return self._plain(table, schemas.MASTER)
 
     def _plain(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet((self.folder / f"{table}.parquet").path)
+        return self.spark.read.schema(schema).parquet(self.location(table)).select(*column_types(schema))

@@ -7,6 +7,7 @@ from docketline.functions.arrays import sorted_distinct
 from docketline.functions.json_values import as_object, as_objects, json_type
 from docketline.functions.timelines import HISTORIES
 from docketline.operators.messages import dropped_content, with_payload_json
+from docketline.operators.skew import on_all_cores
 
 # The declared message schema: where a key stands, its name and its JSON type.
 DECLARED_FIELDS = (
@@ -22,7 +23,7 @@ DECLARED_FIELDS = (
 
 def normalisation_losses(deliveries: DataFrame) -> DataFrame:
     """What the ingest drops from the messages that it accepts, per day, field and kind of loss."""
-    groups = dropped_content(deliveries).groupBy(_publish_date(), "field", "loss")
+    groups = dropped_content(on_all_cores(deliveries)).groupBy(_publish_date(), "field", "loss")
     return groups.agg(F.sum("times").alias("occurrences"), F.count("*").alias("deliveries"))
 
 
@@ -45,7 +46,7 @@ def payload_schema_drift(deliveries: DataFrame) -> DataFrame:
     combination = ("place", "field", "json_type")
     is_declared = F.array(*combination).isin(*(F.lit(list(declared)) for declared in DECLARED_FIELDS))
     return (
-        with_payload_json(deliveries)
+        with_payload_json(on_all_cores(deliveries))
         .withColumn("message", as_object(F.col("json")))
         .select("publish_time", F.inline(sorted_distinct(F.concat(*shown))))
         .groupBy(*combination)

@@ -13,7 +13,11 @@ from pyspark.sql.types import StructType
 
 
 class TableError(RuntimeError):
-    """A table is missing, has another schema than declared, or was changed by another writer."""
+    """A table is missing or has another schema than declared."""
+
+
+class WriteConflictError(RuntimeError):
+    """Another job wrote the same version or batch first. Nothing was changed, so it is safe to run again."""
 
 
 class Location:
@@ -57,7 +61,7 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename in one step, failing if another writer took the target first."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise TableError(f"{target.path} was written by another job; run again")
+            raise WriteConflictError(f"{target.path} was written by another job; run again")
 
     def read_json(self) -> dict:
         stream = self._file_system.open(self._hadoop_path)
@@ -118,7 +122,8 @@ def checked_parquet_path(location: Location, declared: str) -> str:
 
 def stream_parquet(location: Location, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet file, or of all files that appear below a folder, as a stream."""
-    reader = location.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default Spark would skip a file that arrives with a modification time more than a week back.
+    reader = location.spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not location.is_file():

@@ -41,3 +41,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Outbox rows as Spark's Kafka sink takes them. They have no key, so a busy case fills no one partition."""
     header = F.struct(F.lit("content_type").alias("key"), F.col("content_type").cast("binary").alias("value"))
     return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
+
+
+def send_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send outbox rows to a topic, at least once. Needs Spark's Kafka connector on the class path."""
+    to_kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).save(topic=topic)

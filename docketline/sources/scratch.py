@@ -14,6 +14,18 @@ _application_folders: dict[str, str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may do without and get a temporary one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="docketline-"))
+    return context.getCheckpointDir()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach. It lasts as long as the application or enclosing block."""
     return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -44,16 +56,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        _application_folders[application] = Location(spark, _shared_root(spark)).new_session_folder("docketline").path
+        _application_folders[application] = Location(spark, shared_root(spark)).new_session_folder("docketline").path
     return _application_folders[application]
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master != "local" and not context.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="docketline-"))
-    return context.getCheckpointDir()

@@ -7,9 +7,10 @@ A job that stops before writing its manifest has changed nothing.
 
 from __future__ import annotations
 
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketline import settings
-from docketline.sources.files import Location, TableError, checked_parquet_path, column_types
+from docketline.sources.files import Location, TableError, WriteConflictError, checked_parquet_path, column_types
+
+_PART_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
 
 
 class Snapshot:
@@ -135,3 +138,33 @@ class Snapshot:
             beyond *= 2
         missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._manifest(n).exists())
         return missing - 1
+
+
+def commit_change(spark: SparkSession, location: str, change: Callable[[Snapshot], None], attempts: int = 5) -> None:
+    """Apply a change to the newest version and commit it, starting over if another job commits in between."""
+    for attempts_left in reversed(range(attempts)):
+        snapshot = Snapshot(spark, location)
+        change(snapshot)
+        try:
+            snapshot.commit()
+            return
+        except WriteConflictError:
+            if not attempts_left:
+                raise
+
+
+def unused_folders(spark: SparkSession, location: str, keep_versions: int) -> list[str]:
+    """The data folders that none of the newest versions needs, for an operator to delete.
+
+    Folders of a version that is not committed yet are never listed, as a job may be writing them.
+    """
+    newest = Snapshot(spark, location)
+    older = [Snapshot(spark, location, version) for version in range(newest.version - 1, 0, -1)[: keep_versions - 1]]
+    needed = {folder for kept in (newest, *older) for table in kept.tables for folder in kept.folders(table)}
+    written = {
+        (newest.location / table / name).path
+        for table in newest.tables
+        for name in (newest.location / table).names()
+        if (part := _PART_NAME.fullmatch(name)) and int(part["version"]) <= newest.version
+    }
+    return sorted(written - needed)

@@ -1,4 +1,4 @@
-"""The system's own tables: staging, quarantine, outbox, refused lines, audit log and the master."""
+"""The system's own tables: the master, staging, and the logs around them."""
 
 from datetime import datetime
 
@@ -35,6 +35,14 @@ def audit_table(spark: SparkSession, location: str) -> LogTable:
     return LogTable(spark, location, schemas.MERGE_AUDIT)
 
 
+def merge_runs_table(spark: SparkSession, location: str) -> LogTable:
+    return LogTable(spark, location, schemas.MERGE_RUNS)
+
+
+def transitions_table(spark: SparkSession, location: str) -> LogTable:
+    return LogTable(spark, location, schemas.TRANSITIONS)
+
+
 def create_staging(spark: SparkSession, location: str, adopt: str | None = None) -> LogTable:
     """Create the staging table unless it exists, empty or on top of the updates at ``adopt``."""
     return staging_table(spark, location).create(adopt, schemas.UPDATES)
@@ -55,9 +63,9 @@ def create_master(spark: SparkSession, location: str, adopt: str | None = None)
     return master
 
 
-def open_master(spark: SparkSession, location: str) -> Snapshot:
-    """The master's newest version; fails unless it exists, has the declared schema and has its files."""
-    master = Snapshot(spark, location)
+def open_master(spark: SparkSession, location: str, version: int | None = None) -> Snapshot:
+    """A version of the master, by default the newest; fails unless it has the declared schema and its files."""
+    master = Snapshot(spark, location, version)
     require_columns(master.schema(CASES), schemas.MASTER, location)
     for folder in master.folders(CASES):
         if not Location(spark, folder).exists():

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docketline import schemas
 from docketline.operators.messages import accepted, parse_messages, rejected
+from docketline.operators.skew import on_all_cores
 from docketline.sources.tables import quarantine_table, staging_table
 from docketline.streaming.runner import Batch, Schedule, for_each_batch
 
 
-def ingest(
+def stage_deliveries(
     deliveries: DataFrame,
     staging_location: str,
     quarantine_location: str,
@@ -27,7 +28,8 @@ def ingest(
     quarantine = quarantine_table(spark, quarantine_location).create()
 
     def stage(batch: Batch) -> None:
-        parsed = batch.rows.persist()
+        payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
+        parsed = parse_messages(on_all_cores(batch.rows)).withColumn("payload", payload_if_rejected).persist()
         try:
             quarantine.append(rejected(parsed), batch.name)
             if not staging.append(accepted(parsed), batch.name):
@@ -35,9 +37,7 @@ def ingest(
         finally:
             parsed.unpersist()
 
-    judged = parse_messages(first_deliveries(deliveries) if deduplicate else deliveries).drop("json", "sent")
-    payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
-    return for_each_batch(judged.withColumn("payload", payload_if_rejected), stage, schedule)
+    return for_each_batch(first_deliveries(deliveries) if deduplicate else deliveries, stage, schedule)
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return salted.dropDuplicates(["message_id", "salt"]).drop("salt").dropDuplicates(["message_id"])
 
 
-def archive(deliveries: DataFrame, archive_location: str, schedule: Schedule) -> StreamingQuery:
+def archive_deliveries(deliveries: DataFrame, archive_location: str, schedule: Schedule) -> StreamingQuery:
     """Keep every delivery exactly once, byte for byte, in folders by publish date."""
     dated = deliveries.withColumn("publish_date", F.to_date("publish_time"))
     writer = dated.writeStream.format("parquet").partitionBy("publish_date").option("path", archive_location)

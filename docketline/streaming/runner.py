@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docketline.sources.scratch import short_lived_scratch
-from docketline.sources.snapshots import Snapshot
+from docketline.sources.snapshots import Snapshot, commit_change
 
 # Without watermarks state only grows, so it is kept on disk unless the session chooses otherwise.
 _STATE_DEFAULTS = {
@@ -99,14 +99,15 @@ def maintain(
         initial.commit()
 
     def apply(batch: Batch) -> None:
-        snapshot = Snapshot(batch.rows.sparkSession, location)
-        applied = snapshot.marks.setdefault("streams", {})
-        if batch.number <= applied.get(batch.stream, -1):
-            batch.discard()
-            return
-        update(snapshot, batch.rows)
-        applied[batch.stream] = batch.number
-        snapshot.commit()
+        def change(snapshot: Snapshot) -> None:
+            applied = snapshot.marks.setdefault("streams", {})
+            if batch.number <= applied.get(batch.stream, -1):
+                batch.discard()
+            else:
+                update(snapshot, batch.rows)
+                applied[batch.stream] = batch.number
+
+        commit_change(batch.rows.sparkSession, location, change)
 
     return for_each_batch(stream, apply, schedule, output_mode)
 

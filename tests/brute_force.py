@@ -4,6 +4,7 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import UTC, datetime
 
 LISTS = (("Cuantia", "cuantia", "importe"), ("Estado", "estado", "estado"))
@@ -84,6 +85,19 @@ def read_case_file(line: str) -> dict:
     return row | {"cuantia": row["cuantia"] or [], "estado": row["estado"] or []}
 
 
+def accepted(deliveries: list[dict]) -> list[dict]:
+    messages = (read_message(delivery["payload"]) for delivery in deliveries)
+    return [{key: read[key] for key in ("case_ref", "cuantia", "estado")} for read in messages if not read["reason"]]
+
+
+def valid_cases(lines: list[dict]) -> list[dict]:
+    cases = []
+    for line in lines:
+        with suppress(Refused):
+            cases.append(read_case_file(line["line_text"]))
+    return cases
+
+
 def timeline_order(element: dict) -> tuple:
     """By time and then value, with nulls first and NaN last. Equal elements have equal keys."""
     value, ts = element.values()

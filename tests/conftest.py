@@ -1,3 +1,4 @@
+import itertools
 import os
 from pathlib import Path
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from docketline import settings
+from docketline.sources.warehouse import Warehouse
 from tests import made_up
 from tests.support import configured
 
@@ -16,6 +18,9 @@ def spark():
         .appName("docketline-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Tiny jobs never repay the optimising compiler or the call sites that PySpark records for each expression.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, to show that no result depends on the session's zone.
@@ -51,6 +56,24 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def stored(tmp_path):
+    """Write made-up rows of a table to a new Parquet file and return its path."""
+    numbers = itertools.count()
+    return lambda table, rows: made_up.write_table(tmp_path / "input" / f"{table}-{next(numbers)}.parquet", table, rows)
+
+
+@pytest.fixture
+def frame(spark, stored):
+    """Made-up rows of a table as a DataFrame."""
+    return lambda table, rows: spark.read.parquet(stored(table, rows))
+
+
+@pytest.fixture
+def warehouse(tmp_path) -> Warehouse:
+    return Warehouse(str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def small_limits(spark):
     """Limits so low that a few dozen rows are treated like a mass claim at full scale."""

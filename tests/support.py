@@ -1,15 +1,21 @@
-"""Comparing results, and reading the test tables without Spark."""
+"""Comparing results, reading tables, and stopping jobs half-way."""
 
+import itertools
 import math
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from docketline import plain_sql
+from docketline.operators.pages import whole_cases
+from docketline.sources.tables import CASES, open_master
+from docketline.sources.warehouse import Warehouse
 
 
 def table_rows(data_dir: str, table: str) -> list[dict]:
@@ -20,6 +26,14 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def master_of(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    return whole_cases(open_master(spark, warehouse.master).read(CASES))
+
+
+def files_below(folder: str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -57,6 +71,22 @@ def configured(spark: SparkSession, values: dict):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1, afterwards: bool = False):
+    """Expect the block to die at a call of a method, either just before it does its work or just after."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **keywords):
+        if next(calls) != call:
+            return original(*arguments, **keywords)
+        if afterwards:
+            original(*arguments, **keywords)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _sort_key(row: dict) -> tuple:
     values = [row[column] for column in sorted(row)]
     exact = [repr(value) if not isinstance(value, float) else "" for value in values]
