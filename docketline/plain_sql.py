@@ -11,16 +11,13 @@ _PACKAGE = Path(__file__).parent
 _DEFINITIONS = _PACKAGE / "operators" / "sql"
 _USES = re.compile(r"-- uses: (.+)\n")
 
+FILES = {path.stem: path for path in sorted(_PACKAGE.glob("*/sql/*.sql")) if path.parent != _DEFINITIONS}
 
-def statements() -> dict[str, str]:
-    """One self-contained statement per query name, over views named like the tables."""
-    files = sorted(path for path in _PACKAGE.glob("*/sql/*.sql") if path.parent != _DEFINITIONS)
-    return {path.stem: _statement(path) for path in files}
 
-
-def _statement(path: Path) -> str:
-    parts = [f"{name} AS (\n{body})" for name, body in _with_definitions(path).items()]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {path.stem}"
+def statement(query: str) -> str:
+    """A query's self-contained statement, over views named like the tables."""
+    parts = [f"{name} AS (\n{body})" for name, body in _with_definitions(FILES[query]).items()]
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {query}"
 
 
 def _with_definitions(path: Path) -> dict[str, str]:

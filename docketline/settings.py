@@ -28,5 +28,5 @@ MAX_NAMED_HOT_CASES = Setting("spark.docketline.maxNamedHotCases", 1_000)
 # The most list elements that are put together in one row when a report reads a case that is stored in pages.
 MAX_ROW_ELEMENTS = Setting("spark.docketline.maxRowElements", 10_000_000)
 
-# A versioned table is rewritten as one folder once it consists of more parts than this.
-MAX_TABLE_PARTS = Setting("spark.docketline.maxTableParts", 16)
+# A versioned table is rewritten as one folder once it consists of more than this many.
+MAX_TABLE_FOLDERS = Setting("spark.docketline.maxTableFolders", 16)

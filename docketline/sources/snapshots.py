@@ -5,14 +5,12 @@ write goes to a new folder, and a small numbered manifest names the folders that
 A job that stops before writing its manifest has changed nothing.
 """
 
-from __future__ import annotations
-
 import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,17 @@ from pyspark.sql import functions as F
 from docketline import settings
 from docketline.sources.files import Location, TableError, WriteConflictError, checked_parquet_path, column_types
 
-_PART_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
+
+
+@dataclass
+class _Table:
+    """A table's entry in the manifest. ``patches`` are those of its ``folders`` that replace older rows by key."""
+
+    columns: dict[str, str]
+    key: list[str]
+    folders: list[str]
+    patches: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -35,7 +43,7 @@ class Snapshot:
         self.location = Location(spark, location)
         self.version = version or self._newest_version()
         manifest = self._manifest(self.version).read_json() if self.version else {"tables": {}, "marks": {}}
-        self._tables: dict[str, dict] = manifest["tables"]
+        self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
         self.marks: dict = manifest["marks"]
 
     @property
@@ -46,87 +54,92 @@ class Snapshot:
         """A mark that was stored as an ISO-8601 time, if it is there."""
         return datetime.fromisoformat(self.marks[name]) if name in self.marks else None
 
-    def schema(self, table: str) -> str:
-        return ", ".join(f"{name} {type_}" for name, type_ in self._table(table)["columns"].items())
+    def schema(self, name: str) -> str:
+        return ", ".join(f"{column} {type_}" for column, type_ in self._table(name).columns.items())
 
-    def folders(self, table: str) -> list[str]:
+    def folders(self, name: str) -> list[str]:
         """The Parquet folders of a table, oldest first. After ``replace`` there is one, fit for any reader."""
-        return [part.get("adopted") or (self.location / part["folder"]).path for part in self._table(table)["parts"]]
+        return [self._path(folder) for folder in self._table(name).folders]
 
-    def declare(self, table: str, schema: str, key: Sequence[str] = (), adopt: str | None = None) -> None:
+    def declare(self, name: str, schema: str, key: Sequence[str] = (), adopt: str | None = None) -> None:
         """Start a table that ``upsert`` changes by ``key``, empty or with the rows at ``adopt``, uncopied."""
-        parts = [{"adopted": checked_parquet_path(Location(self.spark, adopt), schema)}] if adopt else []
-        self._tables[table] = {"columns": column_types(schema), "key": list(key), "parts": parts}
+        folders = [checked_parquet_path(Location(self.spark, adopt), schema)] if adopt else []
+        self._tables[name] = _Table(column_types(schema), list(key), folders)
 
-    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that match a row of ``only``, whose columns are part of the key."""
-        parts, key = self._table(table)["parts"], self._table(table)["key"]
-        patches = [number for number, part in enumerate(parts) if part.get("patch")]
+        table = self._table(name)
 
-        def narrowed(rows: DataFrame) -> DataFrame:
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(name, folders)
             return rows if only is None else rows.join(only, only.columns, "left_semi")
 
-        if not patches:
-            rows = self.spark.read.schema(self.schema(table)).parquet(*self.folders(table))
-            return narrowed(rows.select(*self._table(table)["columns"]) if parts else rows.limit(0))
+        if not table.patches:
+            return scan(table.folders).select(*table.columns)
 
-        scans = [self._scan(table, folder, number) for number, folder in enumerate(self.folders(table))]
-        older = narrowed(reduce(DataFrame.union, scans[: patches[-1]]))
-        newest = narrowed(reduce(DataFrame.union, scans[patches[-1] :]))
-        patched = narrowed(reduce(DataFrame.union, [scans[number] for number in patches]))
-        last_patch = patched.groupBy(F.struct(*key).alias("_key")).agg(F.max("_part").alias("_last_patch"))
-        is_superseded = (F.struct(*key) == F.col("_key")) & (F.col("_part") < F.col("_last_patch"))
-        kept = older.join(last_patch, is_superseded, "left_anti")
-        return kept.unionByName(newest).where(F.isnull("_removed")).drop("_part", "_removed")
+        key, newest = F.struct(*table.key), table.folders.index(table.patches[-1])
+        patched = scan(table.patches).groupBy(key.alias("_key")).agg(F.max("_write").alias("_last_write"))
+        is_replaced = (key == F.col("_key")) & (F.zeroifnull("_write") < F.col("_last_write"))
+        rows = scan(table.folders[:newest]).join(patched, is_replaced, "left_anti")
+        return rows.unionByName(scan(table.folders[newest:])).where(F.isnull("_removed")).select(*table.columns)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table, which need not be declared."""
-        key = self._tables.get(table, {}).get("key", [])
-        self._tables[table] = {"columns": column_types(rows.schema), "key": key, "parts": [self._write(table, rows)]}
+        key = self._tables[name].key if name in self._tables else []
+        self._tables[name] = _Table(column_types(rows.schema), key, [self._write(name, rows)])
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._add_part(table, rows, patch=False)
+    def append(self, name: str, rows: DataFrame) -> None:
+        self._add(name, rows, is_patch=False)
 
-    def upsert(self, table: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Drop the stored rows whose key is in ``rows`` or ``remove``, then add ``rows``.
 
-        Only the change is written. Reads apply it to the older parts until the table is compacted.
+        Only the change is written. Reads apply it to the older folders until the table is compacted.
         """
-        definition = self._table(table)
-        if not definition["key"]:
-            raise TableError(f"table {table} was declared without a key")
-        if definition["parts"] and remove is not None:
-            removed = remove.select(*definition["key"], F.lit(True).alias("_removed"))
-            rows = rows.unionByName(removed, allowMissingColumns=True)
-        self._add_part(table, rows, patch=bool(definition["parts"]))
+        table = self._table(name)
+        if not table.key:
+            raise TableError(f"table {name} was declared without a key")
+        if table.folders and remove is not None:
+            rows = rows.unionByName(remove.select(*table.key, F.lit(True).alias("_removed")), allowMissingColumns=True)
+        self._add(name, rows, is_patch=bool(table.folders))
 
     def commit(self) -> None:
         """Publish the changes as the next version; fails if another writer published it first."""
-        self._manifest(self.version + 1).create_json({"tables": self._tables, "marks": self.marks})
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        self._manifest(self.version + 1).create_json({"tables": tables, "marks": self.marks})
         self.version += 1
 
-    def _table(self, table: str) -> dict:
-        if table not in self._tables:
-            raise TableError(f"no table {table} has been created at {self.location.path}")
-        return self._tables[table]
-
-    def _scan(self, table: str, folder: str, number: int) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema(table)}, _removed BOOLEAN").parquet(folder)
-        return rows.select(*self._table(table)["columns"], "_removed", F.lit(number).alias("_part"))
-
-    def _add_part(self, table: str, rows: DataFrame, patch: bool) -> None:
-        definition = self._table(table)
-        for name, type_ in column_types(rows.drop("_removed").schema).items():
-            if definition["columns"].setdefault(name, type_) != type_:
-                raise TableError(f"{table}.{name} is {definition['columns'][name]}, not {type_}")
-        definition["parts"].append({**self._write(table, rows), "patch": patch})
-        if len(definition["parts"]) > settings.MAX_TABLE_PARTS.get(self.spark):
-            self.replace(table, self.read(table))
-
-    def _write(self, table: str, rows: DataFrame) -> dict:
-        folder = f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet((self.location / folder).path)
-        return {"folder": folder}
+    def _table(self, name: str) -> _Table:
+        if name not in self._tables:
+            raise TableError(f"no table {name} has been created at {self.location.path}")
+        return self._tables[name]
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        """One scan however many folders there are; only adopted data, which may be partitioned, gets its own."""
+        if len(folders) > 1 and _is_adopted(folders[0]):
+            return self._scan(name, folders[:1]).union(self._scan(name, folders[1:]))
+        reader = self.spark.read.schema(f"{self.schema(name)}, _write INT, _removed BOOLEAN")
+        rows = reader.parquet(*map(self._path, folders)).select(*self._table(name).columns, "_write", "_removed")
+        return rows if folders else rows.limit(0)
+
+    def _add(self, name: str, rows: DataFrame, is_patch: bool) -> None:
+        table = self._table(name)
+        for column, type_ in column_types(rows.drop("_removed").schema).items():
+            if table.columns.setdefault(column, type_) != type_:
+                raise TableError(f"{name}.{column} is {table.columns[column]}, not {type_}")
+        table.folders.append(self._write(name, rows.withColumn("_write", F.lit(len(table.folders)))))
+        if is_patch:
+            table.patches.append(table.folders[-1])
+        if len(table.folders) > settings.MAX_TABLE_FOLDERS.get(self.spark):
+            self.replace(name, self.read(name))
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(self._path(folder))
+        return folder
+
+    def _path(self, folder: str) -> str:
+        return folder if _is_adopted(folder) else (self.location / folder).path
 
     def _manifest(self, version: int) -> Location:
         return self.location / f"_versions/{version:010d}.json"
@@ -159,12 +172,18 @@ def unused_folders(spark: SparkSession, location: str, keep_versions: int) -> li
     Folders of a version that is not committed yet are never listed, as a job may be writing them.
     """
     newest = Snapshot(spark, location)
-    older = [Snapshot(spark, location, version) for version in range(newest.version - 1, 0, -1)[: keep_versions - 1]]
-    needed = {folder for kept in (newest, *older) for table in kept.tables for folder in kept.folders(table)}
+    older_versions = range(max(1, newest.version - keep_versions + 1), newest.version)
+    kept = [newest, *(Snapshot(spark, location, version) for version in older_versions)]
+    needed = {folder for snapshot in kept for table in snapshot.tables for folder in snapshot.folders(table)}
     written = {
         (newest.location / table / name).path
         for table in newest.tables
         for name in (newest.location / table).names()
-        if (part := _PART_NAME.fullmatch(name)) and int(part["version"]) <= newest.version
+        if (match := _FOLDER_NAME.fullmatch(name)) and int(match["version"]) <= newest.version
     }
     return sorted(written - needed)
+
+
+def _is_adopted(folder: str) -> bool:
+    """Adopted data is named with its scheme, and own folders relative to the location so that it can be moved."""
+    return ":" in folder

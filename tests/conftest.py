@@ -79,7 +79,7 @@ def small_limits(spark):
     """Limits so low that a few dozen rows are treated like a mass claim at full scale."""
     limits = {
         settings.HOT_CASE_WEIGHT.key: 20,
-        settings.MAX_TABLE_PARTS.key: 3,
+        settings.MAX_TABLE_FOLDERS.key: 3,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with configured(spark, limits):

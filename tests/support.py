@@ -43,7 +43,7 @@ def sql_rows(data_dir: str, statement: str) -> list[dict]:
 
 
 def expected_rows(data_dir: str, query: str) -> list[dict]:
-    return sql_rows(data_dir, plain_sql.statements()[query])
+    return sql_rows(data_dir, plain_sql.statement(query))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:

@@ -6,7 +6,7 @@ from docketline import plain_sql, queries, settings
 from tests.support import assert_same_rows, configured, expected_rows
 
 QUERIES = queries.by_name()
-STATED = sorted(plain_sql.statements())
+STATED = sorted(plain_sql.FILES)
 SPREAD_HOT_CASES = [
     "merge_staging_into_master",
     "incremental_merge_with_orphans",
