@@ -65,11 +65,11 @@ def _observations(master: DataFrame) -> DataFrame:
 
 def _of_steps(master: DataFrame) -> DataFrame:
     """Each move shows where a case went and how long that took; the one past its end, how far it has come."""
+    origin = F.coalesce("from_state", F.lit("the start"))
+    step = ["flow", F.lit("days from"), origin, F.lit("to"), "to_state"]
     length = _observation("route", ["flow", F.lit("steps")], _band(F.col("step_no") - 1))
-    route = _observation("route", ["flow", F.lit("after"), F.coalesce("from_state", F.lit("the start"))], F.col("to_state"))
-    pace = _observation(
-        "pace", ["flow", F.lit("days from"), "from_state", F.lit("to"), "to_state"], _band(micros_as("gap", DAY))
-    )
+    route = _observation("route", ["flow", F.lit("after"), origin], F.col("to_state"))
+    pace = _observation("pace", step, _band(micros_as("gap", DAY)))
     observed = F.array(F.when(F.isnull("to_state"), length).otherwise(route), pace)
     return moves(master, with_ends=True).select("case_ref", F.inline(observed))
 
@@ -87,7 +87,8 @@ def _of_amounts(master: DataFrame) -> DataFrame:
 
 
 def _observation(aspect: str, context: list[Column | str], outcome: Column) -> Column:
-    return F.struct(F.lit(aspect).alias("aspect"), F.concat_ws(" ", *context).alias("context"), outcome.alias("outcome"))
+    words = F.concat_ws(" ", *context)
+    return F.struct(F.lit(aspect).alias("aspect"), words.alias("context"), outcome.alias("outcome"))
 
 
 def _band(number: Column) -> Column:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from docketline import settings
 from docketline.functions.timelines import HISTORIES, n_elements
-from docketline.operators.pages import PAGE, is_page, paginate, stands_for_case
+from docketline.operators.pages import is_page, paginate, stands_for_case
 from docketline.operators.skew import HotCases
+from docketline.schemas import PAGE_COLUMNS
 from docketline.sources.scratch import materialize
 
 _LISTS = ("cuantia", "estado")
@@ -22,7 +23,7 @@ _LISTS = ("cuantia", "estado")
 
 @dataclass(frozen=True)
 class Merge:
-    """The outcome of a merge, not yet written."""
+    """The outcome of a merge. Write it before reading it twice, as each evaluation may cut pages differently."""
 
     cases: DataFrame
     """The whole new master."""
@@ -54,7 +55,7 @@ def merge_updates(master: DataFrame, updates: DataFrame) -> Merge:
         cases=rows.drop("is_merged"),
         merged=rows.where("is_merged").drop("is_merged"),
         conflicts=conflicts,
-        held=updates.join(unusual.where("master_rows != 1"), "case_ref", "left_semi"),
+        held=hot.join(updates, unusual.where("master_rows != 1"), "left_semi"),
     )
 
 
@@ -106,12 +107,12 @@ def _merge_in_rows(master: DataFrame, gathered: DataFrame) -> DataFrame:
         master.join(staged, "case_ref", "left")
         .withColumns(pooled)
         .withColumns({**tidied, "is_merged": is_merged})
-        .drop("staged", PAGE)
+        .drop("staged", *PAGE_COLUMNS)
     )
 
 
 def _merge_in_pages(master: DataFrame, updates: DataFrame, mergeable: DataFrame) -> DataFrame:
-    attributes = master.where(stands_for_case(master)).drop(PAGE, *_LISTS)
+    attributes = master.where(stands_for_case(master)).drop(*PAGE_COLUMNS, *_LISTS)
     cases = materialize(attributes.join(mergeable, "case_ref", "left_semi"))
     lists = master.select("case_ref", *_LISTS).union(updates.select("case_ref", *_LISTS))
     merged = paginate(cases, lists).withColumn("is_merged", F.lit(True))

@@ -34,7 +34,8 @@ def with_pickup(rows: DataFrame, moment: str, runs: DataFrame) -> DataFrame:
     return (
         rows.join(timetable, F.to_date(moment) == F.col("day"), "left")
         .withColumn("first_start", successful.agg(F.min("started_at")).scalar())
-        .select(*rows.columns, F.when(F.col(moment) <= first_start, first_start).otherwise(next_start).alias("picked_up_at"))
+        .withColumn("picked_up_at", F.when(F.col(moment) <= first_start, first_start).otherwise(next_start))
+        .select(*rows.columns, "picked_up_at")
     )
 
 

@@ -1,9 +1,12 @@
 """Nested rows for histories of any length.
 
 A case is normally one row. One row cannot grow without limit, so the merge stores a hot case as
-*pages*: rows with the same attributes whose lists continue one another in the order of the column
-``page``. Page 0 has empty lists and stands for the case itself. ``page`` is null on ordinary rows, and
-tables that never held a hot case lack the column. Everything here takes tables with and without it.
+*pages*: rows with the same attributes whose lists continue one another in the order of ``page_day``
+and ``page``. A page holds elements of one day only, so an update need not touch the other days. Page 0
+has no day and empty lists, and stands for the case itself.
+
+Both columns are null on ordinary rows, and tables that never held a hot case lack them. Everything
+here takes tables with and without them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +16,10 @@ from docketline import settings
 from docketline.functions.columns import quotient
 from docketline.functions.timelines import AMOUNT, HISTORIES, STATE, History, latest_columns, n_elements
 from docketline.operators.elements import elements
+from docketline.operators.joins import lookup
+from docketline.schemas import PAGE, PAGE_COLUMNS, PAGE_DAY
 from docketline.sources.scratch import materialize
 
-PAGE = "page"
-
 
 def is_page(rows: DataFrame) -> Column:
     """Whether a row holds only a part of its case."""
@@ -25,38 +28,48 @@ def is_page(rows: DataFrame) -> Column:
 
 def stands_for_case(rows: DataFrame) -> Column:
     """The condition that holds for exactly one row of each case."""
-    return F.coalesce(PAGE, F.lit(0)) == 0 if PAGE in rows.columns else F.lit(True)
+    return F.zeroifnull(PAGE) == 0 if PAGE in rows.columns else F.lit(True)
 
 
 def paginate(cases: DataFrame, rows: DataFrame) -> DataFrame:
     """Give each case the elements of its nested ``rows`` as ordered, duplicate-free pages.
 
-    ``cases`` has one row per ref with the attributes that its pages repeat. No task holds a whole case.
+    ``cases`` has one row per ref with the attributes that its pages repeat. No task holds a whole case,
+    nor even a whole day of one.
     """
     length = settings.HOT_CASE_WEIGHT.get(rows.sparkSession)
-    order = ("case_ref", "kind", "ts", "estado", "importe")
-    distinct = elements(rows.join(cases, "case_ref", "left_semi"), "case_ref").drop("pos").distinct()
+    order = ("case_ref", "ts", "kind", "estado", "importe")
+    distinct = elements(rows.join(cases, "case_ref", "left_semi"), "case_ref").select(*order).distinct()
     # The order is total, so a task that is run again numbers its rows just as before.
     ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumn(PAGE, quotient(F.monotonically_increasing_id(), length) + 1)
+    number = quotient(F.monotonically_increasing_id(), length) + 1
+    placed = ordered.withColumns({PAGE_DAY: F.to_date("ts"), PAGE: number})
 
     def page_of(history: History) -> Column:
         items = F.collect_list(F.when(F.col("kind") == history.kind, F.struct("ts", history.field)))
         return history.as_stored(F.sort_array(items)).alias(history.column)
 
-    pages = numbered.groupBy("case_ref", PAGE).agg(*map(page_of, HISTORIES))
+    pages = placed.groupBy("case_ref", *PAGE_COLUMNS).agg(*map(page_of, HISTORIES))
     first_pages = cases.withColumns({PAGE: F.lit(0), AMOUNT.column: F.array(), STATE.column: F.array()})
-    return pages.join(cases, "case_ref").unionByName(first_pages)
+    return pages.join(cases, "case_ref").unionByName(first_pages, allowMissingColumns=True)
+
+
+def rows_concerned(master: DataFrame, updates: DataFrame) -> DataFrame:
+    """The keys of the master rows that updates can change: their refs, and of paged cases only their days."""
+    if PAGE not in master.columns:
+        return updates.select("case_ref").distinct()
+    days = F.concat("cuantia.ts", "estado.ts", F.array(F.lit(None))).cast("array<date>")
+    return updates.select("case_ref", F.explode(days).alias(PAGE_DAY)).distinct()
 
 
 def list_elements(rows: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """As ``elements``, with ``pos`` counting through all pages, and ``is_latest`` marking each list's end."""
     whole, pages = _split(rows)
-    spans = {"skipped_amounts": F.lit(0), "skipped_states": F.lit(0), "n_amounts": AMOUNT.length(), "n_states": STATE.length()}
+    spans = {"skipped_states": F.lit(0), "skipped_amounts": F.lit(0), **_lengths()}
     cases = whole.withColumns(spans)
     if PAGE in rows.columns:
-        placed = pages.join(materialize(_page_spans(pages)), ["case_ref", PAGE])
-        cases = cases.unionByName(placed.where((F.col(PAGE) > 0) | (F.col("n_amounts") + F.col("n_states") == 0)))
+        placed = lookup(pages, materialize(_page_spans(pages)), ["case_ref", *PAGE_COLUMNS])
+        cases = cases.unionByName(placed.where((F.col(PAGE) > 0) | (F.col("n_states") + F.col("n_amounts") == 0)))
 
     def of_own_list(figure: str) -> Column:
         return F.when(F.col("kind") == STATE.kind, F.col(f"{figure}_states")).otherwise(F.col(f"{figure}_amounts"))
@@ -69,7 +82,7 @@ def list_elements(rows: DataFrame, *keep: str, keep_empty: bool = False) -> Data
 def case_positions(master: DataFrame) -> DataFrame:
     """Where each case stands: the lengths of its lists, its latest state and its latest amount."""
     case = ("case_ref", "procedimiento", "juzgado")
-    figures = {"n_states": STATE.length(), "n_amounts": AMOUNT.length(), "state": STATE.latest(), "amount": AMOUNT.latest()}
+    figures = {**_lengths(), "state": STATE.latest(), "amount": AMOUNT.latest()}
     whole, pages = _split(master.withColumns(figures))
     of_pages = pages.groupBy(*case).agg(F.sum("n_states"), F.sum("n_amounts"), F.max("state"), F.max("amount"))
     positions = whole.select(*case, *figures).union(of_pages)
@@ -89,21 +102,29 @@ def whole_cases(master: DataFrame) -> DataFrame:
     if too_long := lengths.where(F.col("length") > longest.get(master.sparkSession)).first():
         raise ValueError(f"case {too_long.case_ref} has {too_long.length} elements, more than {longest.key} allows")
 
+    def joined(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(*PAGE_COLUMNS, name)))
+        return F.flatten(in_order[name]).alias(name)
+
     lists = [history.column for history in HISTORIES]
-    joined = [F.flatten(F.sort_array(F.collect_list(F.struct(PAGE, name)))[name]).alias(name) for name in lists]
-    return whole.drop(PAGE).unionByName(pages.groupBy(*master.drop(PAGE, *lists).columns).agg(*joined))
+    attributes = master.drop(*PAGE_COLUMNS, *lists).columns
+    return whole.drop(*PAGE_COLUMNS).unionByName(pages.groupBy(*attributes).agg(*map(joined, lists)))
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_page(rows)), rows.where(is_page(rows))
 
 
+def _lengths() -> dict[str, Column]:
+    return {"n_states": STATE.length(), "n_amounts": AMOUNT.length()}
+
+
 def _page_spans(pages: DataFrame) -> DataFrame:
     """For each page and list, the number of elements on the case's earlier pages and on all of them."""
     all_pages = Window.partitionBy("case_ref")
     spans = {}
-    for history in HISTORIES:
-        spans[f"skipped_{history.kind}s"] = F.sum(history.kind).over(all_pages.orderBy(PAGE)) - F.col(history.kind)
-        spans[f"n_{history.kind}s"] = F.sum(history.kind).over(all_pages)
-    lengths = pages.select("case_ref", PAGE, *(history.length().alias(history.kind) for history in HISTORIES))
-    return lengths.withColumns(spans).select("case_ref", PAGE, *spans)
+    for items in ("states", "amounts"):
+        length = F.col(f"n_{items}")
+        spans[f"skipped_{items}"] = F.sum(length).over(all_pages.orderBy(*PAGE_COLUMNS)) - length
+        spans[f"n_{items}"] = F.sum(length).over(all_pages)
+    return pages.withColumns(_lengths()).withColumns(spans).select("case_ref", *PAGE_COLUMNS, *spans)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docketline.functions.columns import quotient
 from docketline.functions.times import MICROSECOND, MINUTE
-from docketline.operators.skew import lookup
+from docketline.operators.joins import lookup
 from docketline.sources.scratch import materialize
 
 _BIN_MICROS = 10 * MINUTE // MICROSECOND

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docketline import settings
+from docketline.operators.joins import lookup
 from docketline.sources.scratch import materialize
 
 
@@ -26,9 +27,9 @@ class HotCases:
         """
         spark = weights.sparkSession
         most = settings.MAX_NAMED_HOT_CASES.get(spark)
-        heavy = weights.where(F.col("weight") > settings.HOT_CASE_WEIGHT.get(spark)).select("case_ref")
-        self._refs = [row.case_ref for row in heavy.orderBy("case_ref").take(most + 1)]
-        self._table = materialize(heavy) if len(self._refs) > most else None
+        heavy = weights.where(F.col("weight") > settings.HOT_CASE_WEIGHT.get(spark))
+        self._refs = [row.case_ref for row in heavy.orderBy(F.desc("weight")).take(most + 1)]
+        self._table = materialize(heavy.select("case_ref")) if len(self._refs) > most else None
 
     @classmethod
     def among(cls, rows: DataFrame, weight: Column) -> HotCases:
@@ -45,6 +46,16 @@ class HotCases:
         is_hot = F.col("case_ref").isin(self._refs)
         return rows.where(~is_hot), rows.where(is_hot)
 
+    def join(self, rows: DataFrame, per_case: DataFrame, how: str) -> DataFrame:
+        """Join rows to a table with one row per case, salting the hot cases so that their rows stay spread."""
+        if not self:
+            return lookup(rows, per_case, ["case_ref"], how)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_salts = F.when(F.col("case_ref").isin(self._refs), cores).otherwise(1)
+        salted = rows.withColumn("salt", F.spark_partition_id() % n_salts)
+        repeated = per_case.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return lookup(salted, repeated, ["case_ref", "salt"], how).drop("salt")
+
 
 def with_preceding_max(rows: DataFrame, order: Sequence[str], value: str, name: str, hot: HotCases) -> DataFrame:
     """Add ``name``: the greatest ``value`` on the case's earlier rows, null on its first."""
@@ -69,17 +80,6 @@ def with_preceding_max(rows: DataFrame, order: Sequence[str], value: str, name:
     return of_ordinary.unionByName(of_heavy)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has few rows per key, null keys matching each other.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
-    aggregate on the same keys does not. Null-safe keys are hashed differently, so here they always do.
-    """
-    renamed = {key: f"_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(per_key.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
-
-
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Ahead of costly work per row, spread an input of so few files that most cores would stand idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -16,10 +16,10 @@ def master_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     A ref's rows are compared as sets of states, amounts and attributes, so order and repeats are no change.
     """
     rows = _both(before, after)
-    attributes = rows.select("case_ref", "image", F.struct("procedimiento", "juzgado", "fecha_creacion").alias("attributes"))
+    attributes = F.struct("procedimiento", "juzgado", "fecha_creacion").alias("attributes")
     facts = (
         elements(rows, "case_ref", "image")
-        .unionByName(attributes, allowMissingColumns=True)
+        .unionByName(rows.select("case_ref", "image", attributes), allowMissingColumns=True)
         .groupBy(*ELEMENT, "attributes")
         .agg(*(F.bool_or(F.col("image") == image).alias(image) for image in ("before", "after")))
     )

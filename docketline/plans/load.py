@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from docketline import schemas
 from docketline.functions.timelines import AMOUNT, STATE
 from docketline.operators.case_files import parse_case_files
-from docketline.operators.skew import lookup, on_all_cores
+from docketline.operators.joins import lookup
+from docketline.operators.skew import on_all_cores
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot, commit_change
 from docketline.sources.tables import CASES, open_master, refused_lines_table

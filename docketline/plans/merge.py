@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docketline.functions.times import as_utc, at
 from docketline.operators.merge import merge_updates
 from docketline.operators.merge_runs import FAILED, SUCCEEDED
+from docketline.operators.pages import rows_concerned
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import CASES, HELD, merge_runs_table, newest_ingestion, open_master, staging_table
@@ -84,7 +85,7 @@ def fold_updates(master: Snapshot, updates: DataFrame) -> None:
     """
     retry_held = master.marks.get(_HELD_AS_OF) != master.version
     waiting = updates.unionByName(master.read(HELD), allowMissingColumns=True) if retry_held else updates
-    concerned = materialize(master.read(CASES, only=waiting.select("case_ref").distinct()))
+    concerned = materialize(master.read(CASES, only=rows_concerned(master.read(CASES), waiting)))
     merge = merge_updates(concerned, waiting)
     master.upsert(CASES, merge.merged)
     if retry_held:

@@ -95,7 +95,8 @@ def caseload_cube(master: DataFrame) -> DataFrame:
         F.count("*").alias("n_cases"), F.count("importe").alias("n_priced"), F.sum("importe").alias("total_amount")
     )
     measures = ("n_cases", "n_priced", "total_amount")
-    cube = finest.cube(*filters).agg(F.grouping_id().alias("rolled_up"), *(F.sum(name).alias(name) for name in measures))
+    sums = [F.sum(measure).alias(measure) for measure in measures]
+    cube = finest.cube(*filters).agg(F.grouping_id().alias("rolled_up"), *sums)
     return cube.select("rolled_up", *filters, *measures)
 
 

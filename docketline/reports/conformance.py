@@ -10,8 +10,8 @@ from docketline.functions.columns import once, share_of
 from docketline.functions.states import FILING, flow
 from docketline.functions.timelines import first_reached, ordered_steps, usable_amounts, usable_states
 from docketline.operators.cases import MOVE, moves
+from docketline.operators.joins import lookup
 from docketline.operators.rules import Rulebook, rules_by_flow
-from docketline.operators.skew import lookup
 
 
 def transition_violations(master: DataFrame, transitions: DataFrame) -> DataFrame:

@@ -29,19 +29,12 @@ def normalisation_losses(deliveries: DataFrame) -> DataFrame:
 
 def payload_schema_drift(deliveries: DataFrame) -> DataFrame:
     """Each key and JSON type seen in a message or its list elements, whether it is declared, and since when."""
-
-    def keys_of(place: str, members: Column) -> Column:
-        return F.transform(
-            members,
-            lambda m: F.struct(F.lit(place).alias("place"), m.key.alias("field"), json_type(m.value).alias("json_type")),
-        )
-
     message = F.col("message")
-    shown = [keys_of("message", F.map_entries(message))]
+    shown = [_keys_and_types("message", F.map_entries(message))]
     for history in HISTORIES:
         objects = F.array_compact(as_objects(message[history.json_key]))
         members = F.flatten(F.transform(objects, F.map_entries))
-        shown.append(F.coalesce(keys_of(history.json_key, members), F.array()))
+        shown.append(F.coalesce(_keys_and_types(history.json_key, members), F.array()))
 
     combination = ("place", "field", "json_type")
     is_declared = F.array(*combination).isin(*(F.lit(list(declared)) for declared in DECLARED_FIELDS))
@@ -65,7 +58,8 @@ def redelivery_report(deliveries: DataFrame) -> DataFrame:
     Payloads travel as SHA-256 digests. All messages with one digest but the first are republished, so
     it is enough to know each digest's first day; the copies are counted, never compared or ranked.
     """
-    messages = deliveries.groupBy("message_id", _publish_date(), F.unhex(F.sha2("payload", 256)).alias("digest")).count()
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    messages = deliveries.groupBy("message_id", _publish_date(), digest).count()
     payloads = messages.groupBy("publish_date", "digest").agg(
         F.count("*").alias("ids"), F.sum("count").alias("copies"), F.max("count").alias("most_copies")
     )
@@ -85,3 +79,11 @@ def redelivery_report(deliveries: DataFrame) -> DataFrame:
 
 def _publish_date() -> Column:
     return F.to_date("publish_time").alias("publish_date")
+
+
+def _keys_and_types(place: str, members: Column) -> Column:
+    def described(member: Column) -> Column:
+        type_ = json_type(member.value)
+        return F.struct(F.lit(place).alias("place"), member.key.alias("field"), type_.alias("json_type"))
+
+    return F.transform(members, described)

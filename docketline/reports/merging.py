@@ -10,8 +10,8 @@ from docketline.functions.timelines import AMOUNT, STATE
 from docketline.functions.times import month_of
 from docketline.operators.cases import rows_per_ref, shared_refs
 from docketline.operators.elements import ELEMENT, elements
+from docketline.operators.joins import lookup
 from docketline.operators.merge_runs import last_successful_run
-from docketline.operators.skew import lookup
 from docketline.schemas import MASTER_COLUMNS
 from docketline.sources.scratch import materialize
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from docketline.functions.states import flow
 from docketline.functions.timelines import last_step
+from docketline.operators.joins import lookup
 from docketline.operators.rules import Rulebook, rules_by_flow
-from docketline.operators.skew import lookup
 
 _POSITION = ("flow", "from_state")
 

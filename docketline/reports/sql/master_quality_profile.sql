@@ -1,7 +1,8 @@
 -- uses: cases, master_elements, rules
 WITH failures AS (
     SELECT 'shared_ref' AS check_name, case_id FROM cases WHERE NOT is_alone
-    UNION SELECT 'unknown_procedure', case_id FROM cases WHERE coalesce(procedimiento, '') NOT IN ('Verbal', 'Ordinario')
+    UNION SELECT 'unknown_procedure', case_id FROM cases
+          WHERE coalesce(procedimiento, '') NOT IN ('Verbal', 'Ordinario')
     UNION SELECT 'no_court', case_id FROM cases WHERE juzgado IS NULL OR juzgado = ''
     UNION SELECT 'no_states', case_id FROM cases WHERE len(estado) = 0
     UNION SELECT 'no_amounts', case_id FROM cases WHERE len(cuantia) = 0

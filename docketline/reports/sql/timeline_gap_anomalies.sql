@@ -1,7 +1,8 @@
 -- uses: arrivals
 WITH quartiles AS (
     SELECT flow, from_state, to_state, gaps[(len(gaps) + 3) // 4] AS q1, gaps[(3 * len(gaps) + 3) // 4] AS q3
-    FROM (SELECT flow, from_state, to_state, list(gap ORDER BY gap) AS gaps FROM arrivals WHERE step_no > 1 GROUP BY ALL)
+    FROM (SELECT flow, from_state, to_state, list(gap ORDER BY gap) AS gaps
+          FROM arrivals WHERE step_no > 1 GROUP BY ALL)
     WHERE len(gaps) >= 20
 )
 SELECT case_ref, flow, from_state, to_state, to_ts,

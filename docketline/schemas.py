@@ -17,6 +17,11 @@ MASTER = (
 )
 MASTER_COLUMNS = ("case_ref", "procedimiento", "juzgado", "cuantia", "estado", "fecha_creacion")
 
+# Two further columns appear once the master holds a case that is stored in several rows; see ``operators.pages``.
+PAGE_DAY = "page_day"
+PAGE = "page"
+PAGE_COLUMNS = (PAGE_DAY, PAGE)
+
 LOAD_LINES = "line_id BIGINT, line_text STRING"
 REFUSED_LINES = f"{LOAD_LINES}, error STRING"
 

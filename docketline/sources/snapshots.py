@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketline import settings
+from docketline.operators.joins import lookup
 from docketline.sources.files import Location, TableError, WriteConflictError, checked_parquet_path, column_types
 
 _FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
@@ -30,6 +31,10 @@ class _Table:
     folders: list[str]
     patches: list[str] = field(default_factory=list)
 
+    def present_key(self) -> list[str]:
+        """The key may name columns that no write has brought yet; they count as null."""
+        return [column for column in self.key if column in self.columns]
+
 
 class Snapshot:
     """A version of the tables at a location, by default the newest, and the changes that will form the next.
@@ -72,16 +77,16 @@ class Snapshot:
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(name, folders)
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
+            return rows if only is None else lookup(rows, only, only.columns, "left_semi")
 
         if not table.patches:
             return scan(table.folders).select(*table.columns)
 
-        key, newest = F.struct(*table.key), table.folders.index(table.patches[-1])
-        patched = scan(table.patches).groupBy(key.alias("_key")).agg(F.max("_write").alias("_last_write"))
-        is_replaced = (key == F.col("_key")) & (F.zeroifnull("_write") < F.col("_last_write"))
-        rows = scan(table.folders[:newest]).join(patched, is_replaced, "left_anti")
-        return rows.unionByName(scan(table.folders[newest:])).where(F.isnull("_removed")).select(*table.columns)
+        newest = table.folders.index(table.patches[-1])
+        patched = scan(table.patches).groupBy(*table.present_key()).agg(F.max("_write").alias("_last_patch"))
+        older = lookup(scan(table.folders[:newest]), patched, table.present_key())
+        kept = older.where(F.zeroifnull("_write") >= F.zeroifnull("_last_patch")).drop("_last_patch")
+        return kept.union(scan(table.folders[newest:])).where(F.isnull("_removed")).select(*table.columns)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table, which need not be declared."""
@@ -100,7 +105,8 @@ class Snapshot:
         if not table.key:
             raise TableError(f"table {name} was declared without a key")
         if table.folders and remove is not None:
-            rows = rows.unionByName(remove.select(*table.key, F.lit(True).alias("_removed")), allowMissingColumns=True)
+            removed = remove.select(*table.present_key(), F.lit(True).alias("_removed"))
+            rows = rows.unionByName(removed, allowMissingColumns=True)
         self._add(name, rows, is_patch=bool(table.folders))
 
     def commit(self) -> None:

@@ -57,7 +57,7 @@ def create_master(spark: SparkSession, location: str, adopt: str | None = None)
     """Create the master unless it exists, empty or on top of the cases at ``adopt``."""
     master = Snapshot(spark, location)
     if not master.version:
-        master.declare(CASES, schemas.MASTER, key=["case_ref"], adopt=adopt)
+        master.declare(CASES, schemas.MASTER, key=["case_ref", schemas.PAGE_DAY], adopt=adopt)
         master.declare(HELD, schemas.STAGING)
         master.commit()
     return master

@@ -15,10 +15,11 @@ from docketline.functions.timelines import last_step, n_elements
 from docketline.functions.times import DAY, MINUTE, at
 from docketline.operators.cases import MOVE, alone_with_ref
 from docketline.operators.elements import step_rows
+from docketline.operators.joins import lookup
 from docketline.operators.pages import stands_for_case
 from docketline.operators.rules import rules_by_flow
 from docketline.operators.sessions import merge_sessions
-from docketline.operators.skew import HotCases, lookup, with_preceding_max
+from docketline.operators.skew import HotCases, with_preceding_max
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import newest_ingestion
@@ -101,13 +102,14 @@ def watch_transitions(
     def revise(snapshot: Snapshot, rows: DataFrame) -> None:
         arrived = step_rows(rows)
         snapshot.append(STAGED_STEPS.name, arrived)
-        oldest = arrived.groupBy("case_ref").agg(F.min("ts").alias("since"))
-        cases = materialize(alone_with_ref(lookup(flows, oldest, ["case_ref"], "inner")))
+        refs = materialize(arrived.groupBy("case_ref").agg(F.min("ts").alias("since"), F.count("*").alias("weight")))
+        cases = materialize(alone_with_ref(lookup(flows, refs.drop("weight"), ["case_ref"], "inner")))
+        busy = HotCases(refs)
 
         steps = snapshot.read(STAGED_STEPS.name).withColumn("is_new", F.lit(True)).unionByName(stored_steps)
-        forbidden = lookup(_new_moves(steps.join(cases, "case_ref")), rules_by_flow(transitions), MOVE, "left_anti")
+        forbidden = lookup(_new_moves(busy.join(steps, cases, "inner")), rules_by_flow(transitions), MOVE, "left_anti")
         standing = snapshot.read(TRANSITION_ALERTS.name, only=cases.select("case_ref"))
-        outdated = standing.join(cases, "case_ref").where("to_ts >= since")
+        outdated = busy.join(standing, cases, "inner").where("to_ts >= since")
         snapshot.upsert(TRANSITION_ALERTS.name, forbidden, remove=outdated)
 
     return maintain(updates, location, [STAGED_STEPS, TRANSITION_ALERTS], revise, schedule)
@@ -128,13 +130,13 @@ def _long_silences(spells: DataFrame, clock: datetime, patience: timedelta) -> D
 def _new_moves(steps: DataFrame) -> DataFrame:
     """The move into each new step from its case's ``since`` on.
 
-    Of the steps before that only the last matters, so they are reduced to one before the shuffle.
+    Of the steps before that only the last matters, so each state's last is all that is shuffled.
     """
-    step, is_recent = F.struct("ts", "estado"), F.col("ts") >= F.col("since")
+    is_recent = F.col("ts") >= F.col("since")
     distinct = materialize(
-        steps.groupBy("case_ref", "flow", F.when(is_recent, step).alias("recent_step"))
-        .agg(F.max(step).alias("step"), F.bool_and(F.col("is_new") & is_recent).alias("to_judge"))
-        .drop("recent_step")
+        steps.groupBy("case_ref", "flow", "estado", F.when(is_recent, F.col("ts")))
+        .agg(F.max("ts").alias("ts"), F.bool_and(F.col("is_new") & is_recent).alias("to_judge"))
+        .select("case_ref", "flow", F.struct("ts", "estado").alias("step"), "to_judge")
     )
     moves = with_preceding_max(distinct, ["step"], "step", "previous", HotCases.among(distinct, F.lit(1)))
     return moves.where("to_judge").select(

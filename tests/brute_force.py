@@ -45,7 +45,9 @@ def read_message(payload: bytes) -> dict:
     problems = set()
     for key, column, field in LISTS:
         sent = document.get(key)
-        outcomes = [_read_element(item, field) for item in sent] if type(sent) is list else [sent is None or "not_array"]
+        outcomes = [_read_element(item, field) for item in sent] if type(sent) is list else []
+        if sent is not None and type(sent) is not list:
+            outcomes.append("not_array")
         message[column] = [outcome for outcome in outcomes if type(outcome) is dict]
         message["losses"] += [(key, outcome) for outcome in outcomes if type(outcome) is str]
         problems |= {outcome for outcome in outcomes if type(outcome) is str}

@@ -93,7 +93,10 @@ _EDGES = [
     datetime(2025, 3, 15),
 ]
 _ROUTE = ["Demanda", "Contestación", "Vista", "Sentencia", "Recurso", "Oposición a recurso", "Sentencia definitiva"]
-_ODD_NAMES = [None, "", "demanda", "Vista ", "Contestacio\u0301n", "Juicio", 'it\'s "odd"\n\\${x}', "\uff5a", "\U0001f600"]
+_ODD_NAMES = [
+    *(None, "", "demanda", "Vista ", "Contestación", "Juicio"),
+    *('it\'s "odd"\n\\${x}', "ｚ", "\U0001f600"),
+]
 _ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -12.5, 1e15, 100.0, 100.0]
 
 # Unlike the real rules, these have a cycle, a loop, two starts, an unreachable state and an unused flow.
@@ -211,7 +214,10 @@ _TIMES = [
     *("2024-06-01T10:00:00+01:60", "0000-01-01T00:00:00", r"2024-06-01T10:00:00\n", "٢٠٢٤-06-01T10:00:00"),
     *("0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"),
 ]
-_WRAPPINGS = ["{} x", "{}]", "{}}}", "{},", "{0}{0}", "{0},{0}", "[{}]", " \n{}\t\r", "\ufeff{}", "{}/**/", '{},"', "{}\0"]
+_WRAPPINGS = [
+    *("{} x", "{}]", "{}}}", "{},", "{0}{0}", "{0},{0}"),
+    *("[{}]", " \n{}\t\r", "﻿{}", "{}/**/", '{},"', "{}\0"),
+]
 
 
 def awkward_payload(rng: random.Random) -> bytes:

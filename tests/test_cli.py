@@ -37,7 +37,8 @@ def lines(tmp_path):
 
 @pytest.fixture
 def landing(tmp_path):
-    deliveries = [delivery(1, message("a", "Contestación", 5)), delivery(2, message("b", "Sentencia", 6)), delivery(3, "[]")]
+    payloads = [message("a", "Contestación", 5), message("b", "Sentencia", 6), "[]"]
+    deliveries = [delivery(number, payload) for number, payload in enumerate(payloads)]
     write_table(tmp_path / "landing" / "first.parquet", "case_messages", deliveries + deliveries[:1])
     return tmp_path / "landing"
 
@@ -71,7 +72,8 @@ def test_the_scheduled_jobs_one_by_one(spark, run, warehouse, lines, landing, tm
     assert written == dict.fromkeys(written, 2) | {"refused": 1, "quarantined": 1, "charted": 3}
     assert "Sentencia" in run("query", "transition_violations")
     assert '"Ref":"a"' in run("publish", "--run-id", "second", "--dry-run")
-    assert run("unused", "--keep-versions", 1).splitlines() == open_master(spark, warehouse.master, version).folders("cases")
+    as_loaded = open_master(spark, warehouse.master, version).folders("cases")
+    assert run("unused", "--keep-versions", 1).splitlines() == as_loaded
 
     run("query", "merge_freshness_lag", "--output", tmp_path / "lag")
     assert pq.read_table(tmp_path / "lag")["still_waiting"].to_pylist() == [0]

@@ -82,7 +82,7 @@ def test_the_change_feed_holds_each_changed_ref_before_and_after(spark, warehous
 
 
 def test_a_replay_goes_by_arrival_and_not_by_event_time(spark, stored, tmp_path):
-    staged = [update("a", states(("dated later", 9)), ingested=5), update("a", states(("arrived later", 1)), ingested=6)]
+    staged = [update("a", states(("dated later", 9)), ingested=5), update("a", states(("sent later", 1)), ingested=6)]
     timelines = replay_timelines(spark, stored("case_staging", staged), str(tmp_path / "replay"), as_of=day(5))
     assert_same_rows(timelines, [{"case_ref": "a", "cuantia": [], "estado": states(("dated later", 9))}])
 

@@ -63,7 +63,8 @@ def test_each_line_is_reported(spark, data_dir):
 
 def test_a_stopped_and_repeated_load_takes_each_line_once(spark, warehouse, awkward_dir):
     def load():
-        return load_cases(spark, f"{awkward_dir}/case_load_lines.parquet", warehouse.master, warehouse.refused_lines, "1")
+        lines_location = f"{awkward_dir}/case_load_lines.parquet"
+        return load_cases(spark, lines_location, warehouse.master, warehouse.refused_lines, "first")
 
     warehouse.create(spark)
     with stopped_at(Snapshot, "commit"):

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from docketline import settings
 from docketline.functions.timelines import n_elements
 from docketline.operators.merge import merge_updates
-from docketline.operators.pages import PAGE, list_elements, whole_cases
+from docketline.operators.pages import list_elements, whole_cases
 from docketline.plans.audit import log_merge, merge_effects
 from docketline.plans.merge import CONFLICTS, SharedRefError, merge_new_staging, merge_staging, recorded_run
 from docketline.queries.tables import Tables
+from docketline.schemas import PAGE
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot, commit_change
 from docketline.sources.tables import CASES, HELD, audit_table, merge_runs_table, open_master
@@ -155,6 +156,19 @@ def test_an_incremental_merge_writes_only_the_cases_that_it_concerns(spark, ware
     assert spark.read.parquet(written).select("case_ref").collect() == [("c7",)]
 
 
+@pytest.mark.usefixtures("small_limits")
+def test_an_update_to_a_mass_claim_rewrites_only_its_own_day(spark, warehouse, stored):
+    history = states(("undated", None), *(("Vista", number / 2) for number in range(60)))
+    master, staged = [case("mass", history)], [update("mass", ingested=1), update("mass", states(("late", 7.25)))]
+    warehouse.create(spark, stored("case_master", master), stored("case_staging", staged))
+    merge_new_staging(spark, warehouse.master, warehouse.staging, until=day(1))
+    merge_new_staging(spark, warehouse.master, warehouse.staging)
+
+    written = spark.read.parquet(open_master(spark, warehouse.master).folders(CASES)[-1]).select(F.inline("estado"))
+    assert_same_rows(written, states(("undated", None), ("Vista", 7), ("late", 7.25), ("Vista", 7.5)))
+    assert_same_rows(master_of(spark, warehouse), brute_force.merged(master, staged))
+
+
 @pytest.mark.usefixtures("small_limits")
 def test_a_run_is_audited_once_and_a_second_merge_has_no_effects(spark, awkward_warehouse, awkward_dir):
     warehouse, tables = awkward_warehouse, Tables(spark, awkward_dir)

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from docketline.operators.messages import parse_messages, to_messages
+from docketline.operators.messages import dropped_content, parse_messages, to_messages
 from docketline.queries import jobs, reports, streams
 from docketline.queries.tables import Tables
 from docketline.reports.deliveries import DECLARED_FIELDS
@@ -23,14 +23,13 @@ def with_amount(importe: str, timestamp: str = NOON) -> str:
     return f'{{"Ref": "a", "Cuantia": [{{"importe": {importe}, "timestamp": {timestamp}}}]}}'
 
 
-@pytest.fixture
-def parse(spark, tmp_path):
-    def parsed(payloads) -> list[dict]:
-        deliveries = [made_up.delivery(number, payload) for number, payload in enumerate(payloads)]
-        path = made_up.write_table(tmp_path / "messages.parquet", "case_messages", deliveries)
-        return rows_of(parse_messages(spark.read.parquet(path)).orderBy("message_id"))
+def numbered(payloads) -> list[dict]:
+    return [made_up.delivery(number, payload) for number, payload in enumerate(payloads)]
+
 
-    return parsed
+@pytest.fixture
+def parse(frame):
+    return lambda payloads: rows_of(parse_messages(frame("case_messages", numbered(payloads))).orderBy("message_id"))
 
 
 def read_deliveries(data_dir: str) -> list[dict]:
@@ -83,12 +82,16 @@ def test_refs_keep_their_exact_text(parse):
     assert [row["case_ref"] for row in rows] == [" a ", "-7", digits, "b"]
 
 
-def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(parse):
+def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(parse, frame):
     rng = random.Random(1)
     payloads = [made_up.awkward_payload(rng) for _ in range(30_000)]
+    losses = defaultdict(Counter)
+    for row in rows_of(dropped_content(frame("case_messages", numbered(payloads)))):
+        losses[row["message_id"]][row["field"], row["loss"]] += row["times"]
+
     for payload, row in zip(payloads, parse(payloads), strict=True):
         expected = brute_force.read_message(payload)
-        row["losses"] = [tuple(loss.values()) for loss in row["losses"] or []]
+        assert losses[row["message_id"]] == Counter(expected.pop("losses", [])), payload
         assert {key: row[key] for key in expected} == expected, payload
 
 

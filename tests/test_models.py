@@ -71,7 +71,7 @@ def test_appealed_judgments_are_ranked_above_the_others(spark, data_dir):
     [(duration, [], "Demanda", "predicted_days"), (appeal, [periods.APPEALS_KNOWN_UNTIL], "Sentencia", "appeal_prob")],
     ids=["duration", "appeal"],
 )
-def test_a_saved_model_owes_nothing_to_test_outcomes(spark, awkward_dir, frame, tmp_path, model, arguments, moment, column):
+def test_a_saved_model_owes_nothing_to_test_outcomes(awkward_dir, frame, tmp_path, model, arguments, moment, column):
     def without_outcome(row: dict) -> dict:
         if split_of(row)["data_split"] == "train":
             return row
@@ -89,13 +89,13 @@ def test_a_saved_model_owes_nothing_to_test_outcomes(spark, awkward_dir, frame,
 
 
 def test_the_forecast_beats_each_courts_mean(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
+    data_dir, first_week = str(data_root / "sf0.1"), date(2025, 1, 6)
     master, weekly = table_rows(data_dir, "case_master"), Counter()
     for row in master:
         for filed in times_of(row, "Demanda")[:1]:
-            weekly[row["juzgado"], (filed.date() - periods.FIRST_FORECAST_WEEK).days // 7] += 1
+            weekly[row["juzgado"], (filed.date() - first_week).days // 7] += 1
     expected = [
-        {"juzgado": court, "week_start": date(2025, 1, 6) + timedelta(weeks=week), "actual_filings": weekly[court, week]}
+        {"juzgado": court, "week_start": first_week + timedelta(weeks=week), "actual_filings": weekly[court, week]}
         for court in {row["juzgado"] for row in master}
         for week in range(7)
     ]
@@ -134,6 +134,7 @@ def test_histories_odd_in_route_pace_or_amounts_rank_first(frame):
 
 def test_every_ref_is_ranked_by_its_score(spark, data_dir):
     rows = rows_of(models.learned_timeline_anomalies(spark, data_dir))
-    assert sorted(row["case_ref"] for row in rows) == sorted({r["case_ref"] for r in table_rows(data_dir, "case_master")})
+    refs = {row["case_ref"] for row in table_rows(data_dir, "case_master")}
+    assert sorted(row["case_ref"] for row in rows) == sorted(refs)
     scores = sorted((row["anomaly_score"] for row in rows), reverse=True)
     assert all(row["anomaly_rank"] == scores.index(row["anomaly_score"]) + 1 for row in rows)

@@ -101,7 +101,8 @@ def test_interrupted_health_figures_equal_those_of_one_batch(spark, feed, awkwar
 
     start().awaitTermination()
     feed.in_interrupted_batches("case_messages", table_rows(awkward_dir, "case_messages"), start, Snapshot, "commit")
-    assert_same_rows(live_tables.INGEST_HEALTH.read(spark, feed.output), streams.stream_ingest_health(spark, awkward_dir))
+    in_one_batch = streams.stream_ingest_health(spark, awkward_dir)
+    assert_same_rows(live_tables.INGEST_HEALTH.read(spark, feed.output), in_one_batch)
 
 
 @pytest.mark.parametrize("deduplicate", [False, True], ids=["each delivery", "each message"])
