@@ -20,14 +20,19 @@ ASPECTS = ("route", "pace", "amounts")
 _OBSERVATION = ["aspect", "context", "outcome"]
 
 
-def learn_surprise(master: DataFrame) -> DataFrame:
+def observe_histories(master: DataFrame) -> DataFrame:
+    """case_ref, aspect, context and outcome of every observation in every history."""
+    return _of_steps(master).unionByName(_of_amounts(master)).where(F.isnotnull("outcome"))
+
+
+def learn_surprise(observations: DataFrame) -> DataFrame:
     """The model: aspect, context, outcome, and the ``bits`` of surprise at that outcome in that context."""
-    counts = _observations(master).groupBy(*_OBSERVATION).count()
+    counts = observations.groupBy(*_OBSERVATION).count()
     in_context = F.sum("count").over(Window.partitionBy("aspect", "context"))
     return counts.select(*_OBSERVATION, F.log2((1 + in_context) / F.col("count")).alias("bits"))
 
 
-def rank_anomalies(master: DataFrame, model: DataFrame) -> DataFrame:
+def rank_anomalies(observations: DataFrame, model: DataFrame) -> DataFrame:
     """Every case_ref with its rank from 1, its score, the score's three parts and its oddest observation.
 
     An outcome that the model has never seen is one bit more surprising than the rarest that it has.
@@ -36,8 +41,7 @@ def rank_anomalies(master: DataFrame, model: DataFrame) -> DataFrame:
     parts = {f"{aspect}_bits": F.when(F.col("aspect") == aspect, F.col("bits")).otherwise(0.0) for aspect in ASPECTS}
     oddest = F.max(F.struct("bits", "context", "outcome"))
     scores = materialize(
-        _observations(master)
-        .join(model, _OBSERVATION, "left")
+        observations.join(model, _OBSERVATION, "left")
         .withColumn("bits", F.coalesce("bits", model.agg(F.max("bits") + 1).scalar()))
         .groupBy("case_ref")
         .agg(
@@ -59,10 +63,6 @@ def _ranks(scores: DataFrame) -> DataFrame:
     return F.broadcast(counts.select("anomaly_score", (1 + scored_higher).alias("anomaly_rank")))
 
 
-def _observations(master: DataFrame) -> DataFrame:
-    return _of_steps(master).unionByName(_of_amounts(master)).where(F.isnotnull("outcome"))
-
-
 def _of_steps(master: DataFrame) -> DataFrame:
     """Each move shows where a case went and how long that took; the one past its end, how far it has come."""
     origin = F.coalesce("from_state", F.lit("the start"))

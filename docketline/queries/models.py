@@ -27,5 +27,5 @@ def forecast_court_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cases ranked by how unusual their route, pace and amounts are."""
-    master = Tables(spark, data_dir).master
-    return anomalies.rank_anomalies(master, anomalies.learn_surprise(master))
+    observations = anomalies.observe_histories(Tables(spark, data_dir).master)
+    return anomalies.rank_anomalies(observations, anomalies.learn_surprise(observations))

@@ -125,8 +125,9 @@ def test_histories_odd_in_route_pace_or_amounts_rank_first(frame):
 
     usual = [history(f"usual {number}", days=8 + number % 5) for number in range(300)]
     odd = [history("route", second="Recurso"), history("pace", days=900), history("amounts", lowered_to=90_000.0)]
-    model = anomalies.learn_surprise(frame("case_master", usual + odd[:2]))
-    ranked = rows_of(anomalies.rank_anomalies(frame("case_master", usual + odd), model).orderBy("anomaly_rank"))
+    model = anomalies.learn_surprise(anomalies.observe_histories(frame("case_master", usual + odd[:2])))
+    observations = anomalies.observe_histories(frame("case_master", usual + odd))
+    ranked = rows_of(anomalies.rank_anomalies(observations, model).orderBy("anomaly_rank"))
     assert {row["case_ref"] for row in ranked[:3]} == set(anomalies.ASPECTS)
     for row in ranked[:3]:
         assert max(anomalies.ASPECTS, key=lambda aspect, row=row: row[f"{aspect}_bits"]) == row["case_ref"]
