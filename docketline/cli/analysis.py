@@ -1,7 +1,9 @@
 """Commands for the reports and models."""
 
+import inspect
 import json
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -13,9 +15,17 @@ from docketline.queries.tables import Tables
 
 
 def add_commands(commands: Commands) -> None:
-    parser = commands.add(query)
-    parser.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="one of: %(choices)s")
-    add_output(parser)
+    names = commands.add(query).add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in queries.by_name().items():
+        parser = names.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
+        add_output(parser)
+        for parameter in _date_parameters(function):
+            parser.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=parameter.annotation.fromisoformat,
+                default=parameter.default,
+                help="by default %(default)s",
+            )
 
     parser = _for_model(commands.add(train))
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="up to when appeals are known; by default now")
@@ -25,7 +35,9 @@ def add_commands(commands: Commands) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, or try out a job, without changing any table."""
-    deliver(queries.by_name()[options.name](spark, options.warehouse.root), options)
+    function = queries.by_name()[options.name]
+    dates = [getattr(options, parameter.name) for parameter in _date_parameters(function)]
+    deliver(function(spark, options.warehouse.root, *dates), options)
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
@@ -44,6 +56,11 @@ def score(spark: SparkSession, options: Namespace) -> None:
     deliver(model.score(Tables(spark, options.warehouse.root).master, options.location), options)
 
 
+def _date_parameters(function: Callable) -> list[inspect.Parameter]:
+    """What a query takes besides the session and the folder."""
+    return list(inspect.signature(function).parameters.values())[2:]
+
+
 def _for_model(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("model", choices=["duration", "appeal"])
     parser.add_argument("location", help="the folder of the saved model")

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from docketline.cli.commands import Commands
+from docketline.cli.commands import Commands, add_output, deliver
 from docketline.plans.audit import log_merge
 from docketline.plans.backfill import backfill_staging
 from docketline.plans.change_feed import capture_changes
@@ -15,6 +15,7 @@ from docketline.plans.load import load_cases
 from docketline.plans.merge import merge_new_staging, merge_staging, recorded_run
 from docketline.plans.publish import publish_updates
 from docketline.plans.refresh import refresh_cases
+from docketline.plans.repair import remove_repeated_inserts
 from docketline.plans.replay import replay_timelines
 from docketline.sources.queue import send_to_kafka
 from docketline.sources.snapshots import unused_folders
@@ -40,6 +41,7 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--source", required=True, help="the folder in which deliveries land as Parquet files")
 
     commands.add(dashboard)
+    add_output(commands.add(repair))
 
     parser = commands.add(changes)
     parser.add_argument("--since-version", type=int, required=True, help="the master version to compare with")
@@ -100,6 +102,11 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
     refresh_dashboard(spark, options.warehouse.master, options.warehouse.dashboard)
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Remove exact copies of master rows, which block the merge of their ref."""
+    deliver(remove_repeated_inserts(spark, options.warehouse.master), options)
+
+
 def changes(spark: SparkSession, options: Namespace) -> None:
     """Publish the inserts, updates and deletes since an earlier version of the master."""
     before = open_master(spark, options.warehouse.master, options.since_version)

@@ -13,7 +13,7 @@ from docketline.functions.times import as_utc, at
 from docketline.operators.merge import merge_updates
 from docketline.operators.merge_runs import FAILED, SUCCEEDED
 from docketline.operators.pages import rows_concerned
-from docketline.sources.scratch import materialize
+from docketline.sources.scratch import materialize, short_lived_scratch
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import CASES, HELD, merge_runs_table, newest_ingestion, open_master, staging_table
 
@@ -30,6 +30,8 @@ class SharedRefError(RuntimeError):
 
 @dataclass(frozen=True)
 class MergeReport:
+    """The master's new version, and how many refs and staged rows could not be merged because a ref is shared."""
+
     version: int
     shared_refs: int
     blocked_rows: int
@@ -44,14 +46,15 @@ def merge_staging(
     rows stay as they are; with ``strict``, updates staged for them fail the run instead.
     """
     master = open_master(spark, master_location)
-    merge = merge_updates(master.read(CASES), staging_table(spark, staging_location).read())
-    shared, blocked = merge.conflicts.agg(F.count("*"), F.zeroifnull(F.sum("staged_rows"))).first()
-    if shared:
-        log.warning("%d refs are on several master rows, which blocks %d staged rows", shared, blocked)
-    if strict and blocked:
-        raise SharedRefError(f"{blocked} staged rows have a ref that several master rows share")
-    master.replace(CONFLICTS, merge.conflicts)
-    master.replace(CASES, merge.cases)
+    with short_lived_scratch(spark):
+        merge = merge_updates(master.read(CASES), staging_table(spark, staging_location).read())
+        shared, blocked = merge.conflicts.agg(F.count("*"), F.zeroifnull(F.sum("staged_rows"))).first()
+        if shared:
+            log.warning("%d refs are on several master rows, which blocks %d staged rows", shared, blocked)
+        if strict and blocked:
+            raise SharedRefError(f"{blocked} staged rows have a ref that several master rows share")
+        master.replace(CONFLICTS, merge.conflicts)
+        master.replace(CASES, merge.cases)
     master.commit()
     return MergeReport(master.version, shared, blocked)
 
@@ -64,13 +67,16 @@ def merge_new_staging(
     ``until`` defaults to the newest staged row, which is right while one job at a time writes to staging.
     With several writers, pass a time before the start of any write that may still be under way.
     """
+    if until and as_utc(until) > as_utc(datetime.now(UTC)):
+        raise ValueError(f"a cut-off in the future would skip the rows staged until then: {until}")
     master = open_master(spark, master_location)
     staging = staging_table(spark, staging_location)
     after = master.time_mark(_CUT_OFF)
     until = until or newest_ingestion(staging.read(after))
     cut_off = max((as_utc(moment) for moment in (after, until) if moment), default=None)
     if cut_off:
-        fold_updates(master, staging.read(after, cut_off))
+        with short_lived_scratch(spark):
+            fold_updates(master, staging.read(after, cut_off))
         master.marks[_CUT_OFF] = cut_off.isoformat()
         master.commit()
     return cut_off

@@ -1,11 +1,13 @@
 """Trial runs of the batch jobs. Each does the real job on private tables and returns what it wrote."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketline.functions.timelines import n_elements
 from docketline.operators.pages import case_positions, list_elements
-from docketline.plans import audit, backfill, change_feed, dashboard, load, merge, publish, refresh, replay
+from docketline.plans import audit, backfill, change_feed, dashboard, load, merge, publish, refresh, repair, replay
 from docketline.queries import periods
 from docketline.queries.tables import Tables
 from docketline.sources.scratch import scratch_path
@@ -67,10 +69,10 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh_dashboard(spark, master, scratch_path(spark, "dashboard"))
 
 
-def replay_timelines_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timelines as staging knew them at the audit time, one row per element."""
+def replay_timelines_as_of(spark: SparkSession, data_dir: str, as_of: datetime = periods.AUDIT_TIME) -> DataFrame:
+    """The timelines as staging knew them at a past moment, one row per element."""
     staging = Tables(spark, data_dir).location("case_staging")
-    timelines = replay.replay_timelines(spark, staging, scratch_path(spark, "replay"), periods.AUDIT_TIME)
+    timelines = replay.replay_timelines(spark, staging, scratch_path(spark, "replay"), as_of)
     return list_elements(timelines, "case_ref")
 
 
@@ -104,3 +106,8 @@ def master_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes between the earlier and the present master."""
     tables = Tables(spark, data_dir)
     return change_feed.capture_changes(tables.prior_master, tables.master, scratch_path(spark, "changes"))
+
+
+def remove_repeated_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refs from which the repair removes repeated rows, and whether their updates can then be merged."""
+    return repair.remove_repeated_inserts(spark, Tables(spark, data_dir).trial_master())

@@ -1,5 +1,7 @@
 """The models, trained on the master of a data folder."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketline.models import anomalies, appeal, duration, filings
@@ -13,16 +15,18 @@ def predict_case_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration.train(Tables(spark, data_dir).master, scratch_path(spark, "duration-model")).predictions
 
 
-def predict_appeal(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_appeal(
+    spark: SparkSession, data_dir: str, judged_until: datetime = periods.APPEALS_KNOWN_UNTIL
+) -> DataFrame:
     """The chance that each judgment is appealed, beside whether it was."""
-    master = Tables(spark, data_dir).master
-    return appeal.train(master, scratch_path(spark, "appeal-model"), periods.APPEALS_KNOWN_UNTIL).predictions
+    return appeal.train(Tables(spark, data_dir).master, scratch_path(spark, "appeal-model"), judged_until).predictions
 
 
-def forecast_court_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_court_filings(
+    spark: SparkSession, data_dir: str, first_week: date = periods.FIRST_FORECAST_WEEK
+) -> DataFrame:
     """Each court's forecast and actual filings in weeks that the model has not seen."""
-    master = Tables(spark, data_dir).master
-    return filings.forecast_court_filings(master, periods.FIRST_FORECAST_WEEK, periods.FORECAST_WEEKS)
+    return filings.forecast_court_filings(Tables(spark, data_dir).master, first_week, periods.FORECAST_WEEKS)
 
 
 def learned_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,4 @@
-"""The dates of the standing report set, which closes with February 2025.
-
-The reports and jobs themselves take their dates as arguments.
-"""
+"""The dates that queries use unless given others: those of the reporting period that closes with February 2025."""
 
 from datetime import date, datetime
 
@@ -9,6 +6,7 @@ REPORTING_TIME = datetime(2025, 3, 1)
 FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2025, 2, 28)
 FIRST_SNAPSHOT = date(2024, 2, 1)
+LAST_SNAPSHOT = date(2025, 3, 1)
 
 AUDIT_TIME = datetime(2025, 1, 1)
 

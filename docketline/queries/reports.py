@@ -1,4 +1,6 @@
-"""The reports, bound to the tables of a data folder and the dates of the standing report set."""
+"""The reports, bound to the tables of a data folder."""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +32,14 @@ def case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.case_status(Tables(spark, data_dir).master)
 
 
-def stalled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stalled_cases(spark: SparkSession, data_dir: str, as_of: datetime = periods.REPORTING_TIME) -> DataFrame:
     """Undecided cases that have not moved for more than 30 days."""
-    return current.stalled_cases(Tables(spark, data_dir).master, periods.REPORTING_TIME)
+    return current.stalled_cases(Tables(spark, data_dir).master, as_of)
+
+
+def pending_age_by_court(spark: SparkSession, data_dir: str, as_of: datetime = periods.REPORTING_TIME) -> DataFrame:
+    """How old each court's undecided cases are."""
+    return current.pending_age_by_court(Tables(spark, data_dir).master, as_of)
 
 
 def top_pending_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +114,11 @@ def amount_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.amount_reductions(Tables(spark, data_dir).master)
 
 
-def monthly_case_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_case_snapshots(
+    spark: SparkSession, data_dir: str, first_day: date = periods.FIRST_SNAPSHOT, last_day: date = periods.LAST_SNAPSHOT
+) -> DataFrame:
     """Every case's state and amount at the start of each month."""
-    tables = Tables(spark, data_dir)
-    return histories.monthly_case_snapshots(tables.master, periods.FIRST_SNAPSHOT, periods.REPORTING_TIME.date())
+    return histories.monthly_case_snapshots(Tables(spark, data_dir).master, first_day, last_day)
 
 
 def steps_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +126,21 @@ def steps_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.steps_by_month(Tables(spark, data_dir).master)
 
 
-def court_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def court_backlog_by_day(
+    spark: SparkSession, data_dir: str, first_day: date = periods.FIRST_DAY, last_day: date = periods.LAST_DAY
+) -> DataFrame:
     """Each court's undecided cases day by day."""
-    return trends.court_backlog_by_day(Tables(spark, data_dir).master, periods.FIRST_DAY, periods.LAST_DAY)
+    return trends.court_backlog_by_day(Tables(spark, data_dir).master, first_day, last_day)
+
+
+def clearance_rate_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each court judges as many cases in a month as it receives."""
+    return trends.clearance_rate_by_court(Tables(spark, data_dir).master)
 
 
-def filing_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_cohort_outcomes(spark: SparkSession, data_dir: str, last_day: date = periods.LAST_DAY) -> DataFrame:
     """The share of each month's filings that is judged as months pass."""
-    return trends.filing_cohort_outcomes(Tables(spark, data_dir).master, periods.LAST_DAY)
+    return trends.filing_cohort_outcomes(Tables(spark, data_dir).master, last_day)
 
 
 def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +158,9 @@ def time_to_judgment_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.time_to_judgment_by_court(Tables(spark, data_dir).master)
 
 
-def judgment_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def judgment_survival_curve(spark: SparkSession, data_dir: str, as_of: datetime = periods.REPORTING_TIME) -> DataFrame:
     """The share of cases still waiting for a judgment after each number of days."""
-    return durations.judgment_survival_curve(Tables(spark, data_dir).master, periods.REPORTING_TIME)
+    return durations.judgment_survival_curve(Tables(spark, data_dir).master, as_of)
 
 
 def expected_days_to_decision(spark: SparkSession, data_dir: str) -> DataFrame:

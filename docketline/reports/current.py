@@ -1,5 +1,6 @@
 """Where each case stands now. Every report here is one scan of the master."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketline.functions.columns import once
 from docketline.functions.states import is_pending, status_of
-from docketline.functions.timelines import AMOUNT, STATE, last_amount, last_step, latest_columns
+from docketline.functions.timelines import AMOUNT, STATE, last_amount, last_step, latest_columns, usable_states
 from docketline.functions.times import DAY, at, elapsed
 from docketline.operators.cases import with_states_until
 
@@ -36,6 +37,24 @@ def stalled_cases(master: DataFrame, now: datetime, patience: timedelta = 30 * D
     )
 
 
+def pending_age_by_court(master: DataFrame, now: datetime, limits: Sequence[int] = (90, 180, 365)) -> DataFrame:
+    """How long ago the cases that each court had not decided at ``now`` took their first step.
+
+    For each limit in days, a column counts the cases that are older.
+    """
+    ages = (
+        _with_last_step(with_states_until(master, now))
+        .where(F.isnotnull("last_estado") & is_pending("last_estado"))
+        .select("juzgado", elapsed(F.array_min(usable_states()).ts, at(now), DAY).alias("age"))
+    )
+    return ages.groupBy("juzgado").agg(
+        F.count("*").alias("n_pending"),
+        *(F.count_if(F.col("age") > days).alias(f"n_over_{days}_days") for days in limits),
+        F.avg("age").alias("mean_age_days"),
+        F.max("age").alias("max_age_days"),
+    )
+
+
 def top_pending_claims(master: DataFrame, per_court: int = 10) -> DataFrame:
     """Each court's largest undecided claims. Spark keeps only each task's leaders before the shuffle."""
     by_size = Window.partitionBy("juzgado").orderBy(F.desc("importe"), "case_ref", "last_estado")

@@ -54,6 +54,22 @@ def court_backlog_by_day(master: DataFrame, first: date, last: date) -> DataFram
     return running.where(F.col("backlog_date") >= first)
 
 
+def clearance_rate_by_court(master: DataFrame) -> DataFrame:
+    """Per court and month with either: filings, first judgments, and the cases still waiting for theirs at its end.
+
+    ``clearance_rate`` is judgments over filings. A court that stays below 1 is falling behind.
+    """
+    events = filed_cases(master).select("juzgado", F.posexplode(F.array("filed_ts", "judged_ts")).alias("stage", "ts"))
+    is_filing = F.col("stage") == 0
+    months = (
+        events.where(F.isnotnull("ts"))
+        .groupBy("juzgado", month_of("ts").alias("report_month"))
+        .agg(F.count_if(is_filing).alias("n_filed"), F.count_if(~is_filing).alias("n_judged"))
+    )
+    waiting = F.sum(F.col("n_filed") - F.col("n_judged")).over(Window.partitionBy("juzgado").orderBy("report_month"))
+    return months.withColumns({"clearance_rate": F.try_divide("n_judged", "n_filed"), "n_waiting": waiting})
+
+
 def filing_cohort_outcomes(master: DataFrame, last_month: date) -> DataFrame:
     """For each flow and month of filing, the share judged after 0, 1, 2, … months, up to ``last_month``."""
     cohort = ("flow", "cohort_month")

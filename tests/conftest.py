@@ -21,6 +21,9 @@ def spark():
         # Tiny jobs never repay the optimising compiler or the call sites that PySpark records for each expression.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The same queries run on several data sets, and can share their generated code.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, to show that no result depends on the session's zone.

@@ -56,6 +56,7 @@ def test_the_scheduled_jobs_one_by_one(spark, run, warehouse, lines, landing, tm
     run("merge", "--audit", "morning")
     run("changes", "--since-version", version)
     run("dashboard")
+    run("repair")
     run("replay", "--as-of", "2100-01-01", "--output", tmp_path / "replay")
     run("publish", "--run-id", "first")
 
@@ -71,6 +72,8 @@ def test_the_scheduled_jobs_one_by_one(spark, run, warehouse, lines, landing, tm
     }
     assert written == dict.fromkeys(written, 2) | {"refused": 1, "quarantined": 1, "charted": 3}
     assert "Sentencia" in run("query", "transition_violations")
+    assert "Contestación" in run("query", "stalled_cases", "--as-of", day(36).isoformat())
+    assert "Contestación" not in run("query", "stalled_cases", "--as-of", day(35).isoformat())
     assert '"Ref":"a"' in run("publish", "--run-id", "second", "--dry-run")
     as_loaded = open_master(spark, warehouse.master, version).folders("cases")
     assert run("unused", "--keep-versions", 1).splitlines() == as_loaded

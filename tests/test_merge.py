@@ -11,6 +11,7 @@ from docketline.operators.merge import merge_updates
 from docketline.operators.pages import list_elements, whole_cases
 from docketline.plans.audit import log_merge, merge_effects
 from docketline.plans.merge import CONFLICTS, SharedRefError, merge_new_staging, merge_staging, recorded_run
+from docketline.plans.repair import remove_repeated_inserts
 from docketline.queries.tables import Tables
 from docketline.schemas import PAGE
 from docketline.sources.scratch import materialize
@@ -148,6 +149,22 @@ def test_an_update_waits_for_its_case_through_stopped_and_repeated_runs(spark, w
     assert_same_rows(master_of(spark, warehouse), expected)
 
 
+def test_a_cut_off_in_the_future_is_refused(spark, awkward_warehouse):
+    with pytest.raises(ValueError, match="future"):
+        merge_new_staging(spark, awkward_warehouse.master, awkward_warehouse.staging, until=day(100_000))
+
+
+def test_a_repair_frees_the_updates_of_a_repeated_insert_but_not_of_a_collision(spark, warehouse, stored):
+    colliding = [case("collision"), case("collision", juzgado="Juzgado 2")]
+    master = [case("twice"), case("twice"), colliding[0], *colliding]
+    staged = [update(ref, states(("a", 1))) for ref in ("twice", "collision")]
+    warehouse.create(spark, stored("case_master", master), stored("case_staging", staged))
+    merge_new_staging(spark, warehouse.master, warehouse.staging)
+    remove_repeated_inserts(spark, warehouse.master)
+    merge_new_staging(spark, warehouse.master, warehouse.staging)
+    assert_same_rows(master_of(spark, warehouse), [case("twice", states(("a", 1))), *colliding])
+
+
 def test_an_incremental_merge_writes_only_the_cases_that_it_concerns(spark, warehouse, stored):
     master = [case(f"c{number}") for number in range(50)]
     warehouse.create(spark, stored("case_master", master), stored("case_staging", [update("c7", UNTIDY)]))

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut into batches, ordered and interrupted."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -33,7 +34,8 @@ class Feed:
         self.schedule = Schedule(str(folder / "checkpoint"))
 
     def add(self, table: str, rows: list[dict]) -> None:
-        write_table(self._landing / f"{len(list(self._landing.iterdir()))}.parquet", table, rows)
+        landed = self._landing / f"{len(list(self._landing.iterdir()))}.parquet"
+        Path(write_table(self._landing / "_incomplete", table, rows)).rename(landed)
 
     @property
     def updates(self):
@@ -123,6 +125,20 @@ def test_an_interrupted_ingest_loses_and_repeats_nothing(spark, feed, warehouse,
     assert all(began <= row["ingestion_timestamp"].replace(tzinfo=UTC) <= datetime.now(UTC) for row in rows_of(staging))
 
 
+def test_a_running_stream_takes_new_files_and_keeps_its_state_on_disk(spark, feed):
+    stream = live_tables.track_latest_state(feed.updates, feed.output, Schedule(feed.schedule.checkpoint, "1 second"))
+    try:
+        for name, when in (("newer", 2), ("older", 1)):
+            feed.add("case_staging", [update("a", states((name, when)), ingested=10 - when)])
+            stream.processAllAvailable()
+        measured = stream.recentProgress[-1].stateOperators[0].customMetrics
+    finally:
+        stream.stop()
+    latest = live_tables.LATEST_STATE.read(spark, feed.output)
+    assert latest.select("last_estado", "last_ingested").collect() == [("newer", day(9))]
+    assert any(metric.startswith("rocksdb") for metric in measured)
+
+
 def test_the_ingest_never_creates_staging(feed, warehouse):
     with pytest.raises(TableError):
         stage_deliveries(feed.deliveries, warehouse.staging, warehouse.quarantine, feed.schedule)
