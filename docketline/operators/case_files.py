@@ -4,80 +4,72 @@ Unlike the message ingest, a load repairs nothing: a line is either taken as it
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketline.functions.columns import once
-from docketline.functions.json_values import as_number, as_object, as_objects, as_text, with_json
-from docketline.functions.timelines import AMOUNT, HISTORIES, STATE
-from docketline.functions.times import parse_iso_time
+from docketline.functions.json_values import as_number, as_object, as_objects, as_text, as_time, with_json
 from docketline.schemas import MASTER_COLUMNS
 
-# The keys that an object may have, each with the column it fills and how its value is read.
-Fields = dict[str, tuple[str, Callable[[Column], Column]]]
 
+class _Shape:
+    """The keys that a JSON object may have, each with the field that it fills and how its value is read.
 
-def parse_case_files(lines: DataFrame) -> DataFrame:
-    """Add ``error`` ('malformed', 'no_ref' or 'bad_field') and, where it is null, the master's columns.
-
-    Each key is read into a typed value that is null if the JSON does not fit, so a field is bad exactly
-    when it was sent and yet reads as null.
+    A value that does not fit is read as null, so a field is bad exactly when it was sent and yet is null.
     """
-    typed = (
-        with_json(lines, F.col("line_text"))
-        .withColumn("sent", as_object(F.col("json")))
-        .withColumn("typed", _read_object(F.col("sent"), _CASE_FIELDS))
-    )
-    fits = _fits(F.col("sent"), F.col("typed"), _CASE_FIELDS)
-    for history, fields in _ELEMENT_FIELDS.items():
-        items = as_objects(F.col("sent")[history.json_key])
-        fitting = F.zip_with(items, f"typed.{history.column}", _fits_fields(fields))
-        fits &= F.coalesce(F.array_min(fitting), F.lit(True))
-    error = (
-        F.when(F.isnull("sent"), "malformed")
-        .when(F.coalesce("typed.case_ref", F.lit("")) == "", "no_ref")
-        .when(~fits, "bad_field")
-    )
-    values = {column: F.col(f"typed.{column}") for column in MASTER_COLUMNS}
-    values |= {history.column: F.coalesce(values[history.column], F.array()) for history in HISTORIES}
-    is_valid = F.isnull("error")
-    case = [F.when(is_valid, value).alias(column) for column, value in values.items()]
-    return typed.withColumn("error", once(error)).select(*lines.columns, "error", *case)
-
 
-def _read_object(sent: Column, fields: Fields) -> Column:
-    return F.struct(*(read(sent[key]).alias(column) for key, (column, read) in fields.items()))
+    def __init__(self, **keys: tuple[str, Callable[[Column], Column]]):
+        self._keys = keys
 
+    def read(self, sent: Column) -> Column:
+        return F.struct(*(read(sent[key]).alias(field) for key, (field, read) in self._keys.items()))
 
-def _read_list(sent: Column, fields: Fields) -> Column:
-    return F.transform(as_objects(sent), lambda item: _read_object(item, fields))
+    def read_list(self, sent: Column) -> Column:
+        return F.transform(as_objects(sent), self.read)
 
+    def fits(self, sent: Column, typed: Column) -> Column:
+        """Whether ``sent`` is an object with no more keys than were either readable or JSON null."""
+        taken = [F.isnotnull(typed[field]) | F.is_variant_null(sent[key]) for key, (field, _) in self._keys.items()]
+        return F.size(sent).eqNullSafe(sum(is_taken.cast("int") for is_taken in taken))
 
-def _read_time(sent: Column) -> Column:
-    return parse_iso_time(F.variant_get(sent, "$", "string"))
+    def all_fit(self, sent: Column, typed: Column) -> Column:
+        """Whether each item of a list fits; null if there is no list."""
+        return F.array_min(F.zip_with(as_objects(sent), typed, self.fits))
 
 
-def _fits(sent: Column, typed: Column, fields: Fields) -> Column:
-    """Whether ``sent`` is an object in which every key is known and every value null or readable."""
-    understood = [F.isnotnull(typed[column]) | F.is_variant_null(sent[key]) for key, (column, _) in fields.items()]
-    return F.size(sent).eqNullSafe(sum(condition.cast("int") for condition in understood))
+_AMOUNT = _Shape(importe=("importe", as_number), timestamp=("ts", as_time))
+_STATE = _Shape(estado=("estado", as_text), timestamp=("ts", as_time))
+_CASE = _Shape(
+    Ref=("case_ref", as_text),
+    Procedimiento=("procedimiento", as_text),
+    Juzgado=("juzgado", as_text),
+    Cuantia=("cuantia", _AMOUNT.read_list),
+    Estado=("estado", _STATE.read_list),
+    FechaCreacion=("fecha_creacion", as_time),
+)
 
 
-def _fits_fields(fields: Fields) -> Callable[[Column, Column], Column]:
-    return lambda sent, typed: _fits(sent, typed, fields)
-
+def parse_case_files(lines: DataFrame) -> DataFrame:
+    """Add ``error`` and, where it is null, the master's columns. Everything but the ref may be missing.
 
-_ELEMENT_FIELDS = {
-    AMOUNT: {"importe": ("importe", as_number), "timestamp": ("ts", _read_time)},
-    STATE: {"estado": ("estado", as_text), "timestamp": ("ts", _read_time)},
-}
-_CASE_FIELDS: Fields = {
-    "Ref": ("case_ref", as_text),
-    "Procedimiento": ("procedimiento", as_text),
-    "Juzgado": ("juzgado", as_text),
-    "Cuantia": ("cuantia", partial(_read_list, fields=_ELEMENT_FIELDS[AMOUNT])),
-    "Estado": ("estado", partial(_read_list, fields=_ELEMENT_FIELDS[STATE])),
-    "FechaCreacion": ("fecha_creacion", _read_time),
-}
+    A line is 'malformed' unless it is one JSON object, has 'no_ref' unless Ref is a non-empty string, and
+    has a 'bad_field' if there is an unknown key, a wrong type, an unreal time or a null element anywhere.
+    """
+    sent, typed = F.col("sent"), F.col("typed")
+    elements_fit = _AMOUNT.all_fit(sent["Cuantia"], typed.cuantia) & _STATE.all_fit(sent["Estado"], typed.estado)
+    error = (
+        F.when(F.isnull(sent), "malformed")
+        .when(F.isnull(typed.case_ref) | (typed.case_ref == ""), "no_ref")
+        .when(~_CASE.fits(sent, typed) | ~elements_fit, "bad_field")
+    )
+    checked = (
+        with_json(lines, F.col("line_text"))
+        .withColumn("sent", as_object(F.col("json")))
+        .withColumn("typed", _CASE.read(sent))
+        .withColumn("error", once(error))
+    )
+    values = {column: typed[column] for column in MASTER_COLUMNS}
+    values |= {column: F.coalesce(typed[column], F.array()) for column in ("cuantia", "estado")}
+    case = [F.when(F.isnull("error"), value).alias(column) for column, value in values.items()]
+    return checked.select(*lines.columns, "error", *case)

@@ -8,39 +8,39 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketline import settings
 from docketline.functions.columns import quotient
-from docketline.functions.times import MICROSECOND, MINUTE
 from docketline.operators.joins import lookup
 from docketline.sources.scratch import materialize
 
-_BIN_MICROS = 10 * MINUTE // MICROSECOND
+# Bin widths in microseconds: ten minutes, and a fortieth of a second.
+_WIDE = 600_000_000
+_NARROW = 25_000
+
+_GROUP_FIGURES = ("n_rows", "n", "mean", "max")
 
 
 def duration_quantiles(rows: DataFrame, keys: Sequence[str], micros: str, **quantiles: Fraction) -> DataFrame:
     """Per group: ``n_rows``, and of its non-null durations ``n``, ``mean``, ``max`` and each named quantile.
 
     Quantile q is the value at position q * n, rounded up. Spark's ``percentile`` would gather all of a
-    group's values in one task. Here a first pass builds a histogram of ten-minute bins, which tells
-    the one bin that holds each position, and a second pass counts the distinct values of those bins alone.
+    group's values in one task. Here a histogram tells the one bin that holds each position, and only the
+    distinct values of that bin are ordered. Bins too crowded for one task are first subdivided.
     """
-    durations = rows.select(*keys, F.col(micros).alias("duration"), quotient(micros, _BIN_MICROS).alias("bin"))
+    durations = rows.select(*keys, F.col(micros).alias("duration"))
     is_wanted = reduce(operator.or_, map(_holds, quantiles.values()), F.col("n") == 0)
-    bins = materialize(_histogram(durations, keys).where(is_wanted).drop("here"))
+    bins, width = materialize(_histogram(durations, keys).where(is_wanted)), _WIDE
+    if not bins.where(F.col("here") > settings.HOT_CASE_WEIGHT.get(rows.sparkSession)).isEmpty():
+        bins, width = materialize(_subdivided(bins, width, _NARROW, durations, keys).where(is_wanted)), _NARROW
 
-    up_to_value = Window.partitionBy(*keys, "bin").orderBy("duration")
-    values = (
-        lookup(durations, bins, [*keys, "bin"], "inner")
-        .groupBy(*bins.columns, "duration")
-        .agg(F.count("*").alias("here"))
-        .withColumn("below", F.col("below") + F.sum("here").over(up_to_value) - F.col("here"))
-    )
-    picked = [F.max(F.when(_holds(share), F.col("duration"))).alias(name) for name, share in quantiles.items()]
-    return values.groupBy(*keys, "n_rows", "n", "mean", "max").agg(*picked)
+    values = _subdivided(bins, width, 1, durations, keys)
+    picked = [F.max(F.when(_holds(share), F.col("bin"))).alias(name) for name, share in quantiles.items()]
+    return values.groupBy(*keys, *_GROUP_FIGURES).agg(*picked)
 
 
 def _histogram(durations: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and bin, the number of durations ``here`` and ``below``, beside the figures of the whole group."""
-    bins = durations.groupBy(*keys, "bin").agg(
+    bins = durations.groupBy(*keys, quotient("duration", _WIDE).alias("bin")).agg(
         F.count("*").alias("bin_rows"),
         F.count("duration").alias("here"),
         F.sum(F.col("duration").cast("double")).alias("bin_total"),
@@ -60,6 +60,19 @@ def _histogram(durations: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _subdivided(bins: DataFrame, width: int, new_width: int, durations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same histogram with narrower bins, for the durations that fall into the given ones."""
+    up_to_here = Window.partitionBy(*keys, "bin").orderBy("new_bin")
+    return (
+        lookup(durations.withColumn("bin", quotient("duration", width)), bins, [*keys, "bin"], "inner")
+        .groupBy(*keys, *_GROUP_FIGURES, "bin", "below", quotient("duration", new_width).alias("new_bin"))
+        .agg(F.count("duration").alias("here"))
+        .withColumn("below", F.col("below") + F.sum("here").over(up_to_here) - F.col("here"))
+        .drop("bin")
+        .withColumnRenamed("new_bin", "bin")
+    )
+
+
 def _holds(share: Fraction) -> Column:
     """Whether the quantile's position is among the ``here`` values that follow the ``below`` smaller ones."""
     position = quotient(F.col("n") * share.numerator + (share.denominator - 1), share.denominator)

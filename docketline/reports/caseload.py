@@ -1,7 +1,7 @@
 """Dashboard summaries of the caseload.
 
 Each case is reduced inside its row and then aggregated map-side, so only one row per task and group
-is shuffled. Shares and ranks are windows over those groups (procedures, courts, state names).
+is shuffled. Shares and ranks are windows over those groups (procedures and courts).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,18 +35,26 @@ def court_workload(master: DataFrame) -> DataFrame:
 
 
 def top_states(master: DataFrame, top: int = 5) -> DataFrame:
-    """The most frequent step names, over all cases and within each procedure."""
+    """The most frequent step names, over all cases and within each procedure.
+
+    Each group's total is counted as one more row, without a name, which always ranks first. Spark can
+    therefore keep just the leaders of each task, and their shares need none of the other names.
+    """
+    counts = master.select("procedimiento", F.inline(ordered_steps())).groupBy("procedimiento", "estado").count()
     level = F.when(F.grouping("procedimiento") == 1, "all").otherwise("procedure")
-    names = (
-        master.select("procedimiento", F.inline(ordered_steps()))
-        .groupingSets([["estado"], ["procedimiento", "estado"]], "procedimiento", "estado")
-        .agg(level.alias("grouping_level"), F.count("*").alias("n_steps"))
-    )
-    group = ("grouping_level", "procedimiento")
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n_steps"), "estado")).cast("bigint")
-    share = share_of("n_steps", *group)
-    ranked = names.select(*group, rank.alias("state_rank"), "estado", "n_steps", share.alias("share"))
-    return ranked.where(F.col("state_rank") <= top)
+    names = counts.cube("procedimiento", "estado").agg(level.alias("grouping_level"), F.sum("count").alias("n_steps"))
+
+    group = Window.partitionBy("grouping_level", "procedimiento")
+    place = F.row_number().over(group.orderBy(F.desc("n_steps"), F.asc_nulls_first("estado")))
+    leaders = names.withColumn("place", place).where(F.col("place") <= top + 1)
+    return leaders.select(
+        "grouping_level",
+        "procedimiento",
+        (F.col("place") - 1).cast("bigint").alias("state_rank"),
+        "estado",
+        "n_steps",
+        (F.col("n_steps") / F.max("n_steps").over(group)).alias("share"),
+    ).where("state_rank > 0")
 
 
 def state_funnel(master: DataFrame, transitions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketline.sources.files import Location
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -54,7 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = Location(spark, shared_root(spark)).new_session_folder("docketline").path
-    return _application_folders[application]
+    root = shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        _application_folders[key] = Location(spark, root).new_session_folder("docketline").path
+    return _application_folders[key]

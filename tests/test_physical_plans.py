@@ -59,8 +59,9 @@ def test_latencies_read_the_times_but_not_the_values(spark, awkward_dir, plan_of
     assert "importe" not in read and "estado:string" not in read
 
 
-def test_each_task_keeps_only_its_largest_claims(spark, awkward_dir, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_pending_claims(spark, awkward_dir)))
+@pytest.mark.parametrize("name", ["top_pending_claims", "top_states"])
+def test_each_task_passes_on_only_its_leaders(spark, awkward_dir, plan_of, name):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(REPORTS[name](spark, awkward_dir)))
 
 
 def test_a_message_is_parsed_once_and_staging_is_pruned_by_day(spark, awkward_dir, warehouse, plan_of):
