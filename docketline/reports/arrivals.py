@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketline.functions.timelines import STATE
@@ -69,13 +69,13 @@ def approx_hot_cases(staging: DataFrame, share: float = 0.0045) -> DataFrame:
     candidates are then broadcast and counted, so the long tail of refs is never shuffled.
     """
     summary = staging.freqItems(["case_ref"], support=share / (1 + share))
-    candidates = summary.select(F.explode("case_ref_freqItems").alias("candidate"))
+    candidates = summary.select(F.explode("case_ref_freqItems").alias("case_ref"))
     return (
-        staging.join(F.broadcast(candidates), F.col("case_ref") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("case_ref"))
+        staging.join(F.broadcast(candidates), "case_ref", "left_semi")
+        .groupBy("case_ref")
         .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy()))
-        .where(F.isnotnull("case_ref") & (F.col("approx_rows") >= share * F.col("total_rows")))
+        .withColumn("total_rows", staging.agg(F.count("*")).scalar())
+        .where(F.col("approx_rows") >= share * F.col("total_rows"))
     )
 
 

@@ -1,7 +1,7 @@
 """Dashboard summaries of the caseload.
 
 Each case is reduced inside its row and then aggregated map-side, so only one row per task and group
-is shuffled. Shares and ranks are windows over those groups (procedures and courts).
+is shuffled. Shares and ranks are worked out on those groups, never on the cases.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from docketline.operators.rules import rules_by_flow
 def cases_by_procedure(master: DataFrame) -> DataFrame:
     """The number and share of cases per procedure, spelt as stored."""
     procedures = master.groupBy("procedimiento").agg(F.count("*").alias("n_cases"))
-    return procedures.withColumn("share", share_of("n_cases"))
+    return procedures.withColumn("share", F.col("n_cases") / procedures.agg(F.sum("n_cases")).scalar())
 
 
 def court_workload(master: DataFrame) -> DataFrame:
@@ -30,6 +30,7 @@ def court_workload(master: DataFrame) -> DataFrame:
         F.count_if(is_pending(last_item("steps").estado)).alias("n_pending"),
         F.sum(F.size("steps")).alias("n_steps"),
     )
+    # There is one row per court by now, so a single task can rank them.
     rank = F.rank().over(Window.orderBy(F.desc("n_pending")))
     return courts.withColumns({"share": share_of("n_cases"), "workload_rank": rank.cast("bigint")})
 
@@ -117,13 +118,8 @@ def appeal_rate_by_court(master: DataFrame) -> DataFrame:
         .groupBy("juzgado")
         .agg(F.count("*").alias("n_judged"), F.count("appealed_ts").alias("n_appealed"))
     )
-    all_courts = Window.partitionBy()
-    return courts.withColumns(
-        {
-            "appeal_rate": F.col("n_appealed") / F.col("n_judged"),
-            "overall_rate": F.sum("n_appealed").over(all_courts) / F.sum("n_judged").over(all_courts),
-        }
-    )
+    overall_rate = courts.agg(F.sum("n_appealed") / F.sum("n_judged")).scalar()
+    return courts.withColumns({"appeal_rate": F.col("n_appealed") / F.col("n_judged"), "overall_rate": overall_rate})
 
 
 def procedure_variants(master: DataFrame) -> DataFrame:

@@ -124,9 +124,12 @@ class Snapshot:
         """One scan however many folders there are; only adopted data, which may be partitioned, gets its own."""
         if len(folders) > 1 and _is_adopted(folders[0]):
             return self._scan(name, folders[:1]).union(self._scan(name, folders[1:]))
-        reader = self.spark.read.schema(f"{self.schema(name)}, _write INT, _removed BOOLEAN")
-        rows = reader.parquet(*map(self._path, folders)).select(*self._table(name).columns, "_write", "_removed")
-        return rows if folders else rows.limit(0)
+        schema = f"{self.schema(name)}, _write INT, _removed BOOLEAN"
+        if not folders:
+            # The limit tells Catalyst that there are no rows, so it drops the joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
+        return rows.select(*self._table(name).columns, "_write", "_removed")
 
     def _add(self, name: str, rows: DataFrame, is_patch: bool) -> None:
         table = self._table(name)
