@@ -98,11 +98,14 @@ def _gather(updates: DataFrame) -> DataFrame:
 
 
 def _merge_in_rows(master: DataFrame, gathered: DataFrame) -> DataFrame:
+    """Add each ref's gathered lists to its case and tidy them there; other cases keep even their disorder."""
     # The lists take far more memory than their Parquet size suggests, so they are never broadcast.
     staged = gathered.select("case_ref", F.struct(*_LISTS).alias("staged")).hint("merge")
     is_merged = F.isnotnull("staged")
     pooled = {name: F.coalesce(F.concat(name, f"staged.{name}"), name) for name in _LISTS}
-    tidied = {h.column: F.when(is_merged, h.tidied()).otherwise(F.col(h.column)) for h in HISTORIES}
+    tidied = {
+        history.column: F.when(is_merged, history.tidied()).otherwise(F.col(history.column)) for history in HISTORIES
+    }
     return (
         master.join(staged, "case_ref", "left")
         .withColumns(pooled)
@@ -112,6 +115,7 @@ def _merge_in_rows(master: DataFrame, gathered: DataFrame) -> DataFrame:
 
 
 def _merge_in_pages(master: DataFrame, updates: DataFrame, mergeable: DataFrame) -> DataFrame:
+    """Page the hot cases whose ref is ``mergeable``, and pass the other rows on as they are."""
     attributes = master.where(stands_for_case(master)).drop(*PAGE_COLUMNS, *_LISTS)
     cases = materialize(attributes.join(mergeable, "case_ref", "left_semi"))
     lists = master.select("case_ref", *_LISTS).union(updates.select("case_ref", *_LISTS))

@@ -18,7 +18,7 @@ _RUN_ID = "trial"
 
 
 def merge_staging_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master after the scheduled merge, one row per list element."""
+    """Fold all staged updates into their cases' histories; returns the new master, one row per element."""
     tables = Tables(spark, data_dir)
     master = tables.trial_master()
     merge.merge_staging(spark, master, tables.location("case_staging"))
@@ -46,14 +46,14 @@ def incremental_merge_with_orphans(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def load_cases_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of a bulk load, line by line."""
+    """Register the cases in a bulk file; returns each line's case, or the error for which it was refused."""
     tables = Tables(spark, data_dir)
     lines, refused = tables.location("case_load_lines"), scratch_path(spark, "refused")
     return load.load_cases(spark, lines, tables.trial_master(), refused, _RUN_ID).lines
 
 
 def end_to_end_case_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's position after loading the new cases, ingesting the messages and merging."""
+    """Load the new cases, ingest the waiting messages and merge; returns where each case then stands."""
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(scratch_path(spark, "warehouse"))
     warehouse.create(spark, tables.adoptable("case_master"), tables.adoptable("case_staging"))
@@ -62,7 +62,7 @@ def end_to_end_case_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the four dashboard tables, rebuilt after a merge."""
+    """Merge, then rebuild the dashboard's four tables from that one version; returns their rows."""
     tables = Tables(spark, data_dir)
     master = tables.trial_master()
     merge.merge_staging(spark, master, tables.location("case_staging"))
@@ -70,44 +70,44 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_timelines_as_of(spark: SparkSession, data_dir: str, as_of: datetime = periods.AUDIT_TIME) -> DataFrame:
-    """The timelines as staging knew them at a past moment, one row per element."""
+    """Rebuild for an audit what staging knew at a past moment; returns one row per element."""
     staging = Tables(spark, data_dir).location("case_staging")
     timelines = replay.replay_timelines(spark, staging, scratch_path(spark, "replay"), as_of)
     return list_elements(timelines, "case_ref")
 
 
 def publish_case_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged update as the JSON message that was written to the outbox."""
+    """Write every staged update to the outbox as a message that the ingest can read; returns the messages."""
     messages = publish.publish_updates(Tables(spark, data_dir).staging, scratch_path(spark, "outbox"), _RUN_ID)
     return messages.withColumn("payload", F.col("payload").cast("string"))
 
 
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery that the ingest refuses, with the reason."""
+    """Set aside each delivery that the ingest refuses; returns the reasons, for its publisher to act on."""
     rejected = backfill.quarantine_rejected(Tables(spark, data_dir).messages, scratch_path(spark, "rejects"), _RUN_ID)
     payload_bytes = F.length("payload").cast("bigint").alias("payload_bytes")
     return rejected.select("message_id", "publish_time", "reason", payload_bytes)
 
 
 def backfill_staging_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored messages that had to be staged because staging lacked some of their content."""
+    """Recover from an outage by staging the stored messages whose content is missing; returns those."""
     tables = Tables(spark, data_dir)
     needed = backfill.backfill_staging(tables.messages, tables.trial_staging(), _RUN_ID)
     return needed.select("message_id", "case_ref", "publish_time", n_elements().alias("n_elements"), "n_missing")
 
 
 def merge_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next merge does to each case, as written to the audit table."""
+    """Record what the next merge does to each case, so that a change can be traced; returns the entries."""
     tables = Tables(spark, data_dir)
     return audit.log_merge(tables.master, tables.staging, scratch_path(spark, "audit"), _RUN_ID).drop("run_id")
 
 
 def master_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes between the earlier and the present master."""
+    """Publish the changes since the earlier master for systems that mirror it; returns one row per ref."""
     tables = Tables(spark, data_dir)
     return change_feed.capture_changes(tables.prior_master, tables.master, scratch_path(spark, "changes"))
 
 
 def remove_repeated_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refs from which the repair removes repeated rows, and whether their updates can then be merged."""
+    """Remove exact copies of master rows, which block the merge; returns the refs that had some."""
     return repair.remove_repeated_inserts(spark, Tables(spark, data_dir).trial_master())

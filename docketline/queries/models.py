@@ -11,25 +11,25 @@ from docketline.sources.scratch import scratch_path
 
 
 def predict_case_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted and actual days from filing to judgment of each case."""
+    """Learn to tell at filing how long a case will take; returns predicted and actual days to judgment."""
     return duration.train(Tables(spark, data_dir).master, scratch_path(spark, "duration-model")).predictions
 
 
 def predict_appeal(
     spark: SparkSession, data_dir: str, judged_until: datetime = periods.APPEALS_KNOWN_UNTIL
 ) -> DataFrame:
-    """The chance that each judgment is appealed, beside whether it was."""
+    """Learn which judgments get appealed; returns each one's chance beside whether it was."""
     return appeal.train(Tables(spark, data_dir).master, scratch_path(spark, "appeal-model"), judged_until).predictions
 
 
 def forecast_court_filings(
     spark: SparkSession, data_dir: str, first_week: date = periods.FIRST_FORECAST_WEEK
 ) -> DataFrame:
-    """Each court's forecast and actual filings in weeks that the model has not seen."""
+    """Forecast each court's weekly filings for staffing, beside the actual ones that the model has not seen."""
     return filings.forecast_court_filings(Tables(spark, data_dir).master, first_week, periods.FORECAST_WEEKS)
 
 
 def learned_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cases ranked by how unusual their route, pace and amounts are."""
+    """Rank all cases by how unusual their route, pace and amounts are, for review."""
     observations = anomalies.observe_histories(Tables(spark, data_dir).master)
     return anomalies.rank_anomalies(observations, anomalies.learn_surprise(observations))

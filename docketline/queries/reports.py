@@ -23,68 +23,68 @@ from docketline.reports import (
 
 
 def latest_state_and_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every case's current state and last claimed amount."""
+    """Every case's current state and last claimed amount, which the master holds only as histories."""
     return current.latest_state_and_amount(Tables(spark, data_dir).master)
 
 
 def case_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every case as open, appealable, closed or unknown."""
+    """Every case as open, appealable, closed or unknown, going by its last step."""
     return current.case_status(Tables(spark, data_dir).master)
 
 
 def stalled_cases(spark: SparkSession, data_dir: str, as_of: datetime = periods.REPORTING_TIME) -> DataFrame:
-    """Undecided cases that have not moved for more than 30 days."""
+    """Undecided cases that have not moved for more than 30 days, for their court to follow up."""
     return current.stalled_cases(Tables(spark, data_dir).master, as_of)
 
 
 def pending_age_by_court(spark: SparkSession, data_dir: str, as_of: datetime = periods.REPORTING_TIME) -> DataFrame:
-    """How old each court's undecided cases are."""
+    """How old each court's undecided cases are, which their mere number does not tell."""
     return current.pending_age_by_court(Tables(spark, data_dir).master, as_of)
 
 
 def top_pending_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each court's ten largest undecided claims."""
+    """Each court's ten largest undecided claims, where most money waits for a judgment."""
     return current.top_pending_claims(Tables(spark, data_dir).master)
 
 
 def cases_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the cases are distributed over procedures."""
+    """The number and share of cases per procedure, for the dashboard."""
     return caseload.cases_by_procedure(Tables(spark, data_dir).master)
 
 
 def court_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each court's cases, undecided cases and steps."""
+    """Each court's cases, undecided cases and steps, ranked to show where help is needed."""
     return caseload.court_workload(Tables(spark, data_dir).master)
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most frequent states, overall and per procedure."""
+    """The five most frequent states, overall and per procedure, for the dashboard."""
     return caseload.top_states(Tables(spark, data_dir).master)
 
 
 def state_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cases reached each state, and how many stand there."""
+    """How many cases reached each state and how many stand there, showing where cases pile up."""
     tables = Tables(spark, data_dir)
     return caseload.state_funnel(tables.master, tables.transitions)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures on cases, steps, money and pace."""
+    """The dashboard's headline figures on cases, steps, money at stake and pace."""
     return caseload.dashboard_kpis(Tables(spark, data_dir).master)
 
 
 def caseload_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases and money for every combination of dashboard filters."""
+    """Cases and money for every combination of dashboard filters, so that no filter needs a scan."""
     return caseload.caseload_cube(Tables(spark, data_dir).master)
 
 
 def appeal_rate_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each court's judgments are appealed."""
+    """How often each court's judgments are appealed, beside the rate of all courts."""
     return caseload.appeal_rate_by_court(Tables(spark, data_dir).master)
 
 
 def procedure_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that cases really take."""
+    """The routes that cases really take, with how common and how long each is."""
     return caseload.procedure_variants(Tables(spark, data_dir).master)
 
 
@@ -95,41 +95,41 @@ def court_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every case's steps in order, with the time between them."""
+    """Every case's steps in order with the time between them, as the dashboard draws them."""
     return histories.state_timeline(Tables(spark, data_dir).master)
 
 
 def case_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each case first reached each milestone."""
+    """When each case first reached each milestone, as a flat row for tools that cannot read lists."""
     return histories.case_milestones(Tables(spark, data_dir).master)
 
 
 def amount_at_each_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount in force at each step."""
+    """The amount in force at each step, which brings a case's two histories together."""
     return histories.amount_at_each_step(Tables(spark, data_dir).master)
 
 
 def amount_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each changed claim was given up."""
+    """How much of each changed claim was given up between its first and its last amount."""
     return histories.amount_reductions(Tables(spark, data_dir).master)
 
 
 def monthly_case_snapshots(
     spark: SparkSession, data_dir: str, first_day: date = periods.FIRST_SNAPSHOT, last_day: date = periods.LAST_SNAPSHOT
 ) -> DataFrame:
-    """Every case's state and amount at the start of each month."""
+    """Every case's state and amount at the start of each month, for reports on a past date."""
     return histories.monthly_case_snapshots(Tables(spark, data_dir).master, first_day, last_day)
 
 
 def steps_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steps per month, flow and state."""
+    """Steps per month, flow and state, with running totals to show the trend."""
     return trends.steps_by_month(Tables(spark, data_dir).master)
 
 
 def court_backlog_by_day(
     spark: SparkSession, data_dir: str, first_day: date = periods.FIRST_DAY, last_day: date = periods.LAST_DAY
 ) -> DataFrame:
-    """Each court's undecided cases day by day."""
+    """Each court's undecided cases day by day, with the inflow and outflow that explain them."""
     return trends.court_backlog_by_day(Tables(spark, data_dir).master, first_day, last_day)
 
 
@@ -139,104 +139,104 @@ def clearance_rate_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filing_cohort_outcomes(spark: SparkSession, data_dir: str, last_day: date = periods.LAST_DAY) -> DataFrame:
-    """The share of each month's filings that is judged as months pass."""
+    """The share of each month's filings that is judged as months pass, to compare cohorts fairly."""
     return trends.filing_cohort_outcomes(Tables(spark, data_dir).master, last_day)
 
 
 def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each kind of step takes."""
+    """How long each kind of step takes, to find the bottlenecks of a procedure."""
     return durations.step_durations(Tables(spark, data_dir).master)
 
 
 def timeline_gap_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steps that took far longer than their like."""
+    """Steps that took far longer than the same step in other cases, for review."""
     return durations.timeline_gap_anomalies(Tables(spark, data_dir).master)
 
 
 def time_to_judgment_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time from filing to judgment per court and flow."""
+    """The time from filing to first judgment per court and flow, to compare the courts' pace."""
     return durations.time_to_judgment_by_court(Tables(spark, data_dir).master)
 
 
 def judgment_survival_curve(spark: SparkSession, data_dir: str, as_of: datetime = periods.REPORTING_TIME) -> DataFrame:
-    """The share of cases still waiting for a judgment after each number of days."""
+    """The share of cases still waiting for a judgment after each number of days, undecided ones counted."""
     return durations.judgment_survival_curve(Tables(spark, data_dir).master, as_of)
 
 
 def expected_days_to_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected days from each state to the next judgment."""
+    """How many more days a case in each state can expect to wait for its next judgment."""
     tables = Tables(spark, data_dir)
     return durations.expected_days_to_decision(tables.master, tables.transitions)
 
 
 def transition_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive steps that the procedure does not allow."""
+    """Consecutive steps that the case's procedure does not allow."""
     tables = Tables(spark, data_dir)
     return conformance.transition_violations(tables.master, tables.transitions)
 
 
 def first_state_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases that do not begin with their filing."""
+    """Cases that do not begin with their filing, because it is missing or misdated."""
     return conformance.first_state_violations(Tables(spark, data_dir).master)
 
 
 def amount_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts that rise or are negative."""
+    """Amounts that rise or are negative, although a claim may only fall, and only to zero."""
     return conformance.amount_violations(Tables(spark, data_dir).master)
 
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed moves beside their configured probabilities."""
+    """Observed moves beside their configured probabilities, to check the rules against practice."""
     tables = Tables(spark, data_dir)
     return conformance.transition_matrix(tables.master, tables.transitions)
 
 
 def skipped_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forbidden moves, and how many states they skip."""
+    """Forbidden moves with how many states they skip, which tells lost updates from wrong ones."""
     tables = Tables(spark, data_dir)
     return conformance.skipped_states(tables.master, tables.transitions)
 
 
 def conformance_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many corrections each history needs to be allowed."""
+    """How many corrections each history needs to be allowed, so that the worst can be mended first."""
     tables = Tables(spark, data_dir)
     return conformance.conformance_distance(tables.master, tables.transitions)
 
 
 def next_state_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states that may come next for each case."""
+    """The states that may come next for each case, with their configured probabilities."""
     tables = Tables(spark, data_dir)
     return outlook.next_state_candidates(tables.master, tables.transitions)
 
 
 def caseload_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each court's expected cases per state after further steps."""
+    """Each court's expected cases per state after further steps, for planning."""
     tables = Tables(spark, data_dir)
     return outlook.caseload_projection(tables.master, tables.transitions)
 
 
 def normalisation_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the ingest drops from accepted messages."""
+    """What the ingest drops from accepted messages, which no quarantine would show."""
     return deliveries.normalisation_losses(Tables(spark, data_dir).messages)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types that publishers send."""
+    """The keys and JSON types that publishers send and since when, to notice a change of format."""
     return deliveries.payload_schema_drift(Tables(spark, data_dir).messages)
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redelivered and republished messages per day."""
+    """How much of each day's traffic is repeated, by the queue and by publishers."""
     return deliveries.redelivery_report(Tables(spark, data_dir).messages)
 
 
 def ingest_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time from event to staging, per day."""
+    """The time from event to staging per day, and how often it exceeds a merge cycle."""
     return arrivals.ingest_latency_by_day(Tables(spark, data_dir).staging)
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of ingest latency, per month."""
+    """The estimated median and tail of ingest latency per month, to hold against service levels."""
     return arrivals.approx_latency_quantiles(Tables(spark, data_dir).staging)
 
 
@@ -246,27 +246,27 @@ def approx_active_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few cases that dominate the update traffic."""
+    """The few cases that dominate the update traffic, and so the cost of a merge."""
     return arrivals.approx_hot_cases(Tables(spark, data_dir).staging)
 
 
 def staged_element_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and how often each state and amount was staged."""
+    """When and how often each state and amount was staged, to trace where a value came from."""
     return arrivals.staged_element_audit_trail(Tables(spark, data_dir).staging)
 
 
 def late_arriving_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """States that arrived after a newer one of the same case."""
+    """States that arrived after a newer one of the same case, and so changed its past."""
     return arrivals.late_arriving_states(Tables(spark, data_dir).staging)
 
 
 def restated_monthly_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late updates changed the step counts of closed months."""
+    """How late updates changed the step counts of closed months, and so when a month can be trusted."""
     return arrivals.restated_monthly_steps(Tables(spark, data_dir).staging)
 
 
 def orphan_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged updates whose case is not registered."""
+    """Staged updates that no merge takes because their case is not registered."""
     tables = Tables(spark, data_dir)
     return merging.orphan_staged_events(tables.staging, tables.master)
 
@@ -278,19 +278,19 @@ def duplicate_master_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_case_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's position with the updates not merged yet."""
+    """Each case's position with the updates not merged yet, for use between merges."""
     tables = Tables(spark, data_dir)
     return merging.live_case_view(tables.master, tables.staging)
 
 
 def reconcile_staging_with_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every staged element."""
+    """What became of every staged element, to prove that the merge lost none."""
     tables = Tables(spark, data_dir)
     return merging.reconcile_staging_with_master(tables.staging, tables.master, tables.merge_runs)
 
 
 def merge_freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long staged rows waited for a merge."""
+    """How long staged rows waited for a merge, which is how far the dashboard lags."""
     tables = Tables(spark, data_dir)
     return freshness.merge_freshness_lag(tables.staging, tables.merge_runs)
 
@@ -308,7 +308,7 @@ def master_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instants at which a case has two states or amounts."""
+    """Instants at which a case has two states or amounts, so that neither is clearly the later."""
     tables = Tables(spark, data_dir)
     return quality.conflicting_updates(tables.master, tables.staging)
 

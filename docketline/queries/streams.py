@@ -14,19 +14,19 @@ from docketline.streaming.runner import Schedule
 
 
 def stream_ingest_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the ingest staged, one row per element of each accepted delivery."""
+    """Stream the messages into staging, validated and normalised; returns one row per staged element."""
     return elements(_staged(spark, data_dir, deduplicate=False), "message_id", "case_ref", keep_empty=True)
 
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the deduplicating ingest staged, one row per accepted message."""
+    """Ingest so that a redelivered message is staged only once; returns one row per staged message."""
     return _staged(spark, data_dir, deduplicate=True).select(
         "message_id", "publish_time", "case_ref", STATE.length().alias("n_states"), AMOUNT.length().alias("n_amounts")
     )
 
 
 def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived delivery, with the length and SHA-256 of the bytes that were stored."""
+    """Keep every delivery unchanged for audits and replays; returns each one's length and SHA-256."""
     archive, schedule = _trial(spark)
     ingest.archive_deliveries(Tables(spark, data_dir).message_stream, archive, schedule).awaitTermination()
     return ingest.read_archive(spark, archive).select(
@@ -40,7 +40,7 @@ def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_merge_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's position after staging has been streamed into the master."""
+    """Merge updates as they are staged rather than on a schedule; returns where each case then stands."""
     tables = Tables(spark, data_dir)
     master, schedule = tables.trial_master(), Schedule(scratch_path(spark, "checkpoint"))
     merge.merge_continuously(tables.staging_stream, master, schedule).awaitTermination()
@@ -48,21 +48,21 @@ def stream_merge_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of each ref's newest state and amount."""
+    """Keep each ref's newest state and amount, for readers that cannot wait for a merge."""
     output, schedule = _trial(spark)
     live_tables.track_latest_state(Tables(spark, data_dir).staging_stream, output, schedule).awaitTermination()
     return live_tables.LATEST_STATE.read(spark, output)
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of deliveries and rejections per sliding three hours."""
+    """Keep deliveries and rejections per sliding three hours, so that a broken publisher shows at once."""
     output, schedule = _trial(spark)
     live_tables.track_ingest_health(Tables(spark, data_dir).message_stream, output, schedule).awaitTermination()
     return live_tables.INGEST_HEALTH.read(spark, output)
 
 
 def stream_court_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of steps and judgments per court and three hours."""
+    """Keep each court's steps and judgments per three hours, for a live dashboard."""
     tables = Tables(spark, data_dir)
     output, schedule = _trial(spark)
     live_tables.track_court_activity(tables.staging_stream, tables.master, output, schedule).awaitTermination()
@@ -70,7 +70,7 @@ def stream_court_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_transition_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing alerts on staged steps that do not follow from their case's history."""
+    """Alert on staged steps that do not follow from their case's history; returns the alerts that stand."""
     tables = Tables(spark, data_dir)
     output, schedule = _trial(spark)
     stream = alerts.watch_transitions(tables.staging_stream, tables.master, tables.transitions, output, schedule)
@@ -79,14 +79,14 @@ def stream_transition_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts on undecided cases that got no update for more than 30 days."""
+    """Alert on undecided cases that get no update for more than 30 days, and note when they wake."""
     output, schedule = _trial(spark)
     alerts.watch_silences(Tables(spark, data_dir).staging_stream, output, schedule).awaitTermination()
     return alerts.SILENCE_ALERTS.read(spark, output)
 
 
 def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts of ten or more updates to one case."""
+    """Find ten or more updates to one case in close succession, the mark of a publisher in a retry loop."""
     output, schedule = _trial(spark)
     alerts.watch_bursts(Tables(spark, data_dir).staging_stream, output, schedule).awaitTermination()
     return alerts.read_bursts(spark, output)

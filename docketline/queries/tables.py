@@ -59,7 +59,8 @@ class Tables:
         if not self._is_live(table):
             return self.location(table)
         copy = scratch_path(self.spark, table)
-        (self.staging if table == "case_staging" else self._master(table)).write.parquet(copy)
+        rows = self.staging if table == "case_staging" else open_master(self.spark, self.location(table)).read(CASES)
+        rows.write.parquet(copy)
         return copy
 
     def trial_master(self, table: str = "case_master") -> str:

@@ -10,8 +10,8 @@ from docketline.functions.timelines import AMOUNT, STATE
 from docketline.functions.times import month_of
 from docketline.operators.cases import rows_per_ref, shared_refs
 from docketline.operators.elements import ELEMENT, elements
-from docketline.operators.joins import lookup
 from docketline.operators.merge_runs import last_successful_run
+from docketline.operators.skew import HotCases
 from docketline.schemas import MASTER_COLUMNS
 from docketline.sources.scratch import materialize
 
@@ -51,14 +51,16 @@ def duplicate_master_refs(master: DataFrame, staging: DataFrame) -> DataFrame:
 
 def live_case_view(master: DataFrame, staging: DataFrame) -> DataFrame:
     """Each case's latest state and amount as the next merge will leave them, and whether the master is behind."""
+    shared = materialize(shared_refs(master))
     staged = (
         staging.groupBy("case_ref")
         .agg(F.max(STATE.latest()).alias("staged_state"), F.max(AMOUNT.latest()).alias("staged_amount"))
-        .join(shared_refs(master), "case_ref", "left_anti")
+        .join(shared, "case_ref", "left_anti")
     )
     stored = master.select("case_ref", "juzgado", STATE.latest().alias("state"), AMOUNT.latest().alias("amount"))
     live_state, live_amount = F.greatest("state", "staged_state"), F.greatest("amount", "staged_amount")
-    return lookup(stored, staged, ["case_ref"]).select(
+    much_shared = HotCases(shared.withColumnRenamed("master_rows", "weight"))
+    return much_shared.join(stored, staged, "left").select(
         "case_ref",
         "juzgado",
         F.col("state.estado").alias("master_estado"),

@@ -112,12 +112,13 @@ def require_columns(found: str | StructType, declared: str, table: str) -> None:
         raise TableError(f"{table} lacks the declared columns: {', '.join(wrong)}")
 
 
-def checked_parquet_path(location: Location, declared: str) -> str:
-    """The absolute path of existing Parquet data that has the declared columns."""
+def require_parquet(location: Location, declared: str) -> dict[str, str]:
+    """Fail unless Parquet data with the declared columns exists, and return all of its columns."""
     if not location.exists():
         raise TableError(f"{location.path} does not exist")
-    require_columns(location.spark.read.parquet(location.path).schema, declared, location.path)
-    return location.qualified()
+    found = location.spark.read.parquet(location.path).schema
+    require_columns(found, declared, location.path)
+    return column_types(found)
 
 
 def stream_parquet(location: Location, schema: str, files_per_batch: int | None = None) -> DataFrame:

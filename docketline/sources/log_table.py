@@ -13,9 +13,9 @@ from docketline.functions.times import at
 from docketline.sources.files import (
     Location,
     TableError,
-    checked_parquet_path,
     column_types,
     require_columns,
+    require_parquet,
     stream_parquet,
 )
 
@@ -43,8 +43,10 @@ class LogTable:
         if not self._definition.exists():
             if any(not name.startswith("_") for name in self.location.names()):
                 raise TableError(f"{self.location.path} is not empty; adopt its rows into a table elsewhere")
-            adopted = adopt and checked_parquet_path(Location(self.spark, adopt), adopted_schema or self.schema)
-            self._definition.create_json({"schema": self.schema, "adopted": adopted})
+            adopted = Location(self.spark, adopt) if adopt else None
+            if adopted:
+                require_parquet(adopted, adopted_schema or self.schema)
+            self._definition.create_json({"schema": self.schema, "adopted": adopted and adopted.qualified()})
         return self.require()
 
     def require(self) -> LogTable:

@@ -3,6 +3,9 @@
 Parquet has no row-level update, and overwriting a folder that is being read destroys it. So each
 write goes to a new folder, and a small numbered manifest names the folders that make up a version.
 A job that stops before writing its manifest has changed nothing.
+
+Rows added to a table carry the number of their ``_write``. Those of an upsert hide the rows of earlier
+writes that have the same key, and one marked ``_removed`` does nothing else.
 """
 
 import re
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docketline import settings
 from docketline.operators.joins import lookup
-from docketline.sources.files import Location, TableError, WriteConflictError, checked_parquet_path, column_types
+from docketline.sources.files import Location, TableError, WriteConflictError, column_types, require_parquet
 
 _FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
 
@@ -60,16 +63,24 @@ class Snapshot:
         return datetime.fromisoformat(self.marks[name]) if name in self.marks else None
 
     def schema(self, name: str) -> str:
-        return ", ".join(f"{column} {type_}" for column, type_ in self._table(name).columns.items())
+        return ", ".join(f"`{column}` {type_}" for column, type_ in self._table(name).columns.items())
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders of a table, oldest first. After ``replace`` there is one, fit for any reader."""
         return [self._path(folder) for folder in self._table(name).folders]
 
     def declare(self, name: str, schema: str, key: Sequence[str] = (), adopt: str | None = None) -> None:
-        """Start a table that ``upsert`` changes by ``key``, empty or with the rows at ``adopt``, uncopied."""
-        folders = [checked_parquet_path(Location(self.spark, adopt), schema)] if adopt else []
-        self._tables[name] = _Table(column_types(schema), list(key), folders)
+        """Start a table that ``upsert`` changes by ``key``.
+
+        It is empty, or has the rows at ``adopt``, uncopied and with whatever further columns they have.
+        """
+        table = _Table(column_types(schema), list(key), folders=[])
+        if adopt:
+            existing = Location(self.spark, adopt)
+            found = require_parquet(existing, schema)
+            table.columns |= {column: type_ for column, type_ in found.items() if column not in ("_write", "_removed")}
+            table.folders.append(existing.qualified())
+        self._tables[name] = table
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that match a row of ``only``, whose columns are part of the key."""

@@ -103,8 +103,8 @@ def watch_transitions(
         arrived = step_rows(rows)
         snapshot.append(STAGED_STEPS.name, arrived)
         refs = materialize(arrived.groupBy("case_ref").agg(F.min("ts").alias("since"), F.count("*").alias("weight")))
-        cases = materialize(alone_with_ref(lookup(flows, refs.drop("weight"), ["case_ref"], "inner")))
         busy = HotCases(refs)
+        cases = materialize(alone_with_ref(busy.join(flows, refs.drop("weight"), "inner")))
 
         steps = snapshot.read(STAGED_STEPS.name).withColumn("is_new", F.lit(True)).unionByName(stored_steps)
         forbidden = lookup(_new_moves(busy.join(steps, cases, "inner")), rules_by_flow(transitions), MOVE, "left_anti")

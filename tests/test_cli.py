@@ -1,10 +1,13 @@
 """A day of operations through the command line, on a few made-up cases."""
 
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from docketline import queries
 from docketline.cli import main
 from docketline.plans.change_feed import CHANGES
 from docketline.plans.replay import TIMELINES
@@ -85,6 +88,7 @@ def test_the_scheduled_jobs_one_by_one(spark, run, warehouse, lines, landing, tm
 def test_one_command_does_it_all_and_models_learn_from_the_result(run, lines, landing, tmp_path):
     run("refresh", "--lines", lines, "--text", "--load-id", "first", "--source", landing)
     assert last_states(run, tmp_path / "result") == {"a": "Contestación", "b": "Sentencia"}
+    assert "Sentencia" in run("query", "transition_violations")
     for model, column in (("duration", "predicted_days"), ("appeal", "appeal_prob")):
         assert json.loads(run("train", model, tmp_path / model))["test_cases"] == 0
         assert column in run("score", model, tmp_path / model)
@@ -108,3 +112,8 @@ def test_each_live_table_can_be_kept_and_read(run, awkward_dir, landing, tmp_pat
     run(stream, *(["--source", landing] if stream == "ingest-health" else []))
     run("show", stream, "--output", tmp_path / "table")
     assert pq.read_table(tmp_path / "table").num_rows > 0
+
+
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` ", catalogue, re.MULTILINE)) == queries.by_name().keys()

@@ -116,6 +116,16 @@ def test_a_stopped_merge_leaves_the_master_whole_and_can_be_run_again(spark, awk
     assert [run["outcome"] for run in rows_of(runs)] == ["failed", "succeeded"]
 
 
+@pytest.mark.usefixtures("small_limits")
+def test_further_columns_of_an_adopted_master_survive_the_merge(spark, warehouse, frame, stored, tmp_path):
+    master, staged = [case("small"), case("mass")], [update("small", UNTIDY), *[update("mass", UNTIDY)] * 30]
+    frame("case_master", master).withColumn("file note", F.upper("case_ref")).write.parquet(str(tmp_path / "existing"))
+    warehouse.create(spark, str(tmp_path / "existing"), stored("case_staging", staged))
+    merge_staging(spark, warehouse.master, warehouse.staging)
+    expected = [row | {"file note": row["case_ref"].upper()} for row in brute_force.merged(master, staged)]
+    assert_same_rows(master_of(spark, warehouse), expected)
+
+
 def test_a_strict_merge_refuses_updates_for_a_shared_ref(spark, awkward_warehouse):
     before = files_below(awkward_warehouse.master)
     with pytest.raises(SharedRefError):
