@@ -62,6 +62,7 @@ def track_court_activity(updates: DataFrame, master: DataFrame, location: str, s
 
     A step counts for the court that ``master`` names, the least if its rows disagree, null if it names none.
     """
+    courts = master.groupBy("case_ref").agg(F.min("juzgado").alias("juzgado"))
 
     def add_steps(snapshot: Snapshot, steps: DataFrame) -> None:
         per_case = materialize(
@@ -69,8 +70,8 @@ def track_court_activity(updates: DataFrame, master: DataFrame, location: str, s
                 F.count("*").alias("n_steps"), F.count_if(~is_pending("estado")).alias("n_judgments")
             )
         )
-        courts = master.groupBy("case_ref").agg(F.min("juzgado").alias("juzgado"))
-        added = per_case.join(courts.join(per_case, "case_ref", "left_semi"), "case_ref", "left").drop("case_ref")
+        # Starting from the master plans these joins in its session; a stateful stream's has no adaptive execution.
+        added = courts.join(per_case, "case_ref", "left_semi").join(per_case, "case_ref", "right").drop("case_ref")
         stored = snapshot.read(COURT_ACTIVITY.name, only=per_case.select("window_start").distinct())
         sums = [F.sum(count).alias(count) for count in ("n_steps", "n_judgments")]
         snapshot.upsert(COURT_ACTIVITY.name, added.unionByName(stored).groupBy(*COURT_ACTIVITY.key).agg(*sums))
