@@ -63,23 +63,29 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise WriteConflictError(f"{target.path} was written by another job; run again")
 
-    def read_json(self) -> dict:
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_json(self, content: dict) -> None:
+    def read_json(self) -> dict:
+        return json.loads(self.read_bytes())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         pending = self.pending()
         stream = self._file_system.create(pending._hadoop_path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.move_to(self)
 
+    def create_json(self, content: dict) -> None:
+        self.create_bytes(json.dumps(content, indent=1).encode())
+
     def new_session_folder(self, prefix: str) -> Location:
         """Make a uniquely named subfolder that is removed when the Spark application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
