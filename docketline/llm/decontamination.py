@@ -40,8 +40,8 @@ def benchmark_overlap(
     counted = docs.select("doc_id", document().alias("document"), word_count("text", WORD).alias("n_words"))
     judged = counted.join(_hits(docs, items, window, gram, max_broadcast_bytes), "document", "left")
     judged = judged.withColumns({name: F.coalesce(name, F.array()) for name in ("positions", "item_ids")})
-    n_hit = F.size("positions").cast("bigint")
-    return judged.select("doc_id", "n_words", n_hit.alias("n_hit"), _runs(F.col("positions")).alias("spans"), "item_ids")
+    n_hit, spans = F.size("positions").cast("bigint"), _runs(F.col("positions"))
+    return judged.select("doc_id", "n_words", n_hit.alias("n_hit"), spans.alias("spans"), "item_ids")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -55,8 +55,9 @@ def _hits(docs: DataFrame, items: DataFrame, window: int, gram: int, max_broadca
     """For each ``document`` that is hit, the sorted ``positions`` and ``item_ids``."""
     if not 1 <= gram <= window:
         raise ValueError(f"a fingerprint takes between 1 and {window} words, not {gram}")
-    items = materialize(items.select("item_id", _words())).where(F.size("words") > 0)
-    items = items.withColumns({"needed": F.least(F.size("words"), F.lit(window)), "k": F.least(F.size("words"), F.lit(gram))})
+    length = F.size("words")
+    items = materialize(items.select("item_id", _words())).where(length > 0)
+    items = items.withColumns({"needed": F.least(length, F.lit(window)), "k": F.least(length, F.lit(gram))})
     # An item that is shorter than a k-gram needs shorter ones, and the shortest item sets how many are compared.
     shortest = items.groupBy("k").agg(F.min("needed")).take(gram) or [(gram, window)]
     widths = F.create_map(*(F.lit(value) for k, needed in shortest for value in (k, needed - k + 1)))
@@ -68,8 +69,8 @@ def _hits(docs: DataFrame, items: DataFrame, window: int, gram: int, max_broadca
     if _size_in_bytes(of_items) <= max_broadcast_bytes:
         of_items = F.broadcast(of_items)
 
-    worded = docs.select(document().alias("document"), _words())
-    seeds = _fingerprints(worded.select("*", F.explode(widths).alias("k", "width")), window).join(of_items, ["k", "fingerprint"])
+    worded = docs.select(document().alias("document"), _words()).select("*", F.explode(widths).alias("k", "width"))
+    seeds = _fingerprints(worded, window).join(of_items, ["k", "fingerprint"])
     extended = seeds.select(
         "document",
         "item_id",

@@ -58,7 +58,11 @@ def _tiles(members: DataFrame) -> DataFrame:
         return F.when(applies, F.struct(F.lit(seeks).alias("seeks"), among_core.cast("int").alias("among_core")))
 
     crowded, is_core, seeks = F.col("crowded"), F.col("is_core"), F.col("seeks")
-    roles = F.array(role(F.lit(True), False, is_core), role(crowded, True, F.lit(False)), role(crowded & ~is_core, True, F.lit(True)))
+    roles = F.array(
+        role(F.lit(True), seeks=False, among_core=is_core),
+        role(crowded, seeks=True, among_core=F.lit(False)),
+        role(crowded & ~is_core, seeks=True, among_core=F.lit(True)),
+    )
     entries = members.select("*", F.inline(F.array_compact(roles)))
     blocks = entries.groupBy("root", "among_core").agg(
         F.ceil(F.count_if(seeks) / TILE_POINTS).alias("seeker_blocks"),
@@ -67,14 +71,14 @@ def _tiles(members: DataFrame) -> DataFrame:
     tiled = lookup(entries, blocks.where("seeker_blocks > 0 AND target_blocks > 0"), ["root", "among_core"], "inner")
     for side, is_own_side in (("seeker", seeks), ("target", ~seeks)):
         n_blocks = F.col(f"{side}_blocks")
-        visited = F.when(is_own_side, F.array(F.pmod(F.xxhash64("point"), n_blocks))).otherwise(F.sequence(F.lit(0), n_blocks - 1))
-        tiled = tiled.withColumn(f"{side}_block", F.explode(visited))
+        one_block, all_blocks = F.array(F.pmod(F.xxhash64("point"), n_blocks)), F.sequence(F.lit(0), n_blocks - 1)
+        tiled = tiled.withColumn(f"{side}_block", F.explode(F.when(is_own_side, one_block).otherwise(all_blocks)))
     return tiled.select(*_TILE, "seeks", "point", "copies", "vector", "norm")
 
 
 def _count_in_tiles(batches: Batches, threshold: float) -> Iterator[Columns]:
     for chunk in whole_groups(batches, _TILE, TILE_POINTS):
         for rows, units in unit_blocks(chunk, _TILE):
-            seeks, points, copies = (chunk[name][rows].to_numpy(zero_copy_only=False) for name in ("seeks", "point", "copies"))
+            seeks, points, copies = (np.asarray(chunk[name][rows]) for name in ("seeks", "point", "copies"))
             linked = (units[seeks] @ units[~seeks].T >= threshold) | (points[seeks, None] == points[~seeks])
             yield {"point": points[seeks], "reach": linked @ copies[~seeks]}

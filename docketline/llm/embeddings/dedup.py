@@ -22,7 +22,9 @@ class EmbeddingGroups:
     """The share of their links that was found for an audited sample of the vectors."""
 
 
-def near_duplicate_embeddings(vectors: DataFrame, threshold: float = 0.98, descent: Descent = Descent()) -> EmbeddingGroups:
+def near_duplicate_embeddings(
+    vectors: DataFrame, threshold: float = 0.98, descent: Descent = Descent()
+) -> EmbeddingGroups:
     """Link rows of ``vec_id``, ``embedding`` and ``label`` that have one label and a cosine of at least the threshold.
 
     No link is false, but the search may miss some; it warns if the audited recall stays below its target.
@@ -41,24 +43,24 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float = 0.98, desce
     stars = connected_components(graph.links.where("point < other")).withColumnRenamed("node", "point")
     crowded = F.zeroifnull("n_links") >= descent.pool_size
     rooted = points.drop("vector", "norm").join(stars, "point", "left").join(graph.lists, "point", "left")
-    rooted = materialize(
-        rooted.select("point", "content", "copies", "first_id", F.coalesce("root", "point").alias("root"), crowded.alias("crowded"))
-    )
+    rooted = rooted.withColumns({"root": F.coalesce("root", "point"), "crowded": crowded})
+    rooted = materialize(rooted.select("point", "content", "copies", "first_id", "root", "crowded"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     reach = _reach(points, rooted, graph, threshold)
     outcomes = lookup(rooted.join(reach, "point"), smallest, ["root"]).select("content", "reach", "component_id")
 
     rows = lookup(vectors.select("vec_id", F.when(is_comparable(), content()).alias("content")), outcomes, ["content"])
-    n_links = F.zeroifnull(F.col("reach") - 1).alias("n_links")
-    return EmbeddingGroups(rows.select("vec_id", n_links, F.coalesce("component_id", "vec_id").alias("component_id")), recall)
+    n_links, component_id = F.zeroifnull(F.col("reach") - 1), F.coalesce("component_id", "vec_id")
+    return EmbeddingGroups(rows.select("vec_id", n_links.alias("n_links"), component_id.alias("component_id")), recall)
 
 
 def _reach(points: DataFrame, rooted: DataFrame, graph: NeighbourGraph, threshold: float) -> DataFrame:
     """``point`` and ``reach``: its own rows and those of the points that it is linked to."""
     listed = rooted.where("NOT crowded")
     partners = lookup(graph.links, listed.select("point"), ["point"], "left_semi")
-    copies = lookup(partners, rooted.select(F.col("point").alias("other"), "copies"), ["other"]).select("point", "copies")
-    reach = copies.union(listed.select("point", "copies")).groupBy("point").agg(F.sum("copies").alias("reach"))
+    partners = lookup(partners, rooted.select(F.col("point").alias("other"), "copies"), ["other"])
+    with_own = partners.select("point", "copies").union(listed.select("point", "copies"))
+    reach = with_own.groupBy("point").agg(F.sum("copies").alias("reach"))
     if rooted.where("crowded").isEmpty():
         return reach
     in_crowds = lookup(rooted, rooted.where("crowded").select("root").distinct(), ["root"], "left_semi")

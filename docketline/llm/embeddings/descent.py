@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from docketline.sources.scratch import materialize
 
 _ROWS_PER_CHUNK = 2_048
 _BELOW_ANY_COSINE = -2.0
+_VECTOR = ("point", "group", "vector", "norm")
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class NeighbourGraph:
 def descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[NeighbourGraph, float]:
     """The refined graph, and its audited recall: 1 if no audited point has any link."""
     truth = _audit_sample(points, threshold, descent)
-    met = _compare(points.withColumn("floor", F.lit(_BELOW_ANY_COSINE)), _projected_pools(points, descent, 0), threshold, descent)
+    floors = points.withColumn("floor", F.lit(_BELOW_ANY_COSINE))
+    met = _compare(floors, _projected_pools(points, descent, 0), threshold, descent)
     edges, graph = _keep_nearest(met, threshold, descent)
     found, recall = _progress(graph, truth, descent)
     for number in range(1, descent.max_passes + 1):
@@ -75,9 +78,9 @@ def _projected_pools(points: DataFrame, descent: Descent, number: int) -> DataFr
     """Order the points by their sides of 64 random planes, several times over, and cut each order into pools."""
     sign = partial(_signatures, seed=(descent.seed, number), projections=descent.projections)
     order = ("projection", "group", "signature", "point")
-    signed = map_batches(points.select("point", "group", "vector", "norm"), sign, ", ".join(f"{name} BIGINT" for name in order))
-    sliced = signed.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(sliced.select("point", F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("row")))
+    signed = map_batches(points.select(*_VECTOR), sign, ", ".join(f"{name} BIGINT" for name in order))
+    ordered = signed.repartitionByRange(*order).sortWithinPartitions(*order).select("point")
+    sliced = materialize(ordered.withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
     # Ranks run on across the slices, so the pools do not depend on the sampled range bounds.
     sizes = sliced.groupBy("slice").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
     shift = F.sum("size").over(Window.orderBy("slice")) - F.col("size") - F.col("first_row")
@@ -88,7 +91,7 @@ def _projected_pools(points: DataFrame, descent: Descent, number: int) -> DataFr
 def _neighbour_pools(graph: NeighbourGraph, descent: Descent, number: int) -> DataFrame:
     """For each point, a pool with a fresh sample of those on its list and those that list it."""
     listed = graph.links.union(graph.lists.select("point", F.explode("others")))
-    both_ways = F.array(*(F.struct(F.col(a).alias("pool"), F.col(b).alias("point")) for a, b in (("point", "other"), ("other", "point"))))
+    both_ways = F.arrays_zip(F.array("point", "other").alias("pool"), F.array("other", "point").alias("point"))
     drawn = Window.partitionBy("pool").orderBy(F.xxhash64(F.lit(descent.seed), F.lit(number), "pool", "point"))
     members = listed.select(F.inline(both_ways)).withColumn("rank", F.dense_rank().over(drawn))
     return members.where(F.col("rank") <= descent.pool_size).select("pool", "point").distinct()
@@ -96,7 +99,7 @@ def _neighbour_pools(graph: NeighbourGraph, descent: Descent, number: int) -> Da
 
 def _compare(points: DataFrame, pools: DataFrame, threshold: float, descent: Descent) -> DataFrame:
     """``point``, ``other`` and ``similarity`` where a pool holds a link or a better neighbour for a member."""
-    members = lookup(pools, points.select("point", "group", "vector", "norm", "floor"), ["point"], "inner")
+    members = lookup(pools, points.select(*_VECTOR, "floor"), ["point"], "inner")
     join = partial(_local_joins, threshold=threshold, neighbours=descent.neighbours)
     schema = "point BIGINT, other BIGINT, similarity DOUBLE"
     return map_batches(members.repartition("pool").sortWithinPartitions("pool", "group"), join, schema)
@@ -108,12 +111,14 @@ def _keep_nearest(met: DataFrame, threshold: float, descent: Descent) -> tuple[D
     # Each link is ranked by itself, so none is cut and a point with very many gathers them in no one task.
     nearest = Window.partitionBy("point", F.when(is_link, F.col("other"))).orderBy(F.desc("similarity"), "other")
     distinct = met.groupBy("point", "other").agg(F.max("similarity").alias("similarity"))
-    edges = materialize(distinct.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= descent.neighbours).drop("rank"))
+    ranked = distinct.withColumn("rank", F.row_number().over(nearest))
+    edges = materialize(ranked.where(F.col("rank") <= descent.neighbours).drop("rank"))
 
     runners_up = F.sort_array(F.collect_list(F.when(~is_link, F.struct("similarity", "other"))), asc=False)
     lists = edges.groupBy("point").agg(F.count_if(is_link).alias("n_links"), runners_up.alias("runners_up"))
     doublings = F.greatest(F.lit(0), F.ceil(F.log2((F.col("n_links") + 1) / descent.neighbours)))
-    free_places = F.least(descent.neighbours * F.pow(2, doublings) - F.col("n_links"), F.lit(descent.neighbours)).cast("int")
+    places = descent.neighbours * F.pow(2, doublings)
+    free_places = F.least(places - F.col("n_links"), F.lit(descent.neighbours)).cast("int")
     lists = lists.select(
         "point",
         "n_links",
@@ -125,7 +130,7 @@ def _keep_nearest(met: DataFrame, threshold: float, descent: Descent) -> tuple[D
 
 def _audit_sample(points: DataFrame, threshold: float, descent: Descent) -> DataFrame:
     """The number of ``true_links`` of each sampled ``point`` that has any, from one scan of all points."""
-    vectors = points.select("point", "group", "vector", "norm")
+    vectors = points.select(*_VECTOR)
     drawn = points.orderBy(F.xxhash64(F.lit(descent.seed), "content")).limit(descent.audit_size)
     sample = {
         batch["group"][rows.start].as_py(): (batch["point"][rows].to_numpy(), units)
@@ -140,8 +145,8 @@ def _audit_sample(points: DataFrame, threshold: float, descent: Descent) -> Data
 def _progress(graph: NeighbourGraph, truth: DataFrame, descent: Descent) -> tuple[int, float]:
     """The links found, and the mean recall. A point with a poolful of links is complete; ``crowds`` takes it over."""
     found, true = (F.least(F.zeroifnull(name), F.lit(descent.pool_size)) for name in ("n_links", "true_links"))
-    audited = graph.lists.join(truth, "point", "full")
-    return tuple(audited.agg(F.zeroifnull(F.sum(found)), F.coalesce(F.avg(F.try_divide(found, true)), F.lit(1.0))).first())
+    recall = F.coalesce(F.avg(F.try_divide(found, true)), F.lit(1.0))
+    return tuple(graph.lists.join(truth, "point", "full").agg(F.zeroifnull(F.sum(found)), recall).first())
 
 
 def _signatures(batches: Batches, seed: tuple[int, int], projections: int) -> Iterator[Columns]:
@@ -173,11 +178,10 @@ def _local_joins(batches: Batches, threshold: float, neighbours: int) -> Iterato
 
 
 def _exact_links(batches: Batches, sample: Broadcast, threshold: float) -> Iterator[Columns]:
-    chunks = (batch[first : first + _ROWS_PER_CHUNK] for batch in batches for first in range(0, len(batch), _ROWS_PER_CHUNK))
-    for chunk in chunks:
-        chunk = chunk.sort_by("group")
+    for chunk in (part for batch in batches for part in pa.table(batch.sort_by("group")).to_batches(_ROWS_PER_CHUNK)):
         for rows, units in unit_blocks(chunk, ["group"]):
             if audited := sample.value.get(chunk["group"][rows.start].as_py()):
                 points, queries = audited
-                links = ((queries @ units.T >= threshold) & (points[:, None] != chunk["point"][rows].to_numpy())).sum(axis=1)
+                is_other = points[:, None] != chunk["point"][rows].to_numpy()
+                links = ((queries @ units.T >= threshold) & is_other).sum(axis=1)
                 yield {"point": points[links > 0], "links": links[links > 0]}

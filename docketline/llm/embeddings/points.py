@@ -36,8 +36,8 @@ def distinct_points(vectors: DataFrame) -> DataFrame:
         F.first("vector").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )
     # The order is total, so a task that is run again numbers its points just as before.
-    numbered = points.sortWithinPartitions("content").withColumns({"point": F.monotonically_increasing_id(), "norm": norm})
-    return materialize(numbered.withColumnRenamed("embedding", "vector"))
+    numbered = points.sortWithinPartitions("content").withColumn("point", F.monotonically_increasing_id())
+    return materialize(numbered.withColumn("norm", norm).withColumnRenamed("embedding", "vector"))
 
 
 def is_comparable() -> Column:

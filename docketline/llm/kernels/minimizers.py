@@ -43,7 +43,8 @@ def cut_pieces(data: np.ndarray, text_ends: np.ndarray, length: int, seed_length
 def _pieces_of_block(block: np.ndarray, strings: np.ndarray, offset: int, length: int, seed_length: int) -> Pieces:
     hashes = SpanHashes(block).everywhere(seed_length)
     position_mask = np.uint64((1 << _POSITION_BITS) - 1)
-    least = _sliding_minimum(hashes & ~position_mask | np.arange(len(hashes), dtype=np.uint64), length - seed_length + 1)
+    with_positions = hashes & ~position_mask | np.arange(len(hashes), dtype=np.uint64)
+    least = _sliding_minimum(with_positions, length - seed_length + 1)
     minimizers = (least & position_mask).view(np.int64)[strings - offset]
     keys = hashes[minimizers]
 

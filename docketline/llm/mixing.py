@@ -8,16 +8,16 @@ The knapsack sees only a source's distinct lengths, fewer than the root of twice
 in ``LOTS`` separate lots for each length, so neither a large source nor a text with many copies fills a task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketline.llm.kernels.knapsack import fit_budget
 from docketline.llm.texts import columns_of, document, one_row_each, word_count
-from docketline.llm.workers import Batches, map_batches
+from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
 from docketline.sources.scratch import materialize
 
@@ -52,7 +52,8 @@ def take_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 
     That column replaces one of its name. Rows that agree in id and text are numbered as one document.
     """
-    taken = _plan(docs, recipe, size).groupBy("document").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+    plan = _plan(docs, recipe, size)
+    taken = plan.groupBy("document").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
     rows, found = one_row_each(docs, materialize(taken.where("copies > 0")))
     return rows.select(*columns_of(docs.drop("copy")), F.explode(F.sequence(F.lit(1), found["copies"])).alias("copy"))
 
@@ -107,16 +108,17 @@ def _quotas(lots: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     counts = lots.where("size > 0").groupBy("source", "size").agg(F.sum("count").alias("count"))
     histograms = counts.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("size", "count"))).alias("lengths"))
     budget = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("bigint")
+    budgeted = lookup(histograms, targets.select("source", budget.alias("budget")), ["source"])
+    return map_batches(budgeted, partial(_fit_budgets, seed=seed), "source STRING, size BIGINT, quota BIGINT")
 
-    def fit(batches: Batches):
-        for batch in batches:
-            for source, lengths, words in zip(batch["source"].to_pylist(), batch["lengths"], batch["budget"].to_pylist()):
-                sizes, available = (column.to_numpy() for column in lengths.values.flatten())
-                quotas = fit_budget(sizes, available, words, seed)
-                yield {"source": [source] * np.count_nonzero(quotas), "size": sizes[quotas > 0], "quota": quotas[quotas > 0]}
 
-    budgeted = lookup(histograms, targets.select("source", budget.alias("budget")), ["source"])
-    return map_batches(budgeted, fit, "source STRING, size BIGINT, quota BIGINT")
+def _fit_budgets(batches: Batches, seed: int) -> Iterator[Columns]:
+    for batch in batches:
+        for source, lengths, budget in zip(batch["source"], batch["lengths"], batch["budget"]):
+            sizes, counts = (column.to_numpy() for column in lengths.values.flatten())
+            quotas = fit_budget(sizes, counts, budget.as_py(), seed)
+            taken = quotas > 0
+            yield {"source": [source.as_py()] * taken.sum(), "size": sizes[taken], "quota": quotas[taken]}
 
 
 def _seats(lots: DataFrame, quotas: DataFrame) -> DataFrame:

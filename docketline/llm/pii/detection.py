@@ -53,13 +53,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
             "after": F.left("next_gap", F.lit(_CONTEXT_CHARACTERS)),
         }
     )
-    is_certain = F.coalesce(*(F.when(of_format == number, each.is_certain(span)) for number, each in enumerate(FORMATS)))
+    certainties = (F.when(of_format == number, each.is_certain(span)) for number, each in enumerate(FORMATS))
     judged = described.select(
         "document",
         "format",
         "number",
         "kind",
-        is_certain.alias("is_certain"),
+        F.coalesce(*certainties).alias("is_certain"),
         _named(labelers.votes()).alias("votes"),
         _named(labelers.traits()).alias("traits"),
         _named({"gap": F.length(gap), "span": F.length(span)}).alias("characters"),
@@ -78,19 +78,20 @@ def _matches(docs: DataFrame) -> DataFrame:
     """Each ``format``'s matches by ``number``, as the ``span`` with the ``gap`` before and the ``next_gap``."""
     text = F.col("text")
     signs = {sign: f"sign_{number}" for number, sign in enumerate(dict.fromkeys(each.sign for each in FORMATS))}
-    hinted = docs.select(document().alias("document"), text, *(text.rlike(sign).alias(name) for sign, name in signs.items()))
+    hinted = docs.select(document().alias("document"), text)
+    hinted = hinted.withColumns({name: text.rlike(sign) for sign, name in signs.items()})
 
     searches, pairings = {}, []
     for number, each in enumerate(FORMATS):
-        searches[f"spans_{number}"] = F.when(F.col(signs[each.sign]), F.regexp_extract_all(text, F.lit(each.pattern), 0))
-        spans = F.col(f"spans_{number}")
-        pairings.append(F.when(F.size(spans) > 0, _named({"spans": spans, "gaps": F.split(text, each.pattern)})))
+        name = f"spans_{number}"
+        searches[name] = F.when(F.col(signs[each.sign]), F.regexp_extract_all(text, F.lit(each.pattern), 0))
+        pairings.append(F.when(F.size(name) > 0, _named({"spans": F.col(name), "gaps": F.split(text, each.pattern)})))
     found = hinted.withColumns(searches).select("document", F.posexplode(F.array(*pairings)).alias("format", "found"))
 
     spans, gaps = F.col("found.spans"), F.col("found.gaps")
     around = (F.slice(gaps, first, F.size(spans)).alias(name) for first, name in ((1, "gap"), (2, "next_gap")))
-    listed = found.select("document", "format", F.posexplode(F.arrays_zip(spans.alias("span"), *around)).alias("number", "match"))
-    return listed.select("document", "format", "number", "match.*")
+    each_match = F.posexplode(F.arrays_zip(spans.alias("span"), *around)).alias("number", "match")
+    return found.select("document", "format", each_match).select("document", "format", "number", "match.*")
 
 
 def _spans(docs: DataFrame, min_probability: float) -> DataFrame:
@@ -111,10 +112,11 @@ def _masked(text: Column, spans: Column) -> Column:
     # With starts and ends sorted apart, what lies between one end and the next start is in no span.
     resumptions = F.array_prepend(F.sort_array(spans["byte_end"]), 0)
     stops = F.array_append(spans["byte_start"], F.octet_length(text))
+    tags = F.transform(spans["kind"], lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
 
     def pieces(content: Column) -> Column:
-        kept = F.zip_with(resumptions, stops, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-        return F.zip_with(kept, spans["kind"], lambda piece, kind: F.array(piece, F.concat(F.lit("["), F.upper(kind), F.lit("]"))))
+        kept = F.zip_with(resumptions, stops, lambda start, end: F.substring(content, start + 1, end - start))
+        return F.zip_with(kept, tags, lambda piece, tag: F.array(piece.cast("string"), tag))
 
     # As a lambda's argument the bytes are fetched once, and a piece of them costs only its own length.
     return F.array_join(F.flatten(F.transform(F.array(text.cast("binary")), pieces)[0]), "")

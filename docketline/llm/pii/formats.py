@@ -41,7 +41,11 @@ def is_iban(span: Column) -> Column:
     """With its first four characters moved to the end and letters read as 10 to 35, it leaves 1 modulo 97."""
     rotated = F.regexp_replace(F.replace(span, F.lit(" ")), r"\A(.{4})(.*)", "$2$1")
     values = F.transform(F.split(rotated, ""), lambda character: F.conv(character, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97) == 1
+
+    def appended(remainder: Column, value: Column) -> Column:
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    return F.aggregate(values, F.lit(0), appended) == 1
 
 
 def _digits(span: Column) -> Column:
@@ -80,5 +84,9 @@ FORMATS = (
     Format("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     Format("secret", r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++"),
     Format("address", rf"[0-9](?<![\w.,-][0-9])[0-9]{{0,4}}+(?: {_CAPITALISED}){{2,3}}"),
-    Format("name", rf"\p{{Lu}}(?<!\p{{L}}\p{{Lu}})\p{{Ll}}{{1,30}}+ {_CAPITALISED}(?! {_CAPITALISED})", sign=r" \p{Lu}"),
+    Format(
+        "name",
+        rf"\p{{Lu}}(?<!\p{{L}}\p{{Lu}})\p{{Ll}}{{1,30}}+ {_CAPITALISED}(?! {_CAPITALISED})",
+        sign=r" \p{Lu}",
+    ),
 )

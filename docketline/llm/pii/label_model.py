@@ -63,7 +63,9 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
-def _estimate_reliabilities(votes: np.ndarray, is_certain: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _estimate_reliabilities(
+    votes: np.ndarray, is_certain: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each labeler's reliability and each row's soft label. The certain spans anchor the estimate."""
     reliability = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     for _ in range(_MAX_ITERATIONS):

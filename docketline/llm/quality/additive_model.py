@@ -130,7 +130,8 @@ def _best_quadrants(gradients: np.ndarray, hessians: np.ndarray) -> tuple[float,
     def quadrants(sums: np.ndarray) -> np.ndarray:
         both_low = sums.cumsum(axis=0).cumsum(axis=1)
         first_low, second_low, total = both_low[:, -1:], both_low[-1:, :], both_low[-1, -1]
-        return np.array([both_low, first_low - both_low, second_low - both_low, total - first_low - second_low + both_low])
+        both_high = total - first_low - second_low + both_low
+        return np.array([both_low, first_low - both_low, second_low - both_low, both_high])
 
     values = _leaf_value(quadrants(gradients), quadrants(hessians))
     gains = (quadrants(gradients) * values).sum(axis=0)

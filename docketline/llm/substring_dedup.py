@@ -23,11 +23,12 @@ from docketline.llm.kernels.difference_cover import DifferenceCover, smallest_co
 from docketline.llm.kernels.hashing import SpanHashes, scrambled, string_hashes
 from docketline.llm.kernels.runs import merged_by_row, outside, over_runs, positions_in, run_starts
 from docketline.llm.kernels.words import split_words
+from docketline.llm.texts import SPANS
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
 
 _PLACE = "doc_id BIGINT, start INT, settled BOOLEAN"
-_RESULT = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, text STRING"
+_RESULT = f"doc_id BIGINT, n_words BIGINT, n_removed BIGINT, spans {SPANS}, text STRING"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31) -> DataFrame:
@@ -104,7 +105,8 @@ def _windows_around_anchors(batches: Batches, window: int, period: int) -> Itera
         )
         rows, positions = np.repeat(rows, ends - starts), positions_in(starts, ends)
         encoded, doc_ids = words.values.dictionary_encode(), chunk["doc_id"].take(rows).to_numpy()
-        halves = [SpanHashes(string_hashes(encoded, seed)).at(words.firsts[rows] + positions, window) for seed in (1, 2)]
+        places = words.firsts[rows] + positions
+        halves = [SpanHashes(string_hashes(encoded, seed)).at(places, window) for seed in (1, 2)]
         keys, first, _ = _settle_locally(halves, doc_ids)
         yield {"key": keys, "second_key": halves[1], "doc_id": doc_ids, "start": positions, "settled": first < doc_ids}
 

@@ -25,13 +25,14 @@ from docketline.llm.kernels.difference_cover import DifferenceCover, smallest_co
 from docketline.llm.kernels.minimizers import MAX_LENGTH, cut_pieces
 from docketline.llm.kernels.runs import merged_by_row, outside, over_runs, positions_in
 from docketline.llm.kernels.suffix_sort import SuffixSorter
-from docketline.llm.texts import document
+from docketline.llm.texts import SPANS, document
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
 from docketline.sources.scratch import materialize
 
 _PIECES_PER_SHARD = 1_000
-_RESULT = "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
+_PIECE = "key BIGINT, digest BIGINT"
+_RESULT = f"doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, spans {SPANS}, kept BINARY"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ def remove_repeated_bytes(
         raise ValueError(f"the length must be between two periods and {MAX_LENGTH}, not {length}")
     search = _Search(length, max(1, length // 5), smallest_cover(period), max_pieces_per_key)
     texts = docs.select(document().alias("owner"), F.col("text").cast("binary"))
-    repeats = _repeated_starts(texts, search).groupBy("owner").agg(F.collect_set(F.struct("start", "end")).alias("starts"))
+    ranges = _repeated_starts(texts, search)
+    repeats = ranges.groupBy("owner").agg(F.collect_set(F.struct("start", "end")).alias("starts"))
     judged = texts.join(repeats, "owner", "left").select("owner.doc_id", "text", "starts")
     return map_batches(judged, partial(_cut, length=length), _RESULT)
 
@@ -66,7 +68,7 @@ def remove_repeated_bytes(
 def _repeated_starts(texts: DataFrame, search: _Search) -> DataFrame:
     """``owner``, ``start`` and ``end`` of the ranges of positions at which a string starts that repeats."""
     owner_type = texts.schema["owner"].dataType.simpleString()
-    schema = f"key BIGINT, digest BIGINT, owner {owner_type}, offset INT, n_strings INT, echoes BOOLEAN"
+    schema = f"{_PIECE}, owner {owner_type}, offset INT, n_strings INT, echoes BOOLEAN"
     pieces = materialize(map_batches(texts, partial(_pieces, search=search), schema))
     company = pieces.groupBy("key").agg(F.sum(1 + F.col("echoes").cast("int")).alias("n")).where("n > 1")
     pieces = materialize(lookup(pieces, company, ["key"], "left_semi"))
@@ -87,7 +89,7 @@ def _repeated_starts(texts: DataFrame, search: _Search) -> DataFrame:
 
 def _sort_shards(texts: DataFrame, pieces: DataFrame, search: _Search) -> DataFrame:
     shards = _with_bytes(texts, pieces, search.length).repartition("key").sortWithinPartitions("key")
-    return map_batches(shards, partial(_equal_neighbours, search=search), "key BIGINT, digest BIGINT, start INT, end INT")
+    return map_batches(shards, partial(_equal_neighbours, search=search), f"{_PIECE}, start INT, end INT")
 
 
 def _search_finer(texts: DataFrame, pieces: DataFrame, search: _Search) -> DataFrame:
@@ -101,7 +103,7 @@ def _search_finer(texts: DataFrame, pieces: DataFrame, search: _Search) -> DataF
 def _with_bytes(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     wanted = pieces.groupBy("owner").agg(F.collect_list(F.struct(*pieces.drop("owner").columns)).alias("pieces"))
     holders = texts.join(wanted, "owner").select("text", "pieces")
-    return map_batches(holders, partial(_slices, length=length), "key BIGINT, digest BIGINT, copied BOOLEAN, text BINARY")
+    return map_batches(holders, partial(_slices, length=length), f"{_PIECE}, copied BOOLEAN, text BINARY")
 
 
 def _pieces(batches: Batches, search: _Search) -> Iterator[Columns]:

@@ -15,6 +15,9 @@ from docketline.functions.columns import ColumnOrName
 # A word is a run of anything but ASCII white space, unless an operator says otherwise.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Ranges of a text's words or bytes, counted from 0 and with the end excluded.
+SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+
 
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))

@@ -104,7 +104,8 @@ def _frequent_pre_tokens(texts: DataFrame, pre_tokenizer: PreTokenizer, limit: i
     """About the ``limit`` commonest pre-tokens of all texts. The tasks' lists are merged in a tree."""
 
     def of_texts(batches: Batches) -> Iterator[Columns]:
-        return _favourites((pc.value_counts(pre_tokenizer.split(chunk["text"]).values) for chunk in text_chunks(batches)), limit)
+        pieces = (pre_tokenizer.split(chunk["text"]).values for chunk in text_chunks(batches))
+        return _favourites(map(pc.value_counts, pieces), limit)
 
     def of_lists(batches: Batches) -> Iterator[Columns]:
         return _favourites((batch["favourites"].flatten() for batch in batches), limit)
@@ -124,10 +125,9 @@ def _favourites(counts: Iterable[pa.StructArray], limit: int) -> Iterator[Column
         tables.append(pa.Table.from_struct_array(part.filter(is_short)))
         if sum(map(len, tables)) > _LISTS_PER_MERGE * limit:
             tables = [_commonest(tables, limit)]
-    if tables:
-        entries = _commonest(tables, limit)
-        fields = [entries[name].combine_chunks() for name in entries.column_names]
-        yield {"favourites": pa.ListArray.from_arrays([0, len(entries)], pa.StructArray.from_arrays(fields, entries.column_names))}
+    if limit and any(tables):
+        entries = _commonest(tables, limit).to_struct_array().combine_chunks()
+        yield {"favourites": pa.ListArray.from_arrays([0, len(entries)], entries)}
 
 
 def _commonest(tables: list[pa.Table], limit: int) -> pa.Table:

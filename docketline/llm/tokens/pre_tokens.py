@@ -44,6 +44,7 @@ _WORD_END_RULE = (
 )
 
 _KINDS = _UNSURE, _LETTER, _DIGIT, _SYMBOL, _APOSTROPHE, _SPACE, _RARE_SPACE = range(7)
+_ASCII_KINDS = {"'": _APOSTROPHE, string.punctuation: _SYMBOL, string.digits: _DIGIT, string.whitespace: _SPACE}
 _BASIC_PLANE = 0x10000
 
 
@@ -101,7 +102,7 @@ def _kind_by_code_point() -> np.ndarray:
 
 
 def _kind(character: str) -> int:
-    for members, kind in (("'", _APOSTROPHE), (string.punctuation, _SYMBOL), (string.digits, _DIGIT), (string.whitespace, _SPACE)):
+    for members, kind in _ASCII_KINDS.items():
         if character in members:
             return kind
     oldest_category = unicodedata.ucd_3_2_0.category(character)

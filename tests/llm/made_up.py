@@ -30,8 +30,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "One  TWO",
-    "\x00\x01 nul\x00inside \x1c\x1f\x85\xa0 　",
-    "É İ ΟΔΟΣ. ß é 한국어 한 日本語。 😀👍🏽 \U0001d400",
+    "\x00\x01 nul\x00inside \x1c\x1f\x85\xa0\u2003\u3000",
+    "É İ ΟΔΟΣ. ß e\u0301 한국어 \u1112\u1161\u11ab 日本語。 😀👍🏽 \U0001d400",
     "it's they'LL 'twas !'s <|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> 12,5% x1y",
     "ab " * 400,
     "z" * 3000,

@@ -22,7 +22,8 @@ def test_groups_equal_brute_force(spark, corpus_dir):
 def test_pairs_near_the_threshold_are_recalled_and_crowds_are_counted_exactly(monkeypatch, table):
     monkeypatch.setattr(crowds, "TILE_POINTS", 64)
     pairs = [made_up.family(2, 0.13, seed) for seed in range(1_500)]
-    vectors = table("embeddings", embeddings([made_up.family(1_000, 0.1, 9_001), made_up.family(20, 0.1, 9_002), *pairs]))
+    large, small = made_up.family(1_000, 0.1, 9_001), made_up.family(20, 0.1, 9_002)
+    vectors = table("embeddings", embeddings([large, small, *pairs]))
     groups = near_duplicate_embeddings(vectors)
     found, true = rows_of(groups.rows.sort("vec_id")), brute_force.embedding_groups(rows_of(vectors.sort("vec_id")))
     recalls = [ours["n_links"] / theirs["n_links"] for ours, theirs in zip(found, true) if theirs["n_links"]]
@@ -44,7 +45,7 @@ def test_the_audit_reports_a_poor_search_and_further_passes_improve_it(table):
 
 
 def test_null_ids_repeated_rows_and_further_columns(table):
-    rows = [(None, [1.0, 0.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (7, [1.0, 0.01]), (None, [0.0, 1.0]), (4, [-1.0, 0.0])]
+    rows = [(None, [1, 0]), (4, [1, 0]), (4, [1, 0]), (7, [1, 0.01]), (None, [0, 1]), (4, [-1, 0])]
     vectors = table("embeddings", [{"vec_id": vec_id, "embedding": vector, "label": 0} for vec_id, vector in rows])
     found = near_duplicate_embeddings(made_up.with_clashing_columns(vectors)).rows.sort("vec_id", "n_links").collect()
     assert list(map(tuple, found)) == [(None, 0, None), (None, 3, 4), (4, 0, 4), (4, 3, 4), (4, 3, 4), (7, 3, 4)]

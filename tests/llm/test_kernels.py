@@ -52,7 +52,8 @@ def test_every_string_is_in_one_piece_and_equal_strings_share_a_key(seed_length)
             for start in range(first, first + n_strings):
                 starts.append(start)
                 assert key_of.setdefault(data[start : start + length].tobytes(), key) == key
-    assert starts == [start for first, end in itertools.pairwise([0, *ends]) for start in range(first, end - length + 1)]
+    texts = itertools.pairwise([0, *ends])
+    assert starts == [start for first, end in texts for start in range(first, end - length + 1)]
 
 
 @pytest.mark.parametrize("seed", range(30))

@@ -61,7 +61,8 @@ def test_the_sample_is_bounded_despite_nulls_repeats_and_further_columns(monkeyp
     fitted = []
     monkeypatch.setattr(AdditiveModel, "fit", lambda features, labels, boosting: fitted.append(labels.tolist()))
     docs = table("documents", [{"text": "no id"}, *made_up.documents([None, *"abcdefgh"]) * 3])
-    labels = table("labels", [{"doc_id": key, "quality": value} for key in [None, *range(50)] for value in (0, 1, None)])
+    doc_ids = [None, *range(50)]
+    labels = table("labels", [{"doc_id": key, "quality": value} for key in doc_ids for value in (0, 1, None)])
     train_quality_model(*map(made_up.with_clashing_columns, (docs, labels)), max_training_rows=4)
     assert fitted == [[0.5] * 4]
 

@@ -38,8 +38,8 @@ def test_chains_and_stars_are_joined_across_tasks(spark):
     links = [*itertools.pairwise(chain), *((9_000, leaf) for leaf in range(1_000, 3_000)), (7_000, 7_000)]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         stars = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT").repartition(8)).collect()
-    expected = [*((node, -500) for node in range(-499, 500)), *((node, 1_000) for node in [*range(1_001, 3_000), 9_000])]
-    assert sorted(map(tuple, stars)) == expected
+    expected = dict.fromkeys(range(-499, 500), -500) | dict.fromkeys([*range(1_001, 3_000), 9_000], 1_000)
+    assert sorted(map(tuple, stars)) == list(expected.items())
 
 
 def test_null_ids_repeated_rows_and_further_columns(table):

@@ -21,7 +21,8 @@ def library_counts(path, texts: list[str | None]) -> list[int]:
 def awkward_texts(count: int) -> list[str]:
     """Made-up strings, dense in the characters at which splitting rules differ."""
     rng = random.Random(0)
-    parts = [*"  \n\t\r\x0b\x1c\x85\xa0᠎ ​''sStdm1290.!<|>=aeÉİΣ̸́क़K하日²😀"]
+    parts = [*"  \n\t\r\x0b\x1c\x85\xa0\u180e\u2028\u200b", *"''sStdm1290.!<|>=ae"]
+    parts += [*"ÉİΣ日²😀", *"\u0301\u0338\u0958\u212a\u1112\u1161"]
     parts += ["<|endoftext|>", "<|startoftext|>", "endoftext", "'ll", "'re", "hello"]
     return ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(count)]
 
@@ -40,7 +41,7 @@ def test_counts_equal_the_library(spark, corpus_dir, tokenizer_dir):
 @pytest.mark.parametrize("table_entries", [0, 50])
 def test_awkward_texts_are_counted_exactly_whatever_the_table_holds(documents, tokenizer_dir, name, table_entries):
     every_character = [chr(code) for code in range(1, 0x11000) if not 0xD800 <= code < 0xE000]
-    texts = [*awkward_texts(5_000), "".join(f"{character}!{character}1 {character} \n" for character in every_character)]
+    texts = [*awkward_texts(5_000), "".join(f"{each}!{each}1 {each} \n" for each in every_character)]
     docs = documents(texts).repartition(10)
     counts = docs.select("doc_id", token_count(docs, str(tokenizer_dir / name), table_entries)).collect()
     assert [count for _, count in sorted(counts)] == library_counts(tokenizer_dir / name, texts)
@@ -63,6 +64,7 @@ def test_ordinary_text_is_cut_into_single_pre_tokens(tokenizer_dir):
 
 
 def test_null_ids_repeated_rows_further_columns_and_invalid_bytes(table, tokenizer_dir):
-    docs = made_up.with_clashing_columns(table("documents", [{}, {}])).withColumn("text", F.lit(b"a \xff").cast("string"))
-    path = tokenizer_dir / "word_bpe_49k.json"
-    assert [row[0] for row in docs.select(token_count(docs, str(path))).collect()] == library_counts(path, ["a �"] * 2)
+    docs = made_up.with_clashing_columns(table("documents", [{}, {}]))
+    docs, path = docs.withColumn("text", F.lit(b"a \xff").cast("string")), tokenizer_dir / "word_bpe_49k.json"
+    counts = docs.select(token_count(docs, str(path))).collect()
+    assert [count for (count,) in counts] == library_counts(path, ["a \ufffd"] * 2)

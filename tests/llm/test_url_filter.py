@@ -23,8 +23,8 @@ def test_many_wildcard_rules_equal_trying_them_one_by_one(monkeypatch, table, ma
         return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
 
     rules = [
-        UrlRule(rng.choice(["allow", "block"]), letters("abñ.*?", 3, 5), letters("/ab😀*?", 0, 4) + letters("$", 0, 1))
-        for _ in range(200)
+        UrlRule(verdict, letters("abñ.*?", 3, 5), letters("/ab😀*?", 0, 4) + letters("$", 0, 1))
+        for verdict in rng.choices(["allow", "block"], k=200)
     ]
     urls = [f"http://{letters('abñ.', 0, 7)}/{letters('/ab😀', 0, 5)}?a#b" for _ in range(1_500)]
     judged = rows_of(judge_urls(table("pages", [{"url": url} for url in urls]), rules, default="unknown"))
