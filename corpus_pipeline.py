@@ -69,4 +69,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the mix")
     arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), arguments.data_dir).write.parquet(arguments.output)
+    session = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(session, arguments.data_dir).write.parquet(arguments.output)
