@@ -14,15 +14,21 @@ from docketline.functions.arrays import neighbours
 from docketline.functions.timelines import ordered_amounts
 from docketline.functions.times import DAY, micros_as
 from docketline.operators.cases import moves
+from docketline.schemas import MASTER_COLUMNS
 from docketline.sources.scratch import materialize
 
 ASPECTS = ("route", "pace", "amounts")
+_CASE = ("case_ref", "case_hash")
 _OBSERVATION = ["aspect", "context", "outcome"]
 
 
 def observe_histories(master: DataFrame) -> DataFrame:
-    """case_ref, aspect, context and outcome of every observation in every history."""
-    return _of_steps(master).unionByName(_of_amounts(master)).where(F.isnotnull("outcome"))
+    """case_ref, case_hash, aspect, context and outcome of every observation in every history.
+
+    ``case_hash`` is a hash of the whole master row, which tells apart different cases that collide on a ref.
+    """
+    cases = master.withColumn("case_hash", F.xxhash64(*MASTER_COLUMNS))
+    return _of_steps(cases).unionByName(_of_amounts(cases)).where(F.isnotnull("outcome"))
 
 
 def learn_surprise(observations: DataFrame) -> DataFrame:
@@ -33,9 +39,10 @@ def learn_surprise(observations: DataFrame) -> DataFrame:
 
 
 def rank_anomalies(observations: DataFrame, model: DataFrame) -> DataFrame:
-    """Every case_ref with its rank from 1, its score, the score's three parts and its oddest observation.
+    """Every case with its rank from 1, its score, the score's three parts and its oddest observation.
 
-    An outcome that the model has never seen is one bit more surprising than the rarest that it has.
+    Different cases that share a ref are ranked apart, and exact copies of a row once. An outcome that the
+    model has never seen is one bit more surprising than the rarest that it has.
     """
     model = materialize(model)
     parts = {f"{aspect}_bits": F.when(F.col("aspect") == aspect, F.col("bits")).otherwise(0.0) for aspect in ASPECTS}
@@ -43,7 +50,7 @@ def rank_anomalies(observations: DataFrame, model: DataFrame) -> DataFrame:
     scores = materialize(
         observations.join(model, _OBSERVATION, "left")
         .withColumn("bits", F.coalesce("bits", model.agg(F.max("bits") + 1).scalar()))
-        .groupBy("case_ref")
+        .groupBy(*_CASE)
         .agg(
             F.round(sum(map(F.max, parts.values())), 2).alias("anomaly_score"),
             *(F.max(bits).alias(name) for name, bits in parts.items()),
@@ -71,7 +78,7 @@ def _of_steps(master: DataFrame) -> DataFrame:
     route = _observation("route", ["flow", F.lit("after"), origin], F.col("to_state"))
     pace = _observation("pace", step, _band(micros_as("gap", DAY)))
     observed = F.array(F.when(F.isnull("to_state"), length).otherwise(route), pace)
-    return moves(master, with_ends=True).select("case_ref", F.inline(observed))
+    return moves(master, "case_hash", with_ends=True).select(*_CASE, F.inline(observed))
 
 
 def _of_amounts(master: DataFrame) -> DataFrame:
@@ -81,9 +88,9 @@ def _of_amounts(master: DataFrame) -> DataFrame:
         .when(before.isNull(), _observation("amounts", [F.lit("first amount")], _band(after)))
         .otherwise(_observation("amounts", [F.lit("change of amount")], _band(after - before)))
     )
-    cases = master.select("case_ref", ordered_amounts().importe.alias("amounts"))
-    pairs = cases.select("case_ref", F.posexplode(neighbours("amounts")).alias("index", "pair"))
-    return pairs.select("case_ref", F.inline(F.array(observed)))
+    cases = master.select(*_CASE, ordered_amounts().importe.alias("amounts"))
+    pairs = cases.select(*_CASE, F.posexplode(neighbours("amounts")).alias("index", "pair"))
+    return pairs.select(*_CASE, F.inline(F.array(observed)))
 
 
 def _observation(aspect: str, context: list[Column | str], outcome: Column) -> Column:

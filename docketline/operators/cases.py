@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from docketline.functions.arrays import neighbours
 from docketline.functions.columns import once
 from docketline.functions.states import FILING, JUDGMENT, flow
-from docketline.functions.timelines import first_reached, ordered_steps
+from docketline.functions.timelines import AMOUNT, STATE, first_reached, latest_columns, ordered_steps
 from docketline.functions.times import MICROSECOND, at, whole_periods
 
 MOVE = ("flow", "from_state", "to_state")
 
 
-def moves(master: DataFrame, with_ends: bool = False) -> DataFrame:
+def moves(master: DataFrame, *keep: str, with_ends: bool = False) -> DataFrame:
     """One row per pair of consecutive steps, paired inside the case's row and so without a shuffle.
 
-    Columns: case_ref, flow, step_no (of the later step), from_state, from_ts, to_state, to_ts and gap
+    Columns: case_ref, ``keep``, flow, step_no (of the later step), from_state, from_ts, to_state, to_ts and gap
     (microseconds). ``with_ends`` adds a move from null to the first step and one from the last to null.
     """
-    cases = master.select("case_ref", flow(), ordered_steps().alias("steps"))
-    pairs = cases.select("case_ref", "flow", F.posexplode(neighbours("steps")).alias("index", "pair"))
+    cases = master.select("case_ref", *keep, flow(), ordered_steps().alias("steps"))
+    pairs = cases.select("case_ref", *keep, "flow", F.posexplode(neighbours("steps")).alias("index", "pair"))
     return pairs.select(
         "case_ref",
+        *keep,
         "flow",
         (F.col("index").cast("bigint") + 1).alias("step_no"),
         F.col("pair.before.estado").alias("from_state"),
@@ -34,6 +35,14 @@ def moves(master: DataFrame, with_ends: bool = False) -> DataFrame:
     ).dropna(how="all" if with_ends else "any", subset=["from_state", "to_state"])
 
 
+def case_positions(master: DataFrame) -> DataFrame:
+    """Where each case stands: the lengths of its lists, its latest state and its latest amount."""
+    lengths = (STATE.length().alias("n_states"), AMOUNT.length().alias("n_amounts"))
+    latest = master.withColumns({"state": STATE.latest(), "amount": AMOUNT.latest()})
+    positions = latest.select("case_ref", "procedimiento", "juzgado", *lengths, *latest_columns("state", "amount"))
+    return positions.drop("last_importe_ts")
+
+
 def with_filing(master: DataFrame) -> DataFrame:
     """Add flow, ``filed_ts`` (the earliest filing) and ``judged_ts`` (the first judgment from then on)."""
     filed = master.select("*", flow(), once(first_reached(FILING)).alias("filed_ts"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketline.models import anomalies, appeal, duration, filings
 from docketline.queries import periods
 from docketline.queries.tables import Tables
-from docketline.sources.scratch import scratch_path
+from docketline.sources.scratch import materialize, scratch_path
 
 
 def predict_case_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,5 +31,5 @@ def forecast_court_filings(
 
 def learned_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all cases by how unusual their route, pace and amounts are, for review."""
-    observations = anomalies.observe_histories(Tables(spark, data_dir).master)
+    observations = materialize(anomalies.observe_histories(Tables(spark, data_dir).master))
     return anomalies.rank_anomalies(observations, anomalies.learn_surprise(observations))

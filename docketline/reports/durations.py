@@ -27,7 +27,7 @@ def timeline_gap_anomalies(master: DataFrame, min_gaps: int = 20, spreads: int =
 
     A step that was taken fewer than ``min_gaps`` times has no reliable quartiles and flags nothing.
     """
-    gaps = moves(master)
+    gaps = materialize(moves(master).select("case_ref", *MOVE, "to_ts", "gap"))
     quartiles = duration_quantiles(gaps, MOVE, "gap", q1=Fraction(1, 4), q3=Fraction(3, 4))
     limit = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
     limits = materialize(quartiles.where(F.col("n") >= min_gaps).select(*MOVE, limit.alias("limit")))

@@ -24,11 +24,13 @@ def merge_freshness_lag(staging: DataFrame, runs: DataFrame, cycle: timedelta =
     )
 
 
-def merge_outages(staging: DataFrame, runs: DataFrame, tolerated: timedelta = 2 * MERGE_CYCLE) -> DataFrame:
-    """Each stretch longer than ``tolerated`` after a successful merge without another, and its toll.
+def merge_outages(staging: DataFrame, runs: DataFrame, tolerated: timedelta = 2.5 * MERGE_CYCLE) -> DataFrame:
+    """Each stretch longer than ``tolerated`` without a successful merge, and its toll.
 
-    An outage that still lasts has a null ``recovered_at`` and is measured up to the newest run or
-    staged row. Many ``failed_runs`` point to the job, none to the scheduler.
+    By default one missed run is tolerated and two are not, whatever the scheduler's jitter. An outage before
+    the first success has a null ``last_success`` and is measured from the oldest run or staged row. One that
+    still lasts has a null ``recovered_at`` and is measured up to the newest. Many ``failed_runs`` point to the
+    job, none to the scheduler.
     """
     updates = staging.select(F.col("ingestion_timestamp").alias("moment"), "case_ref")
     attempts = runs.select(F.col("started_at").alias("moment"), "outcome")
@@ -36,6 +38,7 @@ def merge_outages(staging: DataFrame, runs: DataFrame, tolerated: timedelta = 2
         with_pickup(updates.unionByName(attempts, allowMissingColumns=True), "moment", runs)
         .groupBy(F.col("picked_up_at").alias("recovered_at"))
         .agg(
+            F.min("moment").alias("since"),
             F.max("moment").alias("until"),
             F.count_if(F.col("outcome") != SUCCEEDED).alias("failed_runs"),
             F.count("case_ref").alias("delayed_rows"),
@@ -45,7 +48,7 @@ def merge_outages(staging: DataFrame, runs: DataFrame, tolerated: timedelta = 2
     last_success = F.lag("recovered_at").over(Window.orderBy(F.asc_nulls_last("recovered_at")))
     return (
         stretches.withColumn("last_success", last_success)
-        .withColumn("hours", elapsed("last_success", "until", HOUR))
+        .withColumn("hours", elapsed(F.coalesce("last_success", "since"), "until", HOUR))
         .where(F.col("hours") > tolerated / HOUR)
         .select("last_success", "recovered_at", "hours", "failed_runs", "delayed_rows", "delayed_cases")
     )

@@ -133,9 +133,9 @@ def test_histories_odd_in_route_pace_or_amounts_rank_first(frame):
         assert max(anomalies.ASPECTS, key=lambda aspect, row=row: row[f"{aspect}_bits"]) == row["case_ref"]
 
 
-def test_every_ref_is_ranked_by_its_score(spark, data_dir):
+def test_every_case_is_ranked_by_its_score(spark, data_dir):
     rows = rows_of(models.learned_timeline_anomalies(spark, data_dir))
-    refs = {row["case_ref"] for row in table_rows(data_dir, "case_master")}
-    assert sorted(row["case_ref"] for row in rows) == sorted(refs)
+    distinct_cases = {repr(row): row["case_ref"] for row in table_rows(data_dir, "case_master")}
+    assert sorted(row["case_ref"] for row in rows) == sorted(distinct_cases.values())
     scores = sorted((row["anomaly_score"] for row in rows), reverse=True)
     assert all(row["anomaly_rank"] == scores.index(row["anomaly_score"]) + 1 for row in rows)
