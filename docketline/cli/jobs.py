@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,19 @@ from docketline.plans.audit import log_merge
 from docketline.plans.backfill import backfill_staging
 from docketline.plans.change_feed import capture_changes
 from docketline.plans.dashboard import refresh_dashboard
+from docketline.plans.export import export_master
 from docketline.plans.load import load_cases
 from docketline.plans.merge import merge_new_staging, merge_staging, recorded_run
 from docketline.plans.publish import publish_updates
+from docketline.plans.recover import recover_messages
 from docketline.plans.refresh import refresh_cases
 from docketline.plans.repair import remove_repeated_inserts
 from docketline.plans.replay import replay_timelines
+from docketline.plans.replica import create_replica, sync_replica
+from docketline.plans.retract import retract_updates
+from docketline.sources import snapshots
 from docketline.sources.queue import send_to_kafka
-from docketline.sources.snapshots import unused_folders
-from docketline.sources.tables import CASES, open_master, staging_table
+from docketline.sources.tables import CASES, open_master, staging_table, without_retracted
 from docketline.streaming.ingest import read_archive
 
 
@@ -34,6 +39,7 @@ def add_commands(commands: Commands) -> None:
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--incremental", action="store_true", help="take only what was staged since the last such run")
     mode.add_argument("--strict", action="store_true", help="fail if updates are staged for a shared ref")
+    parser.add_argument("--until", type=datetime.fromisoformat, help="the cut-off of an incremental run")
     parser.add_argument("--audit", metavar="RUN_ID", help="first log what the merge does to each case")
 
     parser = commands.add(refresh)
@@ -46,6 +52,20 @@ def add_commands(commands: Commands) -> None:
     parser = commands.add(changes)
     parser.add_argument("--since-version", type=int, required=True, help="the master version to compare with")
 
+    parser = commands.add(replicate)
+    parser.add_argument("--replica", required=True, help="the folder of the copy")
+    parser.add_argument("--from-version", type=int, help="create the copy, unless it exists, from this master version")
+
+    commands.add(export).add_argument("--output", required=True, help="the folder that holds the numbered exports")
+
+    parser = commands.add(retract)
+    parser.add_argument("--start", type=datetime.fromisoformat, required=True, help="the first bad ingestion time")
+    parser.add_argument("--end", type=datetime.fromisoformat, required=True, help="the first good one after it")
+    parser.add_argument("--trusted-version", type=int, required=True, help="a master version from before the fault")
+    add_output(parser)
+
+    add_output(commands.add(recover))
+
     parser = commands.add(replay)
     parser.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="a time, UTC if it has no zone")
     parser.add_argument("--output", required=True, help="where to keep the rebuilt timelines")
@@ -63,6 +83,8 @@ def add_commands(commands: Commands) -> None:
     target.add_argument("--dry-run", action="store_true", help="show the first messages and write nothing")
     target.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="also send the messages to a topic")
 
+    commands.add(rebucket)
+
     parser = commands.add(unused)
     parser.add_argument("--keep-versions", type=int, default=8, help="how many of the newest versions stay readable")
 
@@ -82,14 +104,17 @@ def load(spark: SparkSession, options: Namespace) -> None:
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Fold staging into the master, and record the run."""
     warehouse = options.warehouse
+    if options.until and not options.incremental:
+        raise SystemExit("--until needs --incremental")
+    audit = options.audit and partial(log_merge, audit_location=warehouse.merge_audit, run_id=options.audit)
     with recorded_run(spark, warehouse.merge_runs):
-        if options.audit:
-            cases = open_master(spark, warehouse.master).read(CASES)
-            log_merge(cases, staging_table(spark, warehouse.staging).read(), warehouse.merge_audit, options.audit)
-        if options.incremental:
-            merge_new_staging(spark, warehouse.master, warehouse.staging)
-        else:
-            merge_staging(spark, warehouse.master, warehouse.staging, options.strict)
+        if not options.incremental:
+            merge_staging(spark, warehouse.master, warehouse.staging, options.strict, before_writing=audit)
+            return
+        if audit:
+            master, staging = open_master(spark, warehouse.master), staging_table(spark, warehouse.staging)
+            audit(master.read(CASES), without_retracted(staging.read(until=options.until), master))
+        merge_new_staging(spark, warehouse.master, warehouse.staging, options.until)
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
@@ -115,6 +140,32 @@ def changes(spark: SparkSession, options: Namespace) -> None:
     capture_changes(before.read(CASES), after.read(CASES), options.warehouse.change_feed)
 
 
+def replicate(spark: SparkSession, options: Namespace) -> None:
+    """Apply the changes that were published last to a copy of the master."""
+    if options.from_version:
+        create_replica(open_master(spark, options.warehouse.master, options.from_version).read(CASES), options.replica)
+    sync_replica(spark, options.warehouse.change_feed, options.replica)
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Publish the master as plain Parquet and as JSON lines, and print where."""
+    published = export_master(spark, options.warehouse.master, options.output)
+    print(published.cases, published.lines, sep="\n")
+
+
+def retract(spark: SparkSession, options: Namespace) -> None:
+    """Take out of the master, for good, what only a period of faulty updates brought in."""
+    warehouse = options.warehouse
+    trusted = open_master(spark, warehouse.master, options.trusted_version).read(CASES)
+    deliver(retract_updates(trusted, warehouse.master, warehouse.staging, options.start, options.end), options)
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Stage the quarantined messages that only have a known slip of encoding, time format or decimal comma."""
+    warehouse = options.warehouse
+    deliver(recover_messages(spark, warehouse.quarantine, warehouse.staging, warehouse.recoveries), options)
+
+
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the timelines as staging knew them at a past moment."""
     replay_timelines(spark, options.warehouse.staging, options.output, options.as_of)
@@ -137,10 +188,16 @@ def publish(spark: SparkSession, options: Namespace) -> None:
         send_to_kafka(messages, *options.kafka)
 
 
+def rebucket(spark: SparkSession, options: Namespace) -> None:
+    """Write all versioned tables anew, in as many buckets as suit their present size."""
+    for location in options.warehouse.versioned_locations(spark):
+        snapshots.rebucket(spark, location)
+
+
 def unused(spark: SparkSession, options: Namespace) -> None:
     """List the folders that only old table versions need. Nothing is deleted."""
     for location in options.warehouse.versioned_locations(spark):
-        for folder in unused_folders(spark, location, options.keep_versions):
+        for folder in snapshots.unused_folders(spark, location, options.keep_versions):
             print(folder)
 
 

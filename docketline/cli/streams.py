@@ -5,9 +5,9 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from docketline.cli.commands import Commands, add_output, deliver
-from docketline.sources.queue import deliveries_from_files, deliveries_from_kafka
-from docketline.sources.tables import CASES, open_master, staging_table, transitions_table
-from docketline.streaming import alerts, live_tables
+from docketline.sources.queue import FILES_PER_BATCH, RECORDS_PER_BATCH, deliveries_from_files, deliveries_from_kafka
+from docketline.sources.tables import staging_table, transitions_table
+from docketline.streaming import alerts, live_tables, routing
 from docketline.streaming.ingest import archive_deliveries, stage_deliveries
 from docketline.streaming.merge import merge_continuously
 from docketline.streaming.runner import Schedule
@@ -19,21 +19,25 @@ _LIVE_TABLE_READERS = {
     "transition-alerts": alerts.TRANSITION_ALERTS.read,
     "silence-alerts": alerts.SILENCE_ALERTS.read,
     "bursts": alerts.read_bursts,
+    "route": routing.read_routed_messages,
 }
 
 
 def add_commands(commands: Commands) -> None:
-    for of_messages in (ingest, archive, ingest_health):
+    for of_messages in (ingest, archive, ingest_health, route):
         parser = _scheduled(commands.add(of_messages))
         source = parser.add_mutually_exclusive_group(required=True)
         source.add_argument("--source", help="the folder in which deliveries land as Parquet files")
         source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="the topic to read from")
+        parser.add_argument("--records-per-batch", type=int, default=RECORDS_PER_BATCH, help="the bound for a topic")
         if of_messages is ingest:
             parser.add_argument("--deduplicate", action="store_true", help="take a redelivered message only once")
 
     for of_staging in (merge_stream, latest_state, court_activity, transition_alerts, silence_alerts, bursts):
         _scheduled(commands.add(of_staging))
 
+    commands.add(release)
+
     parser = commands.add(show)
     parser.add_argument("stream", choices=_LIVE_TABLE_READERS)
     add_output(parser)
@@ -51,6 +55,16 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     archive_deliveries(_deliveries(spark, options), options.warehouse.archive, _schedule(options)).awaitTermination()
 
 
+def route(spark: SparkSession, options: Namespace) -> None:
+    """Stream messages into a feed for each court, holding those whose case is not registered yet."""
+    routing.route_updates(_deliveries(spark, options), options.warehouse.master, *_live(options)).awaitTermination()
+
+
+def release(spark: SparkSession, options: Namespace) -> None:
+    """Pass on the held messages whose case has been registered, without waiting for the next one to arrive."""
+    routing.release_held_updates(spark, options.warehouse.master, options.warehouse.live_table("route"))
+
+
 def merge_stream(spark: SparkSession, options: Namespace) -> None:
     """Stream staged updates into the master."""
     merge_continuously(_updates(spark, options), options.warehouse.master, _schedule(options)).awaitTermination()
@@ -68,13 +82,13 @@ def latest_state(spark: SparkSession, options: Namespace) -> None:
 
 def court_activity(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table of steps and judgments per court and three hours."""
-    master = open_master(spark, options.warehouse.master).read(CASES)
+    master = options.warehouse.master
     live_tables.track_court_activity(_updates(spark, options), master, *_live(options)).awaitTermination()
 
 
 def transition_alerts(spark: SparkSession, options: Namespace) -> None:
     """Keep alerts on staged steps that do not follow from their case's history."""
-    master = open_master(spark, options.warehouse.master).read(CASES)
+    master = options.warehouse.master
     transitions = transitions_table(spark, options.warehouse.transitions).read()
     alerts.watch_transitions(_updates(spark, options), master, transitions, *_live(options)).awaitTermination()
 
@@ -96,13 +110,13 @@ def show(spark: SparkSession, options: Namespace) -> None:
 
 def _scheduled(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch this often, e.g. '1 minute'")
-    parser.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in one batch")
     return parser
 
 
 def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
-        return deliveries_from_kafka(spark, *options.kafka)
+        return deliveries_from_kafka(spark, *options.kafka, options.records_per_batch)
     return deliveries_from_files(spark, options.source, options.files_per_batch)
 
 

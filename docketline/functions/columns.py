@@ -36,3 +36,9 @@ def share_of(count: str, *within: str) -> Column:
     This is a window, so it is meant for rows that are already aggregated.
     """
     return F.try_divide(count, F.sum(count).over(Window.partitionBy(*within)))
+
+
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """An aggregate that names a set of rows whatever their order, to tell a rerun from a run on other input."""
+    total = F.zeroifnull(F.sum(F.xxhash64(*columns).cast("decimal(20, 0)")))
+    return F.concat_ws("_", F.count("*"), total).alias("fingerprint")

@@ -1,4 +1,4 @@
-"""Checking the JSON lines of a bulk load against the master's schema.
+"""Cases as JSON lines: checking those of a bulk load against the master's schema, and writing them.
 
 Unlike the message ingest, a load repairs nothing: a line is either taken as it is or refused.
 """
@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from docketline.functions.columns import once
 from docketline.functions.json_values import as_number, as_object, as_objects, as_text, as_time, with_json
+from docketline.operators.messages import as_json
 from docketline.schemas import MASTER_COLUMNS
 
+# JSON allows these unescaped, but some readers take them for the end of a line.
+_UNICODE_LINE_ENDS = "\x85\u2028\u2029"
+
 
 class _Shape:
     """The keys that a JSON object may have, each with the field that it fills and how its value is read.
@@ -73,3 +77,12 @@ def parse_case_files(lines: DataFrame) -> DataFrame:
     values |= {column: F.coalesce(typed[column], F.array()) for column in ("cuantia", "estado")}
     case = [F.when(F.isnull("error"), value).alias(column) for column, value in values.items()]
     return checked.select(*lines.columns, "error", *case)
+
+
+def to_case_files(cases: DataFrame) -> DataFrame:
+    """One ``line_text`` per master row, which ``parse_case_files`` reads back but for non-finite amounts."""
+    keys = {"procedimiento": "Procedimiento", "juzgado": "Juzgado", "fecha_creacion": "FechaCreacion"}
+    line = as_json(*(F.col(column).alias(key) for column, key in keys.items()))
+    for character in _UNICODE_LINE_ENDS:
+        line = F.replace(line, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
+    return cases.select(line.alias("line_text"))

@@ -7,7 +7,7 @@ repeated elements collapse before the shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketline.functions.timelines import AMOUNT, STATE, History, n_elements
+from docketline.functions.timelines import AMOUNT, STATE
 
 ELEMENT = ("case_ref", "kind", "estado", "importe", "ts")
 STEP = ("case_ref", "estado", "ts")
@@ -16,18 +16,29 @@ STEP = ("case_ref", "estado", "ts")
 def elements(rows: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """The ``keep`` columns with kind ('amount' or 'state'), pos in its list from 1, estado, importe and ts.
 
-    With ``keep_empty``, a row with two empty lists gives one row in which these five are null. Each
-    list is read by a scan of its own, so ``rows`` should be a stored table rather than a costly result.
+    With ``keep_empty``, a row with two empty lists gives one row in which these five are null.
     """
-
-    def listed(history: History) -> DataFrame:
-        items = rows.select(*keep, F.posexplode(history.column).alias("index", "item"))
-        return items.select(*keep, F.lit(history.kind).alias("kind"), "index", "item.*")
-
-    both = listed(AMOUNT).unionByName(listed(STATE), allowMissingColumns=True)
-    if keep_empty:
-        both = both.unionByName(rows.where(n_elements() == 0).select(*keep), allowMissingColumns=True)
-    return both.select(*keep, "kind", (F.col("index").cast("bigint") + 1).alias("pos"), "estado", "importe", "ts")
+    n_amounts, index = F.array_size("cuantia.ts"), F.col("index").cast("bigint")
+    # The amounts come first and the states after them; zipping fills the rest of each field with nulls.
+    both = F.arrays_zip(
+        F.concat(F.array_repeat(F.lit(None).cast("string"), n_amounts), "estado.estado").alias("estado"),
+        F.col("cuantia.importe").alias("importe"),
+        F.concat("cuantia.ts", "estado.ts").alias("ts"),
+    )
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    items = rows.withColumn("first_state", n_amounts).select(*keep, "first_state", explode(both).alias("index", "item"))
+    is_amount = index < F.col("first_state")
+    kind = F.when(is_amount, AMOUNT.kind).when(~is_amount, STATE.kind)
+    pos = 1 + F.when(is_amount, index).otherwise(index - F.col("first_state"))
+    return items.select(*keep, kind.alias("kind"), pos.alias("pos"), "item.*")
+
+
+def elements_marking_latest(rows: DataFrame, *keep: str) -> DataFrame:
+    """As ``elements`` of ordered lists, with ``is_latest`` on the end of each."""
+    lengths = {"n_states": STATE.length(), "n_amounts": AMOUNT.length()}
+    length = F.when(F.col("kind") == STATE.kind, F.col("n_states")).otherwise(F.col("n_amounts"))
+    listed = elements(rows.withColumns(lengths), *keep, *lengths)
+    return listed.withColumn("is_latest", F.col("pos") == length).drop(*lengths)
 
 
 def step_rows(rows: DataFrame, *keep: str) -> DataFrame:

@@ -4,18 +4,19 @@ A case that has updates gets, for each list, the distinct union of its own and t
 time order. Its other columns never change. Cases without updates stay exactly as they are, and so do
 rows that share a ref, since nobody can tell which of them an update is meant for. Updates never
 create a case. Being a set union, the merge can be repeated, reordered and split at will.
+
+Every case is one row in the master's own columns, however busy it is. Only the way there differs.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketline import settings
-from docketline.functions.timelines import HISTORIES, n_elements
-from docketline.operators.pages import is_page, paginate, stands_for_case
+from docketline.functions.timelines import HISTORIES, History, n_elements
+from docketline.operators.elements import elements
 from docketline.operators.skew import HotCases
-from docketline.schemas import PAGE_COLUMNS
 from docketline.sources.scratch import materialize
 
 _LISTS = ("cuantia", "estado")
@@ -23,7 +24,7 @@ _LISTS = ("cuantia", "estado")
 
 @dataclass(frozen=True)
 class Merge:
-    """The outcome of a merge. Write it before reading it twice, as each evaluation may cut pages differently."""
+    """The outcome of a merge."""
 
     cases: DataFrame
     """The whole new master."""
@@ -35,22 +36,26 @@ class Merge:
     """The updates that could not be applied because their ref is unknown or shared."""
 
 
-def merge_updates(master: DataFrame, updates: DataFrame) -> Merge:
+def merge_updates(master: DataFrame, updates: DataFrame, partitions: int | None = None) -> Merge:
     """Merge nested updates into the master.
 
     A narrow counting pass finds the refs that need care. Ordinary cases then cost one shuffle of each
-    table and a sort within the row; hot cases are deduplicated and ordered across all tasks.
+    table, by ref into so many ``partitions`` if given, and a sort within the row. Hot cases are
+    deduplicated and ordered across all tasks.
     """
     unusual = materialize(_unusual_refs(master, updates))
     conflicts = unusual.where("master_rows > 1").drop("weight")
     hot = HotCases(unusual)
     ordinary_cases, hot_cases = hot.split(master)
     ordinary_updates, hot_updates = hot.split(updates)
+    if partitions:
+        ordinary_cases = ordinary_cases.repartition(partitions, "case_ref")
+        ordinary_updates = ordinary_updates.repartition(partitions, "case_ref")
 
     rows = _merge_in_rows(ordinary_cases, _gather(ordinary_updates).join(conflicts, "case_ref", "left_anti"))
     if hot:
-        mergeable = unusual.where("master_rows = 1 AND staged_rows > 0")
-        rows = rows.unionByName(_merge_in_pages(hot_cases, hot_updates, mergeable), allowMissingColumns=True)
+        mergeable = unusual.where("master_rows = 1 AND staged_rows > 0").select("case_ref")
+        rows = rows.unionByName(_merge_across_tasks(hot_cases, hot_updates, mergeable, hot))
     return Merge(
         cases=rows.drop("is_merged"),
         merged=rows.where("is_merged").drop("is_merged"),
@@ -64,32 +69,27 @@ def build_timelines(updates: DataFrame) -> DataFrame:
     hot = HotCases.among(updates, 1 + n_elements())
     ordinary, heavy = hot.split(updates)
     rows = _gather(ordinary).withColumns({history.column: history.tidied() for history in HISTORIES})
-    if not hot:
-        return rows
-    pages = paginate(materialize(heavy.select("case_ref").distinct()), heavy)
-    return rows.unionByName(pages, allowMissingColumns=True)
+    return rows.unionByName(_tidy_across_tasks(heavy)) if hot else rows
 
 
 def _unusual_refs(master: DataFrame, updates: DataFrame) -> DataFrame:
-    """The refs that are unknown, shared or heavy. A case stored in pages always counts as heavy."""
-    limit = settings.HOT_CASE_WEIGHT.get(master.sparkSession)
-    weight = 1 + n_elements()
-    stored = master.select(
-        "case_ref",
-        stands_for_case(master).alias("is_case"),
-        F.when(is_page(master), limit + 1).otherwise(weight).alias("weight"),
-    )
-    staged = updates.select("case_ref", F.lit(True).alias("is_update"), weight.alias("weight"))
+    """The refs that are unknown, shared or heavy."""
+
+    def weighed(rows: DataFrame, is_case: bool) -> DataFrame:
+        return rows.select("case_ref", F.lit(is_case).alias("is_case"), (1 + n_elements()).alias("weight"))
+
     totals = (
-        stored.unionByName(staged, allowMissingColumns=True)
+        weighed(master, is_case=True)
+        .union(weighed(updates, is_case=False))
         .groupBy("case_ref")
         .agg(
             F.count_if("is_case").alias("master_rows"),
-            F.count("is_update").alias("staged_rows"),
+            F.count_if(~F.col("is_case")).alias("staged_rows"),
             F.sum("weight").alias("weight"),
         )
     )
-    return totals.where((F.col("master_rows") != 1) | (F.col("weight") > limit))
+    is_heavy = F.col("weight") > settings.HOT_CASE_WEIGHT.get(master.sparkSession)
+    return totals.where((F.col("master_rows") != 1) | is_heavy)
 
 
 def _gather(updates: DataFrame) -> DataFrame:
@@ -110,15 +110,35 @@ def _merge_in_rows(master: DataFrame, gathered: DataFrame) -> DataFrame:
         master.join(staged, "case_ref", "left")
         .withColumns(pooled)
         .withColumns({**tidied, "is_merged": is_merged})
-        .drop("staged", *PAGE_COLUMNS)
+        .drop("staged")
     )
 
 
-def _merge_in_pages(master: DataFrame, updates: DataFrame, mergeable: DataFrame) -> DataFrame:
-    """Page the hot cases whose ref is ``mergeable``, and pass the other rows on as they are."""
-    attributes = master.where(stands_for_case(master)).drop(*PAGE_COLUMNS, *_LISTS)
-    cases = materialize(attributes.join(mergeable, "case_ref", "left_semi"))
-    lists = master.select("case_ref", *_LISTS).union(updates.select("case_ref", *_LISTS))
-    merged = paginate(cases, lists).withColumn("is_merged", F.lit(True))
-    unchanged = master.join(cases, "case_ref", "left_anti").withColumn("is_merged", F.lit(False))
-    return merged.unionByName(unchanged, allowMissingColumns=True)
+def _merge_across_tasks(master: DataFrame, updates: DataFrame, mergeable: DataFrame, hot: HotCases) -> DataFrame:
+    """Merge the hot cases whose ref is ``mergeable``, and pass the other rows on as they are."""
+    pooled = master.select("case_ref", *_LISTS).union(updates.select("case_ref", *_LISTS))
+    lists = _tidy_across_tasks(hot.join(pooled, mergeable, "left_semi")).hint("merge")
+    merged = hot.join(master.drop(*_LISTS), mergeable, "left_semi").join(lists, "case_ref")
+    unchanged = hot.join(master, mergeable, "left_anti")
+    return unchanged.withColumn("is_merged", F.lit(False)).unionByName(merged.withColumn("is_merged", F.lit(True)))
+
+
+def _tidy_across_tasks(rows: DataFrame) -> DataFrame:
+    """One row per ref with the elements of its nested rows in order and without repeats.
+
+    Repeats collapse map-side, and each task sorts one range of the rest. The one step that a single task
+    takes for a case is to join its finished slices end to end, which having one row per case demands.
+    """
+    order = ("case_ref", "ts", "kind", "estado", "importe")
+    distinct = elements(rows, "case_ref", keep_empty=True).select(*order).distinct()
+    ranged = distinct.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+
+    def sorted_slice(history: History) -> Column:
+        items = F.collect_list(F.when(F.col("kind") == history.kind, F.struct("ts", history.field)))
+        return history.as_stored(F.sort_array(items)).alias(history.column)
+
+    def joined(name: str) -> Column:
+        return F.flatten(F.sort_array(F.collect_list(F.struct("slice", name)))[name]).alias(name)
+
+    slices = ranged.groupBy("case_ref", "slice").agg(*map(sorted_slice, HISTORIES))
+    return slices.groupBy("case_ref").agg(*map(joined, _LISTS))

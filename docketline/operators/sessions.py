@@ -1,6 +1,6 @@
 """Sessions of activity per case that can be extended, and joined up, by rows arriving in any order."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from docketline.functions.times import at, whole_periods
 
 
-def merge_sessions(spans: DataFrame, gap: timedelta, **measures: Callable[[str], Column]) -> DataFrame:
-    """Join each case's spans (``first_at``, ``last_at``) that lie at most ``gap`` apart.
+def merge_sessions(
+    spans: DataFrame, gap: timedelta, keys: Sequence[str] = ("case_ref",), **measures: Callable[[str], Column]
+) -> DataFrame:
+    """Join the spans (``first_at``, ``last_at``) with equal ``keys`` that lie at most ``gap`` apart.
 
     ``measures`` maps further columns to the aggregate, such as ``sum`` or ``max``, that combines them.
     The result has the same columns, so stored sessions and new rows can be merged again and again.
@@ -20,14 +22,14 @@ def merge_sessions(spans: DataFrame, gap: timedelta, **measures: Callable[[str],
     """
     aggregates = {"first_at": F.min, "last_at": F.max, **measures}
     combined = [aggregate(column).alias(column) for column, aggregate in aggregates.items()]
-    in_order = Window.partitionBy("case_ref").orderBy("first_at")
+    in_order = Window.partitionBy(*keys).orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy("case_ref", whole_periods(at(datetime.min), "first_at", gap).alias("cell"))
+        spans.groupBy(*keys, whole_periods(at(datetime.min), "first_at", gap).alias("cell"))
         .agg(*combined)
         .withColumn("starts_anew", F.col("first_at") > reached + gap)
         .withColumn("session", F.count_if("starts_anew").over(in_order))
-        .groupBy("case_ref", "session")
+        .groupBy(*keys, "session")
         .agg(*combined)
         .drop("session")
     )

@@ -50,12 +50,18 @@ class HotCases:
         """Join rows to a table with one row per case, salting the hot cases so that their rows stay spread."""
         if not self:
             return lookup(rows, per_case, ["case_ref"], how)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_salts = F.when(F.col("case_ref").isin(self._refs), cores).otherwise(1)
-        salted = rows.withColumn("salt", F.spark_partition_id() % n_salts)
-        repeated = per_case.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        salted = self._with_salt_count(rows.withColumn("salt", F.spark_partition_id()))
+        salted = salted.withColumn("salt", F.col("salt") % F.col("n_salts")).drop("n_salts")
+        all_salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+        repeated = self._with_salt_count(per_case).withColumn("salt", all_salts).drop("n_salts")
         return lookup(salted, repeated, ["case_ref", "salt"], how).drop("salt")
 
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if self._table is not None:
+            return lookup(rows, self._table.withColumn("n_salts", F.lit(cores)), ["case_ref"]).fillna(1, "n_salts")
+        return rows.withColumn("n_salts", F.when(F.col("case_ref").isin(self._refs), cores).otherwise(1))
+
 
 def with_preceding_max(rows: DataFrame, order: Sequence[str], value: str, name: str, hot: HotCases) -> DataFrame:
     """Add ``name``: the greatest ``value`` on the case's earlier rows, null on its first."""

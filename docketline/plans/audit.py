@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketline.operators.elements import ELEMENT, elements
-from docketline.operators.pages import stands_for_case
 from docketline.sources.tables import audit_table
 
 
@@ -42,5 +41,4 @@ def log_merge(master: DataFrame, staging: DataFrame, audit_location: str, run_id
 
 def _elements_and_rows(rows: DataFrame) -> DataFrame:
     """The elements, plus one row with a null kind per case or update, so that one grouping counts both."""
-    refs = rows.where(stands_for_case(rows)).select("case_ref")
-    return elements(rows, "case_ref").unionByName(refs, allowMissingColumns=True)
+    return elements(rows, "case_ref").unionByName(rows.select("case_ref"), allowMissingColumns=True)

@@ -4,18 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketline.operators.elements import ELEMENT, elements
+from docketline.operators.skew import HotCases
+from docketline.schemas import MASTER_COLUMNS
+from docketline.sources.scratch import materialize, short_lived_scratch
 from docketline.sources.snapshots import Snapshot
 
 CHANGES = "changes"
 CHANGED_ROWS = "changed_rows"
 
+_WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-def master_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row per ref that was inserted, deleted or updated, with the number of elements added and removed.
 
-    A ref's rows are compared as sets of states, amounts and attributes, so order and repeats are no change.
+def capture_changes(before: DataFrame, after: DataFrame, feed_location: str) -> DataFrame:
+    """Publish the tables ``changes`` and ``changed_rows`` together, and return the first.
+
+    ``changes`` has one row per ref that was inserted, deleted or updated, with the number of elements added
+    and removed. A ref's rows are compared as sets of states, amounts and attributes, so order and repeats are
+    no change. ``changed_rows`` holds each changed ref's master rows, their ``image`` being 'before' or 'after'.
     """
-    rows = _both(before, after)
+    feed = Snapshot(before.sparkSession, feed_location)
+    both = before.withColumn("image", F.lit("before")).unionByName(
+        after.withColumn("image", F.lit("after")), allowMissingColumns=True
+    )
+    with short_lived_scratch(feed.spark):
+        suspects = materialize(_refs_with_unequal_rows(both))
+        much_shared = HotCases(suspects)
+        rows = materialize(much_shared.join(both, suspects, "left_semi"))
+        feed.replace(CHANGES, _compared_as_sets(rows))
+        changes = feed.read(CHANGES)
+        feed.replace(CHANGED_ROWS, much_shared.join(rows, changes.select("case_ref", "change_type"), "inner"))
+    feed.commit()
+    return changes
+
+
+def _refs_with_unequal_rows(both: DataFrame) -> DataFrame:
+    """The refs that have a row in only one image, with their rows as ``weight``. Only digests are shuffled."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*MASTER_COLUMNS), _WITH_MICROSECONDS), 256))
+    versions = both.groupBy("case_ref", digest).agg(
+        (F.min("image") == F.max("image")).alias("is_unmatched"), F.count("*").alias("copies")
+    )
+    refs = versions.groupBy("case_ref").agg(F.bool_or("is_unmatched").alias("differs"), F.sum("copies").alias("weight"))
+    return refs.where("differs").drop("differs")
+
+
+def _compared_as_sets(rows: DataFrame) -> DataFrame:
     attributes = F.struct("procedimiento", "juzgado", "fecha_creacion").alias("attributes")
     facts = (
         elements(rows, "case_ref", "image")
@@ -39,22 +71,3 @@ def master_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.bool_or(F.isnotnull("attributes") & (was_there != is_there)).alias("attributes_changed"),
     )
     return refs.where(F.isnotnull("change_type"))
-
-
-def capture_changes(before: DataFrame, after: DataFrame, feed_location: str) -> DataFrame:
-    """Publish the tables ``changes`` and ``changed_rows`` together, and return the first.
-
-    ``changed_rows`` holds each changed ref's master rows, their ``image`` being 'before' or 'after'.
-    """
-    feed = Snapshot(before.sparkSession, feed_location)
-    feed.replace(CHANGES, master_changes(before, after))
-    changes = feed.read(CHANGES)
-    feed.replace(CHANGED_ROWS, _both(before, after).join(changes.select("case_ref", "change_type"), "case_ref"))
-    feed.commit()
-    return changes
-
-
-def _both(before: DataFrame, after: DataFrame) -> DataFrame:
-    return before.withColumn("image", F.lit("before")).unionByName(
-        after.withColumn("image", F.lit("after")), allowMissingColumns=True
-    )

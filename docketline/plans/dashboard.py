@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from docketline.functions.timelines import ordered_steps
 from docketline.functions.times import month_of
-from docketline.operators.pages import stands_for_case
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import CASES, open_master
@@ -18,7 +17,7 @@ def dashboard_panels(master: DataFrame) -> dict[str, DataFrame]:
 
     The histories, which are the bulk of the master, are read once for both panels of steps.
     """
-    cases = master.where(stands_for_case(master)).withColumns({"estado": F.lit(None).cast("string"), "n": F.lit(1)})
+    cases = master.withColumns({"estado": F.lit(None).cast("string"), "n": F.lit(1)})
     steps = materialize(
         master.select("procedimiento", F.inline(ordered_steps()))
         .groupBy("procedimiento", "estado", month_of("ts").alias("month"))

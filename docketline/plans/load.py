@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketline import schemas
+from docketline.functions.columns import fingerprint
 from docketline.functions.timelines import AMOUNT, STATE
 from docketline.operators.case_files import parse_case_files
 from docketline.operators.joins import lookup
 from docketline.operators.skew import on_all_cores
+from docketline.sources.log_table import require_batch_name
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot, commit_change
 from docketline.sources.tables import CASES, open_master, refused_lines_table
 
 log = logging.getLogger(__name__)
 
+_LAST_LOAD = "last_load"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -44,29 +48,49 @@ def load_cases(
 ) -> LoadReport:
     """Append the valid lines to the existing master, unchanged, and keep the others with their error.
 
-    The master remembers ``load_id``, so running a load again appends nothing.
+    The master remembers ``load_id`` with a fingerprint of the lines. Running a load again appends nothing and
+    reports what the first run did, while other lines under a used id are an error.
     """
-    cases_before = open_master(spark, master_location).read(CASES)
-    is_valid = F.isnull("error")
+    master, is_valid = open_master(spark, master_location), F.isnull("error")
     parsed = parse_case_files(on_all_cores(read_lines(spark, lines_location, as_text)))
-    checked = materialize(parsed.withColumn("line_text", F.when(~is_valid, F.col("line_text"))))
+    kept_text = {"line_hash": F.xxhash64("line_text"), "line_text": F.when(~is_valid, F.col("line_text"))}
+    checked = materialize(parsed.withColumns(kept_text))
+    loaded, refused, content = checked.agg(F.count_if(is_valid), F.count("error"), fingerprint("line_hash")).first()
+    begun_at = _claim(master, load_id, content)
 
-    def register(master: Snapshot) -> None:
-        loads = master.marks.setdefault("loads", [])
-        if load_id not in loads:
-            master.append(CASES, checked.where(is_valid).select(*schemas.MASTER_COLUMNS))
-            loads.append(load_id)
+    def register(newest: Snapshot) -> None:
+        if not _version_of(load_id, newest, begun_at):
+            newest.append(CASES, checked.where(is_valid).select(*schemas.MASTER_COLUMNS))
+            newest.marks[_LAST_LOAD] = load_id
 
     refused_lines_table(spark, refused_location).create().append(checked.where(~is_valid), load_id)
-    commit_change(spark, master_location, register)
-
-    loaded, refused = checked.agg(F.count_if(is_valid), F.count("error")).first()
+    if not _version_of(load_id, master, begun_at):
+        master = commit_change(spark, master_location, register)
     log.info("load %s: %d lines loaded, %d refused", load_id, loaded, refused)
-    return LoadReport(loaded, refused, _line_outcomes(checked, cases_before))
+    before = open_master(spark, master_location, _version_of(load_id, master, begun_at) - 1)
+    return LoadReport(loaded, refused, _line_outcomes(checked, before))
+
+
+def _claim(master: Snapshot, load_id: str, content: str) -> int:
+    """Reserve an id for this content, and return the master's version when that was first done."""
+    receipt = master.location / f"_loads/{require_batch_name(load_id)}.json"
+    if not receipt.exists():
+        receipt.create_json({"fingerprint": content, "begun_at": master.version})
+    claim = receipt.read_json()
+    if claim["fingerprint"] != content:
+        raise ValueError(f"load id {load_id} was used for other lines; choose a new one")
+    return claim["begun_at"]
+
+
+def _version_of(load_id: str, master: Snapshot, begun_at: int) -> int | None:
+    """The version that a load made, if it has been committed. As a rule it is the first that is looked at."""
+    later = (Snapshot(master.spark, master.location.path, version + 1) for version in range(begun_at, master.version))
+    return next((snapshot.version for snapshot in later if snapshot.marks.get(_LAST_LOAD) == load_id), None)
 
 
-def _line_outcomes(checked: DataFrame, cases_before: DataFrame) -> DataFrame:
-    known = cases_before.select("case_ref").distinct().withColumn("is_known", F.lit(True))
+def _line_outcomes(checked: DataFrame, before: Snapshot) -> DataFrame:
+    same_refs = before.read(CASES, only=checked.select("case_ref").distinct())
+    known = same_refs.select("case_ref").distinct().withColumn("is_known", F.lit(True))
     return lookup(checked, known, ["case_ref"]).select(
         "line_id",
         "error",

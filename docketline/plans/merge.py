@@ -1,7 +1,7 @@
 """The scheduled merge of staging into the master, in full or incrementally."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -12,16 +12,25 @@ from pyspark.sql import functions as F
 from docketline.functions.times import as_utc, at
 from docketline.operators.merge import merge_updates
 from docketline.operators.merge_runs import FAILED, SUCCEEDED
-from docketline.operators.pages import rows_concerned
 from docketline.sources.scratch import materialize, short_lived_scratch
 from docketline.sources.snapshots import Snapshot
-from docketline.sources.tables import CASES, HELD, merge_runs_table, newest_ingestion, open_master, staging_table
+from docketline.sources.tables import (
+    CASES,
+    HELD,
+    keep_registry,
+    merge_runs_table,
+    newest_ingestion,
+    open_master,
+    registry_changed,
+    staging_table,
+    without_retracted,
+)
 
 log = logging.getLogger(__name__)
 
 CONFLICTS = "conflicts"
 _CUT_OFF = "merged_until"
-_HELD_AS_OF = "held_as_of_version"
+_JOURNAL_POSITION = "merged_batches"
 
 
 class SharedRefError(RuntimeError):
@@ -38,23 +47,33 @@ class MergeReport:
 
 
 def merge_staging(
-    spark: SparkSession, master_location: str, staging_location: str, strict: bool = False
+    spark: SparkSession,
+    master_location: str,
+    staging_location: str,
+    strict: bool = False,
+    before_writing: Callable[[DataFrame, DataFrame], object] | None = None,
 ) -> MergeReport:
-    """Merge all of staging and publish the result, one Parquet folder, as the master's next version.
+    """Merge all of staging, and publish the result as the master's next version in buckets that suit its size.
 
     Shared refs are logged before any case is written, and listed in the table ``conflicts``. Their
     rows stay as they are; with ``strict``, updates staged for them fail the run instead.
+    ``before_writing`` gets the cases and the updates of a run that goes ahead, for example to audit it.
     """
     master = open_master(spark, master_location)
+    cases, updates = master.read(CASES), without_retracted(staging_table(spark, staging_location).read(), master)
+    buckets = master.suitable_buckets(CASES)
     with short_lived_scratch(spark):
-        merge = merge_updates(master.read(CASES), staging_table(spark, staging_location).read())
+        merge = merge_updates(cases, updates, buckets)
         shared, blocked = merge.conflicts.agg(F.count("*"), F.zeroifnull(F.sum("staged_rows"))).first()
         if shared:
             log.warning("%d refs are on several master rows, which blocks %d staged rows", shared, blocked)
         if strict and blocked:
             raise SharedRefError(f"{blocked} staged rows have a ref that several master rows share")
+        if before_writing:
+            before_writing(cases, updates)
         master.replace(CONFLICTS, merge.conflicts)
-        master.replace(CASES, merge.cases)
+        master.replace(CASES, merge.cases, partitioned_into=buckets)
+    keep_registry(master)
     master.commit()
     return MergeReport(master.version, shared, blocked)
 
@@ -64,20 +83,26 @@ def merge_new_staging(
 ) -> datetime | None:
     """Merge the rows ingested after the last run's cut-off and up to ``until``; return the new cut-off.
 
-    ``until`` defaults to the newest staged row, which is right while one job at a time writes to staging.
-    With several writers, pass a time before the start of any write that may still be under way.
+    ``until`` defaults to the newest staged row. A batch that reached staging after the last run is taken
+    even if its rows are stamped before that run's cut-off, so several jobs may write to staging at once.
+    A run that finds nothing new writes nothing.
     """
     if until and as_utc(until) > as_utc(datetime.now(UTC)):
         raise ValueError(f"a cut-off in the future would skip the rows staged until then: {until}")
-    master = open_master(spark, master_location)
-    staging = staging_table(spark, staging_location)
-    after = master.time_mark(_CUT_OFF)
+    master, staging = open_master(spark, master_location), staging_table(spark, staging_location)
+    marks_before, after, position = dict(master.marks), master.time_mark(_CUT_OFF), staging.position()
+    added = staging.added_between(master.marks.get(_JOURNAL_POSITION, 0), position)
     until = until or newest_ingestion(staging.read(after))
     cut_off = max((as_utc(moment) for moment in (after, until) if moment), default=None)
-    if cut_off:
-        with short_lived_scratch(spark):
-            fold_updates(master, staging.read(after, cut_off))
-        master.marks[_CUT_OFF] = cut_off.isoformat()
+    if not cut_off:
+        return None
+
+    late = added.where(F.col("ingestion_timestamp") <= at(after) if after else F.lit(False))
+    with short_lived_scratch(spark):
+        fold_updates(master, staging.read(after, cut_off).union(late))
+    master.marks |= {_CUT_OFF: cut_off.isoformat(), _JOURNAL_POSITION: position}
+    if master.marks != marks_before:
+        keep_registry(master)
         master.commit()
     return cut_off
 
@@ -85,20 +110,27 @@ def merge_new_staging(
 def fold_updates(master: Snapshot, updates: DataFrame) -> None:
     """Apply some updates, and those held earlier, to the master, leaving the commit to the caller.
 
-    The master is scanned once; only the cases concerned are shuffled and written. Updates for unknown
-    or shared refs are held, since no later run will read them from staging again. Only another job,
-    such as a load, can make them mergeable, so they are left alone until one has changed the master.
+    Only the buckets of the refs concerned are read, and only those of the merged cases written; a master
+    that still rests on adopted data is sorted into buckets on the way, once. Updates for unknown or shared
+    refs are held, since no later run will read them from staging again. They are left alone until another
+    job, such as a load, has added or removed cases.
     """
-    retry_held = master.marks.get(_HELD_AS_OF) != master.version
-    waiting = updates.unionByName(master.read(HELD), allowMissingColumns=True) if retry_held else updates
-    concerned = materialize(master.read(CASES, only=rows_concerned(master.read(CASES), waiting)))
-    merge = merge_updates(concerned, waiting)
-    master.upsert(CASES, merge.merged)
-    if retry_held:
-        master.replace(HELD, merge.held)
+    if retry_held := registry_changed(master, master) and bool(master.folders(HELD)):
+        updates = updates.unionByName(master.read(HELD), allowMissingColumns=True)
+    updates = without_retracted(updates, master)
+    if updates.isEmpty():
+        return
+
+    if master.adopted(CASES):
+        buckets = master.suitable_buckets(CASES)
+        merge = merge_updates(master.read(CASES), updates, buckets)
+        master.replace(CASES, merge.cases, partitioned_into=buckets)
     else:
-        master.append(HELD, merge.held)
-    master.marks[_HELD_AS_OF] = master.version + 1
+        merge = merge_updates(materialize(master.read(CASES, only=updates.select("case_ref").distinct())), updates)
+        master.upsert(CASES, merge.merged)
+    store_held = master.replace if retry_held else master.append
+    store_held(HELD, merge.held)
+    keep_registry(master)
 
 
 @contextmanager

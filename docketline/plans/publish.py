@@ -9,11 +9,9 @@ from docketline.sources.tables import outbox_table
 def publish_updates(updates: DataFrame, outbox_location: str, run_id: str, dry_run: bool = False) -> DataFrame:
     """Write one message per update to the outbox, once per ``run_id``, and return the messages.
 
-    A dry run builds the same messages and writes nothing.
+    Other updates under a used id are an error. A dry run builds the same messages and writes nothing.
     """
     messages = to_messages(updates)
     if dry_run:
         return messages
-    outbox = outbox_table(updates.sparkSession, outbox_location).create()
-    outbox.append(messages, run_id)
-    return outbox.read_batch(run_id)
+    return outbox_table(updates.sparkSession, outbox_location).create().append_or_verify(messages, run_id)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketline.operators.pages import case_positions
+from docketline.operators.cases import case_positions
 from docketline.plans.load import load_cases
-from docketline.plans.merge import merge_staging, recorded_run
+from docketline.plans.merge import merge_new_staging, recorded_run
 from docketline.sources.queue import deliveries_from_files
 from docketline.sources.tables import CASES, open_master
 from docketline.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ def refresh_cases(
     load_id: str,
     as_text: bool = False,
 ) -> DataFrame:
-    """Register new cases, stage the waiting messages, merge, and return where each case stands.
+    """Register new cases, stage the waiting messages, merge what is new, and return where each case stands.
 
     Missing tables are created first. Every stage remembers what it has done, so after a stop the same
     call finishes the work without loading or staging anything twice.
@@ -33,5 +33,5 @@ def refresh_cases(
     stage_deliveries(deliveries, warehouse.staging, warehouse.quarantine, schedule).awaitTermination()
 
     with recorded_run(spark, warehouse.merge_runs):
-        merge_staging(spark, warehouse.master, warehouse.staging)
+        merge_new_staging(spark, warehouse.master, warehouse.staging)
     return case_positions(open_master(spark, warehouse.master).read(CASES))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketline.operators.cases import shared_refs
-from docketline.operators.pages import stands_for_case
 from docketline.sources.scratch import materialize
 from docketline.sources.tables import CASES, open_master
 
@@ -17,13 +16,13 @@ def remove_repeated_inserts(spark: SparkSession, master_location: str) -> DataFr
     """
     master = open_master(spark, master_location)
     cases = master.read(CASES)
-    shared = materialize(shared_refs(cases.where(stands_for_case(cases))).select("case_ref"))
+    shared = materialize(shared_refs(cases).select("case_ref"))
     versions = materialize(master.read(CASES, only=shared).groupBy(*cases.columns).agg(F.count("*").alias("copies")))
-    master.upsert(CASES, versions.drop("copies"))
-    master.commit()
-    return (
-        versions.where(stands_for_case(versions))
-        .groupBy("case_ref")
+    repaired = (
+        versions.groupBy("case_ref")
         .agg((F.sum("copies") - F.count("*")).alias("rows_removed"), (F.count("*") == 1).alias("is_mergeable"))
         .where("rows_removed > 0")
     )
+    if master.upsert(CASES, versions.drop("copies").join(repaired, "case_ref", "left_semi")):
+        master.commit()
+    return repaired

@@ -5,9 +5,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketline.functions.timelines import n_elements
-from docketline.operators.pages import case_positions, list_elements
-from docketline.plans import audit, backfill, change_feed, dashboard, load, merge, publish, refresh, repair, replay
+from docketline.functions.timelines import AMOUNT, STATE, n_elements
+from docketline.operators.cases import case_positions
+from docketline.operators.elements import elements, elements_marking_latest
+from docketline.operators.joins import lookup
+from docketline.plans import (
+    audit,
+    backfill,
+    change_feed,
+    dashboard,
+    export,
+    load,
+    merge,
+    publish,
+    recover,
+    refresh,
+    repair,
+    replay,
+    replica,
+    retract,
+)
 from docketline.queries import periods
 from docketline.queries.tables import Tables
 from docketline.sources.scratch import scratch_path
@@ -23,8 +40,7 @@ def merge_staging_into_master(spark: SparkSession, data_dir: str) -> DataFrame:
     master = tables.trial_master()
     merge.merge_staging(spark, master, tables.location("case_staging"))
     cases = open_master(spark, master).read(CASES)
-    listed = list_elements(cases, "case_ref", "procedimiento", "juzgado", "fecha_creacion", keep_empty=True)
-    return listed.drop("is_latest")
+    return elements(cases, "case_ref", "procedimiento", "juzgado", "fecha_creacion", keep_empty=True)
 
 
 def incremental_merge_with_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +89,7 @@ def replay_timelines_as_of(spark: SparkSession, data_dir: str, as_of: datetime =
     """Rebuild for an audit what staging knew at a past moment; returns one row per element."""
     staging = Tables(spark, data_dir).location("case_staging")
     timelines = replay.replay_timelines(spark, staging, scratch_path(spark, "replay"), as_of)
-    return list_elements(timelines, "case_ref")
+    return elements_marking_latest(timelines, "case_ref")
 
 
 def publish_case_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +127,49 @@ def master_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove exact copies of master rows, which block the merge; returns the refs that had some."""
     return repair.remove_repeated_inserts(spark, Tables(spark, data_dir).trial_master())
+
+
+def export_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge, then publish the master for other tools as a plain table and as JSON; returns the lines as written."""
+    tables = Tables(spark, data_dir)
+    master = tables.trial_master()
+    merge.merge_staging(spark, master, tables.location("case_staging"))
+    lines = spark.read.text(export.export_master(spark, master, scratch_path(spark, "export")).lines)
+    case = F.from_json("value", "Ref STRING, Estado ARRAY<STRUCT<>>, Cuantia ARRAY<STRUCT<>>")
+    return lines.withColumn("case", case).select(
+        F.col("case.Ref").alias("case_ref"),
+        F.array_size("case.Estado").cast("bigint").alias("n_states"),
+        F.array_size("case.Cuantia").cast("bigint").alias("n_amounts"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def sync_master_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of the earlier master up to date from the change feed; returns its rows and their changes."""
+    tables, feed, copy = Tables(spark, data_dir), scratch_path(spark, "changes"), scratch_path(spark, "replica")
+    replica.create_replica(tables.prior_master, copy)
+    changes = change_feed.capture_changes(tables.prior_master, tables.master, feed)
+    cases = open_master(spark, copy, replica.sync_replica(spark, feed, copy)).read(CASES)
+    lengths = (STATE.length().alias("n_states"), AMOUNT.length().alias("n_amounts"))
+    rows = cases.select("case_ref", "procedimiento", "juzgado", "fecha_creacion", *lengths)
+    return lookup(rows, changes.select("case_ref", "change_type"), ["case_ref"])
+
+
+def retract_bad_updates(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = periods.FAULTY_RUN_START,
+    end: datetime = periods.FAULTY_RUN_END,
+) -> DataFrame:
+    """Take out of the master what only a faulty publisher run brought in; returns the cases that lose something."""
+    tables = Tables(spark, data_dir)
+    master, staging = tables.trial_master(), tables.location("case_staging")
+    return retract.retract_updates(tables.prior_master, master, staging, start, end)
+
+
+def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair and stage the quarantined messages that have a known slip; returns each one's reasons and elements."""
+    tables, quarantine = Tables(spark, data_dir), scratch_path(spark, "rejects")
+    backfill.quarantine_rejected(tables.messages, quarantine, _RUN_ID)
+    attempts = recover.recover_messages(spark, quarantine, tables.trial_staging(), scratch_path(spark, "recoveries"))
+    return elements(attempts, "message_id", "first_reason", "final_reason", "case_ref", keep_empty=True)

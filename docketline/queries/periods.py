@@ -14,6 +14,13 @@ AUDIT_TIME = datetime(2025, 1, 1)
 PRIOR_MASTER_TIME = datetime(2025, 2, 1)
 INTERIM_MERGE_TIME = datetime(2025, 3, 15)
 
+# A week in which a publisher sent wrong updates, its end excluded.
+FAULTY_RUN_START = datetime(2025, 2, 10)
+FAULTY_RUN_END = datetime(2025, 2, 17)
+
+# When the waiting case files are loaded, in the course of the queue's deliveries.
+LOAD_TIME = datetime(2025, 5, 15)
+
 # Judgments up to here have had their time to be appealed.
 APPEALS_KNOWN_UNTIL = datetime(2024, 12, 1)
 

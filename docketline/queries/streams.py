@@ -1,15 +1,22 @@
 """Trial runs of the streaming jobs. Each takes all that is waiting, stops, and returns its table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketline.functions.timelines import AMOUNT, STATE
+from docketline.functions.timelines import AMOUNT, STATE, n_elements
+from docketline.functions.times import at
+from docketline.operators.cases import case_positions
 from docketline.operators.elements import elements
-from docketline.operators.pages import case_positions
+from docketline.plans.load import load_cases
+from docketline.queries import periods
 from docketline.queries.tables import Tables
+from docketline.sources.files import Location
+from docketline.sources.queue import deliveries_from_files
 from docketline.sources.scratch import scratch_path
 from docketline.sources.tables import CASES, open_master, staging_table
-from docketline.streaming import alerts, ingest, live_tables, merge
+from docketline.streaming import alerts, ingest, live_tables, merge, routing
 from docketline.streaming.runner import Schedule
 
 
@@ -65,7 +72,8 @@ def stream_court_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each court's steps and judgments per three hours, for a live dashboard."""
     tables = Tables(spark, data_dir)
     output, schedule = _trial(spark)
-    live_tables.track_court_activity(tables.staging_stream, tables.master, output, schedule).awaitTermination()
+    stream = live_tables.track_court_activity(tables.staging_stream, tables.readable_master(), output, schedule)
+    stream.awaitTermination()
     return live_tables.COURT_ACTIVITY.read(spark, output)
 
 
@@ -73,8 +81,8 @@ def stream_transition_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on staged steps that do not follow from their case's history; returns the alerts that stand."""
     tables = Tables(spark, data_dir)
     output, schedule = _trial(spark)
-    stream = alerts.watch_transitions(tables.staging_stream, tables.master, tables.transitions, output, schedule)
-    stream.awaitTermination()
+    master = tables.readable_master()
+    alerts.watch_transitions(tables.staging_stream, master, tables.transitions, output, schedule).awaitTermination()
     return alerts.TRANSITION_ALERTS.read(spark, output)
 
 
@@ -92,6 +100,35 @@ def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read_bursts(spark, output)
 
 
+def stream_route_updates_to_courts(
+    spark: SparkSession, data_dir: str, load_time: datetime = periods.LOAD_TIME
+) -> DataFrame:
+    """Pass each update on to its court's feed, or hold it until its case is loaded; returns each message's status.
+
+    One running stream takes the deliveries published before ``load_time``, sees the load, and takes the rest.
+    """
+    tables, queue = Tables(spark, data_dir), Location(spark, scratch_path(spark, "queue"))
+    master, output = tables.trial_master(), scratch_path(spark, "output")
+    schedule = Schedule(scratch_path(spark, "checkpoint"), every="100 milliseconds")
+    queue.create_folder()
+    stream = routing.route_updates(deliveries_from_files(spark, queue.path), master, output, schedule)
+
+    def deliver(name: str, which: Column) -> None:
+        aside = (queue / name).pending()
+        tables.messages.where(which).write.parquet(aside.path)
+        aside.move_to(queue / name)
+        stream.processAllAvailable()
+
+    try:
+        deliver("earlier", F.col("publish_time") < at(load_time))
+        load_cases(spark, tables.location("case_load_lines"), master, scratch_path(spark, "refused"), "trial")
+        deliver("later", F.col("publish_time") >= at(load_time))
+    finally:
+        stream.stop()
+    routed = routing.read_routed_messages(spark, output).withColumn("n_elements", n_elements())
+    return routed.select("message_id", "case_ref", "status", "n_elements", "procedimiento", "juzgado")
+
+
 def _trial(spark: SparkSession) -> tuple[str, Schedule]:
     """A fresh output location, and a schedule that starts from the beginning."""
     return scratch_path(spark, "output"), Schedule(scratch_path(spark, "checkpoint"))

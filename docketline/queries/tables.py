@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketline import schemas
-from docketline.operators.pages import whole_cases
 from docketline.sources.files import Location, column_types
 from docketline.sources.queue import deliveries_from_files
 from docketline.sources.scratch import scratch_path
@@ -67,6 +66,10 @@ class Tables:
         """The location of a new private master that starts with the table's rows."""
         return create_master(self.spark, scratch_path(self.spark, "master"), self.adoptable(table)).location.path
 
+    def readable_master(self) -> str:
+        """The location of a master for jobs that only look cases up: the live one, if the folder has one."""
+        return self.location("case_master") if self._is_live("case_master") else self.trial_master()
+
     def trial_staging(self, empty: bool = False) -> str:
         """The location of a new private staging table that starts with this folder's staged rows, or none."""
         adopt = None if empty else self.adoptable("case_staging")
@@ -77,7 +80,7 @@ class Tables:
 
     def _master(self, table: str) -> DataFrame:
         if self._is_live(table):
-            return whole_cases(open_master(self.spark, self.location(table)).read(CASES))
+            return open_master(self.spark, self.location(table)).read(CASES)
         return self._plain(table, schemas.MASTER)
 
     def _plain(self, table: str, schema: str) -> DataFrame:

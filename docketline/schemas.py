@@ -5,11 +5,13 @@ STATES = "ARRAY<STRUCT<estado: STRING, ts: TIMESTAMP_NTZ>>"
 
 MESSAGES = "message_id BIGINT, publish_time TIMESTAMP_NTZ, content_type STRING, payload BINARY"
 QUARANTINE = f"{MESSAGES}, reason STRING"
+RECOVERIES = "message_id BIGINT, first_reason STRING, final_reason STRING"
 OUTBOX = "case_ref STRING, ingestion_timestamp TIMESTAMP_NTZ, content_type STRING, payload BINARY"
 
 UPDATES = f"case_ref STRING, cuantia {AMOUNTS}, estado {STATES}, ingestion_timestamp TIMESTAMP_NTZ"
 # Staging also records which message an update came from; adopted rows leave that null.
 STAGING = f"{UPDATES}, message_id BIGINT, publish_time TIMESTAMP_NTZ"
+ROUTED = f"{STAGING}, status STRING, procedimiento STRING, juzgado STRING"
 
 MASTER = (
     "case_ref STRING, procedimiento STRING, juzgado STRING, "
@@ -17,11 +19,6 @@ MASTER = (
 )
 MASTER_COLUMNS = ("case_ref", "procedimiento", "juzgado", "cuantia", "estado", "fecha_creacion")
 
-# Two further columns appear once the master holds a case that is stored in several rows; see ``operators.pages``.
-PAGE_DAY = "page_day"
-PAGE = "page"
-PAGE_COLUMNS = (PAGE_DAY, PAGE)
-
 LOAD_LINES = "line_id BIGINT, line_text STRING"
 REFUSED_LINES = f"{LOAD_LINES}, error STRING"
 

@@ -19,14 +19,14 @@ class Setting:
         return value
 
 
-# A case with more rows and list elements than this is spread over many tasks, and stored in pages of this length.
+# A case with more rows and list elements than this is spread over many tasks. No result depends on it.
 HOT_CASE_WEIGHT = Setting("spark.docketline.hotCaseWeight", 100_000)
 
 # Up to this many hot cases are named in a filter; more are kept in a table and joined.
 MAX_NAMED_HOT_CASES = Setting("spark.docketline.maxNamedHotCases", 1_000)
 
-# The most list elements that are put together in one row when a report reads a case that is stored in pages.
-MAX_ROW_ELEMENTS = Setting("spark.docketline.maxRowElements", 10_000_000)
+# A table with a key that is written whole gets at least one bucket for so many stored bytes.
+BUCKET_BYTES = Setting("spark.docketline.bucketBytes", 64 << 20)
 
-# A versioned table is rewritten as one folder once it consists of more than this many.
-MAX_TABLE_FOLDERS = Setting("spark.docketline.maxTableFolders", 16)
+# A bucket is joined into one folder once appends have given it more than this many.
+MAX_BUCKET_FOLDERS = Setting("spark.docketline.maxBucketFolders", 16)

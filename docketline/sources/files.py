@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -54,6 +59,13 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path)]
 
+    def partition_values(self, column: str) -> list[str]:
+        """The values of this folder's subfolders ``<column>=<value>``, as they are spelt there."""
+        return sorted(name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}="))
+
+    def create_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def pending(self) -> Location:
         """A fresh path beside this one that readers skip, to be filled and then moved here."""
         return Location(self.spark, f"{self.path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}")
@@ -89,7 +101,7 @@ class Location:
     def new_session_folder(self, prefix: str) -> Location:
         """Make a uniquely named subfolder that is removed when the Spark application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path)
+        folder.create_folder()
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
@@ -97,13 +109,37 @@ class Location:
     def temporary_folder(self) -> Iterator[Location]:
         """Make a uniquely named subfolder that is removed at the end of the block."""
         folder = self / f"temporary-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path)
+        folder.create_folder()
         try:
             yield folder
         finally:
             self._file_system.delete(folder._hadoop_path, True)
 
 
+class Journal:
+    """A folder of small JSON files that are numbered from 1 without gaps."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def entry(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"
+
+    def length(self) -> int:
+        """The last number, 0 if there is none. A search finds it without listing years of entries."""
+        beyond = 1
+        while self.entry(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self.entry(n).exists()) - 1
+
+    def append(self, content: dict, attempts: int = 20) -> None:
+        """Add an entry, under a later number if other writers take the next ones first."""
+        for _ in range(attempts - 1):
+            with suppress(WriteConflictError):
+                return self.entry(self.length() + 1).create_json(content)
+        self.entry(self.length() + 1).create_json(content)
+
+
 def column_types(schema: str | StructType) -> dict[str, str]:
     """Column names with their types, whatever their nullability."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

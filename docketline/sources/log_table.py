@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from collections.abc import Iterable
+from contextlib import suppress
+from datetime import date, datetime
 from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketline.functions.times import at
+from docketline.functions.columns import fingerprint
+from docketline.functions.times import as_utc, at
 from docketline.sources.files import (
+    Journal,
     Location,
     TableError,
+    WriteConflictError,
     column_types,
     require_columns,
     require_parquet,
     stream_parquet,
 )
 
-_BATCH_NAME = re.compile(r"[\w.-]+")
+_NAME = re.compile(r"[\w.-]+")
+
+
+def require_batch_name(batch: str) -> str:
+    if not _NAME.fullmatch(batch):
+        raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {batch!r}")
+    return batch
 
 
 class LogTable:
@@ -27,18 +39,16 @@ class LogTable:
 
     A batch is therefore visible whole or not at all, and a job that is run again skips the batches it
     already wrote. Unlike with the streaming file sink, streams and batch jobs can share one table.
-    With ``dated_by``, a batch is split into ``day=`` folders by that column so that reads can prune.
     Plain Parquet data can be read through this class too, but only a created table takes appends.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, dated_by: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, schema: str):
         self.spark = spark
         self.location = Location(spark, location)
         self.schema = schema
-        self.dated_by = dated_by
         self._definition = self.location / "_table.json"
 
-    def create(self, adopt: str | None = None, adopted_schema: str | None = None) -> LogTable:
+    def create(self, adopt: str | None = None, adopted_schema: str | None = None) -> Self:
         """Create the table unless it exists. Rows at ``adopt`` become its first rows without being copied."""
         if not self._definition.exists():
             if any(not name.startswith("_") for name in self.location.names()):
@@ -49,7 +59,7 @@ class LogTable:
             self._definition.create_json({"schema": self.schema, "adopted": adopted and adopted.qualified()})
         return self.require()
 
-    def require(self) -> LogTable:
+    def require(self) -> Self:
         """Fail unless the table has been created with the declared schema."""
         if not self._definition.exists():
             raise TableError(f"no table has been created at {self.location.path}")
@@ -58,51 +68,127 @@ class LogTable:
 
     def append(self, rows: DataFrame, batch: str) -> bool:
         """Add the rows under a name; or do nothing, and return False, if a batch of that name is there."""
-        folder = self._batch_folder(batch)
+        require_columns(rows.schema, self.schema, f"batch {batch}")
+        return self._add(rows.select(*column_types(self.schema)), require_batch_name(batch))
+
+    def append_or_verify(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Add the rows and return them as stored. If the name is taken, fail unless it was for these very rows."""
+        is_new = self.append(rows, batch)
+        stored, content = self.read_batch(batch), fingerprint(*column_types(self.schema))
+        if not is_new and rows.agg(content).first() != stored.agg(content).first():
+            raise ValueError(f"run id {batch} was used for other rows; choose a new one")
+        return stored
+
+    def read(self) -> DataFrame:
+        return reduce(DataFrame.union, [self._scan([location]) for location in (self.location, *self._adopted())])
+
+    def read_batch(self, batch: str) -> DataFrame:
+        return self._scan([self.location / f"batch={require_batch_name(batch)}"])
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """All rows, present and future, as a stream."""
+        locations = (self.location, *self._adopted())
+        return reduce(DataFrame.union, [stream_parquet(each, self.schema, files_per_batch) for each in locations])
+
+    def _add(self, rows: DataFrame, batch: str) -> bool:
+        folder = self.location / f"batch={batch}"
         if folder.exists():
             return False
-        require_columns(rows.schema, self.schema, f"batch {batch}")
-        rows = rows.select(*column_types(self.schema))
-        writer = self._with_day(rows).write.partitionBy("day") if self.dated_by else rows.write
         pending = folder.pending()
-        writer.parquet(pending.path)
+        rows.write.parquet(pending.path)
         pending.move_to(folder)
         return True
 
-    def read(self, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """All rows, or those whose ``dated_by`` time is after one moment and up to another, inclusive."""
-        rows = reduce(DataFrame.union, [self._scan(location, own) for location, own in self._sources()])
-        if after:
-            rows = rows.where((F.col("day") >= F.to_date(at(after))) & (F.col(self.dated_by) > at(after)))
-        if until:
-            rows = rows.where((F.col("day") <= F.to_date(at(until))) & (F.col(self.dated_by) <= at(until)))
-        return rows.drop("day")
+    def _adopted(self) -> list[Location]:
+        adopted = self._definition.exists() and self._definition.read_json()["adopted"]
+        return [Location(self.spark, adopted)] if adopted else []
 
-    def read_batch(self, batch: str) -> DataFrame:
-        return self._scan(self._batch_folder(batch), own=True).drop("day")
+    def _scan(self, locations: Iterable[Location]) -> DataFrame:
+        if paths := [location.path for location in locations]:
+            return self.spark.read.schema(self.schema).parquet(*paths).select(*column_types(self.schema))
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """All rows, present and future, as a stream."""
-        streams = [stream_parquet(location, self.schema, files_per_batch) for location, _ in self._sources()]
-        return reduce(DataFrame.union, streams)
 
-    def _batch_folder(self, batch: str) -> Location:
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {batch!r}")
-        return self.location / f"batch={batch}"
+class SplitLogTable(LogTable):
+    """A log in folders ``<split>=<part>/batch=<name>``, so that a reader of one part lists no other.
 
-    def _sources(self) -> list[tuple[Location, bool]]:
-        """The locations that hold rows, each with whether this class laid it out."""
-        if not self._definition.exists():
-            return [(self.location, False)]
-        adopted = self._definition.read_json()["adopted"]
-        return [(self.location, True)] + ([(Location(self.spark, adopted), False)] if adopted else [])
-
-    def _scan(self, location: Location, own: bool) -> DataFrame:
-        if self.dated_by and own:
-            return self.spark.read.schema(f"{self.schema}, day DATE").parquet(location.path).drop("batch")
-        rows = self.spark.read.schema(self.schema).parquet(location.path).select(*column_types(self.schema))
-        return self._with_day(rows) if self.dated_by else rows
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", F.to_date(self.dated_by))
+    A batch is written aside, gets a receipt under its name, is entered in a numbered journal, and then
+    has each of its parts renamed into place. Whoever finds a batch stopped half-way finishes it.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, split: str, part: Column):
+        super().__init__(spark, location, schema)
+        self._split, self._part = split, part
+        self._journal = Journal(self.location / "_journal")
+
+    def parts(self) -> list[str]:
+        return self.location.partition_values(self._split)
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        present = sorted(set(self.parts()).intersection(parts))
+        if not present:
+            return self._scan([])
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*((self.location / f"{self._split}={part}").path for part in present))
+
+    def read_batch(self, batch: str) -> DataFrame:
+        return self._scan(self._folders(self._receipt(batch).read_json()).values())
+
+    def position(self) -> int:
+        """How far the journal has come."""
+        return self._journal.length()
+
+    def added_between(self, earlier_position: int, position: int) -> DataFrame:
+        """The rows of the batches that were entered after one position and up to another."""
+        receipts = [self._journal.entry(number + 1).read_json() for number in range(earlier_position, position)]
+        return self._scan({folder.path: folder for receipt in receipts for folder in self._finish(receipt)}.values())
+
+    def _add(self, rows: DataFrame, batch: str) -> bool:
+        if is_new := not self._receipt(batch).exists():
+            aside = self._receipt(batch).pending()
+            rows.withColumn(self._split, self._part).write.partitionBy(self._split).parquet(aside.path)
+            written = {"batch": batch, "aside": aside.name, "parts": aside.partition_values(self._split)}
+            self._receipt(batch).create_json(written)
+        receipt = self._receipt(batch).read_json()
+        if not all(folder.exists() for folder in self._folders(receipt).values()):
+            self._journal.append(receipt)
+            self._finish(receipt)
+        return is_new
+
+    def _finish(self, receipt: dict) -> Iterable[Location]:
+        """Move those parts of a batch into place that are not there yet, and return the places."""
+        folders = self._folders(receipt)
+        for part, folder in folders.items():
+            if not folder.exists():
+                (self.location / f"{self._split}={part}").create_folder()
+                with suppress(WriteConflictError):
+                    (self.location / f"_batches/{receipt['aside']}/{self._split}={part}").move_to(folder)
+                if not folder.exists():
+                    raise TableError(f"{folder.path} could not be moved into place; run again")
+        return folders.values()
+
+    def _folders(self, receipt: dict) -> dict[str, Location]:
+        return {part: self.location / f"{self._split}={part}/batch={receipt['batch']}" for part in receipt["parts"]}
+
+    def _receipt(self, batch: str) -> Location:
+        return self.location / f"_batches/{require_batch_name(batch)}.json"
+
+
+class DatedLogTable(SplitLogTable):
+    """A log that is split by the day of a time column."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, dated_by: str):
+        super().__init__(spark, location, schema, "day", F.to_date(dated_by))
+        self._time = F.col(dated_by)
+
+    def read(self, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """All rows, or those whose time is after one moment and up to another, inclusive."""
+        if (after or until) and self._definition.exists():
+            first, last = as_utc(after or datetime.min).date(), as_utc(until or datetime.max).date()
+            days = self.read_parts(day for day in self.parts() if first <= date.fromisoformat(day) <= last)
+            rows = days.union(self._scan(self._adopted()))
+        else:
+            rows = super().read()
+        if after:
+            rows = rows.where(self._time > at(after))
+        return rows.where(self._time <= at(until)) if until else rows

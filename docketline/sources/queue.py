@@ -7,23 +7,34 @@ from docketline import schemas
 from docketline.functions.times import without_zone
 from docketline.sources.files import Location, stream_parquet
 
+# A backlog is worked off in batches of at most so many files or records, unless a caller says otherwise.
+FILES_PER_BATCH = 1_000
+RECORDS_PER_BATCH = 10_000_000
+
 _OFFSET_BITS = 48
 
 
-def deliveries_from_files(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+def deliveries_from_files(spark: SparkSession, location: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Deliveries that land as Parquet files with the declared message schema."""
     return stream_parquet(Location(spark, location), schemas.MESSAGES, files_per_batch)
 
 
-def deliveries_from_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def deliveries_from_kafka(
+    spark: SparkSession, servers: str, topic: str, records_per_batch: int = RECORDS_PER_BATCH
+) -> DataFrame:
     """Deliveries from the start of a topic. Needs Spark's Kafka connector on the class path."""
-    options = {
+    options = kafka_options(servers, topic, records_per_batch)
+    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+
+
+def kafka_options(servers: str, topic: str, records_per_batch: int) -> dict[str, str]:
+    return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(records_per_batch),
         "includeHeaders": "true",
     }
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

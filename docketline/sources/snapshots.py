@@ -1,42 +1,49 @@
 """Parquet tables that change together and atomically.
 
-Parquet has no row-level update, and overwriting a folder that is being read destroys it. So each
-write goes to a new folder, and a small numbered manifest names the folders that make up a version.
-A job that stops before writing its manifest has changed nothing.
+Parquet has no row-level update, and overwriting a folder that is being read destroys it. So each write
+goes to a new folder, and a small numbered manifest names the folders that make up a version. A job that
+stops before writing its manifest has changed nothing. The named folders hold exactly the table's rows in
+its declared columns, so any Parquet reader can take them as they are.
 
-Rows added to a table carry the number of their ``_write``. Those of an upsert hide the rows of earlier
-writes that have the same key, and one marked ``_removed`` does nothing else.
+A table with a key is split into buckets by a hash of the key's first column. Reading or changing some
+keys touches only their buckets.
 """
 
+import math
 import re
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketline import settings
 from docketline.operators.joins import lookup
-from docketline.sources.files import Location, TableError, WriteConflictError, column_types, require_parquet
+from docketline.sources.files import Journal, Location, TableError, WriteConflictError, column_types, require_parquet
+from docketline.sources.scratch import materialize
 
-_FOLDER_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
+_WRITE_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
+_BUCKET = "hash_bucket"
 
 
 @dataclass
 class _Table:
-    """A table's entry in the manifest. ``patches`` are those of its ``folders`` that replace older rows by key."""
+    """A table's entry in the manifest. Own folders are named relative to the location, so that it can be moved."""
 
     columns: dict[str, str]
     key: list[str]
-    folders: list[str]
-    patches: list[str] = field(default_factory=list)
+    n_buckets: int = 1
+    buckets: dict[str, list[str]] = field(default_factory=dict)
+    """The folders of each bucket that has rows. A table without a key has one bucket."""
+    adopted: str | None = None
+    """Existing data that is part of the table, until a change of stored rows sorts it into buckets."""
 
-    def present_key(self) -> list[str]:
-        """The key may name columns that no write has brought yet; they count as null."""
-        return [column for column in self.key if column in self.columns]
+    def bucket(self) -> Column:
+        """This is Spark's own partitioning, so ``repartition(n_buckets, key)`` gives each task one bucket."""
+        return F.pmod(F.hash(self.key[0]), F.lit(self.n_buckets))
 
 
 class Snapshot:
@@ -49,8 +56,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         self.spark = spark
         self.location = Location(spark, location)
-        self.version = version or self._newest_version()
-        manifest = self._manifest(self.version).read_json() if self.version else {"tables": {}, "marks": {}}
+        self._manifests = Journal(self.location / "_versions")
+        self.version = version or self._manifests.length()
+        manifest = self._manifests.entry(self.version).read_json() if self.version else {"tables": {}, "marks": {}}
         self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
         self.marks: dict = manifest["marks"]
 
@@ -66,64 +74,89 @@ class Snapshot:
         return ", ".join(f"`{column}` {type_}" for column, type_ in self._table(name).columns.items())
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders of a table, oldest first. After ``replace`` there is one, fit for any reader."""
-        return [self._path(folder) for folder in self._table(name).folders]
+        """The Parquet folders that together are the table."""
+        table = self._table(name)
+        return ([table.adopted] if table.adopted else []) + self._own_folders(table, table.buckets)
+
+    def adopted(self, name: str) -> str | None:
+        return self._table(name).adopted
+
+    def suitable_buckets(self, name: str) -> int:
+        """The buckets for a table of this one's size, and no fewer than the session's shuffle partitions."""
+        by_size = math.ceil(_stored_bytes(self.read(name)) / settings.BUCKET_BYTES.get(self.spark))
+        return max(by_size, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def declare(self, name: str, schema: str, key: Sequence[str] = (), adopt: str | None = None) -> None:
         """Start a table that ``upsert`` changes by ``key``.
 
         It is empty, or has the rows at ``adopt``, uncopied and with whatever further columns they have.
         """
-        table = _Table(column_types(schema), list(key), folders=[])
+        table = self._tables[name] = _Table(column_types(schema), list(key))
         if adopt:
             existing = Location(self.spark, adopt)
-            found = require_parquet(existing, schema)
-            table.columns |= {column: type_ for column, type_ in found.items() if column not in ("_write", "_removed")}
-            table.folders.append(existing.qualified())
-        self._tables[name] = table
+            table.columns |= require_parquet(existing, schema)
+            table.adopted = existing.qualified()
+        if key:
+            table.n_buckets = self.suitable_buckets(name)
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those that match a row of ``only``, whose columns are part of the key."""
-        table = self._table(name)
-
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(name, folders)
-            return rows if only is None else lookup(rows, only, only.columns, "left_semi")
+        """The table's rows, or those that match a row of ``only``, which has the key's first columns.
 
-        if not table.patches:
-            return scan(table.folders).select(*table.columns)
+        ``only`` is evaluated twice, to find its buckets and to filter them.
+        """
+        table = self._table(name)
+        if only is None or not self.folders(name):
+            return self._scan(name, table.buckets)
+        buckets = self._buckets_of(table, only) if table.buckets else []
+        return lookup(self._scan(name, buckets), only, only.columns, "left_semi")
 
-        newest = table.folders.index(table.patches[-1])
-        patched = scan(table.patches).groupBy(*table.present_key()).agg(F.max("_write").alias("_last_patch"))
-        older = lookup(scan(table.folders[:newest]), patched, table.present_key())
-        kept = older.where(F.zeroifnull("_write") >= F.zeroifnull("_last_patch")).drop("_last_patch")
-        return kept.union(scan(table.folders[newest:])).where(F.isnull("_removed")).select(*table.columns)
+    def replace(self, name: str, rows: DataFrame, partitioned_into: int | None = None) -> None:
+        """Make ``rows`` the whole content of a table, which need not be declared, in ``suitable_buckets``.
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table, which need not be declared."""
+        Rows that are already ``partitioned_into`` so many parts by the key's first column are not shuffled again.
+        """
         key = self._tables[name].key if name in self._tables else []
-        self._tables[name] = _Table(column_types(rows.schema), key, [self._write(name, rows)])
+        n_buckets = (partitioned_into or self.suitable_buckets(name)) if key else 1
+        table = _Table(column_types(rows.schema), key, n_buckets)
+        self._write(name, table, rows, is_partitioned=bool(partitioned_into))
+        self._tables[name] = table
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._add(name, rows, is_patch=False)
+        """Add rows. Stored ones are left alone, except that a bucket with too many folders is joined into one."""
+        table = self._widened(name, rows)
+        if rows.isEmpty():
+            return
+        self._write(name, table, rows)
+        most = settings.MAX_BUCKET_FOLDERS.get(self.spark)
+        if scattered := [bucket for bucket, folders in table.buckets.items() if len(folders) > most]:
+            self._write(name, table, self._read_folders(name, self._own_folders(table, scattered)), scattered)
 
-    def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> bool:
         """Drop the stored rows whose key is in ``rows`` or ``remove``, then add ``rows``.
 
-        Only the change is written. Reads apply it to the older folders until the table is compacted.
+        The buckets of those keys are written anew. If there are none, nothing is written and False is returned.
         """
-        table = self._table(name)
+        table = self._widened(name, rows)
         if not table.key:
             raise TableError(f"table {name} was declared without a key")
-        if table.folders and remove is not None:
-            removed = remove.select(*table.present_key(), F.lit(True).alias("_removed"))
-            rows = rows.unionByName(removed, allowMissingColumns=True)
-        self._add(name, rows, is_patch=bool(table.folders))
+        change = rows.withColumn("_is_row", F.lit(True))
+        if remove is not None and self.folders(name):
+            change = change.unionByName(remove.select(*table.key), allowMissingColumns=True)
+        change = materialize(change)
+        touched = self._buckets_of(table, change)
+        if not touched:
+            return False
+        outdated = list(table.buckets) if table.adopted else touched
+        kept = lookup(self._scan(name, outdated), change.select(*table.key).distinct(), table.key, "left_anti")
+        added = change.where("_is_row").drop("_is_row")
+        self._write(name, table, kept.unionByName(added, allowMissingColumns=True), outdated)
+        table.adopted = None
+        return True
 
     def commit(self) -> None:
         """Publish the changes as the next version; fails if another writer published it first."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        self._manifest(self.version + 1).create_json({"tables": tables, "marks": self.marks})
+        self._manifests.entry(self.version + 1).create_json({"tables": tables, "marks": self.marks})
         self.version += 1
 
     def _table(self, name: str) -> _Table:
@@ -131,61 +164,76 @@ class Snapshot:
             raise TableError(f"no table {name} has been created at {self.location.path}")
         return self._tables[name]
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        """One scan however many folders there are; only adopted data, which may be partitioned, gets its own."""
-        if len(folders) > 1 and _is_adopted(folders[0]):
-            return self._scan(name, folders[:1]).union(self._scan(name, folders[1:]))
-        schema = f"{self.schema(name)}, _write INT, _removed BOOLEAN"
-        if not folders:
-            # The limit tells Catalyst that there are no rows, so it drops the joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
-        return rows.select(*self._table(name).columns, "_write", "_removed")
-
-    def _add(self, name: str, rows: DataFrame, is_patch: bool) -> None:
+    def _widened(self, name: str, rows: DataFrame) -> _Table:
+        """The table, with any further columns that the rows bring."""
         table = self._table(name)
-        for column, type_ in column_types(rows.drop("_removed").schema).items():
+        for column, type_ in column_types(rows.schema).items():
             if table.columns.setdefault(column, type_) != type_:
                 raise TableError(f"{name}.{column} is {table.columns[column]}, not {type_}")
-        table.folders.append(self._write(name, rows.withColumn("_write", F.lit(len(table.folders)))))
-        if is_patch:
-            table.patches.append(table.folders[-1])
-        if len(table.folders) > settings.MAX_TABLE_FOLDERS.get(self.spark):
-            self.replace(name, self.read(name))
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._path(folder))
-        return folder
-
-    def _path(self, folder: str) -> str:
-        return folder if _is_adopted(folder) else (self.location / folder).path
-
-    def _manifest(self, version: int) -> Location:
-        return self.location / f"_versions/{version:010d}.json"
+        return table
 
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a search finds the last without listing years of them; 0 if none."""
-        beyond = 1
-        while self._manifest(beyond).exists():
-            beyond *= 2
-        missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._manifest(n).exists())
-        return missing - 1
+    @staticmethod
+    def _buckets_of(table: _Table, rows: DataFrame) -> list[str]:
+        return [str(bucket) for bucket in rows.agg(F.collect_set(table.bucket())).first()[0]]
 
+    def _own_folders(self, table: _Table, buckets: Iterable[str]) -> list[str]:
+        return [(self.location / folder).path for bucket in buckets for folder in table.buckets.get(bucket, [])]
 
-def commit_change(spark: SparkSession, location: str, change: Callable[[Snapshot], None], attempts: int = 5) -> None:
+    def _scan(self, name: str, buckets: Iterable[str]) -> DataFrame:
+        """Some buckets, and the adopted data, which may be partitioned in its own way and so is a scan of its own."""
+        table = self._table(name)
+        groups = ([table.adopted] if table.adopted else [], self._own_folders(table, buckets))
+        scans = [self._read_folders(name, folders) for folders in groups if folders]
+        # The limit tells Catalyst that there are no rows, so it drops the joins with them.
+        return reduce(DataFrame.union, scans) if scans else self.spark.createDataFrame([], self.schema(name)).limit(0)
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema(name)).parquet(*folders).select(*self._table(name).columns)
+
+    def _write(
+        self, name: str, table: _Table, rows: DataFrame, outdated: Iterable[str] = (), is_partitioned: bool = False
+    ) -> None:
+        """Store rows in their buckets: in place of what the ``outdated`` ones hold, and beside what others do."""
+        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        target = self.location / folder
+        if table.key:
+            placed = rows.withColumn(_BUCKET, table.bucket())
+            gathered = placed if is_partitioned else placed.hint("rebalance", _BUCKET)
+            gathered.sortWithinPartitions(_BUCKET, *table.key).write.partitionBy(_BUCKET).parquet(target.path)
+            written = {bucket: f"{folder}/{_BUCKET}={bucket}" for bucket in target.partition_values(_BUCKET)}
+        else:
+            rows.write.parquet(target.path)
+            written = {"0": folder}
+        for bucket in outdated:
+            table.buckets.pop(bucket, None)
+        for bucket, own_folder in written.items():
+            table.buckets.setdefault(bucket, []).append(own_folder)
+
+
+def commit_change(
+    spark: SparkSession, location: str, change: Callable[[Snapshot], None], attempts: int = 5
+) -> Snapshot:
     """Apply a change to the newest version and commit it, starting over if another job commits in between."""
     for attempts_left in reversed(range(attempts)):
         snapshot = Snapshot(spark, location)
         change(snapshot)
         try:
             snapshot.commit()
-            return
+            return snapshot
         except WriteConflictError:
             if not attempts_left:
                 raise
 
 
+def rebucket(spark: SparkSession, location: str) -> None:
+    """Write all tables at a location anew, in as many buckets as suit the size to which they have grown."""
+    snapshot = Snapshot(spark, location)
+    for name in snapshot.tables:
+        snapshot.replace(name, snapshot.read(name))
+    if snapshot.tables:
+        snapshot.commit()
+
+
 def unused_folders(spark: SparkSession, location: str, keep_versions: int) -> list[str]:
     """The data folders that none of the newest versions needs, for an operator to delete.
 
@@ -195,15 +243,18 @@ def unused_folders(spark: SparkSession, location: str, keep_versions: int) -> li
     older_versions = range(max(1, newest.version - keep_versions + 1), newest.version)
     kept = [newest, *(Snapshot(spark, location, version) for version in older_versions)]
     needed = {folder for snapshot in kept for table in snapshot.tables for folder in snapshot.folders(table)}
-    written = {
-        (newest.location / table / name).path
+    writes = [
+        newest.location / table / name
         for table in newest.tables
         for name in (newest.location / table).names()
-        if (match := _FOLDER_NAME.fullmatch(name)) and int(match["version"]) <= newest.version
-    }
+        if (match := _WRITE_NAME.fullmatch(name)) and int(match["version"]) <= newest.version
+    ]
+    written = set()
+    for write in writes:
+        written |= {f"{write.path}/{_BUCKET}={bucket}" for bucket in write.partition_values(_BUCKET)} or {write.path}
     return sorted(written - needed)
 
 
-def _is_adopted(folder: str) -> bool:
-    """Adopted data is named with its scheme, and own folders relative to the location so that it can be moved."""
-    return ":" in folder
+def _stored_bytes(scan: DataFrame) -> int:
+    """The size of a scan's files, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,27 +2,46 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketline import schemas
+from docketline.functions.times import as_utc, at
 from docketline.sources.files import Location, TableError, require_columns
-from docketline.sources.log_table import LogTable
+from docketline.sources.log_table import DatedLogTable, LogTable, SplitLogTable
 from docketline.sources.snapshots import Snapshot
 
 # The tables of a master location: the cases, and the updates that wait for an unknown or shared ref.
 CASES = "cases"
 HELD = "held"
 
+_SAME_REGISTRY = "same_registry"
+_REGISTRY_SEEN = "registry_seen"
+_RETRACTED = "retracted_periods"
 
-def staging_table(spark: SparkSession, location: str) -> LogTable:
-    return LogTable(spark, location, schemas.STAGING, dated_by="ingestion_timestamp")
+
+def staging_table(spark: SparkSession, location: str) -> DatedLogTable:
+    return DatedLogTable(spark, location, schemas.STAGING, dated_by="ingestion_timestamp")
 
 
 def quarantine_table(spark: SparkSession, location: str) -> LogTable:
     return LogTable(spark, location, schemas.QUARANTINE)
 
 
+def recoveries_table(spark: SparkSession, location: str) -> LogTable:
+    return LogTable(spark, location, schemas.RECOVERIES)
+
+
+def court_feeds(spark: SparkSession, location: str) -> SplitLogTable:
+    return SplitLogTable(spark, location, schemas.ROUTED, "court", court_folder(F.col("juzgado")))
+
+
+def court_folder(court: Column) -> Column:
+    """A folder name for any court, null and empty ones included: a readable start, and a digest of the whole name."""
+    readable = F.left(F.regexp_replace(court, "[^A-Za-z0-9]+", "-"), F.lit(32))
+    return F.coalesce(F.concat(readable, F.lit("-"), F.left(F.sha2(court, 256), F.lit(16))), F.lit("none"))
+
+
 def outbox_table(spark: SparkSession, location: str) -> LogTable:
     return LogTable(spark, location, schemas.OUTBOX)
 
@@ -43,7 +62,7 @@ def transitions_table(spark: SparkSession, location: str) -> LogTable:
     return LogTable(spark, location, schemas.TRANSITIONS)
 
 
-def create_staging(spark: SparkSession, location: str, adopt: str | None = None) -> LogTable:
+def create_staging(spark: SparkSession, location: str, adopt: str | None = None) -> DatedLogTable:
     """Create the staging table unless it exists, empty or on top of the updates at ``adopt``."""
     return staging_table(spark, location).create(adopt, schemas.UPDATES)
 
@@ -57,8 +76,8 @@ def create_master(spark: SparkSession, location: str, adopt: str | None = None)
     """Create the master unless it exists, empty or on top of the cases at ``adopt``."""
     master = Snapshot(spark, location)
     if not master.version:
-        master.declare(CASES, schemas.MASTER, key=["case_ref", schemas.PAGE_DAY], adopt=adopt)
-        master.declare(HELD, schemas.STAGING)
+        master.declare(CASES, schemas.MASTER, key=["case_ref"], adopt=adopt)
+        master.declare(HELD, schemas.STAGING, key=["case_ref"])
         master.commit()
     return master
 
@@ -67,7 +86,40 @@ def open_master(spark: SparkSession, location: str, version: int | None = None)
     """A version of the master, by default the newest; fails unless it has the declared schema and its files."""
     master = Snapshot(spark, location, version)
     require_columns(master.schema(CASES), schemas.MASTER, location)
-    for folder in master.folders(CASES):
+    # There may be very many buckets, so one stands for all that were written together.
+    for folder in {folder.rpartition("/")[0]: folder for folder in master.folders(CASES)}.values():
         if not Location(spark, folder).exists():
             raise TableError(f"the master at {location} cannot be read: {folder} is gone")
     return master
+
+
+def keep_registry(master: Snapshot) -> None:
+    """Declare that the coming version changes only histories, and neither adds nor removes a case."""
+    master.marks[_SAME_REGISTRY] = {"since": _registry_version(master), "through": master.version + 1}
+
+
+def registry_changed(reader: Snapshot, master: Snapshot) -> bool:
+    """Whether cases may have been added or removed since ``reader`` last asked and then committed."""
+    seen, reader.marks[_REGISTRY_SEEN] = reader.marks.get(_REGISTRY_SEEN), _registry_version(master)
+    return seen != reader.marks[_REGISTRY_SEEN]
+
+
+def record_retraction(master: Snapshot, start: datetime, end: datetime) -> bool:
+    """Bar the rows staged from ``start`` until before ``end`` from this master; False if they already are."""
+    periods, period = master.marks.setdefault(_RETRACTED, []), [as_utc(start).isoformat(), as_utc(end).isoformat()]
+    if is_new := period not in periods:
+        periods.append(period)
+    return is_new
+
+
+def without_retracted(updates: DataFrame, master: Snapshot) -> DataFrame:
+    ingested = F.col("ingestion_timestamp")
+    for period in master.marks.get(_RETRACTED, []):
+        start, end = (at(datetime.fromisoformat(moment)) for moment in period)
+        updates = updates.where((ingested < start) | (ingested >= end))
+    return updates
+
+
+def _registry_version(master: Snapshot) -> int:
+    unchanged = master.marks.get(_SAME_REGISTRY)
+    return unchanged["since"] if unchanged and unchanged["through"] >= master.version else master.version

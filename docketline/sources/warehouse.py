@@ -18,6 +18,7 @@ class Warehouse:
         self.transitions = f"{self.root}/procedure_transitions"
         self.merge_runs = f"{self.root}/merge_runs"
         self.quarantine = f"{self.root}/quarantine"
+        self.recoveries = f"{self.root}/recoveries"
         self.refused_lines = f"{self.root}/refused_lines"
         self.merge_audit = f"{self.root}/merge_audit"
         self.outbox = f"{self.root}/outbox"

@@ -14,27 +14,30 @@ from docketline.functions.states import flow, is_pending
 from docketline.functions.timelines import last_step, n_elements
 from docketline.functions.times import DAY, MINUTE, at
 from docketline.operators.cases import MOVE, alone_with_ref
-from docketline.operators.elements import step_rows
+from docketline.operators.elements import STEP, step_rows
 from docketline.operators.joins import lookup
-from docketline.operators.pages import stands_for_case
 from docketline.operators.rules import rules_by_flow
 from docketline.operators.sessions import merge_sessions
 from docketline.operators.skew import HotCases, with_preceding_max
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
-from docketline.sources.tables import newest_ingestion
+from docketline.sources.tables import CASES, newest_ingestion, open_master, registry_changed
 from docketline.streaming.runner import LiveTable, Schedule, maintain
 
 _SPAN = "case_ref STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
 
-BURSTS = LiveTable("bursts", f"{_SPAN}, n_rows BIGINT, n_elements BIGINT", key=["case_ref"])
+# Runs are stored cut at midnight and by day, so that a batch reads and writes only the days of its rows.
+BURSTS = LiveTable("bursts", f"day DATE, {_SPAN}, n_rows BIGINT, n_elements BIGINT", key=["day", "case_ref"])
 ACTIVE_SPELLS = LiveTable("active_spells", f"{_SPAN}, step STRUCT<ts: TIMESTAMP_NTZ, estado: STRING>", key=["case_ref"])
+# The cases that may yet fall silent, by the day on which they were last heard of.
+LAST_HEARD = LiveTable("last_heard", "day DATE, case_ref STRING, last_at TIMESTAMP_NTZ", key=["day", "case_ref"])
 SILENCE_ALERTS = LiveTable(
     "silence_alerts",
     "case_ref STRING, silent_since TIMESTAMP_NTZ, woke_at TIMESTAMP_NTZ, last_estado STRING",
     key=["case_ref"],
 )
-STAGED_STEPS = LiveTable("staged_steps", "case_ref STRING, estado STRING, ts TIMESTAMP_NTZ")
+STAGED_STEPS = LiveTable("staged_steps", "case_ref STRING, estado STRING, ts TIMESTAMP_NTZ", key=STEP)
+UNWATCHED_REFS = LiveTable("unwatched_refs", "case_ref STRING, since TIMESTAMP_NTZ, weight BIGINT", key=["case_ref"])
 TRANSITION_ALERTS = LiveTable(
     "transition_alerts",
     "case_ref STRING, to_ts TIMESTAMP_NTZ, to_state STRING, from_state STRING, flow STRING",
@@ -46,17 +49,21 @@ def watch_bursts(updates: DataFrame, location: str, schedule: Schedule, gap: tim
     """Keep each ref's runs of rows ingested at most ``gap`` apart, short ones too, as late rows may join them."""
 
     def extend(snapshot: Snapshot, rows: DataFrame) -> None:
-        spans = _spans(rows, n_rows=F.lit(1), n_elements=n_elements())
-        stored = snapshot.read(BURSTS.name, only=_refs(rows))
-        snapshot.upsert(BURSTS.name, merge_sessions(spans.unionByName(stored), gap, n_rows=F.sum, n_elements=F.sum))
+        snapshot.marks["gap_seconds"] = gap.total_seconds()
+        spans = _spans(rows, day=F.to_date("ingestion_timestamp"), n_rows=F.lit(1), n_elements=n_elements())
+        spans = spans.unionByName(snapshot.read(BURSTS.name, only=spans.select(*BURSTS.key).distinct()))
+        snapshot.upsert(BURSTS.name, merge_sessions(spans, gap, BURSTS.key, n_rows=F.sum, n_elements=F.sum))
 
     return maintain(updates, location, [BURSTS], extend, schedule)
 
 
 def read_bursts(spark: SparkSession, location: str, min_rows: int = 10) -> DataFrame:
     """The bursts long enough to suggest a runaway publisher, finished or not."""
-    bursts = BURSTS.read(spark, location).where(F.col("n_rows") >= min_rows)
-    return bursts.withColumnsRenamed({"first_at": "burst_start", "last_at": "burst_end"})
+    snapshot, is_long = Snapshot(spark, location), F.col("n_rows") >= min_rows
+    gap = timedelta(seconds=snapshot.marks.get("gap_seconds", 1))
+    may_go_on = F.to_date(F.col("first_at") - gap) < F.to_date(F.col("last_at") + gap)
+    bursts = merge_sessions(snapshot.read(BURSTS.name).where(is_long | may_go_on), gap, n_rows=F.sum, n_elements=F.sum)
+    return bursts.where(is_long).withColumnsRenamed({"first_at": "burst_start", "last_at": "burst_end"})
 
 
 def watch_silences(
@@ -76,43 +83,58 @@ def watch_silences(
         clock = max(clock_before, newest)
         snapshot.marks["clock"] = clock.isoformat()
 
-        spans = _spans(rows, step=last_step()).unionByName(snapshot.read(ACTIVE_SPELLS.name, only=_refs(rows)))
-        snapshot.upsert(ACTIVE_SPELLS.name, merge_sessions(spans, patience, step=F.max))
+        days = F.sequence(*(F.to_date(at(moment - patience)) for moment in (clock_before, clock)))
+        days_due = snapshot.spark.range(1, numPartitions=1).select(F.explode(days).alias("day"))
+        is_overdue = F.col("last_at") < at(clock - patience)
+        timed_out = snapshot.read(LAST_HEARD.name, only=days_due).where(is_overdue)
+        concerned = materialize(rows.select("case_ref").union(timed_out.select("case_ref")).distinct())
 
-        just_timed_out = F.col("last_at").between(at(clock_before - patience), at(clock - patience))
-        timed_out = snapshot.read(ACTIVE_SPELLS.name).where(just_timed_out)
-        concerned = _refs(rows.unionByName(timed_out, allowMissingColumns=True))
-        alerts = _long_silences(snapshot.read(ACTIVE_SPELLS.name, only=concerned), clock, patience)
-        snapshot.upsert(SILENCE_ALERTS.name, alerts, remove=concerned)
+        spans = _spans(rows, step=last_step()).unionByName(snapshot.read(ACTIVE_SPELLS.name, only=concerned))
+        spells = materialize(merge_sessions(spans, patience, step=F.max))
+        still_open = spells.where(~is_overdue).select(F.to_date("last_at").alias("day"), "case_ref", "last_at")
+        standing = snapshot.read(SILENCE_ALERTS.name, only=concerned)
+        snapshot.upsert(ACTIVE_SPELLS.name, spells)
+        snapshot.upsert(LAST_HEARD.name, still_open, remove=timed_out)
+        snapshot.upsert(SILENCE_ALERTS.name, _long_silences(spells, clock, patience), remove=standing)
 
-    return maintain(updates, location, [ACTIVE_SPELLS, SILENCE_ALERTS], revise, schedule)
+    return maintain(updates, location, [ACTIVE_SPELLS, LAST_HEARD, SILENCE_ALERTS], revise, schedule)
 
 
 def watch_transitions(
-    updates: DataFrame, master: DataFrame, transitions: DataFrame, location: str, schedule: Schedule
+    updates: DataFrame, master_location: str, transitions: DataFrame, location: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep an alert for each staged step that ``master`` lacks and that may not follow the step before it.
+    """Keep an alert for each staged step that the newest master lacks and that may not follow the step before it.
 
-    Only refs on exactly one master row are watched. A batch can only change a case's verdicts from its
-    oldest arriving step onwards, so those are withdrawn and made anew, and earlier ones stand.
+    Only refs on exactly one master row are watched; the others are judged with the first batch after they
+    come to be. A batch can only change a case's verdicts from its oldest arriving step onwards, so those are
+    withdrawn and made anew, and earlier ones stand. Only the buckets of the batch's refs are read.
     """
-    flows = master.where(stands_for_case(master)).select("case_ref", flow())
-    stored_steps = step_rows(master).withColumn("is_new", F.lit(False))
+    spark = updates.sparkSession
 
     def revise(snapshot: Snapshot, rows: DataFrame) -> None:
-        arrived = step_rows(rows)
-        snapshot.append(STAGED_STEPS.name, arrived)
-        refs = materialize(arrived.groupBy("case_ref").agg(F.min("ts").alias("since"), F.count("*").alias("weight")))
-        busy = HotCases(refs)
-        cases = materialize(alone_with_ref(busy.join(flows, refs.drop("weight"), "inner")))
-
-        steps = snapshot.read(STAGED_STEPS.name).withColumn("is_new", F.lit(True)).unionByName(stored_steps)
-        forbidden = lookup(_new_moves(busy.join(steps, cases, "inner")), rules_by_flow(transitions), MOVE, "left_anti")
+        master = open_master(spark, master_location)
+        arrived = materialize(step_rows(rows).distinct())
+        seen = snapshot.read(STAGED_STEPS.name, only=arrived)
+        unseen = materialize(arrived.join(seen, list(STEP), "left_anti"))
+        snapshot.append(STAGED_STEPS.name, unseen)
+
+        look_again = registry_changed(snapshot, master)
+        due = unseen.select("case_ref", F.col("ts").alias("since"), F.lit(1).alias("weight"))
+        due = due.union(snapshot.read(UNWATCHED_REFS.name).where(F.lit(look_again)))
+        due = materialize(due.groupBy("case_ref").agg(F.min("since").alias("since"), F.sum("weight").alias("weight")))
+        busy, registered = HotCases(due), master.read(CASES, only=due.select("case_ref"))
+        cases = materialize(alone_with_ref(registered.select("case_ref", flow())).join(due.drop("weight"), "case_ref"))
+        store_unwatched = snapshot.replace if look_again else snapshot.append
+        store_unwatched(UNWATCHED_REFS.name, due.join(cases, "case_ref", "left_anti"))
+
+        staged = snapshot.read(STAGED_STEPS.name, only=cases.select("case_ref")).withColumn("is_new", F.lit(True))
+        steps = busy.join(staged.unionByName(step_rows(registered).withColumn("is_new", F.lit(False))), cases, "inner")
+        forbidden = lookup(_new_moves(steps), rules_by_flow(transitions), MOVE, "left_anti")
         standing = snapshot.read(TRANSITION_ALERTS.name, only=cases.select("case_ref"))
         outdated = busy.join(standing, cases, "inner").where("to_ts >= since")
         snapshot.upsert(TRANSITION_ALERTS.name, forbidden, remove=outdated)
 
-    return maintain(updates, location, [STAGED_STEPS, TRANSITION_ALERTS], revise, schedule)
+    return maintain(updates, location, [STAGED_STEPS, UNWATCHED_REFS, TRANSITION_ALERTS], revise, schedule)
 
 
 def _long_silences(spells: DataFrame, clock: datetime, patience: timedelta) -> DataFrame:

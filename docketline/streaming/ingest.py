@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketline import schemas
-from docketline.operators.messages import accepted, parse_messages, rejected
+from docketline.operators.messages import accepted, parse_messages, rejected, without_accepted_payloads
 from docketline.operators.skew import on_all_cores
 from docketline.sources.tables import quarantine_table, staging_table
 from docketline.streaming.runner import Batch, Schedule, for_each_batch
@@ -28,12 +28,13 @@ def stage_deliveries(
     quarantine = quarantine_table(spark, quarantine_location).create()
 
     def stage(batch: Batch) -> None:
-        payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
-        parsed = parse_messages(on_all_cores(batch.rows)).withColumn("payload", payload_if_rejected).persist()
+        parsed = without_accepted_payloads(parse_messages(on_all_cores(batch.rows))).persist()
         try:
-            quarantine.append(rejected(parsed), batch.name)
-            if not staging.append(accepted(parsed), batch.name):
-                batch.discard()
+            n_rejected, n_accepted = parsed.agg(F.count("reason"), F.count_if(F.isnull("reason"))).first()
+            if n_rejected:
+                quarantine.append(rejected(parsed), batch.name)
+            if n_accepted:
+                staging.append(accepted(parsed), batch.name)
         finally:
             parsed.unpersist()
 
@@ -43,16 +44,18 @@ def stage_deliveries(
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """The stream without redeliveries.
 
-    Streaming deduplication has no map-side step, so a storm of copies would land in one task. They
-    are therefore first thinned to one per input partition.
+    Only the ids are kept as state. The copies of one message pass through one task, so the source's
+    bound on a batch is also the bound on a storm of them.
     """
-    salted = deliveries.withColumn("salt", F.spark_partition_id())
-    return salted.dropDuplicates(["message_id", "salt"]).drop("salt").dropDuplicates(["message_id"])
+    return deliveries.dropDuplicates(["message_id"])
 
 
 def archive_deliveries(deliveries: DataFrame, archive_location: str, schedule: Schedule) -> StreamingQuery:
-    """Keep every delivery exactly once, byte for byte, in folders by publish date."""
-    dated = deliveries.withColumn("publish_date", F.to_date("publish_time"))
+    """Keep every delivery exactly once, byte for byte, in folders by publish date.
+
+    A batch adds one file to each of its days, or as many as that day's size calls for.
+    """
+    dated = deliveries.withColumn("publish_date", F.to_date("publish_time")).hint("rebalance", "publish_date")
     writer = dated.writeStream.format("parquet").partitionBy("publish_date").option("path", archive_location)
     return schedule.start(deliveries.sparkSession, writer)
 

@@ -1,4 +1,4 @@
-"""Running aggregates. Spark's state holds them, and each batch writes only the rows that changed."""
+"""Running aggregates. Spark's state holds them, and each batch writes only the buckets that changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from docketline.operators.elements import STEP, step_rows
 from docketline.operators.messages import parse_messages
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
+from docketline.sources.tables import CASES, open_master, registry_changed
 from docketline.streaming.runner import LiveTable, Schedule, maintain
 
 LATEST_STATE = LiveTable(
@@ -28,6 +29,13 @@ COURT_ACTIVITY = LiveTable(
     "window_start TIMESTAMP_NTZ, juzgado STRING, n_steps BIGINT, n_judgments BIGINT",
     key=["window_start", "juzgado"],
 )
+UNREGISTERED_ACTIVITY = LiveTable(
+    "unregistered_activity",
+    "case_ref STRING, window_start TIMESTAMP_NTZ, n_steps BIGINT, n_judgments BIGINT",
+    key=["case_ref"],
+)
+
+_COUNTS = ("n_steps", "n_judgments")
 
 
 def track_latest_state(updates: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
@@ -57,26 +65,42 @@ def track_ingest_health(deliveries: DataFrame, location: str, schedule: Schedule
     return _mirror(windows, INGEST_HEALTH, location, schedule)
 
 
-def track_court_activity(updates: DataFrame, master: DataFrame, location: str, schedule: Schedule) -> StreamingQuery:
+def track_court_activity(updates: DataFrame, master_location: str, location: str, schedule: Schedule) -> StreamingQuery:
     """Keep the distinct steps and judgments per court and three hours of event time.
 
-    A step counts for the court that ``master`` names, the least if its rows disagree, null if it names none.
+    A step counts for the court that the newest master names, the least if its rows disagree, null if it
+    names none. Steps of an unknown ref move to their court with the first batch after it is registered.
     """
-    courts = master.groupBy("case_ref").agg(F.min("juzgado").alias("juzgado"))
+    # The master is read in the caller's session, since a stateful stream's own has no adaptive execution.
+    spark = updates.sparkSession
 
     def add_steps(snapshot: Snapshot, steps: DataFrame) -> None:
-        per_case = materialize(
-            steps.groupBy("case_ref", F.window("ts", "3 hours").start.alias("window_start")).agg(
-                F.count("*").alias("n_steps"), F.count_if(~is_pending("estado")).alias("n_judgments")
-            )
+        master = open_master(spark, master_location)
+        per_case = steps.groupBy("case_ref", F.window("ts", "3 hours").start.alias("window_start")).agg(
+            F.count("*").alias("n_steps"), F.count_if(~is_pending("estado")).alias("n_judgments")
         )
-        # Starting from the master plans these joins in its session; a stateful stream's has no adaptive execution.
-        added = courts.join(per_case, "case_ref", "left_semi").join(per_case, "case_ref", "right").drop("case_ref")
+        recount = registry_changed(snapshot, master)
+        counted_before = snapshot.read(UNREGISTERED_ACTIVITY.name).where(F.lit(recount))
+        per_case = materialize(per_case.unionByName(counted_before))
+
+        cases = master.read(CASES, only=per_case.select("case_ref").distinct())
+        courts = cases.groupBy("case_ref").agg(F.min("juzgado").alias("juzgado"), F.lit(True).alias("is_known"))
+        placed = materialize(courts.join(per_case, "case_ref", "right"))
+        store_unknown = snapshot.replace if recount else snapshot.append
+        store_unknown(UNREGISTERED_ACTIVITY.name, placed.where(F.isnull("is_known")).select(*per_case.columns))
+
+        taken_back = counted_before.withColumns({count: -F.col(count) for count in _COUNTS})
         stored = snapshot.read(COURT_ACTIVITY.name, only=per_case.select("window_start").distinct())
-        sums = [F.sum(count).alias(count) for count in ("n_steps", "n_judgments")]
-        snapshot.upsert(COURT_ACTIVITY.name, added.unionByName(stored).groupBy(*COURT_ACTIVITY.key).agg(*sums))
+        totals = (
+            placed.unionByName(taken_back, allowMissingColumns=True)
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*COURT_ACTIVITY.key)
+            .agg(*(F.sum(count).alias(count) for count in _COUNTS))
+        )
+        snapshot.upsert(COURT_ACTIVITY.name, totals.where("n_steps > 0"), remove=stored)
 
-    return maintain(_new_steps(updates), location, [COURT_ACTIVITY], add_steps, schedule, "update")
+    tables = [COURT_ACTIVITY, UNREGISTERED_ACTIVITY]
+    return maintain(_new_steps(updates), location, tables, add_steps, schedule, "update")
 
 
 def _new_steps(updates: DataFrame) -> DataFrame:

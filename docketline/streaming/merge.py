@@ -9,9 +9,9 @@ from docketline.streaming.runner import Schedule, maintain
 
 
 def merge_continuously(updates: DataFrame, master_location: str, schedule: Schedule) -> StreamingQuery:
-    """Fold each batch of updates into the existing master, rewriting only the cases it concerns.
+    """Fold each batch of updates into the existing master, rewriting only the buckets it concerns.
 
-    Updates for unknown or shared refs wait in the master's ``held`` table and are tried with each batch.
+    Updates for unknown or shared refs wait in the master's ``held`` table until cases are registered.
     """
     open_master(updates.sparkSession, master_location)
     return maintain(updates, master_location, [], fold_updates, schedule)

@@ -52,6 +52,19 @@ class Batch:
         """Pass over a batch that was already written. It must still run for Spark's own state to advance."""
         self.rows.write.format("noop").mode("append").save()
 
+    def apply_once(self, location: str, update: Callable[[Snapshot, DataFrame], None]) -> Snapshot:
+        """Commit an update of some tables together with the batch's number, by which a replay is recognised."""
+
+        def change(snapshot: Snapshot) -> None:
+            applied = snapshot.marks.setdefault("streams", {})
+            if self.number <= applied.get(self.stream, -1):
+                self.discard()
+            else:
+                update(snapshot, self.rows)
+                applied[self.stream] = self.number
+
+        return commit_change(self.rows.sparkSession, location, change)
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -66,7 +79,7 @@ class LiveTable:
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[Batch], None], schedule: Schedule, output_mode: str = "append"
+    stream: DataFrame, handle: Callable[[Batch], object], schedule: Schedule, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start a stream that hands each batch to ``handle`` at least once."""
 
@@ -87,29 +100,19 @@ def maintain(
     schedule: Schedule,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream in which ``update`` applies each batch to the tables at ``location``, exactly once.
+    """Start a stream in which ``update`` applies each batch to the tables at ``location``, exactly once."""
+    declare_tables(stream.sparkSession, location, tables)
+    return for_each_batch(stream, lambda batch: batch.apply_once(location, update), schedule, output_mode)
 
-    The batch number is committed together with the changes, so a replayed batch is recognised.
-    """
-    initial = Snapshot(stream.sparkSession, location)
-    missing = [table for table in tables if table.name not in initial.tables]
+
+def declare_tables(spark: SparkSession, location: str, tables: Sequence[LiveTable]) -> None:
+    """Create those of the tables that do not exist yet."""
+    snapshot = Snapshot(spark, location)
+    missing = [table for table in tables if table.name not in snapshot.tables]
     for table in missing:
-        initial.declare(table.name, table.schema, table.key)
+        snapshot.declare(table.name, table.schema, table.key)
     if missing:
-        initial.commit()
-
-    def apply(batch: Batch) -> None:
-        def change(snapshot: Snapshot) -> None:
-            applied = snapshot.marks.setdefault("streams", {})
-            if batch.number <= applied.get(batch.stream, -1):
-                batch.discard()
-            else:
-                update(snapshot, batch.rows)
-                applied[batch.stream] = batch.number
-
-        commit_change(batch.rows.sparkSession, location, change)
-
-    return for_each_batch(stream, apply, schedule, output_mode)
+        snapshot.commit()
 
 
 @contextmanager

@@ -4,10 +4,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from docketline import settings
+from docketline.plans.merge import merge_new_staging
+from docketline.sources.tables import staging_table
 from docketline.sources.warehouse import Warehouse
 from tests import made_up
+from tests.feed import Feed
 from tests.support import configured
 
 
@@ -77,12 +81,41 @@ def warehouse(tmp_path) -> Warehouse:
     return Warehouse(str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def feed(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path)
+
+
+@pytest.fixture
+def staged(frame):
+    """Made-up updates as staging rows that came from no message."""
+    no_message = {"message_id": F.lit(None).cast("bigint"), "publish_time": F.lit(None).cast("timestamp_ntz")}
+    return lambda *updates: frame("case_staging", list(updates)).withColumns(no_message)
+
+
+@pytest.fixture
+def stage(spark, warehouse, staged):
+    """Append made-up updates to the warehouse's staging as a new batch."""
+    numbers = itertools.count()
+    return lambda *updates: staging_table(spark, warehouse.staging).append(staged(*updates), f"test-{next(numbers)}")
+
+
+@pytest.fixture
+def busy_warehouse(spark, warehouse, stored) -> Warehouse:
+    """The filed cases c0 to c49, merged up to day 100 and so spread over all buckets."""
+    refs, filed = [f"c{number}" for number in range(50)], made_up.states(("Demanda", 1))
+    master, updates = map(made_up.case, refs), (made_up.update(ref, filed) for ref in refs)
+    warehouse.create(spark, stored("case_master", list(master)), stored("case_staging", list(updates)))
+    merge_new_staging(spark, warehouse.master, warehouse.staging)
+    return warehouse
+
+
 @pytest.fixture
 def small_limits(spark):
     """Limits so low that a few dozen rows are treated like a mass claim at full scale."""
     limits = {
         settings.HOT_CASE_WEIGHT.key: 20,
-        settings.MAX_TABLE_FOLDERS.key: 3,
+        settings.MAX_BUCKET_FOLDERS.key: 2,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with configured(spark, limits):

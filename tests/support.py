@@ -2,7 +2,8 @@
 
 import itertools
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from docketline import plain_sql
-from docketline.operators.pages import whole_cases
+from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import CASES, open_master
 from docketline.sources.warehouse import Warehouse
 
@@ -27,7 +28,25 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 
 def master_of(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return whole_cases(open_master(spark, warehouse.master).read(CASES))
+    return open_master(spark, warehouse.master).read(CASES)
+
+
+def plainly_read(spark: SparkSession, location: str, table: str = CASES) -> DataFrame:
+    """A versioned table as any Parquet reader finds it in the folders that the manifest names."""
+    return spark.read.option("mergeSchema", "true").parquet(*Snapshot(spark, location).folders(table))
+
+
+@contextmanager
+def folders_read() -> Iterator[dict[str, set[str]]]:
+    """Record by table the folders of versioned tables that the block opens."""
+    original, opened = Snapshot._read_folders, defaultdict(set)
+
+    def recording(snapshot: Snapshot, name: str, folders: list[str]) -> DataFrame:
+        opened[name].update(folders)
+        return original(snapshot, name, folders)
+
+    with patch.object(Snapshot, "_read_folders", recording):
+        yield opened
 
 
 def files_below(folder: str) -> dict[Path, bytes]:

@@ -10,10 +10,12 @@ import pytest
 from docketline import queries
 from docketline.cli import main
 from docketline.plans.change_feed import CHANGES
+from docketline.plans.merge import SharedRefError
 from docketline.plans.replay import TIMELINES
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import audit_table, open_master, outbox_table, quarantine_table, refused_lines_table
 from tests.made_up import day, delivery, write_table
+from tests.support import plainly_read
 
 
 def message(ref: str, state: str, when: int, **attributes: str) -> str:
@@ -79,12 +81,47 @@ def test_the_scheduled_jobs_one_by_one(spark, run, warehouse, lines, landing, tm
     assert "Contestación" not in run("query", "stalled_cases", "--as-of", day(35).isoformat())
     assert '"Ref":"a"' in run("publish", "--run-id", "second", "--dry-run")
     as_loaded = open_master(spark, warehouse.master, version).folders("cases")
-    assert run("unused", "--keep-versions", 1).splitlines() == as_loaded
+    assert run("unused", "--keep-versions", 1).splitlines() == sorted(as_loaded)
 
     run("query", "merge_freshness_lag", "--output", tmp_path / "lag")
     assert pq.read_table(tmp_path / "lag")["still_waiting"].to_pylist() == [0]
 
 
+def test_recovering_replicating_retracting_and_exporting(spark, run, warehouse, lines, tmp_path):
+    slipped = '{"Ref": "a", "Estado": [{"estado": "Contestación", "timestamp": "06/06/2024 10:00"}]}'
+    write_table(tmp_path / "queue" / "first.parquet", "case_messages", [delivery(1, slipped.encode("latin-1"))])
+    run("refresh", "--lines", lines, "--text", "--load-id", "first", "--source", tmp_path / "queue")
+    version = open_master(spark, warehouse.master).version
+    assert "invalid_utf8" in run("recover")
+    run("merge", "--incremental", "--audit", "noon")
+    run("changes", "--since-version", version)
+    run("replicate", "--replica", tmp_path / "replica", "--from-version", version)
+    assert plainly_read(spark, str(tmp_path / "replica")).where("size(estado) = 2").count() == 1
+
+    period = ("--start", "2025-01-01", "--end", "2100-01-01")
+    assert "Contestación" in run("retract", *period, "--trusted-version", version)
+    run("rebucket")
+    cases, _ = run("export", "--output", tmp_path / "export").splitlines()
+    assert [len(states) for states in pq.read_table(cases)["estado"].to_pylist()] == [1, 1]
+
+
+def test_held_messages_are_released_after_a_load(run, lines, landing):
+    run("create")
+    run("route", "--source", landing)
+    assert run("show", "route").count("held") == 2
+    run("load", "--lines", lines, "--text", "--load-id", "first")
+    run("release")
+    assert run("show", "route").count("released") == 2
+
+
+def test_a_strict_merge_that_is_refused_leaves_no_audit(run, warehouse, awkward_dir):
+    tables = (f"{awkward_dir}/case_{table}.parquet" for table in ("master", "staging"))
+    run("create", "--adopt-master", next(tables), "--adopt-staging", next(tables))
+    with pytest.raises(SharedRefError):
+        run("merge", "--strict", "--audit", "morning")
+    assert not Path(warehouse.merge_audit).exists()
+
+
 def test_one_command_does_it_all_and_models_learn_from_the_result(run, lines, landing, tmp_path):
     run("refresh", "--lines", lines, "--text", "--load-id", "first", "--source", landing)
     assert last_states(run, tmp_path / "result") == {"a": "Contestación", "b": "Sentencia"}

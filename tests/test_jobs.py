@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from docketline.operators.elements import elements
+from docketline.plans import change_feed
 from docketline.plans.backfill import backfill_staging
 from docketline.plans.change_feed import CHANGED_ROWS, capture_changes
 from docketline.plans.dashboard import refresh_dashboard
@@ -37,7 +39,7 @@ def test_a_refresh_that_stops_in_every_stage_does_nothing_twice(spark, warehouse
         refresh()
     with stopped_at(LogTable, "append", call=3, afterwards=True):
         refresh()
-    with stopped_at(Snapshot, "replace", call=2, afterwards=True):
+    with stopped_at(Snapshot, "upsert", afterwards=True):
         refresh()
     refresh()
 
@@ -81,6 +83,20 @@ def test_the_change_feed_holds_each_changed_ref_before_and_after(spark, warehous
     )
 
 
+def test_the_change_feed_takes_apart_only_rows_that_differ(monkeypatch, warehouse, frame):
+    taken_apart = set()
+
+    def recording(rows, *keep):
+        taken_apart.update(row["case_ref"] for row in rows_of(rows))
+        return elements(rows, *keep)
+
+    monkeypatch.setattr(change_feed, "elements", recording)
+    same, microsecond = case("same", states(("a", 1))), 1 / 86_400e6
+    before, after = [same, case("shifted", states(("a", 1)))], [same, same, case("shifted", states(("a", 1 + microsecond)))]
+    changes = capture_changes(frame("case_master", before), frame("case_master", after), warehouse.change_feed)
+    assert taken_apart == {row["case_ref"] for row in rows_of(changes)} == {"shifted"}
+
+
 def test_a_replay_goes_by_arrival_and_not_by_event_time(spark, stored, tmp_path):
     staged = [update("a", states(("dated later", 9)), ingested=5), update("a", states(("sent later", 1)), ingested=6)]
     timelines = replay_timelines(spark, stored("case_staging", staged), str(tmp_path / "replay"), as_of=day(5))
@@ -93,6 +109,8 @@ def test_a_dry_run_builds_what_a_real_run_publishes_once(spark, warehouse, awkwa
     assert not Path(warehouse.outbox).exists()
     for _ in range(2):
         publish_updates(updates, warehouse.outbox, "first")
+    with pytest.raises(ValueError, match="choose a new one"):
+        publish_updates(updates.limit(1), warehouse.outbox, "first")
     assert_same_rows(outbox_table(spark, warehouse.outbox).read(), built)
 
 

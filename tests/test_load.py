@@ -13,7 +13,7 @@ from docketline.sources.files import TableError
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import refused_lines_table
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, master_of, rows_of, stopped_at, table_rows
+from tests.support import assert_same_rows, files_below, master_of, rows_of, stopped_at, table_rows
 
 
 def read_line(line: dict) -> dict:
@@ -80,6 +80,22 @@ def test_a_stopped_and_repeated_load_takes_each_line_once(spark, warehouse, awkw
     assert_same_rows(refused_lines_table(spark, warehouse.refused_lines).read(), refused)
 
 
+def test_a_rerun_reports_the_first_run_and_other_lines_under_its_id_are_refused(spark, warehouse, stored):
+    def load(load_id: str, *refs: str):
+        lines = stored("case_load_lines", numbered([*(f'{{"Ref": "{ref}"}}' for ref in refs), "broken"]))
+        return load_cases(spark, lines, warehouse.master, warehouse.refused_lines, load_id).lines.orderBy("line_id")
+
+    warehouse.create(spark, stored("case_master", [made_up.case("old")]))
+    first = rows_of(load("first", "old", "new"))
+    load("second", "newer")
+    before = files_below(warehouse.root)
+    assert [line["known_ref"] for line in first] == [True, False, None]
+    assert rows_of(load("first", "old", "new")) == first
+    with pytest.raises(ValueError, match="choose a new one"):
+        load("first", "old", "other")
+    assert files_below(warehouse.root) == before
+
+
 def test_nothing_is_written_without_a_master(spark, warehouse, stored):
     with pytest.raises(TableError):
         load_cases(spark, stored("case_load_lines", numbered(["{}"])), warehouse.master, warehouse.refused_lines, "1")

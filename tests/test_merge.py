@@ -6,20 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketline import settings
-from docketline.functions.timelines import n_elements
 from docketline.operators.merge import merge_updates
-from docketline.operators.pages import list_elements, whole_cases
 from docketline.plans.audit import log_merge, merge_effects
 from docketline.plans.merge import CONFLICTS, SharedRefError, merge_new_staging, merge_staging, recorded_run
 from docketline.plans.repair import remove_repeated_inserts
 from docketline.queries.tables import Tables
-from docketline.schemas import PAGE
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot, commit_change
-from docketline.sources.tables import CASES, HELD, audit_table, merge_runs_table, open_master
+from docketline.sources.tables import CASES, HELD, audit_table, merge_runs_table, open_master, staging_table
 from tests import brute_force
 from tests.made_up import amounts, case, day, states, update
-from tests.support import assert_same_rows, configured, files_below, master_of, rows_of, stopped_at, table_rows
+from tests.support import (
+    assert_same_rows,
+    configured,
+    files_below,
+    folders_read,
+    master_of,
+    plainly_read,
+    rows_of,
+    stopped_at,
+    table_rows,
+)
 
 UNTIDY = states(("b", 2), ("a", 1), ("a", 1))
 
@@ -72,32 +79,26 @@ def test_merging_in_parts_and_again_equals_merging_once(spark, awkward_dir, fram
     master = Tables(spark, awkward_dir).master
     for part in (staged[1::2], staged[::-2] + staged[:-1:2], staged):
         master = materialize(merge_updates(master, frame("case_staging", part)).cases)
-    assert_same_rows(whole_cases(master), merged_by_hand(awkward_dir))
+    assert_same_rows(master, merged_by_hand(awkward_dir))
 
 
-def test_a_mass_claim_is_merged_whole_without_any_long_row(spark, frame):
-    n_states, page_length = 60_000, 5_000
-    moment = F.timestamp_add("SECOND", F.col("id") % n_states, F.expr("TIMESTAMP_NTZ '2024-01-01'"))
+def test_a_mass_claim_is_sorted_in_slices_and_stored_as_one_row(spark, frame):
+    n_states = 60_000
+    moment = F.timestamp_add("SECOND", F.col("id") % n_states, F.expr("TIMESTAMP_NTZ '2024-06-01'"))
     state = F.struct(F.lit("Vista").alias("estado"), moment.alias("ts"))
     mass = spark.range(2 * n_states).select(F.lit("mass"), F.array(), F.array(state), moment)
     updates = frame("case_staging", [update("small", UNTIDY)]).union(mass)
-    with configured(spark, {settings.HOT_CASE_WEIGHT.key: page_length}):
-        master = materialize(merge_updates(frame("case_master", [case("mass"), case("small")]), updates).cases)
-
-    assert master.agg(F.max(n_elements())).first()[0] <= page_length
-    assert master.where(F.isnull(PAGE)).select("case_ref").collect() == [("small",)]
-    listed = rows_of(list_elements(master.where("case_ref = 'mass'"), "case_ref").orderBy("ts"))
-    assert [row["pos"] for row in listed] == list(range(1, n_states + 1))
-    with configured(spark, {settings.MAX_ROW_ELEMENTS.key: n_states - 1}), pytest.raises(ValueError, match="mass"):
-        whole_cases(master)
+    history = states(*(("Vista", second / 86_400) for second in range(n_states)))
+    with configured(spark, {settings.HOT_CASE_WEIGHT.key: 5_000, "spark.sql.adaptive.enabled": "false"}):
+        master = merge_updates(frame("case_master", [case("mass"), case("small")]), updates).cases
+        assert "rangepartitioning" in master._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(master, [case("mass", history), case("small", states(("a", 1), ("b", 2)))])
 
 
 @pytest.mark.usefixtures("small_limits")
 def test_a_storm_of_empty_updates_keeps_its_case(frame):
     merge = merge_updates(frame("case_master", [case("a")]), frame("case_staging", [update("a")] * 50))
-    master = materialize(merge.cases)
-    assert_same_rows(whole_cases(master), [case("a")])
-    assert [row["pos"] for row in rows_of(list_elements(master, "case_ref", keep_empty=True))] == [None]
+    assert_same_rows(merge.cases, [case("a")])
 
 
 def test_a_stopped_merge_leaves_the_master_whole_and_can_be_run_again(spark, awkward_warehouse, awkward_dir):
@@ -175,25 +176,47 @@ def test_a_repair_frees_the_updates_of_a_repeated_insert_but_not_of_a_collision(
     assert_same_rows(master_of(spark, warehouse), [case("twice", states(("a", 1))), *colliding])
 
 
-def test_an_incremental_merge_writes_only_the_cases_that_it_concerns(spark, warehouse, stored):
-    master = [case(f"c{number}") for number in range(50)]
-    warehouse.create(spark, stored("case_master", master), stored("case_staging", [update("c7", UNTIDY)]))
-    merge_new_staging(spark, warehouse.master, warehouse.staging)
-    written = open_master(spark, warehouse.master).folders(CASES)[-1]
-    assert spark.read.parquet(written).select("case_ref").collect() == [("c7",)]
+def test_an_update_to_one_case_reads_and_writes_one_bucket(spark, busy_warehouse, stage):
+    warehouse = busy_warehouse
+    before = set(open_master(spark, warehouse.master).folders(CASES))
+    stage(update("c7", states(("Vista", 3)), ingested=101))
+    with folders_read() as opened:
+        merge_new_staging(spark, warehouse.master, warehouse.staging)
+
+    after = set(open_master(spark, warehouse.master).folders(CASES))
+    assert len(before) == len(after) == 8
+    assert opened[CASES] == before - after and len(after - before) == 1
+    changed = plainly_read(spark, warehouse.master).where(F.size("estado") > 1)
+    assert_same_rows(changed, [case("c7", states(("Demanda", 1), ("Vista", 3)))])
+
+
+def test_an_idle_run_writes_nothing(spark, busy_warehouse, stage):
+    stage(update("unknown", ingested=101))
+    merge_new_staging(spark, busy_warehouse.master, busy_warehouse.staging)
+    before = files_below(busy_warehouse.root)
+    with folders_read() as opened:
+        merge_new_staging(spark, busy_warehouse.master, busy_warehouse.staging)
+    assert files_below(busy_warehouse.root) == before and not opened
+
+
+def test_a_batch_that_is_committed_late_with_an_older_stamp_is_still_merged(spark, busy_warehouse, stage):
+    warehouse = busy_warehouse
+    stage(update("c1", ingested=105))
+    assert merge_new_staging(spark, warehouse.master, warehouse.staging) == day(105)
+    stage(update("c2", states(("late", 2)), ingested=50))
+    assert merge_new_staging(spark, warehouse.master, warehouse.staging) == day(105)
+    changed = master_of(spark, warehouse).where(F.size("estado") > 1)
+    assert_same_rows(changed, [case("c2", states(("Demanda", 1), ("late", 2)))])
 
 
 @pytest.mark.usefixtures("small_limits")
-def test_an_update_to_a_mass_claim_rewrites_only_its_own_day(spark, warehouse, stored):
+def test_a_late_update_takes_its_place_in_a_mass_claim(spark, warehouse, stored):
     history = states(("undated", None), *(("Vista", number / 2) for number in range(60)))
     master, staged = [case("mass", history)], [update("mass", ingested=1), update("mass", states(("late", 7.25)))]
     warehouse.create(spark, stored("case_master", master), stored("case_staging", staged))
     merge_new_staging(spark, warehouse.master, warehouse.staging, until=day(1))
     merge_new_staging(spark, warehouse.master, warehouse.staging)
-
-    written = spark.read.parquet(open_master(spark, warehouse.master).folders(CASES)[-1]).select(F.inline("estado"))
-    assert_same_rows(written, states(("undated", None), ("Vista", 7), ("late", 7.25), ("Vista", 7.5)))
-    assert_same_rows(master_of(spark, warehouse), brute_force.merged(master, staged))
+    assert_same_rows(plainly_read(spark, warehouse.master), brute_force.merged(master, staged))
 
 
 @pytest.mark.usefixtures("small_limits")

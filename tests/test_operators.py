@@ -66,3 +66,16 @@ def test_a_shuffled_join_keeps_a_hot_case_on_several_tasks(spark, table):
         assert_same_rows(joined, rows.join(courts, "case_ref"))
         tasks = {row["task"] for row in rows_of(joined.withColumn("task", F.spark_partition_id())) if row["court"] == 1}
     assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.usefixtures("small_limits")
+def test_hot_cases_beyond_those_that_are_named_are_spread_too(spark, table):
+    rows = spark.range(3_000, numPartitions=16).withColumn("case_ref", (F.col("id") % 3).cast("string"))
+    courts = table([{"case_ref": ref, "court": 1} for ref in "012"])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, settings.MAX_NAMED_HOT_CASES.key: 1}):
+        joined = HotCases.among(rows, F.lit(1)).join(rows, courts, "inner")
+        assert_same_rows(joined, rows.join(courts, "case_ref"))
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    for ref in "012":
+        tasks = {row["task"] for row in placed if row["case_ref"] == ref}
+        assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)

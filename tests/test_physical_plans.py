@@ -6,10 +6,11 @@ import pytest
 
 from docketline import queries
 from docketline.operators.messages import accepted, parse_messages
+from docketline.plans.merge import merge_new_staging
 from docketline.queries import reports
 from docketline.queries.tables import Tables
-from docketline.sources.tables import create_staging
-from tests.made_up import day
+from tests.made_up import states, update
+from tests.support import configured
 
 REPORTS = {name: query for name, query in queries.by_name().items() if query.__module__ == reports.__name__}
 PER_CASE_REPORTS = [
@@ -64,10 +65,29 @@ def test_each_task_passes_on_only_its_leaders(spark, awkward_dir, plan_of, name)
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(REPORTS[name](spark, awkward_dir)))
 
 
-def test_a_message_is_parsed_once_and_staging_is_pruned_by_day(spark, awkward_dir, warehouse, plan_of):
-    updates = accepted(parse_messages(Tables(spark, awkward_dir).messages))
-    assert plan_of(updates).count("parseJson") == 1
+def test_a_message_is_parsed_once(spark, awkward_dir, plan_of):
+    assert plan_of(accepted(parse_messages(Tables(spark, awkward_dir).messages))).count("parseJson") == 1
 
-    staging = create_staging(spark, warehouse.staging)
-    staging.append(updates, "first")
-    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-06-01", plan_of(staging.read(after=day(0))))
+
+@pytest.mark.parametrize(
+    "name, most_scans",
+    [
+        ("reconcile_staging_with_master", {"case_staging": 1, "case_master": 2}),
+        ("conflicting_updates", {"case_staging": 1, "case_master": 1}),
+        ("staged_element_audit_trail", {"case_staging": 1}),
+        ("timeline_gap_anomalies", {"case_master": 0}),
+    ],
+)
+def test_a_table_is_not_scanned_once_for_each_list(spark, awkward_dir, plan_of, name, most_scans):
+    plan = plan_of(REPORTS[name](spark, awkward_dir))
+    assert {table: plan.count(f"/{table}.parquet") for table in most_scans} == most_scans
+
+
+def test_a_report_per_case_still_needs_no_shuffle_after_twenty_merges(spark, busy_warehouse, stage, plan_of):
+    for number in range(20):
+        stage(update(f"c{number}", states(("Vista", 2)), ingested=101 + number))
+        merge_new_staging(spark, busy_warehouse.master, busy_warehouse.staging)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        latest = reports.latest_state_and_amount(spark, busy_warehouse.root)
+        assert not re.search("Exchange|Join", plan_of(latest))
+    assert latest.where("last_estado = 'Vista'").count() == 20

@@ -5,59 +5,23 @@ from pathlib import Path
 
 import pytest
 
-from docketline.operators.pages import case_positions
+from docketline.functions.times import MINUTE
+from docketline.operators.cases import case_positions
 from docketline.queries import streams
 from docketline.queries.tables import Tables
 from docketline.sources.files import TableError
 from docketline.sources.log_table import LogTable
 from docketline.sources.procedures import standard_transitions
 from docketline.sources.queue import deliveries_from_files
-from docketline.sources.snapshots import Snapshot
+from docketline.sources.snapshots import Snapshot, commit_change
 from docketline.sources.tables import CASES, create_master, open_master, quarantine_table, staging_table
 from docketline.streaming import alerts, live_tables
 from docketline.streaming.ingest import archive_deliveries, read_archive, stage_deliveries
 from docketline.streaming.merge import merge_continuously
 from docketline.streaming.runner import Schedule
 from tests import brute_force
-from tests.made_up import case, day, states, update, write_table
-from tests.support import assert_same_rows, expected_rows, rows_of, stopped_at, table_rows
-
-
-class Feed:
-    """A folder into which a test drops files, with a place for the tables and progress of the stream on it."""
-
-    def __init__(self, spark, folder):
-        self._spark = spark
-        self._landing = folder / "landing"
-        self._landing.mkdir()
-        self.output = str(folder / "output")
-        self.schedule = Schedule(str(folder / "checkpoint"))
-
-    def add(self, table: str, rows: list[dict]) -> None:
-        landed = self._landing / f"{len(list(self._landing.iterdir()))}.parquet"
-        Path(write_table(self._landing / "_incomplete", table, rows)).rename(landed)
-
-    @property
-    def updates(self):
-        return staging_table(self._spark, str(self._landing)).stream()
-
-    @property
-    def deliveries(self):
-        return deliveries_from_files(self._spark, str(self._landing))
-
-    def in_interrupted_batches(self, table: str, rows: list[dict], start, *stop) -> None:
-        """Run three batches. The first dies just before the ``stop`` method does its work, the second just after."""
-        for number in range(3):
-            self.add(table, rows[number::3])
-            if number < 2:
-                with stopped_at(*stop, afterwards=bool(number)):
-                    start().awaitTermination()
-            start().awaitTermination()
-
-
-@pytest.fixture
-def feed(spark, tmp_path) -> Feed:
-    return Feed(spark, tmp_path)
+from tests.made_up import case, day, delivery, states, update
+from tests.support import assert_same_rows, expected_rows, folders_read, rows_of, stopped_at, table_rows
 
 
 def merge_into_copy(updates, tables: Tables, location: str, schedule: Schedule):
@@ -73,12 +37,16 @@ def read_positions(spark, location: str):
 STAGING_STREAMS = {
     "stream_merge_into_master": (merge_into_copy, lambda t: [t], read_positions),
     "stream_latest_state": (live_tables.track_latest_state, lambda t: [], live_tables.LATEST_STATE.read),
-    "stream_court_activity": (live_tables.track_court_activity, lambda t: [t.master], live_tables.COURT_ACTIVITY.read),
+    "stream_court_activity": (
+        live_tables.track_court_activity,
+        lambda t: [t.readable_master()],
+        live_tables.COURT_ACTIVITY.read,
+    ),
     "stream_silence_alerts": (alerts.watch_silences, lambda t: [], alerts.SILENCE_ALERTS.read),
     "stream_update_bursts": (alerts.watch_bursts, lambda t: [], alerts.read_bursts),
     "stream_transition_alerts": (
         alerts.watch_transitions,
-        lambda t: [t.master, t.transitions],
+        lambda t: [t.readable_master(), t.transitions],
         alerts.TRANSITION_ALERTS.read,
     ),
 }
@@ -152,8 +120,9 @@ def test_the_archive_keeps_every_byte_across_restarts(spark, feed, awkward_dir):
     assert_same_rows(read_archive(spark, feed.output).drop("publish_date"), deliveries)
 
 
-def test_a_late_step_withdraws_the_alert_on_the_gap_that_it_closes(spark, feed, frame):
-    master = frame("case_master", [case("a", states(("Demanda", 1)))])
+def test_a_late_step_withdraws_the_alert_on_the_gap_that_it_closes(spark, feed, warehouse, stored):
+    master = warehouse.master
+    create_master(spark, master, stored("case_master", [case("a", states(("Demanda", 1)))]))
 
     def alerts_after(name: str, when: int) -> list[tuple]:
         feed.add("case_staging", [update("a", states((name, when)))])
@@ -176,3 +145,76 @@ def test_other_cases_move_the_clock_that_finds_a_silence(spark, feed):
     assert alerts_after("busy", 31) == [("quiet", day(0), None)]
     assert alerts_after("quiet", 40) == [("quiet", day(0), day(40))]
     assert alerts_after("quiet", 20) == []
+
+
+def test_running_streams_see_a_case_that_is_registered_after_its_first_step(spark, feed, warehouse, frame):
+    warehouse.create(spark)
+    courts, warnings = warehouse.live_table("courts"), warehouse.live_table("warnings")
+    rules, (first, second) = standard_transitions(spark), (Schedule(warehouse.checkpoint(n), "1 second") for n in "12")
+    running = [
+        live_tables.track_court_activity(feed.updates, warehouse.master, courts, first),
+        alerts.watch_transitions(feed.updates, warehouse.master, rules, warnings, second),
+    ]
+
+    def tables_after(*updates: dict) -> tuple[list, list]:
+        feed.add("case_staging", list(updates))
+        for stream in running:
+            stream.processAllAvailable()
+        counted = live_tables.COURT_ACTIVITY.read(spark, courts).select("juzgado", "n_steps")
+        return counted.collect(), sorted(alerts.TRANSITION_ALERTS.read(spark, warnings).select("case_ref").collect())
+
+    try:
+        assert tables_after(update("early", states(("Vista", 1)))) == ([(None, 1)], [])
+        new_cases = frame("case_master", [case("early"), case("later")])
+        commit_change(spark, warehouse.master, lambda master: master.append(CASES, new_cases))
+        assert tables_after(update("later", states(("Vista", 1)))) == ([("Juzgado 1", 2)], [("early",), ("later",)])
+    finally:
+        for stream in running:
+            stream.stop()
+
+
+@pytest.mark.parametrize("name", list(STAGING_STREAMS)[1:])
+def test_a_batch_of_one_ref_reads_one_bucket_of_each_table(spark, feed, busy_warehouse, name):
+    busy_warehouse.add_standard_rules(spark)
+    job, static_inputs, _ = STAGING_STREAMS[name]
+
+    def run(*updates: dict) -> None:
+        feed.add("case_staging", list(updates))
+        inputs = static_inputs(Tables(spark, busy_warehouse.root))
+        job(feed.updates, *inputs, feed.output, feed.schedule).awaitTermination()
+
+    run(*(update(f"c{number}", states(("Vista", number)), ingested=number) for number in range(50)))
+    with folders_read() as opened:
+        run(update("c7", states(("Recurso", 49)), ingested=49))
+    buckets = {table: len({Path(folder).name for folder in folders}) for table, folders in opened.items()}
+    # The day on which the case was heard of, and the one whose silences have just become too long.
+    assert buckets.pop(alerts.LAST_HEARD.name, 0) <= 2
+    assert set(buckets.values()) == {1}
+
+
+def test_a_burst_spans_midnight_and_gaps_of_exactly_ten_minutes(spark, feed):
+    def bursts_after(ref: str, minutes: list[float]) -> list[tuple]:
+        feed.add("case_staging", [update(ref, ingested=day(1) + minute * MINUTE) for minute in minutes])
+        alerts.watch_bursts(feed.updates, feed.output, feed.schedule).awaitTermination()
+        return alerts.read_bursts(spark, feed.output).select("case_ref", "burst_start", "n_rows").collect()
+
+    assert bursts_after("just apart", [0] * 5 + [10.0001] * 5) == []
+    assert bursts_after("joined", [-40, -30, -20, -10, 10, 20, 30, 40, 50]) == []
+    assert bursts_after("joined", [0]) == [("joined", day(1) - 40 * MINUTE, 10)]
+
+
+def test_a_clean_batch_adds_nothing_to_the_quarantine_and_needs_one_state_store(spark, feed, warehouse):
+    warehouse.create(spark)
+    feed.add("case_messages", [delivery(1, '{"Ref": "a"}')] * 2)
+    stream = stage_deliveries(feed.deliveries, warehouse.staging, warehouse.quarantine, feed.schedule, deduplicate=True)
+    stream.awaitTermination()
+    assert staging_table(spark, warehouse.staging).read().count() == 1
+    assert not list(Path(warehouse.quarantine).glob("batch=*"))
+    assert len(stream.lastProgress.stateOperators) == 1
+
+
+def test_a_batch_adds_one_archive_file_to_each_day(spark, feed, stored):
+    files = [stored("case_messages", [delivery(part, "{}", published) for published in range(5)]) for part in range(4)]
+    in_one_batch = deliveries_from_files(spark, str(Path(files[0]).parent))
+    archive_deliveries(in_one_batch, feed.output, feed.schedule).awaitTermination()
+    assert len(read_archive(spark, feed.output).inputFiles()) == 5
