@@ -130,7 +130,6 @@ def fold_updates(master: Snapshot, updates: DataFrame) -> None:
         master.upsert(CASES, merge.merged)
     store_held = master.replace if retry_held else master.append
     store_held(HELD, merge.held)
-    keep_registry(master)
 
 
 @contextmanager

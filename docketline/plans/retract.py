@@ -11,7 +11,14 @@ from docketline.operators.cases import alone_with_ref
 from docketline.operators.elements import ELEMENT, elements
 from docketline.operators.joins import lookup
 from docketline.sources.scratch import materialize
-from docketline.sources.tables import CASES, open_master, record_retraction, staging_table, without_retracted
+from docketline.sources.tables import (
+    CASES,
+    keep_registry,
+    open_master,
+    record_retraction,
+    staging_table,
+    without_retracted,
+)
 
 
 def retract_updates(
@@ -37,6 +44,7 @@ def retract_updates(
     cases = materialize(alone_with_ref(master.read(CASES, only=retracted.select("case_ref").distinct())))
     corrected = materialize(_without(cases, retracted))
     if master.upsert(CASES, corrected.drop("before")) or is_new_period:
+        keep_registry(master)
         master.commit()
     return corrected.select(
         "case_ref",

@@ -5,7 +5,10 @@ STATES = "ARRAY<STRUCT<estado: STRING, ts: TIMESTAMP_NTZ>>"
 
 MESSAGES = "message_id BIGINT, publish_time TIMESTAMP_NTZ, content_type STRING, payload BINARY"
 QUARANTINE = f"{MESSAGES}, reason STRING"
-RECOVERIES = "message_id BIGINT, first_reason STRING, final_reason STRING"
+RECOVERIES = (
+    "message_id BIGINT, publish_time TIMESTAMP_NTZ, first_reason STRING, final_reason STRING, "
+    f"case_ref STRING, cuantia {AMOUNTS}, estado {STATES}"
+)
 OUTBOX = "case_ref STRING, ingestion_timestamp TIMESTAMP_NTZ, content_type STRING, payload BINARY"
 
 UPDATES = f"case_ref STRING, cuantia {AMOUNTS}, estado {STATES}, ingestion_timestamp TIMESTAMP_NTZ"

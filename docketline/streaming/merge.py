@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docketline.plans.merge import fold_updates
-from docketline.sources.tables import open_master
+from docketline.sources.snapshots import Snapshot
+from docketline.sources.tables import keep_registry, open_master
 from docketline.streaming.runner import Schedule, maintain
 
 
@@ -13,5 +14,10 @@ def merge_continuously(updates: DataFrame, master_location: str, schedule: Sched
 
     Updates for unknown or shared refs wait in the master's ``held`` table until cases are registered.
     """
+
+    def fold(master: Snapshot, rows: DataFrame) -> None:
+        fold_updates(master, rows)
+        keep_registry(master)
+
     open_master(updates.sparkSession, master_location)
-    return maintain(updates, master_location, [], fold_updates, schedule)
+    return maintain(updates, master_location, [], fold, schedule)
