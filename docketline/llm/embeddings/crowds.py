@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
