@@ -27,7 +27,7 @@ from docketline.llm.texts import SPANS
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
 
-_PLACE = "doc_id BIGINT, start INT, settled BOOLEAN"
+_PLACE = "doc_id BIGINT, starts ARRAY<INT>, settled BOOLEAN"
 _RESULT = f"doc_id BIGINT, n_words BIGINT, n_removed BIGINT, spans {SPANS}, text STRING"
 
 
@@ -80,7 +80,7 @@ def _repeated_windows(seeded: DataFrame, window: int, period: int) -> DataFrame:
 
 
 def _starts_by_document(places: DataFrame) -> DataFrame:
-    return places.where("found").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    return places.where("found").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _anchors(batches: Batches, window: int, cover: DifferenceCover) -> Iterator[Columns]:
@@ -91,8 +91,8 @@ def _anchors(batches: Batches, window: int, cover: DifferenceCover) -> Iterator[
         places = np.flatnonzero(cover.holds(positions) & (positions + length <= words.counts[words.rows]))
         keys = SpanHashes(string_hashes(words.values.dictionary_encode())).at(places, length)
         doc_ids = chunk["doc_id"].take(words.rows[places]).to_numpy()
-        keys, first, last = _settle_locally([keys], doc_ids)
-        yield {"key": keys, "doc_id": doc_ids, "start": positions[places], "settled": first < last}
+        columns, first, last = _combined({"key": keys}, doc_ids, positions[places])
+        yield columns | {"settled": first < last}
 
 
 def _windows_around_anchors(batches: Batches, window: int, period: int) -> Iterator[Columns]:
@@ -107,21 +107,26 @@ def _windows_around_anchors(batches: Batches, window: int, period: int) -> Itera
         encoded, doc_ids = words.values.dictionary_encode(), chunk["doc_id"].take(rows).to_numpy()
         places = words.firsts[rows] + positions
         halves = [SpanHashes(string_hashes(encoded, seed)).at(places, window) for seed in (1, 2)]
-        keys, first, _ = _settle_locally(halves, doc_ids)
-        yield {"key": keys, "second_key": halves[1], "doc_id": doc_ids, "start": positions, "settled": first < doc_ids}
+        columns, first, _ = _combined(dict(zip(("key", "second_key"), halves)), doc_ids, positions)
+        yield columns | {"settled": first < columns["doc_id"]}
 
 
-def _settle_locally(hashes: list[np.ndarray], doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each place, its shuffle key and the first and last id that have its hash within this chunk.
+def _combined(hashes: Columns, doc_ids: np.ndarray, starts: np.ndarray) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """One row for each hash and document of a chunk, and for each the first and last id that have that hash.
 
     Only the first document needs to meet other chunks. The others are settled here and get keys of their
-    own, so that even a passage in every document sends one document per chunk to the task that judges it.
+    own, so that even a passage in every document sends one row per chunk to the task that judges it.
     """
-    order = np.argsort(hashes[0])
-    groups = run_starts(*(half[order] for half in hashes))
-    first, last = np.empty_like(doc_ids), np.empty_like(doc_ids)
-    first[order], last[order] = (over_runs(extreme, doc_ids[order], groups) for extreme in (np.minimum, np.maximum))
-    return hashes[0] + scrambled((doc_ids - first).view(np.uint64)), first, last
+    order = np.argsort(hashes["key"], kind="stable")
+    runs = run_starts(*(column[order] for column in (*hashes.values(), doc_ids)))
+    columns = {name: column[order[runs]] for name, column in (hashes | {"doc_id": doc_ids}).items()}
+    groups = run_starts(*(columns[name] for name in hashes))
+    first, last = (over_runs(extreme, columns["doc_id"], groups) for extreme in (np.minimum, np.maximum))
+    columns["key"] += scrambled((columns["doc_id"] - first).view(np.uint64))
+    columns["starts"] = pa.ListArray.from_arrays(np.append(runs, len(order)), starts[order])
+    # In the order of the text, ids and positions compress far better.
+    back = np.argsort(order[runs])
+    return {name: column.take(back) for name, column in columns.items()}, first[back], last[back]
 
 
 def _cut(batches: Batches, window: int) -> Iterator[Columns]:
