@@ -14,16 +14,20 @@ from docketline.sources.scratch import materialize
 _LINKS_PER_CHUNK = 500_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, is_thinned: bool = False) -> DataFrame:
     """``node`` and ``root``, the smallest node that it can reach, for each node that is not a root itself.
 
     ``links`` has two integer columns without nulls. Each pass hangs every node on its parent's parent
     and then joins up the links that meet in one task, so even a long chain needs few passes. No pass
     adds links, and none groups by the root, so a huge component stays spread over all tasks.
+
+    Before the first shuffle each task thins its links with ``as_stars``, unless the caller has done so.
+    That leaves a node with few links however many it had.
     """
     ends = [F.col(name).cast("bigint") for name in links.columns]
-    # The first contraction needs no shuffle, and leaves each node with few links however many it had.
-    forest = _contracted(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
+    forest = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    if not is_thinned:
+        forest = _contracted(forest)
     while True:
         forest = materialize(_contracted(forest.repartition("node").sortWithinPartitions("node")))
         if _has_only_stars(forest):
@@ -32,6 +36,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         forest = lookup(forest, above, ["root"]).select("node", F.coalesce("above", "root").alias("root"))
 
 
+def as_stars(links: np.ndarray) -> np.ndarray:
+    """The fewest links that connect the same nodes as two rows of ends do: each node's to the smallest in reach."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = nodes[_smallest_reachable(len(nodes), *ends.reshape(links.shape))]
+    return np.array([nodes, roots])[:, nodes != roots]
+
+
 def _has_only_stars(forest: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and children."""
     roles = forest.select(F.posexplode(F.array("root", "node")).alias("is_child", "member"))
@@ -45,9 +56,8 @@ def _contracted(links: DataFrame) -> DataFrame:
 
 def _local_stars(batches: Batches) -> Iterator[Columns]:
     for chunk in whole_groups(batches, ["node"], _LINKS_PER_CHUNK):
-        nodes, ends = np.unique([chunk["node"].to_numpy(), chunk["root"].to_numpy()], return_inverse=True)
-        roots = nodes[_smallest_reachable(len(nodes), *ends.reshape(2, -1))]
-        yield {"node": nodes[nodes != roots], "root": roots[nodes != roots]}
+        nodes, roots = as_stars(np.array([chunk["node"].to_numpy(), chunk["root"].to_numpy()]))
+        yield {"node": nodes, "root": roots}
 
 
 def _smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ family of near copies fills no single task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import combinations
 from operator import xor
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketline.functions.columns import ColumnOrName
-from docketline.llm.components import connected_components
+from docketline.llm.components import as_stars, connected_components
 from docketline.llm.kernels.chunks import whole_groups
 from docketline.llm.kernels.hashing import string_hashes
 from docketline.llm.kernels.runs import positions_in, run_starts
@@ -71,8 +71,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return kept.select(*columns_of(docs))
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
-    """Each pair of the distinct values of ``fingerprint`` within the distance, once, as ``left`` and ``right``."""
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int = 3, thin: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> DataFrame:
+    """Each pair of the distinct values of ``fingerprint`` within the distance, once, as ``left`` and ``right``.
+
+    ``thin`` may reduce each chunk of pairs, given as two rows, before it leaves its task.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}, not {max_distance}")
     radius = math.ceil(max_distance / 2)
@@ -83,17 +88,21 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     folds = (F.shiftrightunsigned("fingerprint", shift) for shift in range(0, BITS, cell_bits))
     own_cell = reduce(Column.bitwiseXOR, folds).bitwiseAND((1 << cell_bits) - 1)
     steps = F.explode(F.lit(np.unique(_folded(ball, cell_bits)).view(np.int64)))
-    cells = fingerprints.select("fingerprint", own_cell.alias("own"), steps.alias("step")).select(
+    # Fingerprints are so small that a few tasks would read them all, and then write the whole shuffle.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("fingerprint").repartition(n_tasks, "fingerprint")
+    cells = spread.select("fingerprint", own_cell.alias("own"), steps.alias("step")).select(
         F.col("own").bitwiseXOR(F.col("step")).alias("cell"), "fingerprint"
     )
-    collide = partial(_colliding_pairs, ball=ball, cell_bits=cell_bits, max_distance=max_distance)
+    collide = partial(_colliding_pairs, ball=ball, cell_bits=cell_bits, max_distance=max_distance, thin=thin)
     return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), collide, "left BIGINT, right BIGINT")
 
 
 def _with_smallest(prints: DataFrame, column: str, max_distance: int) -> DataFrame:
     """Add the ``smallest`` value of a column in each row's group. Equal fingerprints collapse before any search."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(column).alias("first")))
-    stars = connected_components(close_pairs(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    links = close_pairs(distinct, max_distance, thin=as_stars)
+    stars = connected_components(links, is_thinned=True).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     of_groups = rooted.groupBy("root").agg(F.min("first").alias("smallest"))
     return lookup(prints, lookup(rooted, of_groups, ["root"]).select("fingerprint", "smallest"), ["fingerprint"])
@@ -121,7 +130,9 @@ def _folded(values: np.ndarray, cell_bits: int) -> np.ndarray:
     return reduce(xor, (values >> shift for shift in range(0, BITS, cell_bits))) & ((1 << cell_bits) - 1)
 
 
-def _colliding_pairs(batches: Batches, ball: np.ndarray, cell_bits: int, max_distance: int) -> Iterator[Columns]:
+def _colliding_pairs(
+    batches: Batches, ball: np.ndarray, cell_bits: int, max_distance: int, thin: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[Columns]:
     ball = ball[np.argsort(_folded(ball, cell_bits))]
     steps = _folded(ball, cell_bits)
     for chunk in whole_groups(batches, ["cell"], _ROWS_PER_CHUNK):
@@ -130,8 +141,8 @@ def _colliding_pairs(batches: Batches, ball: np.ndarray, cell_bits: int, max_dis
         first, end = np.searchsorted(steps, needed), np.searchsorted(steps, needed, "right")
         flips = ball[positions_in(first, end)]
         variants = np.repeat(prints, end - first) ^ flips
-        left, right = _verified_pairs(variants, flips, max_distance)
-        yield {"left": left.view(np.int64), "right": right.view(np.int64)}
+        left, right = thin(_verified_pairs(variants, flips, max_distance).view(np.int64))
+        yield {"left": left, "right": right}
 
 
 def _verified_pairs(variants: np.ndarray, flips: np.ndarray, max_distance: int) -> np.ndarray:
