@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketline.llm.kernels.shift_and import ShiftAnd, Step, count_states
@@ -61,7 +61,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = "allow
     host = lower_ascii(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1))
     path = F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 2)
     canonical = F.concat(F.lit("."), "host", F.lit(_END_OF_HOST.decode()), "path")
-    matches = [map_texts(canonical, _Matcher(pages, group), _MATCH) for group in _bounded_groups(ranked)]
+    matchers = [_Matcher(pages.sparkSession, group) for group in _bounded_groups(ranked)]
+    matches = [map_texts(canonical, matcher, _MATCH) for matcher in matchers]
     judged = pages.withColumns({"host": host, "path": path}).withColumn("rule", F.coalesce(*matches))
     verdict = F.coalesce("rule.verdict", F.lit(default))
     return judged.withColumns({"rule": F.col("rule.rule"), "priority": F.col("rule.priority"), "verdict": verdict})
@@ -70,11 +71,11 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = "allow
 class _Matcher:
     """Maps canonical URLs to the first of some rules that fits."""
 
-    def __init__(self, pages: DataFrame, rules: list[UrlRule]):
+    def __init__(self, spark: SparkSession, rules: list[UrlRule]):
         fields = pa.struct({"rule": pa.string(), "verdict": pa.string(), "priority": pa.int64()})
         # No match is number -1, and so the null at the end.
         outcomes = pa.array([*((rule.name, rule.verdict, rule.priority) for rule in rules), None], fields)
-        self._shared = pages.sparkSession.sparkContext.broadcast((ShiftAnd(list(map(_pattern, rules))), outcomes))
+        self._shared = spark.sparkContext.broadcast((ShiftAnd(list(map(_pattern, rules))), outcomes))
 
     def __call__(self, urls: pa.Array) -> pa.Array:
         automaton, outcomes = self._shared.value

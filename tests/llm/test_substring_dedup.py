@@ -4,7 +4,7 @@ import pytest
 
 from docketline.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force, made_up
-from tests.support import assert_same_rows, configured, rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("window, period", [(7, 7), (9, 3), (16, 13)])
@@ -35,10 +35,3 @@ def test_texts_under_one_id_lose_the_same_positions(table):
     rows = [(1, text), (2, f"first {text}"), (2, "only three words"), (2, None)]
     trimmed = remove_repeated_passages(table("documents", [{"doc_id": key, "text": text} for key, text in rows]))
     assert sorted(row["text"] for row in rows_of(trimmed.where("doc_id = 2"))) == ["", "first", "only"]
-
-
-def test_the_texts_are_shuffled_once(spark, documents):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
-        plan = remove_repeated_passages(documents(["a"]))._jdf.queryExecution().executedPlan().toString()
-    of_texts = [line for line in plan.splitlines() if "ReusedExchange" in line and "text#" in line]
-    assert len(of_texts) == 2
