@@ -34,18 +34,14 @@ def duplicate_master_refs(master: DataFrame, staging: DataFrame) -> DataFrame:
     Refs are counted first, so whole rows are compared only where there is something to compare.
     """
     shared = materialize(shared_refs(master))
-    versions = master.join(shared, "case_ref", "left_semi").groupBy(*MASTER_COLUMNS).agg(F.count("*").alias("copies"))
-    staged = staging.join(shared, "case_ref", "left_semi").select("case_ref", F.lit(True).alias("is_staged"))
+    much_shared = HotCases(shared.withColumnRenamed("master_rows", "weight"))
+    versions = much_shared.join(master, shared, "left_semi").groupBy(*MASTER_COLUMNS).agg(F.count("*").alias("copies"))
+    staged_rows = F.zeroifnull("staged_rows")
     return (
-        versions.select("case_ref", "copies")
-        .unionByName(staged, allowMissingColumns=True)
-        .groupBy("case_ref")
-        .agg(
-            F.sum("copies").alias("master_rows"),
-            F.count("copies").alias("versions"),
-            F.count("is_staged").alias("staged_rows"),
-        )
-        .withColumn("blocks_merge", F.col("staged_rows") > 0)
+        versions.groupBy("case_ref")
+        .agg(F.sum("copies").alias("master_rows"), F.count("*").alias("versions"))
+        .join(staging.groupBy("case_ref").agg(F.count("*").alias("staged_rows")), "case_ref", "left")
+        .withColumns({"staged_rows": staged_rows, "blocks_merge": staged_rows > 0})
     )
 
 

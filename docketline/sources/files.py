@@ -146,6 +146,11 @@ def column_types(schema: str | StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in struct}
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table. The limit tells Catalyst that it is empty, so that joins with it are dropped."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def require_columns(found: str | StructType, declared: str, table: str) -> None:
     """Fail unless every declared column is there with its declared type."""
     types = column_types(found)

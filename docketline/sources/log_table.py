@@ -20,6 +20,7 @@ from docketline.sources.files import (
     TableError,
     WriteConflictError,
     column_types,
+    no_rows,
     require_columns,
     require_parquet,
     stream_parquet,
@@ -106,7 +107,7 @@ class LogTable:
     def _scan(self, locations: Iterable[Location]) -> DataFrame:
         if paths := [location.path for location in locations]:
             return self.spark.read.schema(self.schema).parquet(*paths).select(*column_types(self.schema))
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return no_rows(self.spark, self.schema)
 
 
 class SplitLogTable(LogTable):
@@ -127,7 +128,7 @@ class SplitLogTable(LogTable):
     def read_parts(self, parts: Iterable[str]) -> DataFrame:
         present = sorted(set(self.parts()).intersection(parts))
         if not present:
-            return self._scan([])
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(*((self.location / f"{self._split}={part}").path for part in present))
 

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from docketline import settings
 from docketline.operators.joins import lookup
-from docketline.sources.files import Journal, Location, TableError, WriteConflictError, column_types, require_parquet
+from docketline.sources.files import (
+    Journal,
+    Location,
+    TableError,
+    WriteConflictError,
+    column_types,
+    no_rows,
+    require_parquet,
+)
 from docketline.sources.scratch import materialize
 
 _WRITE_NAME = re.compile(r"v(?P<version>\d+)-[0-9a-f]+")
@@ -184,8 +192,7 @@ class Snapshot:
         table = self._table(name)
         groups = ([table.adopted] if table.adopted else [], self._own_folders(table, buckets))
         scans = [self._read_folders(name, folders) for folders in groups if folders]
-        # The limit tells Catalyst that there are no rows, so it drops the joins with them.
-        return reduce(DataFrame.union, scans) if scans else self.spark.createDataFrame([], self.schema(name)).limit(0)
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self.schema(name))
 
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(*folders).select(*self._table(name).columns)

@@ -113,15 +113,11 @@ def watch_transitions(
 
     def revise(snapshot: Snapshot, rows: DataFrame) -> None:
         master = open_master(spark, master_location)
-        arrived = materialize(step_rows(rows).distinct())
-        seen = snapshot.read(STAGED_STEPS.name, only=arrived)
-        unseen = materialize(arrived.join(seen, list(STEP), "left_anti"))
-        snapshot.append(STAGED_STEPS.name, unseen)
-
-        look_again = registry_changed(snapshot, master)
-        due = unseen.select("case_ref", F.col("ts").alias("since"), F.lit(1).alias("weight"))
-        due = due.union(snapshot.read(UNWATCHED_REFS.name).where(F.lit(look_again)))
+        due = _record_steps(snapshot, rows).select("case_ref", F.col("ts").alias("since"), F.lit(1).alias("weight"))
+        if look_again := registry_changed(snapshot, master):
+            due = due.union(snapshot.read(UNWATCHED_REFS.name))
         due = materialize(due.groupBy("case_ref").agg(F.min("since").alias("since"), F.sum("weight").alias("weight")))
+
         busy, registered = HotCases(due), master.read(CASES, only=due.select("case_ref"))
         cases = materialize(alone_with_ref(registered.select("case_ref", flow())).join(due.drop("weight"), "case_ref"))
         store_unwatched = snapshot.replace if look_again else snapshot.append
@@ -137,6 +133,14 @@ def watch_transitions(
     return maintain(updates, location, [STAGED_STEPS, UNWATCHED_REFS, TRANSITION_ALERTS], revise, schedule)
 
 
+def _record_steps(snapshot: Snapshot, updates: DataFrame) -> DataFrame:
+    """Store and return those steps of the updates that have not been staged before."""
+    arrived = materialize(step_rows(updates).distinct())
+    unseen = materialize(arrived.join(snapshot.read(STAGED_STEPS.name, only=arrived), list(STEP), "left_anti"))
+    snapshot.append(STAGED_STEPS.name, unseen)
+    return unseen
+
+
 def _long_silences(spells: DataFrame, clock: datetime, patience: timedelta) -> DataFrame:
     in_order = Window.partitionBy("case_ref").orderBy("first_at")
     silences = spells.select(

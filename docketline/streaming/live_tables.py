@@ -8,6 +8,7 @@ from docketline.functions.states import is_pending
 from docketline.functions.timelines import AMOUNT, STATE, latest_columns
 from docketline.operators.elements import STEP, step_rows
 from docketline.operators.messages import parse_messages
+from docketline.sources.files import no_rows
 from docketline.sources.scratch import materialize
 from docketline.sources.snapshots import Snapshot
 from docketline.sources.tables import CASES, open_master, registry_changed
@@ -80,7 +81,7 @@ def track_court_activity(updates: DataFrame, master_location: str, location: str
             F.count("*").alias("n_steps"), F.count_if(~is_pending("estado")).alias("n_judgments")
         )
         recount = registry_changed(snapshot, master)
-        counted_before = snapshot.read(UNREGISTERED_ACTIVITY.name).where(F.lit(recount))
+        counted_before = snapshot.read(UNREGISTERED_ACTIVITY.name) if recount else no_rows(spark, per_case.schema)
         per_case = materialize(per_case.unionByName(counted_before))
 
         cases = master.read(CASES, only=per_case.select("case_ref").distinct())

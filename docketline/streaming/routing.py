@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docketline import schemas
 from docketline.operators.messages import accepted, parse_messages, rejected, without_accepted_payloads
 from docketline.operators.skew import HotCases
-from docketline.sources.files import column_types
+from docketline.sources.files import column_types, no_rows
 from docketline.sources.scratch import materialize, short_lived_scratch
 from docketline.sources.snapshots import Snapshot, commit_change
 from docketline.sources.tables import CASES, court_feeds, court_folder, open_master, registry_changed
@@ -52,7 +52,7 @@ def release_held_updates(spark: SparkSession, master_location: str, location: st
     """Look the held messages up again now, for when cases were registered and the queue is quiet."""
 
     def release(snapshot: Snapshot) -> None:
-        _decide(snapshot, open_master(spark, master_location), spark.createDataFrame([], schemas.STAGING).limit(0))
+        _decide(snapshot, open_master(spark, master_location), no_rows(spark, schemas.STAGING))
 
     with short_lived_scratch(spark):
         _deliver(commit_change(spark, location, release))

@@ -92,6 +92,7 @@ _EDGES = [
     datetime(2025, 3, 1),
     datetime(2025, 3, 15),
 ]
+_FAULTY_RUN_EDGES = [datetime(2025, 2, edge) - timedelta(microseconds=early) for edge in (10, 17) for early in (0, 1)]
 _ROUTE = ["Demanda", "Contestación", "Vista", "Sentencia", "Recurso", "Oposición a recurso", "Sentencia definitiva"]
 _ODD_NAMES = [
     *(None, "", "demanda", "Vista ", "Contestación", "Juicio"),
@@ -139,6 +140,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     messages = [delivery(number, payload) | {"publish_time": _moment(rng)} for number, payload in enumerate(payloads)]
     messages += rng.choices(messages, k=100)
     rng.shuffle(messages)
+    staging += [
+        update(row["case_ref"], row["estado"][-2:], row["cuantia"][:2], _FAULTY_RUN_EDGES[number % 4])
+        for number, row in enumerate(master[1::4])
+    ]
     outcomes = ["succeeded", "succeeded", "failed", "Succeeded"]
     return {
         "case_master": master,

@@ -92,7 +92,8 @@ def test_the_change_feed_takes_apart_only_rows_that_differ(monkeypatch, warehous
 
     monkeypatch.setattr(change_feed, "elements", recording)
     same, microsecond = case("same", states(("a", 1))), 1 / 86_400e6
-    before, after = [same, case("shifted", states(("a", 1)))], [same, same, case("shifted", states(("a", 1 + microsecond)))]
+    before = [same, case("shifted", states(("a", 1)))]
+    after = [same, same, case("shifted", states(("a", 1 + microsecond)))]
     changes = capture_changes(frame("case_master", before), frame("case_master", after), warehouse.change_feed)
     assert taken_apart == {row["case_ref"] for row in rows_of(changes)} == {"shifted"}
 

@@ -21,7 +21,7 @@ from docketline.streaming.merge import merge_continuously
 from docketline.streaming.runner import Schedule
 from tests import brute_force
 from tests.made_up import case, day, delivery, states, update
-from tests.support import assert_same_rows, expected_rows, folders_read, rows_of, stopped_at, table_rows
+from tests.support import assert_same_rows, expected_rows, folders_read, rows_of, table_rows
 
 
 def merge_into_copy(updates, tables: Tables, location: str, schedule: Schedule):
