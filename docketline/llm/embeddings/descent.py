@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from docketline.functions.columns import quotient
 from docketline.llm.embeddings.points import unit_blocks
 from docketline.llm.kernels.chunks import whole_groups
+from docketline.llm.ranks import with_rank
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
 from docketline.sources.scratch import materialize
@@ -79,13 +80,8 @@ def _projected_pools(points: DataFrame, descent: Descent, number: int) -> DataFr
     sign = partial(_signatures, seed=(descent.seed, number), projections=descent.projections)
     order = ("projection", "group", "signature", "point")
     signed = map_batches(points.select(*_VECTOR), sign, ", ".join(f"{name} BIGINT" for name in order))
-    ordered = signed.repartitionByRange(*order).sortWithinPartitions(*order).select("point")
-    sliced = materialize(ordered.withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
-    # Ranks run on across the slices, so the pools do not depend on the sampled range bounds.
-    sizes = sliced.groupBy("slice").agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
-    shift = F.sum("size").over(Window.orderBy("slice")) - F.col("size") - F.col("first_row")
-    ranked = sliced.join(F.broadcast(sizes.select("slice", shift.alias("shift"))), "slice")
-    return ranked.select((-1 - quotient(F.col("row") + F.col("shift"), descent.pool_size)).alias("pool"), "point")
+    # These pools are numbered below zero, and those of neighbours like their points.
+    return with_rank(signed, *order).select((-1 - quotient("rank", descent.pool_size)).alias("pool"), "point")
 
 
 def _neighbour_pools(graph: NeighbourGraph, descent: Descent, number: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketline.llm.kernels.knapsack import fit_budget
+from docketline.llm.ranks import with_rank
 from docketline.llm.texts import columns_of, document, one_row_each, word_count
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
@@ -61,27 +62,29 @@ def take_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``target`` to one row per ``source`` with its ``source_size``.
 
-    Each source gets its weight times one common level, or all that it can supply if that is less. Sources
-    run out in the order of supply per weight, and the level is the highest that any first few leave for the rest.
+    Each source gets its weight times one common level, or all that it can supply if that is less. The level is
+    raised until no further source runs out, which takes a few sums over the sources.
     """
-    supply = F.when(F.col("weight") > 0, F.col("source_size") * float(recipe.max_epochs)).otherwise(0.0)
-    weighed = sources.withColumn("weight", _weight(recipe.weights)).withColumn("supply", supply)
-    scarcest_first = Window.orderBy(F.try_divide("supply", "weight"), "source")
-    everything = scarcest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = scarcest_first.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = recipe.volume * F.sum("source_size").over(everything) - F.zeroifnull(F.sum("supply").over(so_far))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(so_far))
-    levelled = weighed.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least("supply", F.col("weight") * F.max("level").over(everything))
-    return levelled.select(*sources.columns, target.alias("target"))
-
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+    weight, supply = F.col("weight"), F.col("supply")
+    most = F.when(weight > 0, F.col("source_size") * recipe.max_epochs).otherwise(0)
+    weighed = materialize(_with_weight(sources, recipe.weights).withColumn("supply", most))
+    level, n_exhausted = 0.0, -1
+    while True:
+        runs_out = supply <= weight * level
+        words_left = recipe.volume * F.sum("source_size") - F.sum(F.when(runs_out, supply).otherwise(0))
+        raised = F.try_divide(words_left, F.sum(F.when(~runs_out, weight)))
+        count, next_level = weighed.agg(F.count_if(runs_out), raised).first()
+        if count <= n_exhausted or next_level is None:
+            return weighed.select(*sources.columns, F.least(supply, weight * level).alias("target"))
+        level, n_exhausted = next_level, count
+
+
+def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
-    return F.lit([float(weight) for weight in weights])[turn]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    in_turn = F.lit([float(weight) for weight in weights])[F.col("rank") % len(weights)]
+    return with_rank(sources, F.asc_nulls_last("source")).withColumn("weight", in_turn)
 
 
 def _plan(docs: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
@@ -93,7 +96,7 @@ def _plan(docs: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
     lots = materialize(drawn.groupBy("source", "size", "lot").count())
     sources = lots.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    targets = materialize(source_targets(sources, recipe).withColumn("epochs", epochs))
+    targets = source_targets(sources, recipe).withColumn("epochs", epochs)
 
     lot = ["source", "size", "lot"]
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy(*lot).orderBy("draw", "document")))
