@@ -9,18 +9,24 @@ whole window.
 A benchmark of checked size is broadcast, and then no text and no fingerprint of the corpus is shuffled.
 """
 
+import string
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketline.llm.texts import columns_of, document, lower_ascii, or_empty, with_findings, word_count
+from docketline.llm.texts import columns_of, document, or_empty, with_findings, word_count
 from docketline.sources.scratch import materialize
 
-# Digits, ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits separates words.
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_POSITION_MASK = (1 << 31) - 1
+# Java looks single characters up in a table, but tests ranges one after another, which is ten times slower.
+_WORD = "[^" + "".join(f"\\x{ord(character):02x}" for character in SEPARATORS) + "]+"
+_BLOCK_WORDS = 1_000
+_PLACE_MASK = (1 << 31) - 1
 _BYTES_PER_FIELD = 24
 
 
@@ -37,7 +43,7 @@ def benchmark_overlap(
     may be null or shared. A repeated item counts once; one without an id hits words but is not listed.
     ``gram``, the words in a fingerprint, and ``max_broadcast_bytes`` change only the cost.
     """
-    counted = docs.select("doc_id", document().alias("document"), word_count("text", WORD).alias("n_words"))
+    counted = docs.select("doc_id", document().alias("document"), word_count("text", _WORD).alias("n_words"))
     judged = counted.join(_hits(docs, items, window, gram, max_broadcast_bytes), "document", "left")
     judged = judged.withColumns({name: F.coalesce(name, F.array()) for name in ("positions", "item_ids")})
     n_hit, spans = F.size("positions").cast("bigint"), _runs(F.col("positions"))
@@ -57,20 +63,20 @@ def _hits(docs: DataFrame, items: DataFrame, window: int, gram: int, max_broadca
         raise ValueError(f"a fingerprint takes between 1 and {window} words, not {gram}")
     length = F.size("words")
     items = materialize(items.select("item_id", _words())).where(length > 0)
-    items = items.withColumns({"needed": F.least(length, F.lit(window)), "k": F.least(length, F.lit(gram))})
+    items = items.withColumns({"needed": F.least(length, F.lit(window)), "own_k": F.least(length, F.lit(gram))})
     # An item that is shorter than a k-gram needs shorter ones, and the shortest item sets how many are compared.
-    shortest = items.groupBy("k").agg(F.min("needed")).take(gram) or [(gram, window)]
-    widths = F.create_map(*(F.lit(value) for k, needed in shortest for value in (k, needed - k + 1)))
+    shortest = items.groupBy("own_k").agg(F.min("needed")).take(gram) or [(gram, window)]
+    widths = {k: needed - k + 1 for k, needed in shortest}
 
-    of_items = _fingerprints(items.withColumn("width", widths[F.col("k")]), window)
+    of_items = _fingerprints(items, widths, window).where("k = own_k")
     of_items = materialize(
         of_items.select("item_id", "needed", "k", "fingerprint", F.struct("before", "onwards").alias("item")).distinct()
     )
     if _size_in_bytes(of_items) <= max_broadcast_bytes:
         of_items = F.broadcast(of_items)
 
-    worded = docs.select(document().alias("document"), _words()).select("*", F.explode(widths).alias("k", "width"))
-    seeds = _fingerprints(worded, window).join(of_items, ["k", "fingerprint"])
+    worded = docs.select(document().alias("document"), _words())
+    seeds = _fingerprints(worded, widths, window).join(of_items, ["k", "fingerprint"])
     extended = seeds.select(
         "document",
         "item_id",
@@ -87,35 +93,57 @@ def _hits(docs: DataFrame, items: DataFrame, window: int, gram: int, max_broadca
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(or_empty("text")), F.lit(WORD), 0).alias("words")
+    spaces = " " * len(SEPARATORS)
+    plain = F.translate(or_empty("text"), string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "").alias("words")
 
 
-def _fingerprints(texts: DataFrame, window: int) -> DataFrame:
-    """One row for each k-gram that is the least of some ``width`` consecutive ones, the leftmost among equals.
+def _fingerprints(texts: DataFrame, widths: dict[int, int], window: int) -> DataFrame:
+    """For each ``k``, a row for each k-gram that is the least of ``widths[k]`` in a row, the leftmost among equals.
 
     Adds its ``position`` and ``fingerprint``, and as many words as a window around it can reach: those
     ``before`` it, nearest first, and those from it ``onwards``.
     """
-    words, k, width, position = (F.col(name) for name in ("words", "k", "width", "position"))
-    # With the position in the low bits of the hash, a plain minimum also tells where it was found.
-    grams = _sliding(words, k, lambda start, gram: F.xxhash64(gram).bitwiseAND(~_POSITION_MASK) + start)
-    least = _sliding(F.col("grams"), width, lambda _, hashes: F.array_min(hashes).bitwiseAND(_POSITION_MASK))
-    chosen = texts.withColumn("grams", grams).withColumn("position", F.explode(F.array_distinct(least)))
-    reach = F.least(position, window - k).cast("int")
-    first = position.cast("int") + 1
+    blocks = _blocks(texts, overlap=window - 1)
+    hashed = blocks.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    hashed = hashed.withColumns({f"grams_{k}": _sliding(F.col("hashes"), k, _hash_with_place) for k in widths})
+    minima = [F.array_distinct(_sliding(F.col(f"grams_{k}"), width, _least)) for k, width in widths.items()]
+    by_k = F.map_from_arrays(F.lit(list(widths)), F.array(*minima))
+    chosen = hashed.select(*blocks.columns, F.explode(by_k).alias("k", "grams")).withColumn("gram", F.explode("grams"))
+
+    words, k, place = F.col("words"), F.col("k"), F.col("gram").bitwiseAND(_PLACE_MASK).cast("int")
+    reach = F.least(place, window - k)
     return chosen.withColumns(
         {
-            "fingerprint": F.xxhash64(F.slice(words, first, k)),
-            "before": F.reverse(F.slice(words, first - reach, reach)),
-            "onwards": F.slice(words, first, window),
+            "position": F.col("offset") + place,
+            "fingerprint": F.xxhash64(F.slice(words, place + 1, k)),
+            "before": F.reverse(F.slice(words, place + 1 - reach, reach)),
+            "onwards": F.slice(words, place + 1, window),
         }
     )
 
 
-def _sliding(values: Column, width: Column, function) -> Column:
-    """``function(start, slice)`` for each run of ``width`` consecutive values."""
+def _hash_with_place(place: Column, words: list[Column]) -> Column:
+    """With a k-gram's place in the low bits of its hash, a plain minimum also tells where it was found."""
+    return F.xxhash64(*words).bitwiseAND(~_PLACE_MASK).bitwiseOR(place)
+
+
+def _least(_: Column, grams: list[Column]) -> Column:
+    return F.least(*grams) if len(grams) > 1 else grams[0]
+
+
+def _blocks(texts: DataFrame, overlap: int) -> DataFrame:
+    """Cut the ``words`` into overlapping blocks at some ``offset``, so that no fingerprint carries a whole text."""
+    offsets = F.sequence(F.lit(0), F.size("words"), F.lit(_BLOCK_WORDS))
+    blocks = F.transform(offsets, lambda offset: F.slice("words", offset + 1, _BLOCK_WORDS + overlap))
+    numbered = texts.select(*texts.drop("words").columns, F.posexplode(blocks).alias("offset", "words"))
+    return numbered.withColumn("offset", F.col("offset") * _BLOCK_WORDS)
+
+
+def _sliding(values: Column, width: int, function: Callable[[Column, list[Column]], Column]) -> Column:
+    """``function(start, members)`` for each run of ``width`` values. Naming them is far cheaper than slicing."""
     starts = F.when(F.size(values) >= width, F.sequence(F.lit(0), F.size(values) - width))
-    return F.transform(starts, lambda start: function(start, F.slice(values, start + 1, width)))
+    return F.transform(starts, lambda start: function(start, [values[start + step] for step in range(width)]))
 
 
 def _common_start(left: str, right: str) -> Column:

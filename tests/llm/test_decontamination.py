@@ -38,3 +38,15 @@ def test_null_ids_repeated_rows_and_further_columns(table):
     docs, benchmark = map(made_up.with_clashing_columns, (table("documents", rows), table("benchmark", items)))
     assert_same_rows(benchmark_overlap(docs, benchmark), brute_force.benchmark_overlap(rows, items, 10))
     assert_same_rows(drop_contaminated(docs, benchmark), docs.where(~docs["text"].eqNullSafe(leaked)))
+
+
+def test_a_text_of_half_a_million_words_costs_no_more_than_its_length(documents, table):
+    item, filler = "one two three four five six seven eight nine ten", made_up.prose(250_000, 1)
+    found = benchmark_overlap(documents([f"{filler} {item} {filler}"]), table("benchmark", [{"text": item}]))
+    assert [row["spans"] for row in rows_of(found)] == [[{"start": 250_000, "end": 250_010}]]
+
+
+def test_a_window_is_found_wherever_it_lies_across_two_blocks(documents, table):
+    item, leads = "one two three four five six seven eight nine ten", range(985, 1_005)
+    found = benchmark_overlap(documents(["x " * lead + item for lead in leads]), table("benchmark", [{"text": item}]))
+    assert [row["spans"] for row in rows_of(found.sort("doc_id"))] == [[{"start": n, "end": n + 10}] for n in leads]
