@@ -56,11 +56,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
-    """The ids whose whole text a smaller id has. The first copy stands for them all in the search."""
+    """The ids that have nothing but a text which a smaller id has too. That one stands for them in the search."""
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = lookup(digests, groups.where("first < last"), ["digest"], "inner").where("doc_id > first")
-    return copies.select("doc_id", F.lit(True).alias("is_copy")).distinct()
+    placed = lookup(digests, groups.where("first < last"), ["digest"])
+    is_later = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
+    return placed.groupBy("doc_id").agg(F.bool_and(is_later).alias("is_copy")).where("is_copy")
 
 
 def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
