@@ -115,7 +115,8 @@ def backfill_staging_from_archive(spark: SparkSession, data_dir: str) -> DataFra
 def merge_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record what the next merge does to each case, so that a change can be traced; returns the entries."""
     tables = Tables(spark, data_dir)
-    return audit.log_merge(tables.master, tables.staging, scratch_path(spark, "audit"), _RUN_ID).drop("run_id")
+    entries = audit.log_merge(tables.master, tables.mergeable_staging, scratch_path(spark, "audit"), _RUN_ID)
+    return entries.drop("run_id")
 
 
 def master_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -280,13 +280,13 @@ def duplicate_master_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_case_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's position with the updates not merged yet, for use between merges."""
     tables = Tables(spark, data_dir)
-    return merging.live_case_view(tables.master, tables.staging)
+    return merging.live_case_view(tables.master, tables.mergeable_staging)
 
 
 def reconcile_staging_with_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every staged element, to prove that the merge lost none."""
     tables = Tables(spark, data_dir)
-    return merging.reconcile_staging_with_master(tables.staging, tables.master, tables.merge_runs)
+    return merging.reconcile_staging_with_master(tables.mergeable_staging, tables.master, tables.merge_runs)
 
 
 def merge_freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:

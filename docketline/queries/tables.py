@@ -6,7 +6,16 @@ from docketline import schemas
 from docketline.sources.files import Location, column_types
 from docketline.sources.queue import deliveries_from_files
 from docketline.sources.scratch import scratch_path
-from docketline.sources.tables import CASES, create_master, create_staging, open_master, staging_table
+from docketline.sources.tables import (
+    CASES,
+    create_master,
+    create_staging,
+    open_master,
+    record_retraction,
+    retracted_periods,
+    staging_table,
+    without_retracted,
+)
 
 
 class Tables:
@@ -33,6 +42,13 @@ class Tables:
             return staging_table(self.spark, self.location("case_staging")).read()
         return self._plain("case_staging", schemas.UPDATES)
 
+    @property
+    def mergeable_staging(self) -> DataFrame:
+        """Staging as a merge sees it: without the rows that were retracted from a live master."""
+        if self._is_live("case_master"):
+            return without_retracted(self.staging, open_master(self.spark, self.location("case_master")))
+        return self.staging
+
     @property
     def messages(self) -> DataFrame:
         return self._plain("case_messages", schemas.MESSAGES)
@@ -63,8 +79,13 @@ class Tables:
         return copy
 
     def trial_master(self, table: str = "case_master") -> str:
-        """The location of a new private master that starts with the table's rows."""
-        return create_master(self.spark, scratch_path(self.spark, "master"), self.adoptable(table)).location.path
+        """The location of a new private master that starts with the table's rows and retractions."""
+        trial = create_master(self.spark, scratch_path(self.spark, "master"), self.adoptable(table))
+        if self._is_live(table):
+            for period in retracted_periods(open_master(self.spark, self.location(table))):
+                record_retraction(trial, *period)
+            trial.commit()
+        return trial.location.path
 
     def readable_master(self) -> str:
         """The location of a master for jobs that only look cases up: the live one, if the folder has one."""

@@ -151,6 +151,15 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring together the rows that are bound for one folder, so that it gets few files.
+
+    Adaptive execution still spreads a large folder over several tasks. Without it, Spark ignores the hint.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", column) if is_adaptive else rows.repartition(column)
+
+
 def require_columns(found: str | StructType, declared: str, table: str) -> None:
     """Fail unless every declared column is there with its declared type."""
     types = column_types(found)

@@ -145,17 +145,24 @@ class SplitLogTable(LogTable):
         return self._scan({folder.path: folder for receipt in receipts for folder in self._finish(receipt)}.values())
 
     def _add(self, rows: DataFrame, batch: str) -> bool:
-        if is_new := not self._receipt(batch).exists():
-            aside = self._receipt(batch).pending()
-            rows.withColumn(self._split, self._part).write.partitionBy(self._split).parquet(aside.path)
-            written = {"batch": batch, "aside": aside.name, "parts": aside.partition_values(self._split)}
-            self._receipt(batch).create_json(written)
+        is_new = not self._receipt(batch).exists() and self._write_aside(rows, batch)
         receipt = self._receipt(batch).read_json()
         if not all(folder.exists() for folder in self._folders(receipt).values()):
             self._journal.append(receipt)
             self._finish(receipt)
         return is_new
 
+    def _write_aside(self, rows: DataFrame, batch: str) -> bool:
+        """Write a batch and its receipt; False if another writer's batch of that name got the receipt first."""
+        aside = self._receipt(batch).pending()
+        rows.withColumn(self._split, self._part).write.partitionBy(self._split).parquet(aside.path)
+        receipt = {"batch": batch, "aside": aside.name, "parts": aside.partition_values(self._split)}
+        try:
+            self._receipt(batch).create_json(receipt)
+        except WriteConflictError:
+            return False
+        return True
+
     def _finish(self, receipt: dict) -> Iterable[Location]:
         """Move those parts of a batch into place that are not there yet, and return the places."""
         folders = self._folders(receipt)

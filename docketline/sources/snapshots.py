@@ -28,6 +28,7 @@ from docketline.sources.files import (
     TableError,
     WriteConflictError,
     column_types,
+    gathered_by,
     no_rows,
     require_parquet,
 )
@@ -205,7 +206,7 @@ class Snapshot:
         target = self.location / folder
         if table.key:
             placed = rows.withColumn(_BUCKET, table.bucket())
-            gathered = placed if is_partitioned else placed.hint("rebalance", _BUCKET)
+            gathered = placed if is_partitioned else gathered_by(placed, _BUCKET)
             gathered.sortWithinPartitions(_BUCKET, *table.key).write.partitionBy(_BUCKET).parquet(target.path)
             written = {bucket: f"{folder}/{_BUCKET}={bucket}" for bucket in target.partition_values(_BUCKET)}
         else:

@@ -112,11 +112,14 @@ def record_retraction(master: Snapshot, start: datetime, end: datetime) -> bool:
     return is_new
 
 
+def retracted_periods(master: Snapshot) -> list[tuple[datetime, datetime]]:
+    return [tuple(map(datetime.fromisoformat, period)) for period in master.marks.get(_RETRACTED, [])]
+
+
 def without_retracted(updates: DataFrame, master: Snapshot) -> DataFrame:
     ingested = F.col("ingestion_timestamp")
-    for period in master.marks.get(_RETRACTED, []):
-        start, end = (at(datetime.fromisoformat(moment)) for moment in period)
-        updates = updates.where((ingested < start) | (ingested >= end))
+    for start, end in retracted_periods(master):
+        updates = updates.where((ingested < at(start)) | (ingested >= at(end)))
     return updates
 
 

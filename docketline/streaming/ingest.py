@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docketline import schemas
 from docketline.operators.messages import accepted, parse_messages, rejected, without_accepted_payloads
 from docketline.operators.skew import on_all_cores
+from docketline.sources.files import gathered_by
 from docketline.sources.tables import quarantine_table, staging_table
 from docketline.streaming.runner import Batch, Schedule, for_each_batch
 
@@ -55,7 +56,7 @@ def archive_deliveries(deliveries: DataFrame, archive_location: str, schedule: S
 
     A batch adds one file to each of its days, or as many as that day's size calls for.
     """
-    dated = deliveries.withColumn("publish_date", F.to_date("publish_time")).hint("rebalance", "publish_date")
+    dated = gathered_by(deliveries.withColumn("publish_date", F.to_date("publish_time")), "publish_date")
     writer = dated.writeStream.format("parquet").partitionBy("publish_date").option("path", archive_location)
     return schedule.start(deliveries.sparkSession, writer)
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docketline import schemas
 from docketline.operators.messages import accepted, parse_messages, rejected, without_accepted_payloads
 from docketline.operators.skew import HotCases
-from docketline.sources.files import column_types, no_rows
+from docketline.sources.files import column_types, gathered_by, no_rows
 from docketline.sources.scratch import materialize, short_lived_scratch
 from docketline.sources.snapshots import Snapshot, commit_change
 from docketline.sources.tables import CASES, court_feeds, court_folder, open_master, registry_changed
@@ -96,7 +96,8 @@ def _decide(snapshot: Snapshot, master: Snapshot, arrived: DataFrame) -> None:
 def _deliver(snapshot: Snapshot) -> None:
     """Copy the committed outgoing updates to the feeds, unless that has been done."""
     if batch := snapshot.marks.get("outgoing_batch"):
-        court_feeds(snapshot.spark, _feeds(snapshot.location.path)).append(snapshot.read(OUTGOING.name), batch)
+        outgoing = gathered_by(snapshot.read(OUTGOING.name), "juzgado")
+        court_feeds(snapshot.spark, _feeds(snapshot.location.path)).append(outgoing, batch)
 
 
 def _feeds(location: str) -> str:
