@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketline.llm.summaries import stored
 from docketline.llm.texts import columns_of, document, or_empty, with_findings, word_count
 from docketline.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ def benchmark_overlap(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows in which ``benchmark_overlap`` hits no word, unchanged."""
-    contaminated = materialize(_hits(docs, items, window, gram, MAX_BROADCAST_BYTES).select("document"))
+    contaminated = stored(_hits(docs, items, window, gram, MAX_BROADCAST_BYTES).select("document"))
     rows, found = with_findings(docs, contaminated)
     return rows.where(found.isNull()).select(*columns_of(docs))
 
@@ -69,7 +70,7 @@ def _hits(docs: DataFrame, items: DataFrame, window: int, gram: int, max_broadca
     widths = {k: needed - k + 1 for k, needed in shortest}
 
     of_items = _fingerprints(items, widths, window).where("k = own_k")
-    of_items = materialize(
+    of_items = stored(
         of_items.select("item_id", "needed", "k", "fingerprint", F.struct("before", "onwards").alias("item")).distinct()
     )
     if _size_in_bytes(of_items) <= max_broadcast_bytes:

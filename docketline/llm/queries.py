@@ -19,6 +19,7 @@ from docketline.llm.quality.classifier import quality_score, train_quality_model
 from docketline.llm.simhash import near_duplicate_groups
 from docketline.llm.substring_dedup import remove_repeated_passages
 from docketline.llm.suffix_dedup import remove_repeated_bytes
+from docketline.llm.summaries import gathered
 from docketline.llm.texts import or_empty
 from docketline.llm.tokens.counting import token_count
 from docketline.llm.url_filter import UrlRule, judge_urls
@@ -81,7 +82,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of every document is benchmark text, and of which items."""
     docs, items = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
-    return benchmark_overlap(docs, items, BENCHMARK_WINDOW_WORDS).select(
+    return gathered(benchmark_overlap(docs, items, BENCHMARK_WINDOW_WORDS)).select(
         "doc_id",
         "n_words",
         "n_hit",
