@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketline.llm.kernels.chunks import whole_groups
+from docketline.llm.summaries import stored
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
-from docketline.sources.scratch import materialize
 
 _LINKS_PER_CHUNK = 500_000
 
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, is_thinned: bool = False) -> DataFram
     if not is_thinned:
         forest = _contracted(forest)
     while True:
-        forest = materialize(_contracted(forest.repartition("node").sortWithinPartitions("node")))
+        forest = stored(_contracted(forest.repartition("node").sortWithinPartitions("node")))
         if _has_only_stars(forest):
             return forest
         above = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))

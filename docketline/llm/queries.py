@@ -150,7 +150,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
-    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+    in_hex = F.format_string("%016x", "fingerprint")
+    return gathered(groups).select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def _is_held_out() -> Column:

@@ -29,10 +29,10 @@ from docketline.llm.kernels.chunks import whole_groups
 from docketline.llm.kernels.hashing import string_hashes
 from docketline.llm.kernels.runs import positions_in, run_starts
 from docketline.llm.kernels.words import split_words
+from docketline.llm.summaries import stored
 from docketline.llm.texts import columns_of, document, one_row_each
 from docketline.llm.workers import Batches, Columns, map_batches, map_texts
 from docketline.operators.joins import lookup
-from docketline.sources.scratch import materialize
 
 BITS = 64
 SEED = 42
@@ -58,16 +58,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link if they differ in at most ``max_distance`` bits. Repeated rows each get their row. A
     row without an id links like any other, and ``component_id`` is null if its whole group has none.
     """
-    prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
+    prints = stored(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     return _with_smallest(prints, "doc_id", max_distance).withColumnRenamed("smallest", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id, null counting last."""
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), document().alias("document"))
-    prints = materialize(docs.select(precedence.alias("row"), simhash("text", shingle_words).alias("fingerprint")))
+    prints = stored(docs.select(precedence.alias("row"), simhash("text", shingle_words).alias("fingerprint")))
     firsts = _with_smallest(prints, "row", max_distance).where(F.col("row") == F.col("smallest"))
-    kept, _ = one_row_each(docs, materialize(firsts.groupBy("row.document").agg(F.count("*").alias("n_rows"))))
+    kept, _ = one_row_each(docs, stored(firsts.groupBy("row.document").agg(F.count("*").alias("n_rows"))))
     return kept.select(*columns_of(docs))
 
 
@@ -100,7 +100,7 @@ def close_pairs(
 
 def _with_smallest(prints: DataFrame, column: str, max_distance: int) -> DataFrame:
     """Add the ``smallest`` value of a column in each row's group. Equal fingerprints collapse before any search."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(column).alias("first")))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(column).alias("first")))
     links = close_pairs(distinct, max_distance, thin=as_stars)
     stars = connected_components(links, is_thinned=True).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
