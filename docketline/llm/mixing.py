@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docketline.llm.kernels.knapsack import fit_budget
 from docketline.llm.ranks import with_rank
+from docketline.llm.summaries import stored
 from docketline.llm.texts import columns_of, document, one_row_each, word_count
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
@@ -55,7 +56,7 @@ def take_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     """
     plan = _plan(docs, recipe, size)
     taken = plan.groupBy("document").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-    rows, found = one_row_each(docs, materialize(taken.where("copies > 0")))
+    rows, found = one_row_each(docs, stored(taken.where("copies > 0")))
     return rows.select(*columns_of(docs.drop("copy")), F.explode(F.sequence(F.lit(1), found["copies"])).alias("copy"))
 
 
@@ -89,11 +90,11 @@ def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Seque
 
 def _plan(docs: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
     size = word_count("text") if size is None else F.zeroifnull(size).cast("bigint")
-    sized = materialize(docs.select(document().alias("document"), F.col("source").cast("string"), size.alias("size")))
+    sized = stored(docs.select(document().alias("document"), F.col("source").cast("string"), size.alias("size")))
     draw = F.xxhash64(F.lit(recipe.seed), "document")
     drawn = sized.withColumns({"draw": draw, "lot": F.pmod(draw, F.lit(LOTS))})
 
-    lots = materialize(drawn.groupBy("source", "size", "lot").count())
+    lots = stored(drawn.groupBy("source", "size", "lot").count())
     sources = lots.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     targets = source_targets(sources, recipe).withColumn("epochs", epochs)

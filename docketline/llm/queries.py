@@ -102,7 +102,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the training mix takes from every document, repeats counted."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), MIX)
+    plan = gathered(plan_mix(read_table(spark, data_dir, "documents"), MIX))
     taken = F.col("size") * F.col("copies")
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
