@@ -110,7 +110,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the long passages that an earlier one has, and digest what is left."""
     trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"), PASSAGE_WORDS)
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return gathered(trimmed.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
