@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from docketline.llm.pii import labelers
 from docketline.llm.pii.formats import FORMATS, KINDS
 from docketline.llm.pii.label_model import SpanClassifier
+from docketline.llm.summaries import stored
 from docketline.llm.texts import columns_of, document, with_findings
-from docketline.sources.scratch import materialize
 
 MIN_PROBABILITY = 0.6
 
@@ -38,7 +38,7 @@ def mask_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY
 
     Overlapping spans are all masked, and each leaves its tag. Null texts stay null, and nothing else changes.
     """
-    rows, found = with_findings(docs, materialize(_spans(docs, min_probability)))
+    rows, found = with_findings(docs, stored(_spans(docs, min_probability)))
     masked = F.when(found.isNull(), F.col("text")).otherwise(_masked(F.col("text"), found["spans"]))
     return rows.withColumn("text", masked).select(*columns_of(docs))
 
@@ -96,7 +96,7 @@ def _matches(docs: DataFrame) -> DataFrame:
 
 def _spans(docs: DataFrame, min_probability: float) -> DataFrame:
     """The ``spans`` of each ``document`` that has any."""
-    candidates = materialize(find_candidates(docs))
+    candidates = stored(find_candidates(docs))
     probability = F.when(F.col("is_certain"), 1.0).otherwise(SpanClassifier.fit(candidates).probability())
     accepted = candidates.withColumn("probability", probability).where(F.col("probability") >= min_probability)
 

@@ -122,7 +122,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document. The counts and the digest cover the certain spans only."""
-    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    found = gathered(find_personal_data(read_table(spark, data_dir, "documents")))
     certain = F.filter("spans", lambda span: span["is_certain"])
 
     def count(kind: str) -> Column:
