@@ -42,6 +42,7 @@ def benchmark_overlap(
 
     Null and empty texts have no words and match nothing. Repeated documents each get their row, and ids
     may be null or shared. A repeated item counts once; one without an id hits words but is not listed.
+    Long texts are read whole and further columns ignored. Nothing is hit if the benchmark is empty.
     ``gram``, the words in a fingerprint, and ``max_broadcast_bytes`` change only the cost.
     """
     counted = docs.select("doc_id", document().alias("document"), word_count("text", _WORD).alias("n_words"))
@@ -53,7 +54,9 @@ def benchmark_overlap(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows in which ``benchmark_overlap`` hits no word, unchanged."""
-    contaminated = stored(_hits(docs, items, window, gram, MAX_BROADCAST_BYTES).select("document"))
+    # Without their ids, items that share a phrase collapse, and a document meets that phrase once.
+    unnamed = items.select(F.lit(0).alias("item_id"), "text")
+    contaminated = stored(_hits(docs, unnamed, window, gram, MAX_BROADCAST_BYTES).select("document"))
     rows, found = with_findings(docs, contaminated)
     return rows.where(found.isNull()).select(*columns_of(docs))
 

@@ -31,6 +31,7 @@ def near_duplicate_embeddings(
     Rows with a null label, or a vector that is null, empty, zero, or holds null or non-finite components,
     link with nothing, and neither do vectors of different lengths. Repeated rows link with each other. A
     row without an id links like any other, and ``component_id`` is null if its whole component has none.
+    Further columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")

@@ -44,7 +44,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 
     ``size`` is the number of words unless another count, such as of tokens, is given. A null source is a
     source. Null and empty texts have size 0 and are never taken. Repeated rows count as separate documents,
-    and ids may be null. The result depends only on the rows and the seed.
+    and ids may be null. Ties in length are settled by the draw, so the result depends only on the rows and the
+    seed. A text is never cut, so a very long one may keep its source off the target by up to half its size.
+    Further columns are ignored, and an empty table gives an empty plan.
     """
     return _plan(docs, recipe, size).select("document.doc_id", "source", "size", "source_size", "target", "copies")
 

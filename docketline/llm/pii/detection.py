@@ -27,7 +27,8 @@ def find_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY
     another is left out if it lies inside a listed one.
 
     Null and empty texts have no spans. Ids may be null or shared. A repeated row gets its own result row,
-    but counts once in the fit.
+    but counts once in the fit. Long texts are read whole, further columns are ignored, and an empty table
+    gives an empty one.
     """
     rows = docs.select("doc_id", document().alias("document")).join(_spans(docs, min_probability), "document", "left")
     return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))

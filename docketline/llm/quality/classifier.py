@@ -21,7 +21,8 @@ def train_quality_model(
     """Learn ``quality``, 0 or 1, from at most ``max_training_rows`` labelled documents, chosen by a hash of the id.
 
     Null labels and ids, and labels without a document, are ignored. An id counts once: its labels are
-    averaged, and one of its texts is taken. With no labelled document at all, every score is one half.
+    averaged, and one of its texts is taken. With no labelled document at all, as for an empty table, every
+    score is one half. Further columns of either table are ignored.
     """
     usable = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
     averaged = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -33,5 +34,8 @@ def train_quality_model(
 
 
 def quality_score(text: ColumnOrName, model: AdditiveModel) -> Column:
-    """The probability that a whole text is of good quality. A null text scores like an empty one."""
+    """The probability that a whole text of any length is of good quality.
+
+    A null text scores like an empty one. No other column counts, so equal texts get equal scores.
+    """
     return map_texts(text, lambda texts: model.probabilities(as_matrix(text_features(texts))), "DOUBLE")

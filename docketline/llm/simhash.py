@@ -56,7 +56,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """For each row: doc_id, ``fingerprint`` and ``component_id``, the smallest doc_id that links reach.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Repeated rows each get their row. A
-    row without an id links like any other, and ``component_id`` is null if its whole group has none.
+    row without an id links like any other, and ``component_id`` is null if its whole group has none. Null and
+    empty texts link by their fingerprint zero. Long texts are read whole, further columns are ignored, and an
+    empty table gives an empty one.
     """
     prints = stored(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     return _with_smallest(prints, "doc_id", max_distance).withColumnRenamed("smallest", "component_id")

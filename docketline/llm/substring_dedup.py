@@ -39,7 +39,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
 
     A null text has no words, and a text shorter than a window is never touched. Nor is a row without an id,
     being neither earlier nor later than another. Rows with the same id count as one document: they do not
-    repeat each other, and each loses the positions found in any of them.
+    repeat each other, and each loses the positions found in any of them. Long texts are read whole, further
+    columns are ignored, and an empty table gives an empty one.
     """
     if period > window:
         raise ValueError(f"the period, {period}, cannot be longer than the window, {window}")

@@ -41,8 +41,9 @@ def token_count(docs: DataFrame, tokenizer_file: str, table_entries: int = TABLE
 
     The count is that of the ``tokenizers`` library for the JSON file, without added special tokens,
     truncation or padding; a special token's string inside a text is that one token. Null and empty texts
-    have none, and invalid UTF-8 counts as replacement characters. Each row is counted on its own, so ids
-    and repeats do not matter. ``table_entries`` bounds the broadcast and does not change any count.
+    have none, and invalid UTF-8 counts as replacement characters. Each text is counted whole and on its own,
+    so ids, repeats and further columns do not matter, and an empty table is no special case.
+    ``table_entries`` bounds the broadcast and does not change any count.
     """
     spark = docs.sparkSession
     definition = Location(spark, tokenizer_file).read_bytes()

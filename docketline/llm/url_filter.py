@@ -56,6 +56,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = "allow
     ``path`` what follows up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
     ``rule``, ``priority`` and ``verdict`` are those of the winning rule, or null, null and the default.
     The highest priority wins, then the longest rule, then a block, then the first by name.
+
+    A URL of any length is read whole. Repeated rows are judged alike, and an empty table stays empty.
     """
     ranked = sorted(set(rules), key=lambda rule: (-rule.priority, -len(rule.name), rule.verdict != "block", rule.name))
     host = lower_ascii(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1))
