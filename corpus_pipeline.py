@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. A stage sees exactly what the one before it kept, and passes
-any further columns on. An empty table gives an empty table.
+``documents``, ``labels`` and ``benchmark``. A stage sees exactly what the one before it kept, reads texts
+of any length whole, and passes further columns on whatever their names. An empty table gives an empty table.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///mix
 """
@@ -22,28 +22,43 @@ from docketline.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality model rejects. Null texts score like empty ones; without labels, all rows stay."""
+    """Drop what the quality model rejects.
+
+    Only the text counts, a null one as empty, so repeated rows stay or go together. Without labels, all rows stay.
+    """
     model = queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score("text", model) >= queries.MIN_QUALITY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, repeated rows included. All texts without words are one group."""
+    """Keep one row of each group of near duplicates, repeated rows included.
+
+    The smallest id stays, a null one counting last. All null texts and texts without words are one group.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a window of benchmark text. Null and empty texts stay."""
+    """Drop every row that holds a window of benchmark text.
+
+    Only the text counts, so repeated rows stay or go together, and null and empty texts stay.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"), queries.BENCHMARK_WINDOW_WORDS)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in every row, and set ``n_chars`` to the new text's length, null for a null text."""
+    """Mask personal data in every row, and set ``n_chars`` to the new text's length.
+
+    Every row stays, repeated ones and those without an id too. A null text stays null, and so is its length.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time the mix takes a document, numbered in ``copy``. Texts without words are not taken."""
+    """One row for each time the mix takes a document, numbered in ``copy``.
+
+    A null source is a source, repeated rows each count towards it, and null or wordless texts are not taken.
+    """
     return take_mix(docs, queries.MIX)
 
 
