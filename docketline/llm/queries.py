@@ -60,7 +60,10 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document, and mark the fold on which the scores can be checked against unseen labels."""
+    """Score every document, and mark the fold on which the scores can be checked against unseen labels.
+
+    A row without an id is in no fold, and so is not held out.
+    """
     docs = read_table(spark, data_dir, "documents")
     score = quality_score("text", quality_model(docs, read_table(spark, data_dir, "labels")))
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
@@ -144,7 +147,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every occurrence of every long byte string that repeats, and digest what is left."""
     trimmed = remove_repeated_bytes(read_table(spark, data_dir, "documents"), REPEAT_BYTES)
     n_spans = F.size("spans").cast("bigint").alias("n_spans")
-    return trimmed.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+    return gathered(trimmed.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from docketline.llm.kernels.difference_cover import DifferenceCover, smallest_co
 from docketline.llm.kernels.minimizers import MAX_LENGTH, cut_pieces
 from docketline.llm.kernels.runs import merged_by_row, outside, over_runs, positions_in
 from docketline.llm.kernels.suffix_sort import SuffixSorter
+from docketline.llm.summaries import stored
 from docketline.llm.texts import SPANS, document
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
@@ -53,6 +54,7 @@ def remove_repeated_bytes(
     overlapping ones in one document; strings never cross documents and are judged on the input.
 
     A null text is empty. Ids play no part and may be null or shared; repeated rows repeat each other.
+    Long texts are read whole, further columns are ignored, and an empty table gives an empty one.
     ``max_pieces_per_key`` bounds a task's memory and does not change the result.
     """
     if not 2 * period <= length <= MAX_LENGTH:
@@ -71,11 +73,11 @@ def _repeated_starts(texts: DataFrame, search: _Search) -> DataFrame:
     schema = f"{_PIECE}, owner {owner_type}, offset INT, n_strings INT, echoes BOOLEAN"
     pieces = materialize(map_batches(texts, partial(_pieces, search=search), schema))
     company = pieces.groupBy("key").agg(F.sum(1 + F.col("echoes").cast("int")).alias("n")).where("n > 1")
-    pieces = materialize(lookup(pieces, company, ["key"], "left_semi"))
+    pieces = stored(lookup(pieces, company, ["key"], "left_semi"))
 
     place = F.struct("owner", "offset", "n_strings")
     distinct = pieces.groupBy("key", "digest").agg((F.count("*") > 1).alias("copied"), F.min(place).alias("place"))
-    distinct = materialize(distinct.select("key", "digest", "copied", "place.*"))
+    distinct = stored(distinct.select("key", "digest", "copied", "place.*"))
     crowded = materialize(distinct.groupBy("key").count().where(F.col("count") > search.max_pieces_per_key))
     # Pieces that share a minimizer as long as the string are runs of one byte, which differ only in length.
     if search.seed_length == search.length or crowded.isEmpty():
