@@ -13,7 +13,7 @@ from docketline.functions.times import as_utc, at
 from docketline.operators.merge import merge_updates
 from docketline.operators.merge_runs import FAILED, SUCCEEDED
 from docketline.sources.scratch import materialize, short_lived_scratch
-from docketline.sources.snapshots import Snapshot
+from docketline.sources.snapshots import Snapshot, suitable_buckets
 from docketline.sources.tables import (
     CASES,
     HELD,
@@ -61,7 +61,7 @@ def merge_staging(
     """
     master = open_master(spark, master_location)
     cases, updates = master.read(CASES), without_retracted(staging_table(spark, staging_location).read(), master)
-    buckets = master.suitable_buckets(CASES)
+    buckets = suitable_buckets(cases)
     with short_lived_scratch(spark):
         merge = merge_updates(cases, updates, buckets)
         shared, blocked = merge.conflicts.agg(F.count("*"), F.zeroifnull(F.sum("staged_rows"))).first()
@@ -72,7 +72,7 @@ def merge_staging(
         if before_writing:
             before_writing(cases, updates)
         master.replace(CONFLICTS, merge.conflicts)
-        master.replace(CASES, merge.cases, partitioned_into=buckets)
+        master.replace(CASES, merge.cases, buckets, is_partitioned=True)
     keep_registry(master)
     master.commit()
     return MergeReport(master.version, shared, blocked)
@@ -122,9 +122,10 @@ def fold_updates(master: Snapshot, updates: DataFrame) -> None:
         return
 
     if master.adopted(CASES):
-        buckets = master.suitable_buckets(CASES)
-        merge = merge_updates(master.read(CASES), updates, buckets)
-        master.replace(CASES, merge.cases, partitioned_into=buckets)
+        cases = master.read(CASES)
+        buckets = suitable_buckets(cases)
+        merge = merge_updates(cases, updates, buckets)
+        master.replace(CASES, merge.cases, buckets, is_partitioned=True)
     else:
         merge = merge_updates(materialize(master.read(CASES, only=updates.select("case_ref").distinct())), updates)
         master.upsert(CASES, merge.merged)

@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from docketline import schemas
 from docketline.plans.change_feed import CHANGED_ROWS
 from docketline.sources.scratch import short_lived_scratch
-from docketline.sources.snapshots import Snapshot
+from docketline.sources.snapshots import Snapshot, suitable_buckets
 from docketline.sources.tables import CASES, open_master
 
 
 def create_replica(cases: DataFrame, replica_location: str) -> None:
-    """Copy the cases into a new replica, in buckets, unless there is one."""
+    """Copy a stored master into a new replica, in buckets that suit its size, unless there is one."""
     replica = Snapshot(cases.sparkSession, replica_location)
     if not replica.version:
         replica.declare(CASES, schemas.MASTER, key=["case_ref"])
-        replica.replace(CASES, cases)
+        replica.replace(CASES, cases, suitable_buckets(cases) if cases.inputFiles() else None)
         replica.commit()
 
 

@@ -90,11 +90,6 @@ class Snapshot:
     def adopted(self, name: str) -> str | None:
         return self._table(name).adopted
 
-    def suitable_buckets(self, name: str) -> int:
-        """The buckets for a table of this one's size, and no fewer than the session's shuffle partitions."""
-        by_size = math.ceil(_stored_bytes(self.read(name)) / settings.BUCKET_BYTES.get(self.spark))
-        return max(by_size, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-
     def declare(self, name: str, schema: str, key: Sequence[str] = (), adopt: str | None = None) -> None:
         """Start a table that ``upsert`` changes by ``key``.
 
@@ -106,7 +101,7 @@ class Snapshot:
             table.columns |= require_parquet(existing, schema)
             table.adopted = existing.qualified()
         if key:
-            table.n_buckets = self.suitable_buckets(name)
+            table.n_buckets = suitable_buckets(self.read(name))
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that match a row of ``only``, which has the key's first columns.
@@ -119,15 +114,16 @@ class Snapshot:
         buckets = self._buckets_of(table, only) if table.buckets else []
         return lookup(self._scan(name, buckets), only, only.columns, "left_semi")
 
-    def replace(self, name: str, rows: DataFrame, partitioned_into: int | None = None) -> None:
-        """Make ``rows`` the whole content of a table, which need not be declared, in ``suitable_buckets``.
+    def replace(self, name: str, rows: DataFrame, n_buckets: int | None = None, is_partitioned: bool = False) -> None:
+        """Make ``rows`` the whole content of a table, which need not be declared.
 
-        Rows that are already ``partitioned_into`` so many parts by the key's first column are not shuffled again.
+        A table with a key gets ``n_buckets``, by default as many as suit its size so far. Rows that are already
+        partitioned into that many parts by the key's first column need not be shuffled again.
         """
-        key = self._tables[name].key if name in self._tables else []
-        n_buckets = (partitioned_into or self.suitable_buckets(name)) if key else 1
-        table = _Table(column_types(rows.schema), key, n_buckets)
-        self._write(name, table, rows, is_partitioned=bool(partitioned_into))
+        table = _Table(column_types(rows.schema), key=self._tables[name].key if name in self._tables else [])
+        if table.key:
+            table.n_buckets = n_buckets or suitable_buckets(self.read(name))
+        self._write(name, table, rows, is_partitioned=is_partitioned)
         self._tables[name] = table
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -218,6 +214,13 @@ class Snapshot:
             table.buckets.setdefault(bucket, []).append(own_folder)
 
 
+def suitable_buckets(scan: DataFrame) -> int:
+    """The buckets for as many bytes as a scan's files have, and no fewer than the session's shuffle partitions."""
+    spark, stored_bytes = scan.sparkSession, int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    by_size = math.ceil(stored_bytes / settings.BUCKET_BYTES.get(spark))
+    return max(by_size, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def commit_change(
     spark: SparkSession, location: str, change: Callable[[Snapshot], None], attempts: int = 5
 ) -> Snapshot:
@@ -261,8 +264,3 @@ def unused_folders(spark: SparkSession, location: str, keep_versions: int) -> li
     for write in writes:
         written |= {f"{write.path}/{_BUCKET}={bucket}" for bucket in write.partition_values(_BUCKET)} or {write.path}
     return sorted(written - needed)
-
-
-def _stored_bytes(scan: DataFrame) -> int:
-    """The size of a scan's files, which Spark knows from listing them."""
-    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
