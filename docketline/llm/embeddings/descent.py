@@ -78,10 +78,12 @@ def descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[Neig
 def _projected_pools(points: DataFrame, descent: Descent, number: int) -> DataFrame:
     """Order the points by their sides of 64 random planes, several times over, and cut each order into pools."""
     sign = partial(_signatures, seed=(descent.seed, number), projections=descent.projections)
-    order = ("projection", "group", "signature", "point")
-    signed = map_batches(points.select(*_VECTOR), sign, ", ".join(f"{name} BIGINT" for name in order))
+    schema = "projection BIGINT, group BIGINT, signature BIGINT, point BIGINT"
+    # Points that no plane separates are shuffled anew each time, or they would always form the same pools.
+    order = ("projection", "group", "signature", F.xxhash64(F.lit(number), "projection", "point"), "point")
+    ranked = with_rank(map_batches(points.select(*_VECTOR), sign, schema), *order)
     # These pools are numbered below zero, and those of neighbours like their points.
-    return with_rank(signed, *order).select((-1 - quotient("rank", descent.pool_size)).alias("pool"), "point")
+    return ranked.select((-1 - quotient("rank", descent.pool_size)).alias("pool"), "point")
 
 
 def _neighbour_pools(graph: NeighbourGraph, descent: Descent, number: int) -> DataFrame:

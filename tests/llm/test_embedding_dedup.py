@@ -33,6 +33,12 @@ def test_pairs_near_the_threshold_are_recalled_and_crowds_are_counted_exactly(mo
     assert groups.recall == pytest.approx(sum(recalls) / len(recalls), abs=0.01)
 
 
+def test_multiples_of_one_vector_are_joined_up_although_they_fill_whole_pools(table):
+    size = 4 * Descent().pool_size
+    groups = near_duplicate_embeddings(table("embeddings", embeddings([[[n, 2 * n] for n in range(1, size + 1)]])))
+    assert groups.rows.select("n_links", "component_id").distinct().collect() == [(size - 1, 0)]
+
+
 def test_the_audit_reports_a_poor_search_and_further_passes_improve_it(table):
     vectors = table("embeddings", embeddings([made_up.family(2, 0.12, seed) for seed in range(1_000)]))
 
