@@ -67,7 +67,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
 
 def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
     """For each document, the ``starts`` of its anchors that another document has too."""
-    anchors = map_batches(texts, partial(_anchors, window=window, cover=cover), f"key BIGINT, {_PLACE}")
+    anchors = map_batches(_in_order(texts), partial(_anchors, window=window, cover=cover), f"key BIGINT, {_PLACE}")
     alike = Window.partitionBy("key")
     shared = F.col("settled") | (F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
     return _starts_by_document(anchors.withColumn("found", shared))
@@ -76,11 +76,16 @@ def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> Da
 def _repeated_windows(seeded: DataFrame, window: int, period: int) -> DataFrame:
     """For each document, the ``starts`` of its windows that a smaller id has too."""
     extend = partial(_windows_around_anchors, window=window, period=period)
-    windows = map_batches(seeded, extend, f"key BIGINT, second_key BIGINT, {_PLACE}")
+    windows = map_batches(_in_order(seeded), extend, f"key BIGINT, second_key BIGINT, {_PLACE}")
     repeated = F.col("settled") | (F.min("doc_id").over(Window.partitionBy("key", "second_key")) < F.col("doc_id"))
     return _starts_by_document(windows.withColumn("found", repeated))
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """A row's shuffle key depends on its chunk, so a task that is run again must cut the same chunks."""
+    return texts.sortWithinPartitions("doc_id")
+
+
 def _starts_by_document(places: DataFrame) -> DataFrame:
     return places.where("found").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
