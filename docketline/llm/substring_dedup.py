@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketline.llm.kernels.chunks import flattened, nested, text_chunks
+from docketline.llm.kernels.chunks import flattened, group_starts, nested, text_chunks
 from docketline.llm.kernels.difference_cover import DifferenceCover, smallest_cover
 from docketline.llm.kernels.hashing import SpanHashes, scrambled, string_hashes
 from docketline.llm.kernels.runs import merged_by_row, outside, over_runs, positions_in, run_starts
@@ -26,8 +26,10 @@ from docketline.llm.kernels.words import split_words
 from docketline.llm.texts import SPANS
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
+from docketline.sources.scratch import materialize
 
-_PLACE = "doc_id BIGINT, starts ARRAY<INT>, settled BOOLEAN"
+_OWNER = ["doc_id", "variant"]
+_PLACE = "doc_id BIGINT, variant BIGINT, starts ARRAY<INT>, settled BOOLEAN"
 _RESULT = f"doc_id BIGINT, n_words BIGINT, n_removed BIGINT, spans {SPANS}, text STRING"
 
 
@@ -38,31 +40,39 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
     end excluded) and ``text``, the kept words joined by single spaces. Windows are judged on the input.
 
     A null text has no words, and a text shorter than a window is never touched. Nor is a row without an id,
-    being neither earlier nor later than another. Rows with the same id count as one document: they do not
-    repeat each other, and each loses the positions found in any of them. Long texts are read whole, further
-    columns are ignored, and an empty table gives an empty one.
+    being neither earlier nor later than another. Rows with the same id do not repeat each other, and each is
+    judged by its own text. Long texts are read whole, further columns are ignored, and an empty table gives
+    an empty one.
     """
     if period > window:
         raise ValueError(f"the period, {period}, cannot be longer than the window, {window}")
     cover = smallest_cover(period)
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    # All joins keep every row and are on the id, so Spark shuffles the texts once and reads that three times.
-    marked = texts.join(_later_copies(texts), "doc_id", "left")
-    searched = marked.select("doc_id", F.when(F.isnotnull("doc_id") & F.isnull("is_copy"), F.col("text")).alias("text"))
+    texts = _with_variants(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    # All joins keep every row and are on one key, so Spark shuffles the texts once and reads that three times.
+    marked = texts.join(_later_copies(texts), _OWNER, "left")
+    searched = marked.select(*_OWNER, F.when(F.isnotnull("doc_id") & F.isnull("is_copy"), F.col("text")).alias("text"))
 
-    seeded = searched.join(_shared_anchors(searched, window, cover), "doc_id", "left")
+    seeded = searched.join(_shared_anchors(searched, window, cover), _OWNER, "left")
     seeded = seeded.withColumn("text", F.when(F.isnotnull("starts"), F.col("text")))
-    judged = marked.join(_repeated_windows(seeded, window, period), "doc_id", "left")
+    judged = marked.join(_repeated_windows(seeded, window, period), _OWNER, "left")
     return map_batches(judged, partial(_cut, window=window), _RESULT)
 
 
+def _with_variants(texts: DataFrame) -> DataFrame:
+    """Add ``variant``, which tells the texts of a missing or shared id apart. Elsewhere it is 0 and compresses away."""
+    shared_ids = materialize(texts.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1"))
+    is_ambiguous = F.isnull("doc_id")
+    if not shared_ids.isEmpty():
+        texts, is_ambiguous = lookup(texts, shared_ids, ["doc_id"]), is_ambiguous | F.isnotnull("count")
+    return texts.select("doc_id", "text", F.when(is_ambiguous, F.xxhash64("text")).otherwise(0).alias("variant"))
+
+
 def _later_copies(texts: DataFrame) -> DataFrame:
-    """The ids that have nothing but a text which a smaller id has too. That one stands for them in the search."""
-    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    """The documents whose text a smaller id has too. That one stands for them in the search."""
+    digests = texts.select(*_OWNER, F.unhex(F.sha2("text", 256)).alias("digest"))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    placed = lookup(digests, groups.where("first < last"), ["digest"])
-    is_later = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
-    return placed.groupBy("doc_id").agg(F.bool_and(is_later).alias("is_copy")).where("is_copy")
+    copies = lookup(digests, groups.where("first < last"), ["digest"], "inner").where("doc_id > first")
+    return copies.select(*_OWNER).distinct().withColumn("is_copy", F.lit(True))
 
 
 def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
@@ -83,27 +93,34 @@ def _repeated_windows(seeded: DataFrame, window: int, period: int) -> DataFrame:
 
 def _in_order(texts: DataFrame) -> DataFrame:
     """A row's shuffle key depends on its chunk, so a task that is run again must cut the same chunks."""
-    return texts.sortWithinPartitions("doc_id")
+    return texts.sortWithinPartitions(*_OWNER)
 
 
 def _starts_by_document(places: DataFrame) -> DataFrame:
-    return places.where("found").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    """Repeated rows report equal lists, so what is gathered never outgrows one text."""
+    return places.where("found").groupBy(*_OWNER).agg(F.flatten(F.collect_set("starts")).alias("starts"))
+
+
+def _distinct_texts(batches: Batches) -> Batches:
+    """Chunks of the rows that have a text, repeated rows once in each."""
+    for chunk in text_chunks(batches):
+        if filled := chunk.filter(chunk["text"].is_valid()):
+            yield filled.take(group_starts(filled, _OWNER))
 
 
 def _anchors(batches: Batches, window: int, cover: DifferenceCover) -> Iterator[Columns]:
     length = window - cover.period + 1
-    for chunk in text_chunks(batches):
+    for chunk in _distinct_texts(batches):
         words = split_words(chunk["text"])
         positions = np.arange(len(words.rows)) - words.firsts[words.rows]
         places = np.flatnonzero(cover.holds(positions) & (positions + length <= words.counts[words.rows]))
         keys = SpanHashes(string_hashes(words.values.dictionary_encode())).at(places, length)
-        doc_ids = chunk["doc_id"].take(words.rows[places]).to_numpy()
-        columns, first, last = _combined({"key": keys}, doc_ids, positions[places])
+        columns, first, last = _combined({"key": keys}, _owners(chunk, words.rows[places]), positions[places])
         yield columns | {"settled": first < last}
 
 
 def _windows_around_anchors(batches: Batches, window: int, period: int) -> Iterator[Columns]:
-    for chunk in text_chunks(batches):
+    for chunk in _distinct_texts(batches):
         words = split_words(chunk["text"])
         rows, anchors = flattened(chunk["starts"])
         anchors = anchors.to_numpy()
@@ -111,22 +128,25 @@ def _windows_around_anchors(batches: Batches, window: int, period: int) -> Itera
             rows, np.maximum(anchors - period + 1, 0), np.minimum(anchors, words.counts[rows] - window) + 1
         )
         rows, positions = np.repeat(rows, ends - starts), positions_in(starts, ends)
-        encoded, doc_ids = words.values.dictionary_encode(), chunk["doc_id"].take(rows).to_numpy()
-        places = words.firsts[rows] + positions
+        encoded, places = words.values.dictionary_encode(), words.firsts[rows] + positions
         halves = [SpanHashes(string_hashes(encoded, seed)).at(places, window) for seed in (1, 2)]
-        columns, first, _ = _combined(dict(zip(("key", "second_key"), halves)), doc_ids, positions)
+        columns, first, _ = _combined(dict(zip(("key", "second_key"), halves)), _owners(chunk, rows), positions)
         yield columns | {"settled": first < columns["doc_id"]}
 
 
-def _combined(hashes: Columns, doc_ids: np.ndarray, starts: np.ndarray) -> tuple[Columns, np.ndarray, np.ndarray]:
+def _owners(chunk: pa.RecordBatch, rows: np.ndarray) -> Columns:
+    return {name: chunk[name].to_numpy()[rows] for name in _OWNER}
+
+
+def _combined(hashes: Columns, owners: Columns, starts: np.ndarray) -> tuple[Columns, np.ndarray, np.ndarray]:
     """One row for each hash and document of a chunk, and for each the first and last id that have that hash.
 
     Only the first document needs to meet other chunks. The others are settled here and get keys of their
     own, so that even a passage in every document sends one row per chunk to the task that judges it.
     """
     order = np.argsort(hashes["key"], kind="stable")
-    runs = run_starts(*(column[order] for column in (*hashes.values(), doc_ids)))
-    columns = {name: column[order[runs]] for name, column in (hashes | {"doc_id": doc_ids}).items()}
+    runs = run_starts(*(column[order] for column in (hashes | owners).values()))
+    columns = {name: column[order[runs]] for name, column in (hashes | owners).items()}
     groups = run_starts(*(columns[name] for name in hashes))
     first, last = (over_runs(extreme, columns["doc_id"], groups) for extreme in (np.minimum, np.maximum))
     columns["key"] += scrambled((columns["doc_id"] - first).view(np.uint64))

@@ -62,12 +62,11 @@ def benchmark_overlap(docs: list[dict], items: list[dict], window: int) -> list[
 
 
 def without_repeated_passages(docs: list[dict], window: int) -> list[dict]:
-    rows, seen = [], set()
+    rows, first_ids = [], {}
     for doc in sorted(docs, key=lambda doc: doc["doc_id"]):
         found = words(doc["text"])
-        phrases = windows(found, window)
-        removed = {start + step for start, phrase in enumerate(phrases) if phrase in seen for step in range(window)}
-        seen.update(phrases)
+        is_later = [first_ids.setdefault(phrase, doc["doc_id"]) < doc["doc_id"] for phrase in windows(found, window)]
+        removed = {start + step for start, repeats in enumerate(is_later) if repeats for step in range(window)}
         kept = " ".join(word for place, word in enumerate(found) if place not in removed)
         figures = {"n_words": len(found), "n_removed": len(removed), "spans": spans(removed), "text": kept}
         rows.append({"doc_id": doc["doc_id"], **figures})

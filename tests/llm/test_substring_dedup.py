@@ -30,8 +30,16 @@ def test_null_ids_repeated_rows_and_further_columns(table):
     assert [(row["doc_id"], row["n_removed"]) for row in rows] == [(None, 0), (-3, 0), (-3, 0), (2, 60), (2, 60)]
 
 
-def test_texts_under_one_id_lose_the_same_positions(table):
+def test_texts_under_one_id_each_lose_only_their_own_passages(table):
     text = made_up.prose(60, 1)
     rows = [(1, text), (2, f"first {text}"), (2, "only three words"), (2, None)]
     trimmed = remove_repeated_passages(table("documents", [{"doc_id": key, "text": text} for key, text in rows]))
-    assert sorted(row["text"] for row in rows_of(trimmed.where("doc_id = 2"))) == ["", "first", "only"]
+    assert sorted(row["text"] for row in rows_of(trimmed.where("doc_id = 2"))) == ["", "first", "only three words"]
+
+
+def test_many_texts_under_few_ids_equal_brute_force(table):
+    rng = random.Random(0)
+    texts = [" ".join(rng.choices("ab", k=rng.randint(0, 30))) for _ in range(80)]
+    docs = [{"doc_id": rng.choice([3, 3, rng.randrange(40)]), "text": rng.choice(texts)} for _ in range(200)]
+    trimmed = remove_repeated_passages(table("documents", docs), window=11, period=7)
+    assert_same_rows(trimmed, brute_force.without_repeated_passages(docs, 11))
