@@ -54,11 +54,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 def take_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
     """The mix itself: a row for each copy that ``plan_mix`` takes, numbered from 1 in ``copy``.
 
-    That column replaces one of its name. Rows that agree in id and text are numbered as one document.
+    That column replaces one of its name. Rows that agree in id, text and source are numbered as one document.
     """
     plan = _plan(docs, recipe, size)
     taken = plan.groupBy("document").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-    rows, found = one_row_each(docs, stored(taken.where("copies > 0")))
+    rows, found = one_row_each(docs, stored(taken.where("copies > 0")), "source")
     return rows.select(*columns_of(docs.drop("copy")), F.explode(F.sequence(F.lit(1), found["copies"])).alias("copy"))
 
 
@@ -92,7 +92,8 @@ def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Seque
 
 def _plan(docs: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
     size = word_count("text") if size is None else F.zeroifnull(size).cast("bigint")
-    sized = stored(docs.select(document().alias("document"), F.col("source").cast("string"), size.alias("size")))
+    key, source = document("source").alias("document"), F.col("source").cast("string")
+    sized = stored(docs.select(key, source, size.alias("size")))
     draw = F.xxhash64(F.lit(recipe.seed), "document")
     drawn = sized.withColumns({"draw": draw, "lot": F.pmod(draw, F.lit(LOTS))})
 

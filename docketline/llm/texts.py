@@ -32,23 +32,23 @@ def word_count(text: ColumnOrName, word: str = WORD) -> Column:
     return F.regexp_count(or_empty(text), F.lit(word)).cast("bigint")
 
 
-def document() -> Column:
-    """A join key for a row's id and text together.
+def document(*further: str) -> Column:
+    """A join key for a row's id and text together, and for any ``further`` columns.
 
     It is never null and tells different texts under one id apart, so findings always return to the
     text in which they were made. Only repeated rows share it.
     """
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), *further)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, Column]:
-    """Join each row to its findings, which have one row per ``document``.
+def with_findings(docs: DataFrame, findings: DataFrame, *further: str, how: str = "left") -> tuple[DataFrame, Column]:
+    """Join each row to its findings, which have one row per ``document(*further)``.
 
     The findings come as one struct column, under a name that no column of ``docs`` can have.
     """
     name = f"findings_{uuid.uuid4().hex}"
     found = F.col(name)
-    return docs.join(findings.select(F.struct("*").alias(name)), document() == found["document"], how), found
+    return docs.join(findings.select(F.struct("*").alias(name)), document(*further) == found["document"], how), found
 
 
 def columns_of(rows: DataFrame) -> list[Column]:
@@ -56,12 +56,14 @@ def columns_of(rows: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
-def one_row_each(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, Column]:
+def one_row_each(docs: DataFrame, findings: DataFrame, *further: str) -> tuple[DataFrame, Column]:
     """As ``with_findings``, for a stored table of findings, keeping one row of each document that has any.
 
     ``n_rows`` in the findings says how often a document is repeated. Texts are grouped only if one is.
+    Of rows that differ only in other columns, the one stays whose values come first when written out.
     """
-    rows, found = with_findings(docs, findings, "inner")
+    rows, found = with_findings(docs, findings, *further, how="inner")
     if findings.where("n_rows > 1").isEmpty():
         return rows, found
-    return rows.groupBy(found["document"]).agg(F.first(F.struct("*")).alias("row")).select("row.*"), found
+    first = F.min_by(F.struct("*"), F.struct(*columns_of(docs.drop("text"))).cast("string"))
+    return rows.groupBy(found["document"]).agg(first.alias("row")).select("row.*"), found

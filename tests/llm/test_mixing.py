@@ -54,3 +54,16 @@ def test_null_ids_repeated_rows_and_further_columns(table):
     mix = take_mix(docs, Recipe({None: 1}, volume=1.75, max_epochs=2))
     assert mix.columns == docs.columns
     assert sorted((row["text"], row["copy"]) for row in rows_of(mix)) == [("a b", n) for n in (1, 1, 2, 2, 3, 3, 4)]
+
+
+def test_a_text_in_two_sources_is_taken_from_each_as_planned(table):
+    docs = table("documents", [{"text": "a b", "source": source} for source in ("books", "web", None)])
+    mix = take_mix(docs, Recipe({"books": 2, "web": 1}, volume=1.0, max_epochs=2))
+    assert sorted((row["source"], row["copy"]) for row in rows_of(mix)) == [("books", 1), ("books", 2), ("web", 1)]
+
+
+@pytest.mark.parametrize("languages", [("de", "en", "fr"), ("fr", "de", "en"), ("en", "fr", "de")])
+def test_the_order_of_rows_that_differ_only_in_other_columns_does_not_matter(table, languages):
+    docs = table("documents", [{"doc_id": 1, "text": "a b", "lang": lang} for lang in languages])
+    mix = take_mix(docs.withColumn("tags", F.create_map("lang", "doc_id")), Recipe({None: 1}))
+    assert [row["lang"] for row in rows_of(mix)] == ["de"] * 3
