@@ -4,20 +4,40 @@ Executors measure the texts; only the sample's feature rows reach the fit. The f
 kilobytes however large the corpus is. A score depends on nothing but the text.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketline.functions.columns import ColumnOrName
 from docketline.llm.quality.additive_model import AdditiveModel, Boosting
-from docketline.llm.quality.features import as_matrix, text_features
+from docketline.llm.quality.features import UsualRanges, as_matrix, text_features
 from docketline.llm.workers import map_texts
 
 MAX_TRAINING_ROWS = 100_000
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    usual: UsualRanges
+    additive: AdditiveModel
+
+    @classmethod
+    def fit(cls, features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> QualityModel:
+        usual = UsualRanges.of(features[labels > 0.5])
+        return cls(usual, AdditiveModel.fit(usual.with_strangeness(features), labels, boosting))
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        return self.additive.probabilities(self.usual.with_strangeness(as_matrix(text_features(texts))))
+
+
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, boosting: Boosting = Boosting()
-) -> AdditiveModel:
+) -> QualityModel:
     """Learn ``quality``, 0 or 1, from at most ``max_training_rows`` labelled documents, chosen by a hash of the id.
 
     Null labels and ids, and labels without a document, are ignored. An id counts once: its labels are
@@ -30,12 +50,12 @@ def train_quality_model(
     measured = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     measured = measured.withColumn("features", map_texts("text", text_features, "ARRAY<FLOAT>"))
     rows = measured.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    return AdditiveModel.fit(as_matrix(rows["features"].combine_chunks()), rows["label"].to_numpy(), boosting)
+    return QualityModel.fit(as_matrix(rows["features"].combine_chunks()), rows["label"].to_numpy(), boosting)
 
 
-def quality_score(text: ColumnOrName, model: AdditiveModel) -> Column:
+def quality_score(text: ColumnOrName, model: QualityModel) -> Column:
     """The probability that a whole text of any length is of good quality.
 
     A null text scores like an empty one. No other column counts, so equal texts get equal scores.
     """
-    return map_texts(text, lambda texts: model.probabilities(as_matrix(text_features(texts))), "DOUBLE")
+    return map_texts(text, model.scores, "DOUBLE")

@@ -1,6 +1,9 @@
 """Measures of a whole text that tell prose from junk in any language."""
 
+from __future__ import annotations
+
 import string
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,9 @@ _SHORT_WORD_BYTES = 3
 _LONG_WORD_BYTES = 15
 _PHRASE_LENGTHS = (1, 2, 5)
 _ROW_SHIFT = 44
+_USUAL_QUANTILES = (0.01, 0.99)
+# What a range counts for at least, since good texts may all have the same share of something rare.
+_LEAST_WIDTH = 0.01
 
 FEATURES = (
     "symbols",
@@ -36,6 +42,7 @@ FEATURES = (
     "short_words",
     "long_words",
     *(f"{measure}_{length}_grams" for length in _PHRASE_LENGTHS for measure in ("repeated", "commonest")),
+    "doubled_words",
     "words_per_line",
     "repeated_lines",
     "finished_lines",
@@ -57,6 +64,7 @@ def text_features(texts: pa.Array) -> pa.Array:
         _mean(words, lengths <= _SHORT_WORD_BYTES),
         _mean(words, lengths >= _LONG_WORD_BYTES),
         *(share for length in _PHRASE_LENGTHS for share in _repetition(words, word_hashes, length)),
+        _mean(words, _is_doubled(words, word_hashes)),
         words.counts / np.maximum(lines.counts, 1),
         _repetition(lines, SpanHashes(string_hashes(lines.values)), 1)[0],
         _mean(lines, np.isin(last_bytes, list(_SENTENCE_ENDS))),
@@ -69,6 +77,26 @@ def as_matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(-1, len(FEATURES))
 
 
+@dataclass(frozen=True)
+class UsualRanges:
+    """For each feature, the values between which nearly all good texts lie."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, good: np.ndarray) -> UsualRanges:
+        return cls(*np.quantile(good if len(good) else np.zeros((1, good.shape[1])), _USUAL_QUANTILES, axis=0))
+
+    def with_strangeness(self, features: np.ndarray) -> np.ndarray:
+        """Add as a feature by how many widths a text leaves its worst range.
+
+        All sorts of junk are strange, so the few labels of one sort also teach about those that have none.
+        """
+        excess = np.maximum(self.low - features, features - self.high) / (self.high - self.low + _LEAST_WIDTH)
+        return np.column_stack([features, excess.max(axis=1)])
+
+
 def _byte_shares(texts: pa.Array) -> np.ndarray:
     class_of, n_classes = np.zeros(256, np.uint8), len(_BYTE_CLASSES) + 1
     for number, members in enumerate(_BYTE_CLASSES.values(), 1):
@@ -83,6 +111,13 @@ def _mean(words: Words, values: np.ndarray) -> np.ndarray:
     return np.bincount(words.rows, values, len(words.counts)) / np.maximum(words.counts, 1)
 
 
+def _is_doubled(words: Words, hashes: SpanHashes) -> np.ndarray:
+    """Which words equal the one before them in their text."""
+    doubled = np.ones(len(words.rows), bool)
+    doubled[run_starts(words.rows, hashes.everywhere(1))] = False
+    return doubled
+
+
 def _repetition(words: Words, hashes: SpanHashes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's share of phrases of this length that repeat an earlier one, and that repeat the commonest."""
     n_phrases = np.maximum(words.counts - length + 1, 0)

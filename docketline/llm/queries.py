@@ -14,8 +14,7 @@ from docketline.llm.decontamination import benchmark_overlap
 from docketline.llm.embeddings.dedup import near_duplicate_embeddings
 from docketline.llm.mixing import Recipe, plan_mix
 from docketline.llm.pii.detection import find_personal_data
-from docketline.llm.quality.additive_model import AdditiveModel
-from docketline.llm.quality.classifier import quality_score, train_quality_model
+from docketline.llm.quality.classifier import QualityModel, quality_score, train_quality_model
 from docketline.llm.simhash import near_duplicate_groups
 from docketline.llm.substring_dedup import remove_repeated_passages
 from docketline.llm.suffix_dedup import remove_repeated_bytes
@@ -54,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The quality model, learned without the labels of the held-out fold."""
     return train_quality_model(docs, labels.where(~_is_held_out()))
 

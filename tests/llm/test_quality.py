@@ -1,4 +1,5 @@
 import zlib
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from docketline.llm import queries
 from docketline.llm.quality.additive_model import AdditiveModel, Boosting
 from docketline.llm.quality.classifier import quality_score, train_quality_model
-from docketline.llm.quality.features import FEATURES, as_matrix, text_features
+from docketline.llm.quality.features import FEATURES, UsualRanges, as_matrix, text_features
 from tests.llm import made_up
 from tests.support import rows_of, table_rows
 
@@ -34,7 +35,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     flipped = labels.withColumn("quality", F.when(is_held_out, 1 - F.col("quality")).otherwise(F.col("quality")))
     first, second = queries.quality_model(docs, labels), queries.quality_model(docs.repartition(3), flipped)
-    np.testing.assert_equal(first.tables, second.tables)
+    np.testing.assert_equal(asdict(first), asdict(second))
 
 
 def test_pair_tables_learn_what_no_single_feature_tells():
@@ -57,6 +58,17 @@ def test_features_of_a_small_text():
     assert not empty.any()
 
 
+def test_a_word_is_doubled_only_within_its_own_text():
+    rows = as_matrix(text_features(pa.array(["so so so far", "far", "", "far so far"])))
+    assert rows[:, FEATURES.index("doubled_words")].tolist() == [0.5, 0, 0, 0]
+
+
+def test_a_text_is_strange_whichever_range_it_leaves():
+    usual = UsualRanges.of(np.random.default_rng(0).uniform(0, [1, 100], (10_000, 2)))
+    strangeness = usual.with_strangeness(np.array([[0.5, 50], [3, 50], [0.5, -200]]))[:, -1]
+    assert strangeness == pytest.approx([-0.5, 2, 2], abs=0.1)
+
+
 def test_the_sample_is_bounded_despite_nulls_repeats_and_further_columns(monkeypatch, table):
     fitted = []
     monkeypatch.setattr(AdditiveModel, "fit", lambda features, labels, boosting: fitted.append(labels.tolist()))
