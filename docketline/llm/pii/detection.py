@@ -1,22 +1,26 @@
 """Finding personal data in documents, and masking it.
 
-One scan cuts out the candidates (``formats``), lets the ``labelers`` vote on them and stores only their
-places and votes. The classifier is fitted to all of them (``label_model``) and accepts some, besides
-those whose format makes them certain. Only masking joins the result back to the texts.
+A first scan cuts out the candidates (``formats``), lets the ``labelers`` vote on them and counts the patterns
+of votes, to which the classifier is fitted (``label_model``). A second scan accepts some candidates, besides
+those whose format makes them certain. Both work inside the row, so no text and no span is ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from functools import partial
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketline.llm.lists import let, running, sorted_by
 from docketline.llm.pii import labelers
-from docketline.llm.pii.formats import FORMATS, KINDS
+from docketline.llm.pii.formats import FORMATS, KINDS, Format
 from docketline.llm.pii.label_model import SpanClassifier
-from docketline.llm.summaries import stored
-from docketline.llm.texts import columns_of, document, with_findings
 
 MIN_PROBABILITY = 0.6
 
 _CONTEXT_CHARACTERS = 48
+_SPAN_FIELDS = ("kind", "start", "end", "byte_start", "byte_end", "is_certain")
 
 
 def find_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -26,12 +30,11 @@ def find_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY
     UTF-8 bytes, ``is_certain`` and its ``probability``. Certain spans are always listed, even if they overlap;
     another is left out if it lies inside a listed one.
 
-    Null and empty texts have no spans. Ids may be null or shared. A repeated row gets its own result row,
-    but counts once in the fit. Long texts are read whole, further columns are ignored, and an empty table
-    gives an empty one.
+    Null and empty texts have no spans. Ids play no part and may be null or shared. A repeated row gets its
+    own result row and counts again in the fit. Long texts are read whole, further columns are ignored, and an
+    empty table gives an empty one.
     """
-    rows = docs.select("doc_id", document().alias("document")).join(_spans(docs, min_probability), "document", "left")
-    return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return docs.select("doc_id", _spans(docs, min_probability).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -39,74 +42,76 @@ def mask_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY
 
     Overlapping spans are all masked, and each leaves its tag. Null texts stay null, and nothing else changes.
     """
-    rows, found = with_findings(docs, stored(_spans(docs, min_probability)))
-    masked = F.when(found.isNull(), F.col("text")).otherwise(_masked(F.col("text"), found["spans"]))
-    return rows.withColumn("text", masked).select(*columns_of(docs))
-
-
-def find_candidates(docs: DataFrame) -> DataFrame:
-    """Every match of a format: its ``document``, ``kind``, place, ``is_certain``, ``votes`` and ``traits``."""
-    span, gap, of_format = F.col("span"), F.col("gap"), F.col("format")
-    described = _matches(docs).withColumns(
-        {
-            "kind": F.lit([each.kind for each in FORMATS])[of_format],
-            "before": F.right(gap, F.lit(_CONTEXT_CHARACTERS)),
-            "after": F.left("next_gap", F.lit(_CONTEXT_CHARACTERS)),
-        }
-    )
-    certainties = (F.when(of_format == number, each.is_certain(span)) for number, each in enumerate(FORMATS))
-    judged = described.select(
-        "document",
-        "format",
-        "number",
-        "kind",
-        F.coalesce(*certainties).alias("is_certain"),
-        _named(labelers.votes()).alias("votes"),
-        _named(labelers.traits()).alias("traits"),
-        _named({"gap": F.length(gap), "span": F.length(span)}).alias("characters"),
-        _named({"gap": F.octet_length(gap), "span": F.octet_length(span)}).alias("bytes"),
-    )
-    # Spark does not tell where a match starts, but the matches and gaps before it add up to that.
-    so_far = Window.partitionBy("document", "format").orderBy("number")
-    places = {}
-    for prefix, lengths in (("", F.col("characters")), ("byte_", F.col("bytes"))):
-        end = F.sum(lengths["gap"] + lengths["span"]).over(so_far).cast("int")
-        places |= {f"{prefix}start": end - lengths["span"], f"{prefix}end": end}
-    return judged.distinct().withColumns(places).select("document", "kind", *places, "is_certain", "votes", "traits")
-
-
-def _matches(docs: DataFrame) -> DataFrame:
-    """Each ``format``'s matches by ``number``, as the ``span`` with the ``gap`` before and the ``next_gap``."""
-    text = F.col("text")
-    signs = {sign: f"sign_{number}" for number, sign in enumerate(dict.fromkeys(each.sign for each in FORMATS))}
-    hinted = docs.select(document().alias("document"), text)
-    hinted = hinted.withColumns({name: text.rlike(sign) for sign, name in signs.items()})
-
-    searches, pairings = {}, []
-    for number, each in enumerate(FORMATS):
-        name = f"spans_{number}"
-        searches[name] = F.when(F.col(signs[each.sign]), F.regexp_extract_all(text, F.lit(each.pattern), 0))
-        pairings.append(F.when(F.size(name) > 0, _named({"spans": F.col(name), "gaps": F.split(text, each.pattern)})))
-    found = hinted.withColumns(searches).select("document", F.posexplode(F.array(*pairings)).alias("format", "found"))
-
-    spans, gaps = F.col("found.spans"), F.col("found.gaps")
-    around = (F.slice(gaps, first, F.size(spans)).alias(name) for first, name in ((1, "gap"), (2, "next_gap")))
-    each_match = F.posexplode(F.arrays_zip(spans.alias("span"), *around)).alias("number", "match")
-    return found.select("document", "format", each_match).select("document", "format", "number", "match.*")
-
-
-def _spans(docs: DataFrame, min_probability: float) -> DataFrame:
-    """The ``spans`` of each ``document`` that has any."""
-    candidates = stored(find_candidates(docs))
-    probability = F.when(F.col("is_certain"), 1.0).otherwise(SpanClassifier.fit(candidates).probability())
-    accepted = candidates.withColumn("probability", probability).where(F.col("probability") >= min_probability)
-
-    widest_first = Window.partitionBy("document").orderBy("start", F.desc("end"), F.desc("is_certain"), "kind")
-    covered = F.zeroifnull(F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1)))
-    listed = accepted.withColumn("covered", covered).where(F.col("is_certain") | (F.col("end") > F.col("covered")))
-    span = F.struct("kind", "start", "end", "byte_start", "byte_end", "is_certain", "probability")
-    ordered = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span.alias("span"))
-    return listed.groupBy("document").agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
+    return docs.withColumn("text", let(_spans(docs, min_probability), partial(_masked, F.col("text"))))
+
+
+def candidates(text: Column) -> Column:
+    """A list of every match of a format in a text: its ``kind``, place, ``is_certain``, ``votes`` and ``traits``."""
+    signs = list(dict.fromkeys(each.sign for each in FORMATS))
+
+    def matches(has_sign: Column) -> Column:
+        by_format = (F.when(has_sign[signs.index(each.sign)], _matches(text, each)) for each in FORMATS)
+        return F.flatten(F.array_compact(F.array(*by_format)))
+
+    def judged(match: Column) -> Column:
+        return _span(match, votes=_named(**labelers.votes(match)), traits=_named(**labelers.traits(match)))
+
+    return F.transform(let(F.array(*map(text.rlike, signs)), matches), judged)
+
+
+def _matches(text: Column, sought: Format) -> Column:
+    """Each match as a ``span`` with its place and the text ``before`` and ``after`` it; null if there is none."""
+
+    def placed(spans: Column, gaps: Column) -> Column:
+        # Spark does not tell where a match ends, but the matches and gaps up to it add up to that.
+        def ends(length: Callable[[Column], Column]) -> Column:
+            return running(F.transform(spans, lambda span, number: length(gaps[number]) + length(span)), add)
+
+        def described(match: Column, number: Column) -> Column:
+            span = match["span"]
+            return _named(
+                kind=F.lit(sought.kind),
+                span=span,
+                start=match["end"] - F.length(span),
+                end=match["end"],
+                byte_start=match["byte_end"] - F.octet_length(span),
+                byte_end=match["byte_end"],
+                is_certain=sought.is_certain(span),
+                before=F.right(gaps[number], F.lit(_CONTEXT_CHARACTERS)),
+                after=F.left(gaps[number + 1], F.lit(_CONTEXT_CHARACTERS)),
+            )
+
+        places = ends(F.length).alias("end"), ends(F.octet_length).alias("byte_end")
+        return F.transform(F.arrays_zip(spans.alias("span"), *places), described)
+
+    def if_any(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, let(F.split(text, sought.pattern), partial(placed, spans)))
+
+    return let(F.regexp_extract_all(text, F.lit(sought.pattern), 0), if_any)
+
+
+def _spans(docs: DataFrame, min_probability: float) -> Column:
+    """A column with the spans in ``text``, prepared by one scan of ``docs``."""
+    found = candidates(F.col("text"))
+    classifier = SpanClassifier.fit(docs.select(F.inline(found)))
+
+    def scored(candidate: Column) -> Column:
+        probability = F.when(candidate["is_certain"], 1.0).otherwise(classifier.probability(candidate))
+        return _span(candidate, probability=probability)
+
+    accepted = F.filter(F.transform(found, scored), lambda span: span["probability"] >= min_probability)
+    widest_first = sorted_by(accepted, lambda span: [span["start"], -span["end"], ~span["is_certain"]])
+    listed = let(widest_first, _without_enclosed)
+    return sorted_by(listed, lambda span: [span["start"], F.array_position(F.lit(list(KINDS)), span["kind"])])
+
+
+def _without_enclosed(spans: Column) -> Column:
+    """Of spans that are ordered by start, the certain ones and those that end later than all before them."""
+
+    def kept(covered: Column) -> Column:
+        return F.filter(spans, lambda span, number: span["is_certain"] | (span["end"] > covered[number]))
+
+    return let(F.array_prepend(running(spans["end"], F.greatest), 0), kept)
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -119,9 +124,13 @@ def _masked(text: Column, spans: Column) -> Column:
         kept = F.zip_with(resumptions, stops, lambda start, end: F.substring(content, start + 1, end - start))
         return F.zip_with(kept, tags, lambda piece, tag: F.array(piece.cast("string"), tag))
 
-    # As a lambda's argument the bytes are fetched once, and a piece of them costs only its own length.
-    return F.array_join(F.flatten(F.transform(F.array(text.cast("binary")), pieces)[0]), "")
+    # A piece of the bytes costs only its own length, while one of the characters is counted out from the start.
+    return F.when(F.size(spans) > 0, F.array_join(F.flatten(let(text.cast("binary"), pieces)), "")).otherwise(text)
+
+
+def _span(match: Column, **further: Column) -> Column:
+    return _named(**{name: match[name] for name in _SPAN_FIELDS}, **further)
 
 
-def _named(fields: dict[str, Column]) -> Column:
+def _named(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))

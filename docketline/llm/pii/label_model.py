@@ -34,8 +34,10 @@ _TOLERANCE = 1e-9
 class SpanClassifier:
     reliabilities: dict[str, dict[str, float]]
     """By kind and labeler, the estimated share of its votes that are right."""
+    inputs: list[tuple[str, str]]
+    """The votes and traits, each as the field of a candidate that holds it and its name there."""
     weights: dict[str, list[float]]
-    """By kind, the log-odds of each vote and each trait, and last a constant."""
+    """By kind, the log-odds of each input, and last a constant."""
 
     @classmethod
     def fit(cls, candidates: DataFrame) -> SpanClassifier:
@@ -54,12 +56,14 @@ class SpanClassifier:
             start = np.concatenate([_log_odds(reliability), np.zeros(len(traits)), [_log_odds(_UNVOTED_LABEL)]])
             reliabilities[kind] = dict(zip(labelers, reliability.tolist()))
             weights[kind] = _logistic_regression(features, labels, counts, start).tolist()
-        return cls(reliabilities, weights)
+        inputs = [(field, name) for field, names in (("votes", labelers), ("traits", traits)) for name in names]
+        return cls(reliabilities, inputs, weights)
 
-    def probability(self) -> Column:
+    def probability(self, candidate: Column) -> Column:
         """How likely a candidate is to be personal data."""
-        of_kind = F.create_map(*(F.lit(part) for entry in self.weights.items() for part in entry))[F.col("kind")]
-        terms = F.zip_with(of_kind, F.array("votes.*", "traits.*", F.lit(1)), lambda weight, value: weight * value)
+        by_kind = F.create_map(*(F.lit(part) for entry in self.weights.items() for part in entry))
+        values = F.array(*(candidate[field][name] for field, name in self.inputs), F.lit(1))
+        terms = F.zip_with(by_kind[candidate["kind"]], values, lambda weight, value: weight * value)
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 

@@ -1,6 +1,6 @@
 """Fallible rules that vote on a candidate span: 1 for personal data, -1 against, 0 to abstain.
 
-They are column expressions over the span's ``kind``, its text ``span``, and the text ``before`` and
+They are column expressions over a match: its ``kind``, its text ``span``, and the text ``before`` and
 ``after`` it. None is trusted by hand: ``label_model`` learns how reliable each is for each kind.
 """
 
@@ -21,13 +21,14 @@ _USUAL_LAYOUTS = {
 }
 
 
-def votes() -> dict[str, Column]:
-    return {name: F.zeroifnull(vote) for name, vote in (_regex_votes() | _gazetteer_votes() | _context_votes()).items()}
+def votes(match: Column) -> dict[str, Column]:
+    opinions = _regex_votes(match) | _gazetteer_votes(match) | _context_votes(match)
+    return {name: F.zeroifnull(vote) for name, vote in opinions.items()}
 
 
-def traits() -> dict[str, Column]:
+def traits(match: Column) -> dict[str, Column]:
     """Properties, 0 or 1, on which no rule has an opinion. Only the final classifier learns what they mean."""
-    span, before, after = F.col("span"), F.col("before"), F.col("after")
+    span, before, after = match["span"], match["before"], match["after"]
     found = {
         "is_long": F.length(span) >= 32,
         "is_grouped": span.rlike("[ -]"),
@@ -38,51 +39,54 @@ def traits() -> dict[str, Column]:
     return {name: holds.cast("int") for name, holds in found.items()}
 
 
-def _regex_votes() -> dict[str, Column]:
-    span = F.col("span")
+def _regex_votes(match: Column) -> dict[str, Column]:
+    span = match["span"]
     checks = {
         "ip": formats.is_ip_address(span),
         "card": formats.is_card_number(span),
         # Having the right number of digits says little, so this check can only object.
-        "phone": F.nullif(formats.is_phone_number(span), F.lit(True)),
+        "phone": F.when(~formats.is_phone_number(span), False),
         "ssn": formats.is_social_security_number(span),
         "iban": formats.is_iban(span),
     }
-    is_embedded = F.col("before").rlike(r"(?:\w|[0-9][.-])\z") | F.col("after").rlike(r"\A(?:\w|[.-][0-9])")
+    is_embedded = match["before"].rlike(r"(?:\w|[0-9][.-])\z") | match["after"].rlike(r"\A(?:\w|[.-][0-9])")
     return {
-        "validity": _either_way(_by_kind(checks)),
-        "layout": _in_favour(_by_kind({kind: span.rlike(layout) for kind, layout in _USUAL_LAYOUTS.items()})),
+        "validity": _either_way(_by_kind(match, checks)),
+        "layout": _in_favour(_by_kind(match, {kind: span.rlike(layout) for kind, layout in _USUAL_LAYOUTS.items()})),
         "embedded": -_in_favour(is_embedded),
         "monotonous": -_in_favour(span.rlike(r"(\w)(?:[ .-]?\1){7}|\A(\p{L}++) \2\z")),
     }
 
 
-def _gazetteer_votes() -> dict[str, Column]:
-    span = F.lower("span")
+def _gazetteer_votes(match: Column) -> dict[str, Column]:
+    span = F.lower(match["span"])
     begins_well = {kind: span.rlike(rf"\A{_any_of(starts)}") for kind, starts in gazetteers.BEGINNINGS.items()}
     begins_well["name"] = F.substring_index(span, " ", 1).isin(gazetteers.GIVEN_NAMES)
     ends_well = {kind: span.rlike(rf"\P{{L}}{_any_of(words)}\z") for kind, words in gazetteers.LAST_WORDS.items()}
-    beginning = _by_kind(begins_well)
+    beginning = _by_kind(match, begins_well)
     # Only the list of card issuers is complete enough for a miss to count against a span.
     return {
-        "beginning": F.when(F.col("kind") == "card", _either_way(beginning)).otherwise(_in_favour(beginning)),
-        "last_word": _in_favour(_by_kind(ends_well)),
+        "beginning": F.when(match["kind"] == "card", _either_way(beginning)).otherwise(_in_favour(beginning)),
+        "last_word": _in_favour(_by_kind(match, ends_well)),
         "placeholder": -_in_favour(span.isin(*gazetteers.PLACEHOLDERS)),
     }
 
 
-def _context_votes() -> dict[str, Column]:
+def _context_votes(match: Column) -> dict[str, Column]:
+    before = F.lower(match["before"])
+
     def announced_by(words: Iterable[str]) -> Column:
-        return F.lower("before").rlike(rf"(?<!\p{{L}}){_any_of(words)}(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*\z")
+        return before.rlike(rf"(?<!\p{{L}}){_any_of(words)}(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*\z")
 
+    cued = {kind: announced_by(words) for kind, words in gazetteers.CUES.items()}
     return {
-        "cue": _in_favour(_by_kind({kind: announced_by(words) for kind, words in gazetteers.CUES.items()})),
+        "cue": _in_favour(_by_kind(match, cued)),
         "counter_cue": -_in_favour(announced_by(gazetteers.COUNTER_CUES)),
     }
 
 
-def _by_kind(opinions: Mapping[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("kind") == kind, opinion) for kind, opinion in opinions.items()))
+def _by_kind(match: Column, opinions: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(match["kind"] == kind, opinion) for kind, opinion in opinions.items()))
 
 
 def _in_favour(holds: Column) -> Column:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from docketline.llm import queries
 from docketline.llm.pii.detection import find_personal_data, mask_personal_data
@@ -79,7 +80,8 @@ def test_reliabilities_are_recovered_from_agreement_alone(spark):
     candidates = spark.createDataFrame(rows, schema)
     classifier = SpanClassifier.fit(candidates)
     assert classifier.reliabilities["name"] == pytest.approx(reliabilities, abs=0.04)
-    assert candidates.where((classifier.probability() > 0.5) == candidates["truth"]).count() > 0.93 * len(rows)
+    is_accepted = classifier.probability(F.struct(*candidates.columns)) > 0.5
+    assert candidates.where(is_accepted == candidates["truth"]).count() > 0.93 * len(rows)
 
 
 def test_null_ids_repeated_rows_and_further_columns(table):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from docketline.llm import queries
-from docketline.llm.pii.detection import find_candidates
+from docketline.llm.pii.detection import find_personal_data, mask_personal_data
 from tests.support import configured
 
 
@@ -36,9 +36,10 @@ def test_decontamination_shuffles_no_fingerprint_and_stays_in_the_jvm(spark, odd
     assert not re.search(r"Python|Arrow|hashpartitioning\(k#", plan)
 
 
-def test_candidates_for_personal_data_come_from_one_scan_in_the_jvm(spark, odd_corpus_dir, plan_of):
-    plan = plan_of(find_candidates(queries.read_table(spark, odd_corpus_dir, "documents")))
-    assert not re.search("Python|Arrow", plan) and plan.count("FileScan") == 1
+@pytest.mark.parametrize("operator", [find_personal_data, mask_personal_data])
+def test_personal_data_is_handled_in_the_jvm_and_inside_the_row(spark, odd_corpus_dir, plan_of, operator):
+    plan = plan_of(operator(queries.read_table(spark, odd_corpus_dir, "documents")))
+    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("FileScan") == 1
 
 
 def test_removing_passages_shuffles_the_texts_once(spark, odd_corpus_dir, plan_of):
