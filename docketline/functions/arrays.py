@@ -1,11 +1,18 @@
 """Operations on a list inside a row that cost no more than sorting it, however long it is."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketline.functions.columns import ColumnOrName
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once. Inside a lambda, Spark would compute it for every mention."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def sorted_distinct(structs: ColumnOrName) -> Column:
     """The structs in ascending order, each once. Null fields equal each other.
 
@@ -15,8 +22,7 @@ def sorted_distinct(structs: ColumnOrName) -> Column:
     def without_repeats(ordered: Column) -> Column:
         return F.filter(ordered, lambda item, index: ~item.eqNullSafe(F.get(ordered, index - 1)))
 
-    # As a lambda's argument the list is sorted once; written into the filter, it would be sorted per item.
-    return F.transform(F.array(F.sort_array(structs)), without_repeats)[0]
+    return let(F.sort_array(structs), without_repeats)
 
 
 def neighbours(items: str) -> Column:
