@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once. Inside a lambda, Spark would compute it for every mention."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each value combined with all before it, by an associative function for which zero is neutral.
 

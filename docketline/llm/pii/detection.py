@@ -12,7 +12,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketline.llm.lists import let, running, sorted_by
+from docketline.functions.arrays import let
+from docketline.llm.lists import running, sorted_by
 from docketline.llm.pii import labelers
 from docketline.llm.pii.formats import FORMATS, KINDS, Format
 from docketline.llm.pii.label_model import SpanClassifier
