@@ -39,10 +39,22 @@ def connected_components(links: DataFrame, is_thinned: bool = False) -> DataFram
 def as_stars(links: np.ndarray) -> np.ndarray:
     """The fewest links that connect the same nodes as two rows of ends do: each node's to the smallest in reach."""
     nodes, ends = np.unique(links, return_inverse=True)
-    roots = nodes[_smallest_reachable(len(nodes), *ends.reshape(links.shape))]
+    roots = nodes[smallest_reachable(len(nodes), *ends.reshape(links.shape))]
     return np.array([nodes, roots])[:, nodes != roots]
 
 
+def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of some nodes that are numbered from 0, the smallest one that the links lead to."""
+    parents = np.arange(n_nodes)
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        left, right = parents[left], parents[right]
+    return parents
+
+
 def _has_only_stars(forest: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and children."""
     roles = forest.select(F.posexplode(F.array("root", "node")).alias("is_child", "member"))
@@ -58,14 +70,3 @@ def _local_stars(batches: Batches) -> Iterator[Columns]:
     for chunk in whole_groups(batches, ["node"], _LINKS_PER_CHUNK):
         nodes, roots = as_stars(np.array([chunk["node"].to_numpy(), chunk["root"].to_numpy()]))
         yield {"node": nodes, "root": roots}
-
-
-def _smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    parents = np.arange(n_nodes)
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(grandparents := parents[parents], parents):
-            parents = grandparents
-        left, right = parents[left], parents[right]
-    return parents

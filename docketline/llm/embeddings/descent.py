@@ -3,13 +3,17 @@
 After Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity
 measures" (2011). Every point keeps a list of the nearest points met so far. In each pass, a sample of a
 point's neighbours and reverse neighbours forms a small *pool*, whose members are compared with each other
-and improve each other's lists. The first pools are runs of points in a few random-projection orders.
+and improve each other's lists. The first pools are longer runs of points in a few random-projection orders.
 
 A list whose places are all taken by *links*, neighbours at or above the threshold, is saturated and
 doubles, so a link is never displaced. After each pass the recall is audited against an exact search for a
-sample of the points, and while it falls short, fresh projections join the next pass.
+sample of the points. While it falls short, the next pass follows all neighbours and adds fresh projections.
+Once it is met, passes follow the neighbours within twice the threshold's angle, as far as two links reach.
+
+A vector is shuffled once for each pool that it joins, which costs far more than comparing it there.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketline.functions.columns import quotient
+from docketline.llm.components import smallest_reachable
 from docketline.llm.embeddings.points import unit_blocks
 from docketline.llm.kernels.chunks import whole_groups
 from docketline.llm.ranks import with_rank
@@ -38,7 +43,8 @@ class Descent:
     neighbours: int = 8
     """The places that a list has at first."""
     pool_size: int = 24
-    projections: int = 8
+    """The members of a pool of neighbours. A run of a projection has the square of this."""
+    projections: int = 4
     audit_size: int = 2_048
     """How many points are searched exactly. Their vectors are the only ones that are broadcast."""
     target_recall: float = 0.99
@@ -53,22 +59,22 @@ class NeighbourGraph:
     links: DataFrame
     """``point`` and ``other`` for each link, in both directions."""
     lists: DataFrame
-    """For each ``point``: ``n_links``, the ``others`` in its remaining places, and the ``floor`` to beat."""
+    """For each ``point``: ``n_links``, the ``runners_up`` in its remaining places, and the ``floor`` to beat."""
 
 
 def descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[NeighbourGraph, float]:
     """The refined graph, and its audited recall: 1 if no audited point has any link."""
     truth = _audit_sample(points, threshold, descent)
-    floors = points.withColumn("floor", F.lit(_BELOW_ANY_COSINE))
-    met = _compare(floors, _projected_pools(points, descent, 0), threshold, descent)
-    edges, graph = _keep_nearest(met, threshold, descent)
+    pools = _projected_pools(points, descent, 0).withColumn("floor", F.lit(_BELOW_ANY_COSINE))
+    edges, graph = _keep_nearest(_compare(points, pools, threshold, descent), descent)
     found, recall = _progress(graph, truth, descent)
     for number in range(1, descent.max_passes + 1):
-        pools = _neighbour_pools(graph, descent, number)
         if recall < descent.target_recall:
-            pools = pools.union(_projected_pools(points, descent, number))
-        floors = points.join(graph.lists.select("point", "floor"), "point", "left").fillna(_BELOW_ANY_COSINE, "floor")
-        edges, graph = _keep_nearest(edges.union(_compare(floors, pools, threshold, descent)), threshold, descent)
+            pools = _neighbour_pools(graph, descent, number).union(_projected_pools(points, descent, number))
+        else:
+            pools = _neighbour_pools(graph, descent, number, min_similarity=math.cos(2 * math.acos(threshold)))
+        pools = lookup(pools, graph.lists.select("point", "floor"), ["point"]).fillna(_BELOW_ANY_COSINE, "floor")
+        edges, graph = _keep_nearest(edges.union(_compare(points, materialize(pools), threshold, descent)), descent)
         found_before, (found, recall) = found, _progress(graph, truth, descent)
         if recall >= descent.target_recall and found - found_before <= descent.min_gain * found:
             break
@@ -82,13 +88,16 @@ def _projected_pools(points: DataFrame, descent: Descent, number: int) -> DataFr
     # Points that no plane separates are shuffled anew each time, or they would always form the same pools.
     order = ("projection", "group", "signature", F.xxhash64(F.lit(number), "projection", "point"), "point")
     ranked = with_rank(map_batches(points.select(*_VECTOR), sign, schema), *order)
-    # These pools are numbered below zero, and those of neighbours like their points.
-    return ranked.select((-1 - quotient("rank", descent.pool_size)).alias("pool"), "point")
+    # These pools are numbered below zero, and those of neighbours like their points. Each projection starts a new one.
+    return ranked.select((-1 - F.col("projection") - quotient("rank", descent.pool_size**2)).alias("pool"), "point")
 
 
-def _neighbour_pools(graph: NeighbourGraph, descent: Descent, number: int) -> DataFrame:
+def _neighbour_pools(
+    graph: NeighbourGraph, descent: Descent, number: int, min_similarity: float = _BELOW_ANY_COSINE
+) -> DataFrame:
     """For each point, a pool with a fresh sample of those on its list and those that list it."""
-    listed = graph.links.union(graph.lists.select("point", F.explode("others")))
+    runners_up = graph.lists.select("point", F.inline("runners_up")).where(F.col("similarity") >= min_similarity)
+    listed = graph.links.union(runners_up.select("point", "other"))
     both_ways = F.arrays_zip(F.array("point", "other").alias("pool"), F.array("other", "point").alias("point"))
     drawn = Window.partitionBy("pool").orderBy(F.xxhash64(F.lit(descent.seed), F.lit(number), "pool", "point"))
     members = listed.select(F.inline(both_ways)).withColumn("rank", F.dense_rank().over(drawn))
@@ -96,21 +105,26 @@ def _neighbour_pools(graph: NeighbourGraph, descent: Descent, number: int) -> Da
 
 
 def _compare(points: DataFrame, pools: DataFrame, threshold: float, descent: Descent) -> DataFrame:
-    """``point``, ``other`` and ``similarity`` where a pool holds a link or a better neighbour for a member."""
-    members = lookup(pools, points.select(*_VECTOR, "floor"), ["point"], "inner")
-    join = partial(_local_joins, threshold=threshold, neighbours=descent.neighbours)
-    schema = "point BIGINT, other BIGINT, similarity DOUBLE"
-    return map_batches(members.repartition("pool").sortWithinPartitions("pool", "group"), join, schema)
+    """A ``point`` and an ``other`` where a pool holds a link for a member, or a neighbour above its ``floor``.
+
+    ``is_link`` is decided in double precision. The ``similarity`` only orders a list, for which a float will do.
+    """
+    members = lookup(pools, points.select(*_VECTOR), ["point"], "inner")
+    join = partial(_local_joins, threshold=threshold, descent=descent)
+    schema = "point BIGINT, other BIGINT, is_link BOOLEAN, similarity FLOAT"
+    # A crowd's links are chosen by their order, which must be the same when a task is run again.
+    return map_batches(members.repartition("pool").sortWithinPartitions("pool", "group", "point"), join, schema)
 
 
-def _keep_nearest(met: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, NeighbourGraph]:
+def _keep_nearest(met: DataFrame, descent: Descent) -> tuple[DataFrame, NeighbourGraph]:
     """Store all links and each point's nearest other neighbours, and lay them out as lists."""
-    is_link = F.col("similarity") >= threshold
+    is_link = F.col("is_link")
     # Each link is ranked by itself, so none is cut and a point with very many gathers them in no one task.
-    nearest = Window.partitionBy("point", F.when(is_link, F.col("other"))).orderBy(F.desc("similarity"), "other")
-    distinct = met.groupBy("point", "other").agg(F.max("similarity").alias("similarity"))
+    placed = met.withColumn("link", F.when(is_link, F.col("other"))).repartition("point", "link")
+    nearest = Window.partitionBy("point", "link").orderBy(F.desc("similarity"), "other")
+    distinct = placed.groupBy("point", "link", "other", "is_link").agg(F.max("similarity").alias("similarity"))
     ranked = distinct.withColumn("rank", F.row_number().over(nearest))
-    edges = materialize(ranked.where(F.col("rank") <= descent.neighbours).drop("rank"))
+    edges = materialize(ranked.where(F.col("rank") <= descent.neighbours).select(*met.columns))
 
     runners_up = F.sort_array(F.collect_list(F.when(~is_link, F.struct("similarity", "other"))), asc=False)
     lists = edges.groupBy("point").agg(F.count_if(is_link).alias("n_links"), runners_up.alias("runners_up"))
@@ -120,10 +134,10 @@ def _keep_nearest(met: DataFrame, threshold: float, descent: Descent) -> tuple[D
     lists = lists.select(
         "point",
         "n_links",
-        F.slice("runners_up.other", 1, free_places).alias("others"),
+        F.slice("runners_up", 1, free_places).alias("runners_up"),
         F.get("runners_up.similarity", free_places - 1).alias("floor"),
     )
-    return edges, NeighbourGraph(edges.where(is_link).select("point", "other"), lists)
+    return edges, NeighbourGraph(edges.where(is_link).select("point", "other"), materialize(lists))
 
 
 def _audit_sample(points: DataFrame, threshold: float, descent: Descent) -> DataFrame:
@@ -162,17 +176,36 @@ def _signatures(batches: Batches, seed: tuple[int, int], projections: int) -> It
         }
 
 
-def _local_joins(batches: Batches, threshold: float, neighbours: int) -> Iterator[Columns]:
+def _local_joins(batches: Batches, threshold: float, descent: Descent) -> Iterator[Columns]:
     for chunk in whole_groups(batches, ["pool"], _ROWS_PER_CHUNK):
         points, floors, offers = chunk["point"].to_numpy(), chunk["floor"].to_numpy(), []
         for rows, units in unit_blocks(chunk, ["pool", "group"]):
-            # A pool that spans the end of one projection and the start of the next can hold a point twice.
-            similarities = np.where(points[rows, None] == points[rows], _BELOW_ANY_COSINE, units @ units.T)
-            first_loser = np.sort(similarities)[:, -min(neighbours + 1, len(units))]
-            improves = similarities > np.maximum(floors[rows], first_loser)[:, None]
-            members, others = np.nonzero(improves | (similarities >= threshold))
-            offers.append((points[rows][members], points[rows][others], similarities[members, others]))
-        yield dict(zip(("point", "other", "similarity"), map(np.concatenate, zip(*offers))))
+            similarities = units @ units.T
+            np.fill_diagonal(similarities, _BELOW_ANY_COSINE)
+            linked, rounded = similarities >= threshold, similarities.astype(np.float32)
+            first_loser = np.sort(rounded)[:, -min(descent.neighbours + 1, len(units))]
+            improves = ~linked & (rounded > np.maximum(floors[rows], first_loser)[:, None])
+            offered = np.nonzero(improves | _links_to_list(linked, descent.pool_size))
+            offers.append((*(points[rows][end] for end in offered), linked[offered], rounded[offered]))
+        yield dict(zip(("point", "other", "is_link", "similarity"), map(np.concatenate, zip(*offers))))
+
+
+def _links_to_list(linked: np.ndarray, poolful: int) -> np.ndarray:
+    """As few of a pool's links as leave its members connected as before, and each with a poolful or all of its own.
+
+    A member that loses any is therefore crowded, and ``crowds`` counts all of its links exactly.
+    """
+    degrees = linked.sum(axis=1, keepdims=True)
+    if degrees.max() <= poolful:
+        return linked
+    # Each member takes the next partners on either side, as in a ring, so that most of them take it in return.
+    numbers = linked.cumsum(axis=1)
+    kept = linked & ((numbers - numbers.diagonal()[:, None] - 1 + poolful // 2) % np.maximum(degrees, 1) < poolful)
+    roots = smallest_reachable(len(linked), *np.nonzero(kept))
+    left, right = np.nonzero(linked & (roots[:, None] < roots))
+    _, bridges = np.unique(roots[left] * len(roots) + roots[right], return_index=True)
+    kept[left[bridges], right[bridges]] = True
+    return kept | kept.T
 
 
 def _exact_links(batches: Batches, sample: Broadcast, threshold: float) -> Iterator[Columns]:

@@ -1,9 +1,12 @@
+import math
+
 import pytest
 
 from docketline.llm import queries
 from docketline.llm.embeddings import crowds
 from docketline.llm.embeddings.dedup import near_duplicate_embeddings
-from docketline.llm.embeddings.descent import Descent
+from docketline.llm.embeddings.descent import Descent, descend
+from docketline.llm.embeddings.points import distinct_points
 from tests.llm import brute_force, made_up
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -39,6 +42,18 @@ def test_multiples_of_one_vector_are_joined_up_although_they_fill_whole_pools(ta
     assert groups.rows.select("n_links", "component_id").distinct().collect() == [(size - 1, 0)]
 
 
+def test_one_link_joins_two_crowds_whose_other_links_are_not_all_listed(table):
+    step, gap = 1e-3, math.acos(0.98) - 5e-4
+    angles = [*(-number * step for number in range(150)), *(gap + number * step for number in range(150))]
+    vectors = table("embeddings", embeddings([[[math.cos(angle), math.sin(angle)] for angle in angles]]))
+    graph, _ = descend(distinct_points(vectors), 0.98, Descent(projections=1, max_passes=0))
+    assert graph.links.count() < 2 * Descent().pool_size * len(angles)
+
+    expected = brute_force.embedding_groups(rows_of(vectors))
+    assert sorted(row["n_links"] for row in expected) == [149] * 298 + [150] * 2
+    assert_same_rows(near_duplicate_embeddings(vectors).rows, expected)
+
+
 def test_the_audit_reports_a_poor_search_and_further_passes_improve_it(table):
     vectors = table("embeddings", embeddings([made_up.family(2, 0.12, seed) for seed in range(1_000)]))
 
