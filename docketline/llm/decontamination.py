@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketline.llm.summaries import stored
-from docketline.llm.texts import columns_of, document, or_empty, with_findings, word_count
+from docketline.llm.texts import document, or_empty, without, word_count
 from docketline.sources.scratch import materialize
 
 # All of ASCII but letters and digits separates words.
@@ -56,9 +56,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, gram:
     """The rows in which ``benchmark_overlap`` hits no word, unchanged."""
     # Without their ids, items that share a phrase collapse, and a document meets that phrase once.
     unnamed = items.select(F.lit(0).alias("item_id"), "text")
-    contaminated = stored(_hits(docs, unnamed, window, gram, MAX_BROADCAST_BYTES).select("document"))
-    rows, found = with_findings(docs, contaminated)
-    return rows.where(found.isNull()).select(*columns_of(docs))
+    return without(docs, stored(_hits(docs, unnamed, window, gram, MAX_BROADCAST_BYTES).select("document")))
 
 
 def _hits(docs: DataFrame, items: DataFrame, window: int, gram: int, max_broadcast_bytes: int) -> DataFrame:

@@ -30,7 +30,7 @@ from docketline.llm.kernels.hashing import string_hashes
 from docketline.llm.kernels.runs import positions_in, run_starts
 from docketline.llm.kernels.words import split_words
 from docketline.llm.summaries import stored
-from docketline.llm.texts import columns_of, document, one_row_each
+from docketline.llm.texts import columns_of, document, one_row_each, without
 from docketline.llm.workers import Batches, Columns, map_batches, map_texts
 from docketline.operators.joins import lookup
 
@@ -65,12 +65,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id, null counting last."""
+    """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id, null counting last.
+
+    The texts are joined only to the exceptions, the documents that go or are repeated, and so stay where they
+    are as long as Spark can broadcast that list.
+    """
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), document().alias("document"))
     prints = stored(docs.select(precedence.alias("row"), simhash("text", shingle_words).alias("fingerprint")))
-    firsts = _with_smallest(prints, "row", max_distance).where(F.col("row") == F.col("smallest"))
-    kept, _ = one_row_each(docs, stored(firsts.groupBy("row.document").agg(F.count("*").alias("n_rows"))))
-    return kept.select(*columns_of(docs))
+    by_document = _with_smallest(prints, "row", max_distance).groupBy("row.document")
+    verdicts = by_document.agg(F.every(F.col("row") == F.col("smallest")).alias("stays"), F.count("*").alias("n_rows"))
+    exceptions = stored(verdicts.where("NOT stays OR n_rows > 1").select("document", "stays"))
+    repeated, _ = one_row_each(docs, exceptions.where("stays"))
+    return without(docs, exceptions).union(repeated.select(*columns_of(docs)))
 
 
 def close_pairs(

@@ -51,6 +51,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, *further: str, how: str
     return docs.join(findings.select(F.struct("*").alias(name)), document(*further) == found["document"], how), found
 
 
+def without(docs: DataFrame, listed: DataFrame, *further: str) -> DataFrame:
+    """The rows whose ``document(*further)`` is not in a stored list."""
+    return docs if listed.isEmpty() else with_findings(docs, listed.select("document"), *further, how="left_anti")[0]
+
+
 def columns_of(rows: DataFrame) -> list[Column]:
     """All columns of a table, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
@@ -59,11 +64,9 @@ def columns_of(rows: DataFrame) -> list[Column]:
 def one_row_each(docs: DataFrame, findings: DataFrame, *further: str) -> tuple[DataFrame, Column]:
     """As ``with_findings``, for a stored table of findings, keeping one row of each document that has any.
 
-    ``n_rows`` in the findings says how often a document is repeated. Texts are grouped only if one is.
+    This groups their texts, so list only the documents that are repeated. With none, ``docs`` is not read.
     Of rows that differ only in other columns, the one stays whose values come first when written out.
     """
-    rows, found = with_findings(docs, findings, *further, how="inner")
-    if findings.where("n_rows > 1").isEmpty():
-        return rows, found
+    rows, found = with_findings(docs, findings.limit(0) if findings.isEmpty() else findings, *further, how="inner")
     first = F.min_by(F.struct("*"), F.struct(*columns_of(docs.drop("text"))).cast("string"))
     return rows.groupBy(found["document"]).agg(first.alias("row")).select("row.*"), found
