@@ -6,8 +6,12 @@ and a seeded draw says which.
 
 The knapsack sees only a source's distinct lengths, fewer than the root of twice its words. The draw runs
 in ``LOTS`` separate lots for each length, so neither a large source nor a text with many copies fills a task.
+
+The draw is an order, so its whole outcome is one *cut-off* for each source and length. Each row can be held
+against that where it lies, and the mix is taken without moving any text.
 """
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,12 +22,15 @@ from pyspark.sql import functions as F
 from docketline.llm.kernels.knapsack import fit_budget
 from docketline.llm.ranks import with_rank
 from docketline.llm.summaries import stored
-from docketline.llm.texts import columns_of, document, one_row_each, word_count
+from docketline.llm.texts import columns_of, document, one_row_each, with_findings, without, word_count
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
 from docketline.sources.scratch import materialize
 
 LOTS = 1024
+MAX_BROADCAST_BYTES = 64 << 20
+
+_BYTES_PER_CUTOFF = 160
 
 
 @dataclass(frozen=True)
@@ -51,15 +58,27 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     return _plan(docs, recipe, size).select("document.doc_id", "source", "size", "source_size", "target", "copies")
 
 
-def take_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
+def take_mix(
+    docs: DataFrame, recipe: Recipe, size: Column | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """The mix itself: a row for each copy that ``plan_mix`` takes, numbered from 1 in ``copy``.
 
-    That column replaces one of its name. Rows that agree in id, text and source are numbered as one document.
+    That column replaces one of its name. Rows that agree in id, text and source are numbered as one document,
+    and only their texts are shuffled. If the cut-offs exceed ``max_broadcast_bytes``, all texts are joined to
+    the plan by document instead, with the same result.
     """
-    plan = _plan(docs, recipe, size)
-    taken = plan.groupBy("document").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-    rows, found = one_row_each(docs, stored(taken.where("copies > 0")), "source")
-    return rows.select(*columns_of(docs.drop("copy")), F.explode(F.sequence(F.lit(1), found["copies"])).alias("copy"))
+
+    def copied(rows: DataFrame, copies: Column) -> DataFrame:
+        numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
+        return rows.select(*columns_of(docs.drop("copy")), F.explode(numbers).alias("copy"))
+
+    by_document = _plan(docs, recipe, size).groupBy("document", "source", "size")
+    plan = stored(by_document.agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows")))
+    repeated = materialize(plan.where("n_rows > 1").select("document", "copies"))
+    single = without(docs, repeated, "source")
+    of_single = copied(*_with_copies(single, plan.where("n_rows = 1"), size, recipe.seed, max_broadcast_bytes))
+    rows, found = one_row_each(docs, repeated, "source")
+    return of_single.union(copied(rows, found["copies"]))
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -90,12 +109,42 @@ def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Seque
     return with_rank(sources, F.asc_nulls_last("source")).withColumn("weight", in_turn)
 
 
-def _plan(docs: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
+def _source_and_size(size: Column | None) -> tuple[Column, Column]:
     size = word_count("text") if size is None else F.zeroifnull(size).cast("bigint")
-    key, source = document("source").alias("document"), F.col("source").cast("string")
-    sized = stored(docs.select(key, source, size.alias("size")))
-    draw = F.xxhash64(F.lit(recipe.seed), "document")
-    drawn = sized.withColumns({"draw": draw, "lot": F.pmod(draw, F.lit(LOTS))})
+    return F.col("source").cast("string").alias("source"), size.alias("size")
+
+
+def _lot_and_draw(key: Column, seed: int) -> tuple[Column, Column]:
+    """The documents of one source and size are drawn in the order of these two, and then of their keys."""
+    draw = F.xxhash64(F.lit(seed), key)
+    return F.pmod(draw, F.lit(LOTS)).alias("lot"), draw.alias("draw")
+
+
+def _with_copies(
+    docs: DataFrame, plan: DataFrame, size: Column | None, seed: int, max_broadcast_bytes: int
+) -> tuple[DataFrame, Column]:
+    """Rows of which none is repeated, and a column with the copies that their stored plan takes."""
+
+    def turn(key: Column) -> Column:
+        return F.struct(*_lot_and_draw(key, seed), key.alias("document"))
+
+    # Up to the last document with the most copies, all have that many. The later ones have one less.
+    last = F.max(F.struct("copies", turn(F.col("document")).alias("turn"))).alias("last")
+    cutoffs = stored(plan.groupBy(F.struct("source", "size").alias("length")).agg(last))
+    n_bytes = F.zeroifnull(F.sum(_BYTES_PER_CUTOFF + 2 * F.zeroifnull(F.octet_length("length.source"))))
+    if cutoffs.agg(n_bytes).first()[0] > max_broadcast_bytes:
+        rows, found = with_findings(docs, plan.where("copies > 0").select("document", "copies"), "source", how="inner")
+        return rows, found["copies"]
+
+    name = f"cutoff_{uuid.uuid4().hex}"
+    cutoff, cutoffs = F.col(name), F.broadcast(cutoffs.select(F.struct("*").alias(name)))
+    rows = docs.join(cutoffs, F.struct(*_source_and_size(size)) == cutoff["length"])
+    return rows, cutoff["last"]["copies"] - (turn(document("source")) > cutoff["last"]["turn"]).cast("bigint")
+
+
+def _plan(docs: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
+    sized = stored(docs.select(document("source").alias("document"), *_source_and_size(size)))
+    drawn = sized.select("*", *_lot_and_draw(F.col("document"), recipe.seed))
 
     lots = stored(drawn.groupBy("source", "size", "lot").count())
     sources = lots.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))

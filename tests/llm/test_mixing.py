@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketline.llm import queries
-from docketline.llm.mixing import Recipe, plan_mix, take_mix
+from docketline.llm.mixing import MAX_BROADCAST_BYTES, Recipe, plan_mix, take_mix
 from tests.llm import brute_force, made_up
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -48,6 +48,16 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_partitions(table):
     )
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_the_mix_is_the_plan_whether_or_not_the_cutoffs_are_broadcast(table, max_broadcast_bytes):
+    rows = made_up.documents(["w " * (number % 4) for number in range(6_000)], ("hot", "hot", None, "cold", "unwanted"))
+    docs = table("documents", [*rows, *rows[:40], *({"text": f"no id {n}", "source": "hot"} for n in range(30))])
+    recipe = Recipe({"hot": 1, "cold": 2, None: 1}, volume=0.7, max_epochs=2)
+    plan, mix = rows_of(plan_mix(docs, recipe)), rows_of(take_mix(docs, recipe, None, max_broadcast_bytes))
+    planned = Counter((row["doc_id"], row["size"]) for row in plan for _ in range(row["copies"]))
+    assert Counter((row["doc_id"], len(row["text"].split())) for row in mix) == planned
+
+
 def test_null_ids_repeated_rows_and_further_columns(table):
     rows = [{"doc_id": doc_id, "text": text} for doc_id in (None, None, 1, 1) for text in ("a b", None)]
     docs = made_up.with_clashing_columns(table("documents", rows)).withColumn("copy", F.lit("replaced"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from docketline.llm import queries
+from docketline.llm.mixing import take_mix
 from docketline.llm.pii.detection import find_personal_data, mask_personal_data
 from tests.support import configured
 
@@ -42,6 +43,11 @@ def test_personal_data_is_handled_in_the_jvm_and_inside_the_row(spark, odd_corpu
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("FileScan") == 1
 
 
+def test_the_mix_is_taken_without_shuffling_any_text(spark, odd_corpus_dir, plan_of):
+    plan = plan_of(take_mix(queries.read_table(spark, odd_corpus_dir, "documents"), queries.MIX))
+    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
+
+
 def test_removing_passages_shuffles_the_texts_once(spark, odd_corpus_dir, plan_of):
     plan = plan_of(queries.repeated_passages(spark, odd_corpus_dir))
     assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text#", plan)) == 2
