@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketline.llm.embeddings.points import unit_blocks
+from docketline.llm.embeddings.points import ROUNDING_MARGIN, unit_blocks
 from docketline.llm.kernels.chunks import whole_groups
 from docketline.llm.workers import Batches, Columns, map_batches
 from docketline.operators.joins import lookup
@@ -22,7 +22,6 @@ from docketline.sources.scratch import materialize
 
 TILE_POINTS = 1_024
 
-_ROUNDING_MARGIN = 1e-9
 _TILE = ("root", "among_core", "seeker_block", "target_block")
 
 
@@ -44,7 +43,7 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     means = components.groupBy("root", "axis").agg(F.avg(F.col("value") / F.col("norm")).alias("mean"))
     centres = means.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
     cosine = F.try_divide(_dot("vector", "centre") / F.col("norm"), F.sqrt(_dot("centre", "centre")))
-    is_core = F.zeroifnull(cosine) >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    is_core = F.zeroifnull(cosine) >= math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
     return lookup(members, centres, ["root"]).withColumn("is_core", is_core).drop("centre")
 
 

@@ -39,7 +39,7 @@ def near_duplicate_embeddings(
     points = distinct_points(vectors)
     graph, recall = descend(points, threshold, descent)
     if recall < descent.target_recall:
-        warnings.warn(f"the audited recall is only {recall:.3f} after {descent.max_passes} passes", stacklevel=2)
+        warnings.warn(f"the audited recall is only {recall:.3f}, not {descent.target_recall}", stacklevel=2)
 
     stars = connected_components(graph.links.where("point < other")).withColumnRenamed("node", "point")
     crowded = F.zeroifnull("n_links") >= descent.pool_size

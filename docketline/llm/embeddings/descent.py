@@ -6,26 +6,24 @@ point's neighbours and reverse neighbours forms a small *pool*, whose members ar
 and improve each other's lists. The first pools are longer runs of points in a few random-projection orders.
 
 A list whose places are all taken by *links*, neighbours at or above the threshold, is saturated and
-doubles, so a link is never displaced. After each pass the recall is audited against an exact search for a
-sample of the points. While it falls short, the next pass follows all neighbours and adds fresh projections.
-Once it is met, passes follow the neighbours within twice the threshold's angle, as far as two links reach.
+doubles, so a link is never displaced. Every pass follows the listed neighbours however far they are, and
+passes go on until the lists stop improving and the recall, audited against an exact search for a sample of
+the points, meets its target. While it falls short, each pass also adds fresh projections.
 
 A vector is shuffled once for each pool that it joins, which costs far more than comparing it there.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketline.functions.columns import quotient
 from docketline.llm.components import smallest_reachable
+from docketline.llm.embeddings.audit import audit_sample, mean_recall
 from docketline.llm.embeddings.points import unit_blocks
 from docketline.llm.kernels.chunks import whole_groups
 from docketline.llm.ranks import with_rank
@@ -46,12 +44,15 @@ class Descent:
     """The members of a pool of neighbours. A run of a projection has the square of this."""
     projections: int = 4
     audit_size: int = 2_048
-    """How many points are searched exactly. Their vectors are the only ones that are broadcast."""
+    """How many points are searched exactly at a time. Their vectors are the only ones that are broadcast."""
     target_recall: float = 0.99
     min_gain: float = 0.01
-    """The descent goes on while a pass adds more than this share of links, or the recall is below its target."""
-    max_passes: int = 10
+    """The descent goes on while a pass adds more than this share of the links, or renews more of the runners-up."""
+    max_passes: int | None = None
+    """Ends the descent early. By default it runs until the lists have settled and the recall meets its target."""
     seed: int = 0
+    audit_evidence: int = 300
+    """The linked points outside crowds that the audit must hold. So many show a loss of 1 % in 19 cases of 20."""
 
 
 @dataclass(frozen=True)
@@ -63,20 +64,23 @@ class NeighbourGraph:
 
 
 def descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[NeighbourGraph, float]:
-    """The refined graph, and its audited recall: 1 if no audited point has any link."""
-    truth = _audit_sample(points, threshold, descent)
-    pools = _projected_pools(points, descent, 0).withColumn("floor", F.lit(_BELOW_ANY_COSINE))
+    """The refined graph, and its audited recall."""
+    truth = audit_sample(points, threshold, descent.audit_size, descent.audit_evidence, descent.pool_size, descent.seed)
+    number = 0
+    pools = _projected_pools(points, descent, number).withColumn("floor", F.lit(_BELOW_ANY_COSINE))
     edges, graph = _keep_nearest(_compare(points, pools, threshold, descent), descent)
-    found, recall = _progress(graph, truth, descent)
-    for number in range(1, descent.max_passes + 1):
+    found, _, recall = _progress(graph, truth, descent)
+    while descent.max_passes is None or number < descent.max_passes:
+        number += 1
+        pools = _neighbour_pools(graph, descent, number)
         if recall < descent.target_recall:
-            pools = _neighbour_pools(graph, descent, number).union(_projected_pools(points, descent, number))
-        else:
-            pools = _neighbour_pools(graph, descent, number, min_similarity=math.cos(2 * math.acos(threshold)))
+            pools = pools.union(_projected_pools(points, descent, number))
         pools = lookup(pools, graph.lists.select("point", "floor"), ["point"]).fillna(_BELOW_ANY_COSINE, "floor")
-        edges, graph = _keep_nearest(edges.union(_compare(points, materialize(pools), threshold, descent)), descent)
-        found_before, (found, recall) = found, _progress(graph, truth, descent)
-        if recall >= descent.target_recall and found - found_before <= descent.min_gain * found:
+        known = edges.withColumn("is_new", F.lit(False))
+        edges, graph = _keep_nearest(known.union(_compare(points, materialize(pools), threshold, descent)), descent)
+        found_before, (found, renewed, recall) = found, _progress(graph, truth, descent)
+        has_settled = renewed <= descent.min_gain and found - found_before <= descent.min_gain * found
+        if has_settled and recall >= descent.target_recall:
             break
     return graph, recall
 
@@ -92,11 +96,9 @@ def _projected_pools(points: DataFrame, descent: Descent, number: int) -> DataFr
     return ranked.select((-1 - F.col("projection") - quotient("rank", descent.pool_size**2)).alias("pool"), "point")
 
 
-def _neighbour_pools(
-    graph: NeighbourGraph, descent: Descent, number: int, min_similarity: float = _BELOW_ANY_COSINE
-) -> DataFrame:
+def _neighbour_pools(graph: NeighbourGraph, descent: Descent, number: int) -> DataFrame:
     """For each point, a pool with a fresh sample of those on its list and those that list it."""
-    runners_up = graph.lists.select("point", F.inline("runners_up")).where(F.col("similarity") >= min_similarity)
+    runners_up = graph.lists.select("point", F.inline("runners_up"))
     listed = graph.links.union(runners_up.select("point", "other"))
     both_ways = F.arrays_zip(F.array("point", "other").alias("pool"), F.array("other", "point").alias("point"))
     drawn = Window.partitionBy("pool").orderBy(F.xxhash64(F.lit(descent.seed), F.lit(number), "pool", "point"))
@@ -113,7 +115,8 @@ def _compare(points: DataFrame, pools: DataFrame, threshold: float, descent: Des
     join = partial(_local_joins, threshold=threshold, descent=descent)
     schema = "point BIGINT, other BIGINT, is_link BOOLEAN, similarity FLOAT"
     # A crowd's links are chosen by their order, which must be the same when a task is run again.
-    return map_batches(members.repartition("pool").sortWithinPartitions("pool", "group", "point"), join, schema)
+    met = map_batches(members.repartition("pool").sortWithinPartitions("pool", "group", "point"), join, schema)
+    return met.withColumn("is_new", F.lit(True))
 
 
 def _keep_nearest(met: DataFrame, descent: Descent) -> tuple[DataFrame, NeighbourGraph]:
@@ -122,11 +125,13 @@ def _keep_nearest(met: DataFrame, descent: Descent) -> tuple[DataFrame, Neighbou
     # Each link is ranked by itself, so none is cut and a point with very many gathers them in no one task.
     placed = met.withColumn("link", F.when(is_link, F.col("other"))).repartition("point", "link")
     nearest = Window.partitionBy("point", "link").orderBy(F.desc("similarity"), "other")
-    distinct = placed.groupBy("point", "link", "other", "is_link").agg(F.max("similarity").alias("similarity"))
+    distinct = placed.groupBy("point", "link", "other", "is_link").agg(
+        F.max("similarity").alias("similarity"), F.every("is_new").alias("is_new")
+    )
     ranked = distinct.withColumn("rank", F.row_number().over(nearest))
     edges = materialize(ranked.where(F.col("rank") <= descent.neighbours).select(*met.columns))
 
-    runners_up = F.sort_array(F.collect_list(F.when(~is_link, F.struct("similarity", "other"))), asc=False)
+    runners_up = F.sort_array(F.collect_list(F.when(~is_link, F.struct("similarity", "other", "is_new"))), asc=False)
     lists = edges.groupBy("point").agg(F.count_if(is_link).alias("n_links"), runners_up.alias("runners_up"))
     doublings = F.greatest(F.lit(0), F.ceil(F.log2((F.col("n_links") + 1) / descent.neighbours)))
     places = descent.neighbours * F.pow(2, doublings)
@@ -140,25 +145,16 @@ def _keep_nearest(met: DataFrame, descent: Descent) -> tuple[DataFrame, Neighbou
     return edges, NeighbourGraph(edges.where(is_link).select("point", "other"), materialize(lists))
 
 
-def _audit_sample(points: DataFrame, threshold: float, descent: Descent) -> DataFrame:
-    """The number of ``true_links`` of each sampled ``point`` that has any, from one scan of all points."""
-    vectors = points.select(*_VECTOR)
-    drawn = points.orderBy(F.xxhash64(F.lit(descent.seed), "content")).limit(descent.audit_size)
-    sample = {
-        batch["group"][rows.start].as_py(): (batch["point"][rows].to_numpy(), units)
-        for batch in drawn.select(*vectors.columns).toArrow().sort_by("group").combine_chunks().to_batches()
-        for rows, units in unit_blocks(batch, ["group"])
-    }
-    search = partial(_exact_links, sample=points.sparkSession.sparkContext.broadcast(sample), threshold=threshold)
-    counts = map_batches(vectors, search, "point BIGINT, links BIGINT")
-    return materialize(counts.groupBy("point").agg(F.sum("links").alias("true_links")))
-
+def _progress(graph: NeighbourGraph, truth: DataFrame, descent: Descent) -> tuple[int, float, float]:
+    """The links found, the share of the runners-up that are new, and the recall.
 
-def _progress(graph: NeighbourGraph, truth: DataFrame, descent: Descent) -> tuple[int, float]:
-    """The links found, and the mean recall. A point with a poolful of links is complete; ``crowds`` takes it over."""
+    A point with a poolful of links is complete; ``crowds`` takes it over.
+    """
     found, true = (F.least(F.zeroifnull(name), F.lit(descent.pool_size)) for name in ("n_links", "true_links"))
-    recall = F.coalesce(F.avg(F.try_divide(found, true)), F.lit(1.0))
-    return tuple(graph.lists.join(truth, "point", "full").agg(F.zeroifnull(F.sum(found)), recall).first())
+    new = F.filter("runners_up", lambda neighbour: neighbour["is_new"])
+    renewed = F.try_divide(F.sum(F.array_size(new)), F.sum(F.array_size("runners_up")))
+    measures = F.zeroifnull(F.sum(found)), F.zeroifnull(renewed), mean_recall(F.try_divide(found, true))
+    return tuple(graph.lists.join(truth, "point", "full").agg(*measures).first())
 
 
 def _signatures(batches: Batches, seed: tuple[int, int], projections: int) -> Iterator[Columns]:
@@ -206,13 +202,3 @@ def _links_to_list(linked: np.ndarray, poolful: int) -> np.ndarray:
     _, bridges = np.unique(roots[left] * len(roots) + roots[right], return_index=True)
     kept[left[bridges], right[bridges]] = True
     return kept | kept.T
-
-
-def _exact_links(batches: Batches, sample: Broadcast, threshold: float) -> Iterator[Columns]:
-    for chunk in (part for batch in batches for part in pa.table(batch.sort_by("group")).to_batches(_ROWS_PER_CHUNK)):
-        for rows, units in unit_blocks(chunk, ["group"]):
-            if audited := sample.value.get(chunk["group"][rows.start].as_py()):
-                points, queries = audited
-                is_other = points[:, None] != chunk["point"][rows].to_numpy()
-                links = ((queries @ units.T >= threshold) & is_other).sum(axis=1)
-                yield {"point": points[links > 0], "links": links[links > 0]}

@@ -17,6 +17,8 @@ from docketline.functions.columns import is_finite
 from docketline.llm.kernels.chunks import group_starts
 from docketline.sources.scratch import materialize
 
+ROUNDING_MARGIN = 1e-9
+
 
 def content() -> Column:
     """A 128-bit key for a row's label and embedding."""

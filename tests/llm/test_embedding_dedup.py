@@ -65,6 +65,25 @@ def test_the_audit_reports_a_poor_search_and_further_passes_improve_it(table):
     assert recall(0) + 0.2 < recall(2)
 
 
+def test_rare_pairs_are_found_although_the_first_audited_block_shows_no_loss(table):
+    families = [made_up.family(2 if seed < 6 else 1, 0.12, seed) for seed in range(300)]
+    vectors = table("embeddings", embeddings(families))
+    descent = Descent(neighbours=2, pool_size=3, projections=1, audit_size=24)
+    groups = near_duplicate_embeddings(vectors, descent=descent)
+    assert_same_rows(groups.rows, brute_force.embedding_groups(rows_of(vectors)))
+    assert groups.recall == 1.0
+
+
+def test_far_neighbours_are_followed_until_the_lists_settle_although_the_audit_is_met(table):
+    points = distinct_points(table("embeddings", embeddings([made_up.family(1, 0.1, seed) for seed in range(500)])))
+
+    def closeness(**limit) -> float:
+        graph, _ = descend(points, 0.98, Descent(pool_size=10, projections=2, **limit))
+        return sum(neighbour["similarity"] for row in graph.lists.collect() for neighbour in row["runners_up"])
+
+    assert closeness(max_passes=1) * 1.005 < closeness()
+
+
 def test_null_ids_repeated_rows_and_further_columns(table):
     rows = [(None, [1, 0]), (4, [1, 0]), (4, [1, 0]), (7, [1, 0.01]), (None, [0, 1]), (4, [-1, 0])]
     vectors = table("embeddings", [{"vec_id": vec_id, "embedding": vector, "label": 0} for vec_id, vector in rows])
