@@ -23,19 +23,19 @@ _ROWS_PER_CHUNK = 2_048
 def audit_sample(
     points: DataFrame, threshold: float, block_size: int, evidence: int, crowd_size: int, seed: int
 ) -> DataFrame:
-    """For each sampled ``point`` that has any: its ``true_links``, and whether they put it ``in_crowd``.
+    """For each sampled ``point`` that has any: its ``true_links``, their ``true_rows``, and if it is ``in_crowd``.
 
     Blocks of points are drawn until ``evidence`` of them are linked but in no crowd, or no point is left.
     """
-    vectors = points.select("point", "group", "vector", "norm")
+    vectors = points.select("point", "group", "copies", "vector", "norm")
     in_order = points.select(*vectors.columns, F.xxhash64(F.lit(seed), "content").alias("draw"))
     undrawn, truth = in_order, None
     while True:
         block = undrawn.orderBy("draw", "point").limit(block_size).toArrow()
         sample = points.sparkSession.sparkContext.broadcast(_by_group(block))
         search = partial(_exact_links, sample=sample, threshold=threshold)
-        counts = map_batches(vectors, search, "point BIGINT, links BIGINT")
-        counts = counts.groupBy("point").agg(F.sum("links").alias("true_links"))
+        counts = map_batches(vectors, search, "point BIGINT, links BIGINT, rows BIGINT")
+        counts = counts.groupBy("point").agg(F.sum("links").alias("true_links"), F.sum("rows").alias("true_rows"))
         counts = counts.withColumn("in_crowd", F.col("true_links") >= crowd_size)
         truth = materialize(counts if truth is None else truth.union(counts))
         sample.destroy()
@@ -70,5 +70,6 @@ def _exact_links(batches: Batches, sample: Broadcast, threshold: float) -> Itera
                 points, queries = audited
                 is_other = points[:, None] != chunk["point"][rows].to_numpy()
                 # A pair that only rounding links here may never link in a pool, and the descent would wait for ever.
-                links = ((queries @ units.T >= threshold + ROUNDING_MARGIN) & is_other).sum(axis=1)
-                yield {"point": points[links > 0], "links": links[links > 0]}
+                linked = (queries @ units.T >= threshold + ROUNDING_MARGIN) & is_other
+                has_any, copies = linked.any(axis=1), chunk["copies"][rows].to_numpy()
+                yield {"point": points[has_any], "links": linked[has_any].sum(axis=1), "rows": linked[has_any] @ copies}

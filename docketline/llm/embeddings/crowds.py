@@ -1,13 +1,16 @@
-"""Exact numbers of links for points that have too many to list.
+"""Exact links for the components in which some point has too many to list.
 
 A family of a thousand near copies has half a million links. The descent finds enough of them to join the
 family up, and here the rest are counted without ever being written down. Members within half the
 threshold's angle of the family's centre form its *core*, and are all linked to each other by the triangle
 inequality. Only the others, its *rim*, are compared, in tiles of bounded size.
+
+The descent may also have missed links that leave a family. Their far ends lie within the family's radius plus
+the threshold's angle of its centre, so all other points that do are compared with its members in the same tiles.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,63 +25,124 @@ from docketline.sources.scratch import materialize
 
 TILE_POINTS = 1_024
 
-_TILE = ("root", "among_core", "seeker_block", "target_block")
+_BLOCKS = ("seeker_block", "target_block")
 
 
-def rows_in_reach(members: DataFrame, threshold: float) -> DataFrame:
-    """``point`` and ``reach``: how many rows of its component, its own included, meet the threshold with it.
+def search_crowds(points: DataFrame, rooted: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Search the components that have a ``crowded`` point exactly, and in turn all that their links lead to.
 
-    ``members`` are the points of some components with their ``root``; those that are ``crowded`` get a row.
+    The first table has each ``point`` of these and its ``reach``: how many rows, its own included, meet the
+    threshold with it. The second has ``root`` and ``other_root`` for the components that turn out to be linked.
     """
-    members = materialize(_with_core(members, threshold))
+    roots, found = rooted.where("crowded").select("root").distinct(), None
+    while True:
+        searched = _search_components(points, rooted.select("point", "root"), roots, threshold)
+        found = materialize(searched if found is None else found.union(searched))
+        bridges = found.where("root != other_root").select("root", "other_root")
+        touched = bridges.select(F.col("other_root").alias("root")).distinct()
+        roots = lookup(touched, found.select("root").distinct(), ["root"], "left_anti")
+        if roots.isEmpty():
+            return found.where("root = other_root").select("point", "reach"), bridges
+
+
+def _search_components(points: DataFrame, rooted: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Each member's ``reach``, in a row whose ``other_root`` is its own ``root``, and rows for the roots linked to."""
+    points = points.select("point", "group", "copies", "vector", "norm")
+    members = lookup(rooted, roots, ["root"], "left_semi").join(points, "point")
+    centres = materialize(_centres(members))
+    members = lookup(members, centres.drop("group"), ["root"])
+    members = members.withColumn("cosine", _dot("vector", "centre") / F.col("norm") / F.col("centre_norm"))
+    is_core = F.col("cosine") >= math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
+    members = materialize(members.withColumn("is_core", is_core).drop("centre", "centre_norm"))
+
+    nearby = _nearby(points, members, centres, threshold)
+    outsiders = lookup(nearby, rooted.withColumnRenamed("root", "other_root"), ["point"]).where("root != other_root")
+    outsiders = materialize(lookup(outsiders, points, ["point"], "inner").withColumn("is_core", F.lit(False)))
+    candidates = members.drop("cosine").withColumn("other_root", F.col("root")).unionByName(outsiders)
+    count = partial(_count_in_tiles, threshold=threshold)
+    schema = "point BIGINT, root BIGINT, other_root BIGINT, reach BIGINT"
+    compared = _in_tiles(_with_roles(candidates), ["root", "among_core"], count, schema)
+
     cores = members.where("is_core").groupBy("root").agg(F.sum("copies").alias("reach"))
-    in_core = lookup(members.where("crowded AND is_core"), cores, ["root"], "inner").select("point", "reach")
-    tiles = _tiles(members).repartition(*_TILE).sortWithinPartitions(*_TILE)
-    compared = map_batches(tiles, partial(_count_in_tiles, threshold=threshold), "point BIGINT, reach BIGINT")
-    return in_core.union(compared).groupBy("point").agg(F.sum("reach").alias("reach"))
+    in_core = lookup(members.where("is_core"), cores, ["root"], "inner")
+    in_core = in_core.select("point", "root", F.col("root").alias("other_root"), "reach")
+    return in_core.union(compared).groupBy("point", "root", "other_root").agg(F.sum("reach").alias("reach"))
 
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    components = members.select("root", "norm", F.posexplode("vector").alias("axis", "value"))
-    means = components.groupBy("root", "axis").agg(F.avg(F.col("value") / F.col("norm")).alias("mean"))
-    centres = means.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
-    cosine = F.try_divide(_dot("vector", "centre") / F.col("norm"), F.sqrt(_dot("centre", "centre")))
-    is_core = F.zeroifnull(cosine) >= math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
-    return lookup(members, centres, ["root"]).withColumn("is_core", is_core).drop("centre")
+def _centres(members: DataFrame) -> DataFrame:
+    """Members that cancel out have a centre of zero. It gets a norm of 1, and so is at right angles to everything."""
+    components = members.select("root", "group", "norm", F.posexplode("vector").alias("axis", "value"))
+    mean = F.avg(F.col("value") / F.col("norm")).cast("float")
+    means = components.groupBy("root", "group", "axis").agg(mean.alias("mean"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    norm = F.coalesce(F.nullifzero(F.sqrt(_dot("centre", "centre"))), F.lit(1.0))
+    return means.groupBy("root", "group").agg(centre.alias("centre")).withColumn("centre_norm", norm)
 
 
 def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+
+
+def _nearby(points: DataFrame, members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """``root`` and each ``point`` that is near enough to its centre to be linked to one of its members."""
+    radius = F.acos(F.greatest(F.min("cosine") - ROUNDING_MARGIN, F.lit(-1.0)))
+    min_cosine = F.cos(F.least(radius + math.acos(threshold), F.pi())) - ROUNDING_MARGIN
+    bounded = centres.join(members.groupBy("root").agg(min_cosine.alias("min_cosine")), "root")
+    seekers = bounded.withColumnsRenamed({"root": "point", "centre": "vector", "centre_norm": "norm"})
+    targets = points.drop("copies").withColumn("seeks", F.lit(False))
+    entries = seekers.withColumn("seeks", F.lit(True)).unionByName(targets, allowMissingColumns=True)
+    return _in_tiles(entries, ["group"], _nearby_in_tiles, "root BIGINT, point BIGINT")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Every crowded point seeks among the rim, and those of the rim also among the core."""
+def _with_roles(candidates: DataFrame) -> DataFrame:
+    """Every member seeks among the rim and the outsiders, and those of the rim also among the core."""
 
     def role(applies: Column, seeks: bool, among_core: Column) -> Column:
         return F.when(applies, F.struct(F.lit(seeks).alias("seeks"), among_core.cast("int").alias("among_core")))
 
-    crowded, is_core, seeks = F.col("crowded"), F.col("is_core"), F.col("seeks")
+    is_member, is_core = F.col("root") == F.col("other_root"), F.col("is_core")
     roles = F.array(
         role(F.lit(True), seeks=False, among_core=is_core),
-        role(crowded, seeks=True, among_core=F.lit(False)),
-        role(crowded & ~is_core, seeks=True, among_core=F.lit(True)),
+        role(is_member, seeks=True, among_core=F.lit(False)),
+        role(is_member & ~is_core, seeks=True, among_core=F.lit(True)),
     )
-    entries = members.select("*", F.inline(F.array_compact(roles)))
-    blocks = entries.groupBy("root", "among_core").agg(
+    return candidates.select("*", F.inline(F.array_compact(roles))).drop("group", "is_core")
+
+
+def _in_tiles(entries: DataFrame, keys: Sequence[str], routine: Callable, schema: str) -> DataFrame:
+    """Run a routine over tiles in which each entry that ``seeks`` meets each one of its keys that does not, once."""
+    seeks, tile = F.col("seeks"), (*keys, *_BLOCKS)
+    blocks = entries.groupBy(*keys).agg(
         F.ceil(F.count_if(seeks) / TILE_POINTS).alias("seeker_blocks"),
         F.ceil(F.count_if(~seeks) / TILE_POINTS).alias("target_blocks"),
     )
-    tiled = lookup(entries, blocks.where("seeker_blocks > 0 AND target_blocks > 0"), ["root", "among_core"], "inner")
+    tiled = lookup(entries, blocks.where("seeker_blocks > 0 AND target_blocks > 0"), keys, "inner")
     for side, is_own_side in (("seeker", seeks), ("target", ~seeks)):
         n_blocks = F.col(f"{side}_blocks")
         one_block, all_blocks = F.array(F.pmod(F.xxhash64("point"), n_blocks)), F.sequence(F.lit(0), n_blocks - 1)
         tiled = tiled.withColumn(f"{side}_block", F.explode(F.when(is_own_side, one_block).otherwise(all_blocks)))
-    return tiled.select(*_TILE, "seeks", "point", "copies", "vector", "norm")
-
-
-def _count_in_tiles(batches: Batches, threshold: float) -> Iterator[Columns]:
-    for chunk in whole_groups(batches, _TILE, TILE_POINTS):
-        for rows, units in unit_blocks(chunk, _TILE):
-            seeks, points, copies = (np.asarray(chunk[name][rows]) for name in ("seeks", "point", "copies"))
-            linked = (units[seeks] @ units[~seeks].T >= threshold) | (points[seeks, None] == points[~seeks])
-            yield {"point": points[seeks], "reach": linked @ copies[~seeks]}
+    tiled = tiled.select(*entries.columns, *_BLOCKS).repartition(*tile).sortWithinPartitions(*tile)
+    return map_batches(tiled, partial(routine, tile=tile), schema)
+
+
+def _nearby_in_tiles(batches: Batches, tile: Sequence[str]) -> Iterator[Columns]:
+    for chunk in whole_groups(batches, tile, TILE_POINTS):
+        for rows, units in unit_blocks(chunk, tile):
+            seeks, points, bounds = (np.asarray(chunk[name][rows]) for name in ("seeks", "point", "min_cosine"))
+            centres, near = np.nonzero(units[seeks] @ units[~seeks].T >= bounds[seeks, None])
+            yield {"root": points[seeks][centres], "point": points[~seeks][near]}
+
+
+def _count_in_tiles(batches: Batches, tile: Sequence[str], threshold: float) -> Iterator[Columns]:
+    for chunk in whole_groups(batches, tile, TILE_POINTS):
+        for rows, units in unit_blocks(chunk, tile):
+            names = ("seeks", "point", "copies", "other_root")
+            seeks, points, copies, roots = (np.asarray(chunk[name][rows]) for name in names)
+            seekers, own, others = points[seeks], roots[seeks], roots[~seeks]
+            linked = (units[seeks] @ units[~seeks].T >= threshold) | (seekers[:, None] == points[~seeks])
+            yield {"point": seekers, "root": own, "other_root": own, "reach": linked @ copies[~seeks]}
+            inside, outside = np.nonzero(linked & (own[:, None] != others))
+            touched, first = np.unique(others[outside], return_index=True)
+            ends = inside[first]
+            yield {"point": seekers[ends], "root": own[ends], "other_root": touched, "reach": np.zeros_like(touched)}

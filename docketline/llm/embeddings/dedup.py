@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketline.llm.components import connected_components
-from docketline.llm.embeddings.crowds import rows_in_reach
+from docketline.llm.embeddings.audit import mean_recall
+from docketline.llm.embeddings.crowds import search_crowds
 from docketline.llm.embeddings.descent import Descent, NeighbourGraph, descend
 from docketline.llm.embeddings.points import content, distinct_points, is_comparable
 from docketline.operators.joins import lookup
@@ -19,7 +20,7 @@ class EmbeddingGroups:
     rows: DataFrame
     """For each input row: vec_id, ``n_links`` to other rows, and ``component_id``, the smallest id in reach."""
     recall: float
-    """The share of their links that was found for an audited sample of the vectors."""
+    """The share of their links that ``rows`` counts for audited vectors, in crowds or outside, whichever is lower."""
 
 
 def near_duplicate_embeddings(
@@ -37,32 +38,45 @@ def near_duplicate_embeddings(
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     vectors = vectors.select("vec_id", "embedding", "label")
     points = distinct_points(vectors)
-    graph, recall = descend(points, threshold, descent)
-    if recall < descent.target_recall:
-        warnings.warn(f"the audited recall is only {recall:.3f}, not {descent.target_recall}", stacklevel=2)
+    graph, truth = descend(points, threshold, descent)
 
     stars = connected_components(graph.links.where("point < other")).withColumnRenamed("node", "point")
     crowded = F.zeroifnull("n_links") >= descent.pool_size
     rooted = points.drop("vector", "norm").join(stars, "point", "left").join(graph.lists, "point", "left")
     rooted = rooted.withColumns({"root": F.coalesce("root", "point"), "crowded": crowded})
     rooted = materialize(rooted.select("point", "content", "copies", "first_id", "root", "crowded"))
+    rooted, reach = _complete(points, rooted, graph, threshold)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    reach = _reach(points, rooted, graph, threshold)
-    outcomes = lookup(rooted.join(reach, "point"), smallest, ["root"]).select("content", "reach", "component_id")
+    outcomes = lookup(rooted.join(reach, "point"), smallest, ["root"])
+    outcomes = materialize(outcomes.select("point", "content", "copies", "reach", "component_id"))
+
+    share = (F.col("reach") - F.col("copies")) / F.col("true_rows")
+    recall = outcomes.join(truth, "point").agg(mean_recall(share)).first()[0]
+    if recall < descent.target_recall:
+        warnings.warn(f"the audited recall is only {recall:.3f}, not {descent.target_recall}", stacklevel=2)
 
     rows = lookup(vectors.select("vec_id", F.when(is_comparable(), content()).alias("content")), outcomes, ["content"])
     n_links, component_id = F.zeroifnull(F.col("reach") - 1), F.coalesce("component_id", "vec_id")
     return EmbeddingGroups(rows.select("vec_id", n_links.alias("n_links"), component_id.alias("component_id")), recall)
 
 
-def _reach(points: DataFrame, rooted: DataFrame, graph: NeighbourGraph, threshold: float) -> DataFrame:
-    """``point`` and ``reach``: its own rows and those of the points that it is linked to."""
-    listed = rooted.where("NOT crowded")
+def _complete(
+    points: DataFrame, rooted: DataFrame, graph: NeighbourGraph, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """``rooted`` with the components merged that the links of crowds join, and the ``reach`` of each ``point``."""
+    if rooted.where("crowded").isEmpty():
+        return rooted, _listed_reach(rooted, rooted, graph)
+    counted, bridges = search_crowds(points, rooted, threshold)
+    reach = _listed_reach(rooted.join(counted, "point", "left_anti"), rooted, graph).union(counted)
+    if bridges.isEmpty():
+        return rooted, reach
+    merged = lookup(rooted, connected_components(bridges).toDF("root", "merged_root"), ["root"])
+    return merged.withColumn("root", F.coalesce("merged_root", "root")).drop("merged_root"), reach
+
+
+def _listed_reach(listed: DataFrame, rooted: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    """For each listed ``point`` its ``reach``: its own rows and those of the points that it is linked to."""
     partners = lookup(graph.links, listed.select("point"), ["point"], "left_semi")
     partners = lookup(partners, rooted.select(F.col("point").alias("other"), "copies"), ["other"])
     with_own = partners.select("point", "copies").union(listed.select("point", "copies"))
-    reach = with_own.groupBy("point").agg(F.sum("copies").alias("reach"))
-    if rooted.where("crowded").isEmpty():
-        return reach
-    in_crowds = lookup(rooted, rooted.where("crowded").select("root").distinct(), ["root"], "left_semi")
-    return reach.union(rows_in_reach(in_crowds.join(points.select("point", "vector", "norm"), "point"), threshold))
+    return with_own.groupBy("point").agg(F.sum("copies").alias("reach"))

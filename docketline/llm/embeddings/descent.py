@@ -63,8 +63,8 @@ class NeighbourGraph:
     """For each ``point``: ``n_links``, the ``runners_up`` in its remaining places, and the ``floor`` to beat."""
 
 
-def descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[NeighbourGraph, float]:
-    """The refined graph, and its audited recall."""
+def descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[NeighbourGraph, DataFrame]:
+    """The refined graph, and the audit's sample with its true links."""
     truth = audit_sample(points, threshold, descent.audit_size, descent.audit_evidence, descent.pool_size, descent.seed)
     number = 0
     pools = _projected_pools(points, descent, number).withColumn("floor", F.lit(_BELOW_ANY_COSINE))
@@ -82,7 +82,7 @@ def descend(points: DataFrame, threshold: float, descent: Descent) -> tuple[Neig
         has_settled = renewed <= descent.min_gain and found - found_before <= descent.min_gain * found
         if has_settled and recall >= descent.target_recall:
             break
-    return graph, recall
+    return graph, truth
 
 
 def _projected_pools(points: DataFrame, descent: Descent, number: int) -> DataFrame:
@@ -148,7 +148,7 @@ def _keep_nearest(met: DataFrame, descent: Descent) -> tuple[DataFrame, Neighbou
 def _progress(graph: NeighbourGraph, truth: DataFrame, descent: Descent) -> tuple[int, float, float]:
     """The links found, the share of the runners-up that are new, and the recall.
 
-    A point with a poolful of links is complete; ``crowds`` takes it over.
+    A point needs no more than a poolful of links here: ``crowds`` then finds all others, wherever they lead.
     """
     found, true = (F.least(F.zeroifnull(name), F.lit(descent.pool_size)) for name in ("n_links", "true_links"))
     new = F.filter("runners_up", lambda neighbour: neighbour["is_new"])

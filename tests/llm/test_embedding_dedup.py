@@ -1,4 +1,5 @@
 import math
+from itertools import accumulate
 
 import pytest
 
@@ -54,6 +55,20 @@ def test_one_link_joins_two_crowds_whose_other_links_are_not_all_listed(table):
     assert_same_rows(near_duplicate_embeddings(vectors).rows, expected)
 
 
+def test_links_that_leave_a_crowd_are_found_although_no_pool_holds_them(monkeypatch, table):
+    monkeypatch.setattr(crowds, "TILE_POINTS", 64)
+    step, gap = 1e-3, math.acos(0.98) - 5e-4
+    # Four crowds and then two single vectors along an arc, each linked to the next by one pair; the last is repeated.
+    angles = list(accumulate([*[gap, *[step] * 59] * 4, gap, gap, 0]))
+    vectors = table("embeddings", embeddings([[[math.cos(angle), math.sin(angle)] for angle in angles]]))
+    descent = Descent(pool_size=4, projections=1, max_passes=0)
+    groups = near_duplicate_embeddings(vectors, descent=descent)
+    expected = brute_force.embedding_groups(rows_of(vectors))
+    assert {row["component_id"] for row in expected} == {0}
+    assert_same_rows(groups.rows, expected)
+    assert groups.recall == 1.0
+
+
 def test_the_audit_reports_a_poor_search_and_further_passes_improve_it(table):
     vectors = table("embeddings", embeddings([made_up.family(2, 0.12, seed) for seed in range(1_000)]))
 
