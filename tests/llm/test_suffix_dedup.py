@@ -30,3 +30,16 @@ def test_null_ids_repeated_rows_and_further_columns(table):
     docs = [{"doc_id": doc_id, "text": text} for doc_id, text in rows]
     trimmed = remove_repeated_bytes(made_up.with_clashing_columns(table("documents", docs)))
     assert_same_rows(trimmed, brute_force.without_repeated_bytes(docs, 400))
+
+
+def test_a_shared_passage_is_judged_by_its_bytes_not_its_words(spark, tmp_path):
+    # Made up for the test: 100 words in 399 bytes, which stay, and 100 words in 400 bytes, which go.
+    short, long = (" ".join(f"{letter}{n:02}" for n in range(100)) + end for letter, end in (("a", ""), ("b", ".")))
+    texts = [f"({short})", f"[{short}]", f"({long})", f"[{long}]"]
+    outcomes = [(401, 0, 0, texts[0]), (401, 0, 0, texts[1]), (402, 400, 1, "()"), (402, 400, 1, "[]")]
+    expected = [
+        {"doc_id": n, "n_bytes": size, "n_removed": removed, "n_spans": spans, "kept_sha256": brute_force.sha256(kept)}
+        for n, (size, removed, spans, kept) in enumerate(outcomes)
+    ]
+    data_dir = made_up.write_tables(tmp_path, {"documents": made_up.documents(texts)})
+    assert_same_rows(queries.repeated_bytes(spark, data_dir), expected)
